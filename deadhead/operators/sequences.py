@@ -21,7 +21,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from deadhead.operators.joins import join_null_safe
+from deadhead.operators.joins import join_null_safe, per_key
 from deadhead.workspace import cached
 
 MIN_SLICE_ROWS_SETTING = "spark.deadhead.slices.minRows"
@@ -105,7 +105,7 @@ class Sequences:
         has_key = F.lit(True)
         for key in self._keys:
             has_key &= F.col(key).isNotNull()
-        rows = rows.withColumns(
+        rows = self._by_slice(rows).withColumns(
             {f"next_{column}": F.when(has_key, F.lead(column).over(window)) for column in columns}
         )
         if self._sliced:
@@ -120,13 +120,17 @@ class Sequences:
         """Add aggregates over all rows after this one in its sequence. Null is a key like any other."""
         return self._with_running(aggregates, F.desc)
 
+    def _by_slice(self, rows: DataFrame) -> DataFrame:
+        # Left to itself, Spark would reuse an earlier shuffle on the key alone, with all slices in one task.
+        return rows.repartition(*self._keys, "_slice") if self._sliced else rows
+
     def _window(self, direction: Callable[[str], Column]) -> WindowSpec:
         keys = (*self._keys, "_slice") if self._sliced else self._keys
         return Window.partitionBy(*keys).orderBy(*map(direction, self._order))
 
     def _with_running(self, aggregates: dict[str, Running], direction: Callable[[str], Column]) -> Sequences:
         passed = self._window(direction).rowsBetween(Window.unboundedPreceding, -1)
-        rows = self._rows.withColumns(
+        rows = self._by_slice(self._rows).withColumns(
             {name: running.aggregate(running.value).over(passed) for name, running in aggregates.items()}
         )
         carried = {name: f"_carried_{name}" for name in aggregates}
@@ -142,10 +146,10 @@ class Sequences:
         return replace(self, _rows=rows.drop(*carried.values()))
 
     def _passed_slices(self, aggregates: dict[str, Running], direction: Callable[[str], Column]) -> DataFrame:
-        totals = (
-            self._rows.where("_is_cut")
-            .groupBy(*self._keys, "_slice")
-            .agg(*(running.aggregate(running.value).alias(name) for name, running in aggregates.items()))
+        totals = per_key(
+            self._rows.where("_is_cut"),
+            [*self._keys, "_slice"],
+            *(running.aggregate(running.value).alias(name) for name, running in aggregates.items()),
         )
         passed = (
             Window.partitionBy(*self._keys)

@@ -6,6 +6,8 @@ from pyspark.sql import SparkSession
 DEFAULTS = {
     "spark.app.name": "deadhead",
     "spark.ui.enabled": "false",
+    # Recording the Python call site of every column expression makes building a plan several times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

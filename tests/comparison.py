@@ -42,7 +42,7 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         assert got == wanted or all(map(_close, got, wanted)), f"{got} is not {wanted}"
 
 
-def assert_matches_sql(result: DataFrame, job: Job, folder: Path | str) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, job: Job, folder: Path | str) -> None:
     """``result`` is what the SQL of ``job`` gives for the tables in ``folder``."""
     assert_same_rows(result, run_sql(sql_of(job), folder))
 
