@@ -66,18 +66,17 @@ def known_end(time: str) -> Column:
     return F.when(F.col(time) < midnight(NO_END_DATE), F.col(time))
 
 
-def day_key(time: Column | str) -> Column:
+def day_key(time: str) -> Column:
     """The day as sortable text, ``yyyy.MM.dd``."""
-    dot = F.lit(".")
-    return F.concat(_digits(F.year(time), 4), dot, _digits(F.month(time)), dot, _digits(F.day(time)))
+    return _spell_out(time, "{year} || '.' || {month} || '.' || {day}")
 
 
-def report_time(time: Column | str) -> Column:
+def report_time(time: str) -> Column:
     """The time as the report prints it, ``MM/dd/yyyy HH:mm``; null stays null."""
-    slash = F.lit("/")
-    day = (_digits(F.month(time)), slash, _digits(F.day(time)), slash, _digits(F.year(time), 4))
-    return F.concat(*day, F.lit(" "), _digits(F.hour(time)), F.lit(":"), _digits(F.minute(time)))
+    return _spell_out(time, "{month} || '/' || {day} || '/' || {year} || ' ' || {hour} || ':' || {minute}")
 
 
-def _digits(number: Column, width: int = 2) -> Column:
-    return F.lpad(number.cast("string"), width, "0")
+def _spell_out(time: str, layout: str) -> Column:
+    widths = {"year": 4, "month": 2, "day": 2, "hour": 2, "minute": 2}
+    digits = {field: f"lpad(string({field}(`{time}`)), {width}, '0')" for field, width in widths.items()}
+    return F.expr(layout.format(**digits))

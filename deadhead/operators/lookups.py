@@ -5,32 +5,27 @@ broadcasts a table whose size is under its threshold and shuffles otherwise, whe
 splits hot keys such as order 0. Lookup keys must be unique; `lookup_key_check` verifies that.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deadhead.functions.numbers import is_finite
 from deadhead.functions.text import city_label
 
 
-def _look_up(rows: DataFrame, table: DataFrame, on: dict[str, str], **values: Column) -> DataFrame:
-    """Add ``values`` of ``table``; ``on`` maps the key columns of ``rows`` to those of ``table``."""
-    keys = {column: f"_key_{column}" for column in on}
-    found = table.select(
-        *(F.col(on[column]).alias(key) for column, key in keys.items()),
-        *(value.alias(name) for name, value in values.items()),
-    )
-    matches = [F.col(column) == F.col(key) for column, key in keys.items()]
-    return rows.join(found, matches, "left").drop(*keys.values())
+def _look_up(rows: DataFrame, table: DataFrame, on: dict[str, str], **added: str) -> DataFrame:
+    """Both ``on`` and ``added`` map a column of the result to the column of ``table`` that it equals."""
+    found = table.selectExpr(*(f"{column} AS {name}" for name, column in (on | added).items()))
+    return rows.join(found, list(on), "left")
 
 
 def with_branch(rows: DataFrame, tractors: DataFrame) -> DataFrame:
     """Add the ``tractor_branch`` of ``tractor``."""
-    return _look_up(rows, tractors, {"tractor": "trc_number"}, tractor_branch=F.col("trc_branch"))
+    return _look_up(rows, tractors, {"tractor": "trc_number"}, tractor_branch="trc_branch")
 
 
 def with_fleet_manager(rows: DataFrame, drivers: DataFrame) -> DataFrame:
     """Add the ``fleet_manager`` of ``driver_name``."""
-    return _look_up(rows, drivers, {"driver_name": "mpp_id"}, fleet_manager=F.col("mpp_teamleader"))
+    return _look_up(rows, drivers, {"driver_name": "mpp_id"}, fleet_manager="mpp_teamleader")
 
 
 def with_order(rows: DataFrame, orders: DataFrame, order: str = "leg_order") -> DataFrame:
@@ -39,24 +34,25 @@ def with_order(rows: DataFrame, orders: DataFrame, order: str = "leg_order") ->
         rows,
         orders,
         {order: "ord_hdrnumber"},
-        order_number=F.col("ord_hdrnumber"),
-        bill_to=F.col("ord_billto"),
-        stop_count=F.col("ord_stopcount"),
-        ref_number=F.col("ord_refnum"),
-        shipper_city=F.col("ord_origincity"),
-        delivery_city=F.col("ord_destcity"),
+        order_number="ord_hdrnumber",
+        bill_to="ord_billto",
+        stop_count="ord_stopcount",
+        ref_number="ord_refnum",
+        shipper_city="ord_origincity",
+        delivery_city="ord_destcity",
     )
 
 
 def with_known_order(rows: DataFrame, orders: DataFrame, order: str, name: str) -> DataFrame:
     """Add ``name``: the value of ``order`` if that order exists, else null."""
-    return _look_up(rows, orders, {order: "ord_hdrnumber"}, **{name: F.col("ord_hdrnumber")})
+    return _look_up(rows, orders, {order: "ord_hdrnumber"}, **{name: "ord_hdrnumber"})
 
 
 def with_labels(rows: DataFrame, cities: DataFrame, *codes: str) -> DataFrame:
     """Add the label of each column of city codes: ``end_city`` gives ``end_city_state``."""
+    labelled = cities.withColumn("label", city_label())
     for code in codes:
-        rows = _look_up(rows, cities, {code: "cty_code"}, **{f"{code}_state": city_label()})
+        rows = _look_up(rows, labelled, {code: "cty_code"}, **{f"{code}_state": "label"})
     return rows
 
 
@@ -68,8 +64,9 @@ def located(cities: DataFrame) -> DataFrame:
 
 def with_places(rows: DataFrame, cities: DataFrame, *codes: str) -> DataFrame:
     """Add the coordinates of each column of city codes: ``end_city`` gives ``end_city_place``."""
+    places = located(cities)
     for code in codes:
-        rows = _look_up(rows, located(cities), {code: "cty_code"}, **{f"{code}_place": F.col("place")})
+        rows = _look_up(rows, places, {code: "cty_code"}, **{f"{code}_place": "place"})
     return rows
 
 
@@ -81,4 +78,4 @@ def with_miles(
     name: str = "miles",
 ) -> DataFrame:
     """Add the road distance from one label to another. Lanes are directed."""
-    return _look_up(rows, lanes, {origin: "origin", destination: "destination"}, **{name: F.col("miles")})
+    return _look_up(rows, lanes, {origin: "origin", destination: "destination"}, **{name: "miles"})

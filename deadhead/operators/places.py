@@ -19,6 +19,8 @@ from deadhead.workspace import materialize
 
 NEAR_DEGREES = 0.125
 
+_AXES = ("latitude", "longitude")
+
 # Steps north and east from a cell to itself and to half of its neighbours; the others step to it.
 _STEPS = ((0, 0), (0, 1), (1, -1), (1, 0), (1, 1))
 
@@ -33,7 +35,7 @@ def same_place_links(cities: DataFrame) -> DataFrame:
     # A partner is moved by one step, onto the cell of the records that look for it. It is then near
     # enough in latitude exactly if it lies north of such a record, or if the step was not northward.
     north, east = (F.when(F.col("is_partner"), F.col(step)).otherwise(0) for step in ("north", "east"))
-    row, column = F.floor(F.col("latitude") / NEAR_DEGREES), F.floor(F.col("longitude") / NEAR_DEGREES)
+    row, column = (F.floor(F.col(axis) / NEAR_DEGREES).cast("double") for axis in _AXES)
     height = F.col("latitude") - row * NEAR_DEGREES
     entries = entries.withColumns(
         {
@@ -45,12 +47,13 @@ def same_place_links(cities: DataFrame) -> DataFrame:
     )
     # Of those partners, the best is the one that reaches furthest toward the record in longitude.
     reach = (F.col("longitude") * F.col("east")).alias("reach")
-    partner = F.when(F.col("is_partner"), F.struct(reach, "cty_code", "longitude"))
+    partner = F.when(F.col("is_partner"), F.struct(reach, "cty_code", *_AXES))
     in_cells = Sequences.of(
         entries, ["pattern", "north", "east", "row", "column"], ["height", "is_seeker", "cty_code"]
     )
     seekers = in_cells.with_later(best=Running.max(partner)).rows.where("is_seeker")
-    near = seekers.where(F.abs(F.col("longitude") - F.col("best.longitude")) < NEAR_DEGREES)
+    apart = F.greatest(*(F.abs(F.col(axis) - F.col(f"best.{axis}")) for axis in _AXES))
+    near = seekers.where(apart < NEAR_DEGREES)
     return near.select(F.col("cty_code").alias("one"), F.col("best.cty_code").alias("other"))
 
 
@@ -73,7 +76,7 @@ def _with_shared_patterns(cities: DataFrame) -> DataFrame:
     records = (
         folded.dropna()
         .withColumn("position", F.explode(F.sequence(F.lit(0), F.length(name))))
-        .select("cty_code", "latitude", "longitude", F.explode(patterns).alias("pattern"))
+        .select("cty_code", *_AXES, F.explode(patterns).alias("pattern"))
     )
     shared = per_key(records, ["pattern"], F.count("*").alias("records")).where(F.col("records") > 1)
     return materialize(records.join(shared, "pattern", "semi"))

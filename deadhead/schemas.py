@@ -93,4 +93,4 @@ def conform(rows: DataFrame, table: str) -> DataFrame:
             faults.append(f"{field.name} is {actual}, not {declared}")
     if faults:
         raise SchemaError(f"{table}: {'; '.join(faults)}")
-    return rows.select(*TABLES[table].names)
+    return rows if rows.columns == TABLES[table].names else rows.select(*TABLES[table].names)
