@@ -1,6 +1,6 @@
 """Road distances for lanes that the mileage table lacks, learned from those that it has."""
 
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +19,9 @@ from deadhead.workspace import materialize
 # The lanes of every origin whose code is a multiple of this are held out, to test on unseen origins.
 _HOLD_OUT_EVERY = 5
 
+# States are hashed into this many features, which fixes the model's size whatever the city table holds.
+_FEATURES = 512
+
 
 def lane_distance_model(spark: SparkSession, source: Source, scope: Scope = ALL_WEEKS) -> DataFrame:
     """Estimate the miles of gap lanes without a distance (kind ``gap``) and of held-out lanes (``test``)."""
@@ -39,24 +42,28 @@ def lane_distance_model(spark: SparkSession, source: Source, scope: Scope = ALL_
 def estimate_miles(known: DataFrame, wanted: DataFrame) -> DataFrame:
     """Add ``predicted_miles`` to the ``wanted`` lanes from the ``actual_miles`` of the ``known`` ones.
 
-    What is learned is the detour: the logarithm of road miles over straight miles, as it varies with
-    the length of the lane. That keeps estimates positive and weighs errors relative to the distance.
-    Without known lanes, the estimate is the straight line.
+    What is learned is the detour, the logarithm of road miles over straight miles, as it varies with the
+    length of the lane and with the states at its ends, whose roads wind more or less. That keeps estimates
+    positive and weighs errors relative to the distance. Without known lanes, the estimate is the straight line.
     """
     straight = F.greatest(great_circle_miles(F.col("origin_place"), F.col("destination_place")), F.lit(1.0))
     if known.isEmpty():
         return wanted.withColumn("predicted_miles", straight)
-    features = array_to_vector(F.array(F.log(straight), 1 / F.sqrt(straight), 1 / straight))
-    examples = known.select(features.alias("features"), F.log(F.col("actual_miles") / straight).alias("label"))
-    model = LinearRegression(solver="normal", regParam=1e-6, predictionCol="detour").fit(examples)
-    estimated = model.transform(wanted.withColumn("features", features))
+    lengths = {"length": F.log(straight), "shortness": 1 / F.sqrt(straight)}
+    hasher = FeatureHasher(
+        inputCols=[*lengths, "origin_state", "destination_state"], outputCol="features", numFeatures=_FEATURES
+    )
+    examples = known.withColumns({**lengths, "label": F.log(F.col("actual_miles") / straight)})
+    model = LinearRegression(solver="normal", regParam=1e-4, predictionCol="detour").fit(hasher.transform(examples))
+    estimated = model.transform(hasher.transform(wanted.withColumns(lengths)))
     return estimated.select(*wanted.columns, (straight * F.exp("detour")).alias("predicted_miles"))
 
 
 def _with_ends(lanes: DataFrame, cities: DataFrame) -> DataFrame:
-    """The lanes between located cities, with each end's code and place. A label stands for its least code."""
-    labelled = located(cities).withColumn("label", city_label())
-    ends = per_key(labelled, ["label"], F.min("cty_code").alias("code"), F.min_by("place", "cty_code").alias("place"))
+    """The lanes between located cities, with each end's code, state and place. A label means its least code."""
+    traits = {"code": "cty_code", "state": F.trim("cty_state"), "place": "place"}
+    least = (F.min_by(column, "cty_code").alias(name) for name, column in traits.items())
+    ends = per_key(located(cities).withColumn("label", city_label()), ["label"], *least)
     for end in LANE:
-        lanes = lanes.join(ends.toDF(end, f"{end}_code", f"{end}_place"), end)
+        lanes = lanes.join(ends.toDF(end, *(f"{end}_{name}" for name in traits)), end)
     return lanes

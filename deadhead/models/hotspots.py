@@ -9,7 +9,7 @@ from deadhead.operators.audit import Audit
 from deadhead.operators.lookups import located
 from deadhead.operators.scope import ALL_WEEKS, Scope
 from deadhead.sources.tables import Source
-from deadhead.workspace import materialize_counted
+from deadhead.workspace import materialize
 
 _CENTER = ("center_latitude", "center_longitude")
 
@@ -21,14 +21,22 @@ def gap_hotspots(spark: SparkSession, source: Source, scope: Scope = ALL_WEEKS,
     """
     audit = Audit.of(spark, source, scope)
     counts = audit.gaps.groupBy(F.col("end_city").alias("cty_code")).agg(F.count("*").alias("gap_count"))
-    cities, city_count = materialize_counted(counts.join(located(audit.tables["city"]), "cty_code"))
-    if not city_count:
-        no_center = (F.lit(None).cast("double").alias(name) for name in _CENTER)
-        return cities.select("cty_code", "gap_count", F.lit(0).alias("region_no"), *no_center)
-
-    points = cities.withColumn("features", array_to_vector(F.array("cty_latitude", "cty_longitude")))
-    k_means = KMeans(k=regions, weightCol="gap_count", predictionCol="region_no", maxIter=100, tol=1e-3, seed=1)
-    model = k_means.fit(points)
-    center = F.get(F.lit([center.tolist() for center in model.clusterCenters()]), F.col("region_no"))
-    coordinates = (center[axis].alias(name) for axis, name in enumerate(_CENTER))
-    return model.transform(points).select("cty_code", "gap_count", "region_no", *coordinates)
+    cities = materialize(counts.join(located(audit.tables["city"]), "cty_code"))
+    cities = cities.withColumn("point", F.array("cty_latitude", "cty_longitude"))
+    centers = F.lit(_centers(cities, regions)).cast("array<array<double>>")
+    distances = F.transform(
+        centers, lambda center: F.hypot(center[0] - F.col("cty_latitude"), center[1] - F.col("cty_longitude"))
+    )
+    nearest = (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
+    coordinates = (F.get(centers, "region_no")[axis].alias(name) for axis, name in enumerate(_CENTER))
+    return cities.withColumn("region_no", nearest).select("cty_code", "gap_count", "region_no", *coordinates)
+
+
+def _centers(cities: DataFrame, regions: int) -> list[list[float]]:
+    """With no more distinct points than regions, each point is a center and there is nothing to learn."""
+    points = cities.select("point").distinct().take(regions + 1)
+    if len(points) <= regions:
+        return sorted(point for (point,) in points)
+    k_means = KMeans(k=regions, weightCol="gap_count", maxIter=100, tol=1e-3, seed=1)
+    model = k_means.fit(cities.withColumn("features", array_to_vector("point")))
+    return sorted(center.tolist() for center in model.clusterCenters())
