@@ -5,11 +5,15 @@ time through the session zone, which shifts times in an hour that clocks skip. T
 avoid all three.
 """
 
+from collections.abc import Iterable
 from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# A date or its ISO text. Days found in the data are passed as text, as a stray one may lie outside Python's range.
+Day = date | str
+
 # Weekdays count from Sunday = 1. A week is reported from its Wednesday through the next Tuesday.
 WEDNESDAY = 4
 RUN_DAYS = range(WEDNESDAY - 1, WEDNESDAY + 6)
@@ -19,9 +23,14 @@ DAY_ZERO = date(1900, 1, 1)
 NO_END_DATE = date(2049, 12, 31)
 
 
-def midnight(day: date) -> Column:
+def midnight(day: Day) -> Column:
     """The first instant of ``day`` as a wall-clock literal."""
-    return F.lit(day.isoformat()).cast("timestamp_ntz")
+    return F.lit(str(day)).cast("timestamp_ntz")
+
+
+def is_among(column: str, days: Iterable[Day]) -> Column:
+    """Whether a date is one of ``days``, in a form that lets a scan skip folders and row groups."""
+    return F.col(column).isin([F.to_date(F.lit(str(day))) for day in days])
 
 
 def week_of(time: Column | str) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 UNKNOWN = "UNKNOWN"
 
 
-def city_label(name: Column | str = "cty_name", state: Column | str = "cty_state") -> Column:
+def label_of_city(name: Column | str = "cty_name", state: Column | str = "cty_state") -> Column:
     """``name, state``, untrimmed, and null if either part is. The audit compares cities by this label."""
     return F.concat(name, F.lit(", "), state)
 

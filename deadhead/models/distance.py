@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deadhead.functions.numbers import great_circle_miles
-from deadhead.functions.text import city_label
+from deadhead.functions.text import label_of_city
 from deadhead.operators.audit import Audit
 from deadhead.operators.gaps import LANE, gaps_per_lane
 from deadhead.operators.joins import per_key
@@ -63,7 +63,7 @@ def _with_ends(lanes: DataFrame, cities: DataFrame) -> DataFrame:
     """The lanes between located cities, with each end's code, state and place. A label means its least code."""
     traits = {"code": "cty_code", "state": F.trim("cty_state"), "place": "place"}
     least = (F.min_by(column, "cty_code").alias(name) for name, column in traits.items())
-    ends = per_key(located(cities).withColumn("label", city_label()), ["label"], *least)
+    ends = per_key(located(cities).withColumn("label", label_of_city()), ["label"], *least)
     for end in LANE:
         lanes = lanes.join(ends.toDF(end, *(f"{end}_{name}" for name in traits)), end)
     return lanes

@@ -7,7 +7,6 @@ weighs those figures. The rates stay in a table, so the model's size in memory d
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
 
@@ -57,7 +56,7 @@ class GapRiskModel:
         examples = examples.withColumn("fold", F.pmod(F.hash("leg_number"), F.lit(_FOLDS)))
         rates = materialize(_excess_log_odds(examples))
         # An example is described by the rates of the other folds, or it would give away its own outcome.
-        features = _with_features(examples, rates, lambda rate: F.get(rate["without_fold"], F.col("fold")))
+        features = _with_features(examples, rates, F.get("without_fold", "fold"))
         # One neutral example of each outcome keeps the fit defined if history has only one, or none.
         neutral = examples.sparkSession.range(2).select(
             array_to_vector(F.lit([0.0] * len(TRAITS))), F.col("id").cast("boolean")
@@ -78,7 +77,7 @@ class GapRiskModel:
 
     def score(self, legs: DataFrame) -> DataFrame:
         """Add ``risk``, a probability, to legs that have the `TRAITS`."""
-        scored = self.regression.transform(_with_features(legs, self.rates, lambda rate: rate["excess"]))
+        scored = self.regression.transform(_with_features(legs, self.rates, F.col("excess")))
         return scored.select(*legs.columns, vector_to_array("probability")[1].alias("risk"))
 
 
@@ -115,11 +114,9 @@ def _excess_log_odds(examples: DataFrame) -> DataFrame:
     )
 
 
-def _with_features(legs: DataFrame, rates: DataFrame, pick: Callable[[Column], Column]) -> DataFrame:
-    """Add ``features``: per trait, what ``pick`` takes from the value's row of ``rates``; 0 if it has none."""
-    figures = F.struct(*rates.drop("trait", "value").columns)
+def _with_features(legs: DataFrame, rates: DataFrame, excess: Column) -> DataFrame:
+    """Add ``features``: per trait, the ``excess`` in the value's row of ``rates``; 0 if it has none."""
     for trait in TRAITS:
-        known = rates.where(F.col("trait") == trait).select("value", figures).toDF(trait, f"{trait}_rate")
-        legs = legs.join(known, trait, "left")
-    features = F.array(*(F.zeroifnull(pick(F.col(f"{trait}_rate"))) for trait in TRAITS))
-    return legs.withColumn("features", array_to_vector(features))
+        known = rates.where(F.col("trait") == trait).withColumnRenamed("value", trait)
+        legs = legs.join(known, trait, "left").select(*legs.columns, F.zeroifnull(excess).alias(f"{trait}_excess"))
+    return legs.withColumn("features", array_to_vector(F.array(*(f"{trait}_excess" for trait in TRAITS))))

@@ -1,7 +1,6 @@
 """The columns and the row order of the report's two tables."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from deadhead.functions.calendar import report_time
 from deadhead.operators.lookups import (

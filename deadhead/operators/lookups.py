@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deadhead.functions.numbers import is_finite
-from deadhead.functions.text import city_label
+from deadhead.functions.text import label_of_city
 
 
 def _look_up(rows: DataFrame, table: DataFrame, on: dict[str, str], **added: str) -> DataFrame:
@@ -50,7 +50,7 @@ def with_known_order(rows: DataFrame, orders: DataFrame, order: str, name: str)
 
 def with_labels(rows: DataFrame, cities: DataFrame, *codes: str) -> DataFrame:
     """Add the label of each column of city codes: ``end_city`` gives ``end_city_state``."""
-    labelled = cities.withColumn("label", city_label())
+    labelled = cities.withColumn("label", label_of_city())
     for code in codes:
         rows = _look_up(rows, labelled, {code: "cty_code"}, **{f"{code}_state": "label"})
     return rows

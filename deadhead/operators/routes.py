@@ -1,14 +1,14 @@
 """Shortest routes through the mileage table, from many origins at once.
 
 This is Bellman-Ford as repeated joins. A table holds the best distance known from each origin to each
-place. Every step extends by one lane only the distances that the step before improved, and drops any
-that is already longer than the origin's best route to its furthest destination. The search ends when
-nothing improves, so routes may have any number of lanes.
+place. Every step extends by one lane only the distances that the step before improved. It forgets those
+that are already longer than the origin's best route to its furthest destination, and all of an origin's
+once none has improved. The search ends when nothing improves, so routes may have any number of lanes.
 """
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from deadhead.functions.numbers import is_finite
@@ -22,7 +22,7 @@ def usable_lanes(lanes: DataFrame) -> DataFrame:
 
 def with_route_miles(trips: DataFrame, lanes: DataFrame) -> DataFrame:
     """Add ``route_miles``: the shortest chain of lanes from ``origin`` to another ``destination``, or null."""
-    lanes = usable_lanes(lanes)
+    lanes = usable_lanes(lanes).select("origin", "destination", "miles")
     labels = lanes.select(F.explode(F.array("origin", "destination")).alias("label")).distinct()
     places = materialize(labels.withColumn("place", F.monotonically_increasing_id()))
 
@@ -30,10 +30,11 @@ def with_route_miles(trips: DataFrame, lanes: DataFrame) -> DataFrame:
         rows = rows.join(places.toDF("origin", start), "origin", "left")
         return materialize(rows.join(places.toDF("destination", end), "destination", "left"))
 
-    roads, trips = numbered(lanes, "place", "onward"), numbered(trips, "source", "place")
+    # A lane of no length from each place to itself carries a known distance through the join.
+    roads = numbered(lanes.union(places.select("label", "label", F.lit(0.0))), "road_start", "road_end")
+    trips = numbered(trips, "source", "place")
     # A destination that no lane leads to would keep its origin's search unbounded.
-    entered = roads.select(F.col("onward").alias("place")).distinct()
-    wanted = trips.select("source", "place").dropna().join(entered, "place", "semi")
+    wanted = trips.dropna(subset="source").join(lanes.select("destination").distinct(), "destination", "semi")
     return trips.join(_shortest(wanted, roads), ["source", "place"], "left").drop("source", "place")
 
 
@@ -42,28 +43,38 @@ def _shortest(wanted: DataFrame, roads: DataFrame) -> DataFrame:
     columns = ("source", "place", "route_miles", "is_wanted", "is_fresh")
     goals = wanted.select("source", "place", F.lit(math.inf), F.lit(True), F.lit(False)).toDF(*columns)
     starts = wanted.select("source", "source", F.lit(0.0), F.lit(False), F.lit(True)).toDF(*columns)
-    best, fresh = goals.union(starts.distinct()), True
+    best, fresh = goals.union(starts.distinct()).withColumn("bound", F.lit(math.inf)), True
     while fresh:
-        best, fresh = materialize_counted(_extend(best, roads), where=F.col("is_fresh"))
-    return best.where(F.col("is_wanted") & is_finite("route_miles")).select("source", "place", "route_miles")
+        best, fresh = materialize_counted(_pruned(_extended(best, roads)), where=F.col("is_fresh"))
+    return best.where(is_finite("route_miles")).select("source", "place", "route_miles")
 
 
-def _extend(best: DataFrame, roads: DataFrame) -> DataFrame:
-    bounds = best.where("is_wanted").groupBy("source").agg(F.max("route_miles").alias("bound"))
-    # With an origin's rows in one task, its many offers for a place are reduced before any shuffle. The
-    # number of tasks is fixed, as Spark would otherwise size them by the few rows ahead of the join.
+def _extended(best: DataFrame, roads: DataFrame) -> DataFrame:
+    # With an origin's rows, at most one per place, in one task, its many offers for a place need no shuffle.
+    # The number of tasks is fixed, as Spark would otherwise size them by the few rows ahead of the join.
     tasks = int(best.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    frontier = best.where("is_fresh").repartition(tasks, "source").join(bounds, "source")
-    offer = F.col("route_miles") + F.col("miles")
-    offers = frontier.join(roads, "place").where(offer < F.col("bound"))
-    offers = offers.select("source", F.col("onward").alias("place"), offer.alias("offer"))
-    known, offered = F.coalesce(F.min("route_miles"), F.lit(math.inf)), F.min("offer")
+    sets_out = F.when(F.col("is_fresh"), F.col("place")) == F.col("road_start")
+    offers = best.repartition(tasks, "source").join(roads, sets_out, "left")
+    stays, offer = F.zeroifnull("miles") == 0, F.col("route_miles") + F.zeroifnull("miles")
+    known = F.min(F.when(stays, offer).otherwise(math.inf))
     return (
-        best.unionByName(offers, allowMissingColumns=True)
-        .groupBy("source", "place")
+        offers.where(stays | (offer < F.col("bound")))
+        .groupBy("source", F.coalesce("road_end", "place").alias("place"))
         .agg(
-            F.least(known, offered).alias("route_miles"),
-            F.bool_or("is_wanted").alias("is_wanted"),
-            (offered < known).alias("is_fresh"),
+            F.min(offer).alias("route_miles"),
+            F.bool_or(stays & F.col("is_wanted")).alias("is_wanted"),
+            (F.min(offer) < known).alias("is_fresh"),
         )
     )
+
+
+def _pruned(best: DataFrame) -> DataFrame:
+    origin = Window.partitionBy("source")
+    best = best.withColumns(
+        {
+            "bound": F.max(F.when(F.col("is_wanted"), F.col("route_miles"))).over(origin),
+            "is_searching": F.bool_or("is_fresh").over(origin),
+        }
+    )
+    may_help = F.col("is_searching") & (F.col("route_miles") < F.col("bound"))
+    return best.where(F.col("is_wanted") | may_help).drop("is_searching")

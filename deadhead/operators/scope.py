@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deadhead.functions.calendar import midnight, week_reported_on
+from deadhead.functions.calendar import Day, is_among, midnight, week_reported_on
 from deadhead.operators.lookups import with_branch
 
 # The branches that the report covers, and the status of a completed leg.
@@ -24,14 +24,14 @@ class Scope:
     ``weeks`` holds Sundays; ``None`` means every week, and likewise every driver. Text compares exactly.
     """
 
-    weeks: Sequence[date] | None = None
+    weeks: Sequence[Day] | None = None
     branches: Sequence[str] = BRANCHES
     status: str = COMPLETED
     drivers: Sequence[str] | None = None
 
     def __post_init__(self) -> None:
         for week in self.weeks or ():
-            if week.isoweekday() != 7:
+            if isinstance(week, date) and week.isoweekday() != 7:
                 raise ValueError(f"A week starts on a Sunday, which {week} is not")
 
     @classmethod
@@ -47,8 +47,8 @@ class Scope:
         if not self.weeks:
             return F.lit(False)
         # The range on the raw time reaches the scan; the test of the week skips folders stored by week.
-        first, end = min(self.weeks), max(self.weeks) + timedelta(weeks=1)
-        return (start >= midnight(first)) & (start < midnight(end)) & F.col("week_start").isin(*self.weeks)
+        first, end = midnight(min(self.weeks)), midnight(max(self.weeks)) + F.expr("INTERVAL 7 DAYS")
+        return (start >= first) & (start < end) & is_among("week_start", self.weeks)
 
     def in_branches(self) -> Column:
         """Whether a leg's tractor belongs to one of the branches."""

@@ -120,13 +120,16 @@ class Sequences:
         """Add aggregates over all rows after this one in its sequence. Null is a key like any other."""
         return self._with_running(aggregates, F.desc)
 
+    @property
+    def _slice_keys(self) -> tuple[str, ...]:
+        return (*self._keys, "_slice") if self._sliced else self._keys
+
     def _by_slice(self, rows: DataFrame) -> DataFrame:
-        # Left to itself, Spark would reuse an earlier shuffle on the key alone, with all slices in one task.
-        return rows.repartition(*self._keys, "_slice") if self._sliced else rows
+        # Left to itself, Spark would reuse an earlier shuffle on one of the keys, with all its slices in one task.
+        return rows.repartition(*self._slice_keys)
 
     def _window(self, direction: Callable[[str], Column]) -> WindowSpec:
-        keys = (*self._keys, "_slice") if self._sliced else self._keys
-        return Window.partitionBy(*keys).orderBy(*map(direction, self._order))
+        return Window.partitionBy(*self._slice_keys).orderBy(*map(direction, self._order))
 
     def _with_running(self, aggregates: dict[str, Running], direction: Callable[[str], Column]) -> Sequences:
         passed = self._window(direction).rowsBetween(Window.unboundedPreceding, -1)

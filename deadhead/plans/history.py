@@ -96,12 +96,13 @@ def refresh_changed_weeks(
 
     changes = tables["leg_changes"].where(F.col("changed_at") < midnight(as_of))
     recent = changes if since is None or unstored else changes.where(F.col("changed_at") >= midnight(since))
-    versions = tables.legs.unionByName(name_legs(changes), allowMissingColumns=True)
+    placement = ("leg_number", "week_start")
+    versions = tables.legs.select(*placement).union(name_legs(changes).select(*placement).distinct())
     touched = distinct_weeks(versions.join(name_legs(recent).select("leg_number").distinct(), "leg_number"))
     _store_gaps(stored, tables.replacing(legheader=apply_changes(tables["legheader"], changes)), touched)
     return stored.read()
 
 
-def _store_gaps(stored: WeeklyTable, tables: DispatchTables, weeks: list[date]) -> None:
+def _store_gaps(stored: WeeklyTable, tables: DispatchTables, weeks: list[str]) -> None:
     if weeks:
         stored.replace_weeks(Audit(tables, Scope(weeks)).reported_gaps, weeks)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deadhead.functions.calendar import day_from_number, day_key, day_number
-from deadhead.functions.text import city_label
+from deadhead.functions.text import label_of_city
 from deadhead.operators.audit import Audit
 from deadhead.operators.layout import with_printed_times
 from deadhead.operators.lookups import (
@@ -84,12 +84,12 @@ def join_order_cities(spark: SparkSession, source: Source) -> DataFrame:
     return legs.select("leg_number", "order_number", "shipper_city_state", "delivery_city_state")
 
 
-def city_labels(spark: SparkSession, source: Source) -> DataFrame:
+def city_label(spark: SparkSession, source: Source) -> DataFrame:
     """Every city record with its label and the number of legs that end there; a null label hides gaps."""
     tables = open_tables(spark, source)
     arrivals = tables.legs.groupBy(F.col("end_city").alias("cty_code")).count()
     cities = tables["city"].join(arrivals, "cty_code", "left")
-    return cities.select("cty_code", city_label().alias("city_state"), F.zeroifnull("count").alias("legs_in"))
+    return cities.select("cty_code", label_of_city().alias("city_state"), F.zeroifnull("count").alias("legs_in"))
 
 
 def next_leg(spark: SparkSession, source: Source, scope: Scope = ALL_WEEKS) -> DataFrame:

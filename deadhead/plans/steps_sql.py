@@ -32,7 +32,7 @@ JOIN_LEG_CITIES = f"WITH {audit()} SELECT leg_number, start_city_state, end_city
 JOIN_ORDER_CITIES = f"""
 WITH {audit()} SELECT leg_number, order_number, shipper_city_state, delivery_city_state FROM legs"""
 
-CITY_LABELS = f"""
+CITY_LABEL = f"""
 WITH {LABELS}
 SELECT cty_code, label AS city_state, count(lgh_number) AS legs_in
 FROM labels LEFT JOIN legheader ON lgh_endcity = cty_code GROUP BY ALL"""

@@ -1,7 +1,7 @@
 """Parquet tables that take their rows batch by batch, and can repeat a batch without doubling it.
 
-Each batch goes to a numbered folder, which counts only once Spark has marked it as complete. Nothing
-that a reader may be using is rewritten, so a job can be stopped anywhere and started again.
+Each batch goes to a numbered folder, which counts only once Spark has marked it as complete. Earlier
+batches are never rewritten, so a job can be stopped anywhere and started again.
 """
 
 from collections.abc import Sequence
@@ -13,37 +13,45 @@ from pyspark.sql.types import StructType
 
 from deadhead.operators.joins import join_null_safe
 from deadhead.operators.versions import latest
-from deadhead.workspace import hadoop_path
+from deadhead.workspace import complete_folders, hadoop_path
 
 
 @dataclass(frozen=True)
 class BatchLog:
-    """An append-only table with one folder per batch."""
+    """An append-only table with one folder per batch, optionally divided further by the columns ``folders_by``."""
 
     spark: SparkSession
     path: str
     schema: StructType
+    folders_by: Sequence[str] = ()
 
     def write(self, rows: DataFrame, batch: int, rows_per_file: int | None = None) -> None:
         """Store ``rows`` as batch number ``batch``, in place of any earlier attempt at it."""
-        writer = rows.select(*self.schema.names).write.mode("overwrite")
+        options = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
         if rows_per_file:
-            writer = writer.option("maxRecordsPerFile", rows_per_file)
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(self.folder(batch))
+            options["maxRecordsPerFile"] = rows_per_file
+        writer = rows.select(*self.schema.names).write.mode("overwrite").options(**options)
+        writer.partitionBy(*self.folders_by).parquet(self.folder(batch))
 
     def batches(self, before: int | None = None) -> list[int]:
         """The numbers of the complete batches, in order; optionally only those below ``before``."""
-        file_system, pattern = hadoop_path(self.spark, f"{self.folder('*')}/_SUCCESS")
-        folders = (marker.getPath().getParent().getName() for marker in file_system.globStatus(pattern) or ())
-        numbers = (int(folder.removeprefix("batch=")) for folder in folders)
+        numbers = map(int, complete_folders(self.spark, self.path, "batch"))
         return sorted(number for number in numbers if before is None or number < before)
 
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
         """The rows of ``batches``; by default of all that are complete."""
-        folders = map(self.folder, self.batches() if batches is None else batches)
-        return self.spark.read.schema(self.schema).parquet(*folders)
-
-    def folder(self, batch: int | str) -> str:
+        folders = [self.folder(batch) for batch in (self.batches() if batches is None else batches)]
+        reader = self.spark.read.schema(self.schema)
+        if self.folders_by and folders:
+            return reader.option("basePath", self.path).parquet(*folders).select(*self.schema.names)
+        return reader.parquet(*folders)
+
+    def size(self, batches: Sequence[int]) -> int:
+        """The bytes that ``batches`` take."""
+        locations = (hadoop_path(self.spark, self.folder(batch)) for batch in batches)
+        return sum(file_system.getContentSummary(folder).getLength() for file_system, folder in locations)
+
+    def folder(self, batch: int) -> str:
         """Where the files of batch number ``batch`` lie."""
         return f"{self.path}/batch={batch}"
 
@@ -51,9 +59,10 @@ class BatchLog:
 class KeyedTable:
     """A table with one row per key, in which an upsert writes only the rows that it changes.
 
-    Reading lays the changes over the last full snapshot. A new snapshot is written once
-    ``snapshot_every`` batches have gathered. ``initial`` holds the rows that the table starts with;
-    they are copied, merged with the first batch, into the first snapshot.
+    Reading lays the changes over the last full snapshot. A new snapshot is written after no fewer than
+    ``snapshot_after`` batches, and only once rereading the changes has come to cost as much as the
+    rewrite, so a very large table is seldom rewritten. ``initial`` holds the rows that the table starts
+    with; they are copied, merged with the first batch, into the first snapshot.
     """
 
     def __init__(
@@ -63,14 +72,15 @@ class KeyedTable:
         schema: StructType | str,
         keys: Sequence[str],
         initial: DataFrame | None = None,
-        snapshot_every: int = 16,
+        folders_by: Sequence[str] = (),
+        snapshot_after: int = 16,
     ):
         schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self._snapshots = BatchLog(spark, f"{path}/snapshots", schema)
+        self._snapshots = BatchLog(spark, f"{path}/snapshots", schema, folders_by)
         self._changes = BatchLog(spark, f"{path}/changes", StructType(list(schema)).add("_batch", "long"))
         self._keys = list(keys)
         self._initial = initial
-        self._snapshot_every = snapshot_every
+        self._snapshot_after = snapshot_after
 
     def is_new(self) -> bool:
         """Whether nothing has been stored yet."""
@@ -78,13 +88,15 @@ class KeyedTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they stood before batch number ``before``."""
-        return self._merge(self._snapshots.batches(before)[-1:], self._changes.batches(before))
+        snapshot = self._snapshots.batches(before)[-1:]
+        return self._merge(snapshot, self._batches_after(snapshot, before))
 
     def plus(self, counts: DataFrame, before: int | None = None) -> DataFrame:
         """``counts``, one row per key, with the stored values of the same keys and columns added on."""
-        stored = join_null_safe(self.read(before), counts.select(*self._keys), self._keys, "semi")
-        sums = (F.sum(column).alias(column) for column in counts.columns if column not in self._keys)
-        return counts.union(stored.select(*counts.columns)).groupBy(*self._keys).agg(*sums)
+        held = {column: f"_held_{column}" for column in counts.columns if column not in self._keys}
+        stored = self.read(before).select(*counts.columns).withColumnsRenamed(held)
+        sums = {column: F.col(column) + F.zeroifnull(earlier) for column, earlier in held.items()}
+        return join_null_safe(counts, stored, self._keys, "left").withColumns(sums).select(*counts.columns)
 
     def upsert(self, rows: DataFrame, batch: int | None = None) -> DataFrame:
         """Insert or replace ``rows``, whose keys must be unique, and return them read back.
@@ -95,14 +107,23 @@ class KeyedTable:
             batch = max(self._changes.batches(), default=-1) + 1
         self._changes.write(rows.withColumn("_batch", F.lit(batch).cast("long")), batch)
         snapshot = self._snapshots.batches(before=batch)[-1:]
-        rests_on_initial = not snapshot and self._initial is not None
-        if rests_on_initial or batch - max(snapshot, default=-1) >= self._snapshot_every:
-            self._snapshots.write(self._merge(snapshot, self._changes.batches(before=batch + 1)), batch)
+        pending = self._batches_after(snapshot, before=batch + 1)
+        if self._is_snapshot_due(snapshot, pending):
+            self._snapshots.write(self._merge(snapshot, pending), batch)
         return self._changes.read([batch]).drop("_batch")
 
-    def _merge(self, snapshot: list[int], batches: list[int]) -> DataFrame:
+    def _batches_after(self, snapshot: list[int], before: int | None) -> list[int]:
+        return [batch for batch in self._changes.batches(before) if not snapshot or batch > snapshot[0]]
+
+    def _is_snapshot_due(self, snapshot: list[int], pending: list[int]) -> bool:
+        if not snapshot and self._initial is not None:
+            return True
+        if len(pending) < self._snapshot_after:
+            return False
+        return len(pending) * self._changes.size(pending) >= self._snapshots.size(snapshot)
+
+    def _merge(self, snapshot: list[int], pending: list[int]) -> DataFrame:
         base = self._snapshots.read(snapshot) if snapshot else self._initial
-        pending = [batch for batch in batches if not snapshot or batch > snapshot[0]]
         if base is not None and not pending:
             return base
         changed = self._changes.read(pending)

@@ -1,12 +1,17 @@
 """The stored copy of legheader that the replication feed keeps current."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from deadhead.functions.calendar import Day, is_among, week_of
 from deadhead.operators.versions import DELETE, deciding_changes
 from deadhead.schemas import LEG_COLUMNS
 from deadhead.sources.incremental import KeyedTable
 
+_COLUMNS = (*LEG_COLUMNS, "last_change_id")
+
 
 class LegReplica:
     """Legs with ``last_change_id``, the change that decided each; null if there has been none.
@@ -16,29 +21,26 @@ class LegReplica:
     """
 
     def __init__(self, legheader: DataFrame, path: str):
-        unchanged = {"last_change_id": F.lit(None).cast("long"), "deleted": F.lit(False)}
-        initial = legheader.withColumns(unchanged)
-        self._table = KeyedTable(legheader.sparkSession, path, initial.schema, ["lgh_number"], initial)
+        initial = _as_stored(legheader, change_id=F.lit(None).cast("long"), deleted=F.lit(False))
+        self._table = KeyedTable(
+            legheader.sparkSession, path, initial.schema, ["lgh_number"], initial, folders_by=["week_start"]
+        )
 
     def apply(self, changes: DataFrame, batch: int | None = None) -> DataFrame:
         """Store the ``changes`` that are newer than what is held, and return the legs as they leave them.
 
         Of a deleted leg, only the number and ``last_change_id`` are left.
         """
-        offered = deciding_changes(changes).select(
-            *LEG_COLUMNS,
-            F.col("change_id").alias("last_change_id"),
-            (F.col("change_op") == DELETE).alias("deleted"),
-        )
-        held = (
-            self._table.read(before=batch)
-            .select("lgh_number", F.col("last_change_id").alias("held_change_id"))
-            .dropna()
-        )
-        is_newer = F.col("held_change_id").isNull() | (F.col("last_change_id") > F.col("held_change_id"))
-        applied = self._table.upsert(offered.join(held, "lgh_number", "left").where(is_newer), batch)
-        return applied.drop("deleted")
+        offered = _as_stored(deciding_changes(changes), F.col("change_id"), F.col("change_op") == DELETE)
+        held = self._table.read(before=batch).select("lgh_number", F.col("last_change_id").alias("held")).dropna()
+        is_newer = F.isnull("held") | (F.col("last_change_id") > F.col("held"))
+        return self._table.upsert(offered.join(held, "lgh_number", "left").where(is_newer), batch).select(*_COLUMNS)
+
+    def read(self, before: int | None = None, weeks: Sequence[Day] | None = None) -> DataFrame:
+        """The legs that exist now, or existed before batch number ``before``; optionally of some ``weeks`` only."""
+        legs = self._table.read(before).where(~F.col("deleted"))
+        return (legs if weeks is None else legs.where(is_among("week_start", weeks))).select(*_COLUMNS)
+
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The legs that exist now, or that existed before batch number ``before``."""
-        return self._table.read(before).where(~F.col("deleted")).drop("deleted")
+def _as_stored(legs: DataFrame, change_id: Column, deleted: Column) -> DataFrame:
+    return legs.withColumns({"last_change_id": change_id, "deleted": deleted, "week_start": week_of("lgh_startdate")})

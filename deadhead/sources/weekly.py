@@ -1,56 +1,63 @@
-"""Parquet tables with one folder per week, in which single weeks can be replaced."""
+"""Parquet tables with one folder per week, so that single weeks can be read, replaced or added to."""
 
 from collections.abc import Collection
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from deadhead.workspace import hadoop_path
+from deadhead.functions.calendar import Day
+from deadhead.workspace import complete_folders, hadoop_path
 
 
-def distinct_weeks(rows: DataFrame) -> list[date]:
+def distinct_weeks(rows: DataFrame) -> list[str]:
     """The non-null values of ``week_start``, in order. The calendar bounds their number."""
-    return sorted(week for (week,) in rows.select("week_start").dropna().distinct().collect())
+    weeks = rows.select("week_start").dropna().distinct().select(F.col("week_start").cast("string"))
+    return sorted(week for (week,) in weeks.collect())
 
 
 @dataclass(frozen=True)
 class WeeklyTable:
-    """A table divided by ``week_start``. A marker in a week's folder says that it was written in full."""
+    """A table divided by ``week_start``. It is kept either with `replace_weeks` or with `add_batch`."""
 
     spark: SparkSession
     path: str
     schema: str
 
-    def read(self) -> DataFrame:
-        """All stored weeks."""
-        empty = self._empty()
+    def read(self, weeks: Collection[Day] | None = None) -> DataFrame:
+        """The rows of all weeks, or of some stored ``weeks`` without even listing the others."""
         if not self._exists(self.path):
-            return empty
-        return self.spark.read.schema(self.schema).parquet(self.path).select(*empty.columns)
+            return self._empty()
+        folders = [self.path] if weeks is None else map(self._folder, weeks)
+        rows = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*folders)
+        return rows.select(*self._empty().columns)
 
-    def complete_weeks(self) -> set[date]:
-        """The weeks that need not be written again after a stop."""
-        file_system, pattern = hadoop_path(self.spark, f"{self._folder('*')}/_SUCCESS")
-        folders = (marker.getPath().getParent().getName() for marker in file_system.globStatus(pattern) or ())
-        return {date.fromisoformat(folder.removeprefix("week_start=")) for folder in folders}
+    def complete_weeks(self) -> set[str]:
+        """The weeks that `replace_weeks` wrote in full, and that need not be written again after a stop."""
+        return set(complete_folders(self.spark, self.path, "week_start"))
 
-    def replace_weeks(self, rows: DataFrame, weeks: Collection[date]) -> None:
+    def replace_weeks(self, rows: DataFrame, weeks: Collection[Day]) -> None:
         """Make ``rows`` the content of ``weeks``, emptying those without rows and leaving all others."""
-        empty, written = self._empty(), Observation()
-        # Rebalancing gathers a small week in one file and spreads a large one over many tasks.
-        by_week = rows.select(*empty.columns).hint("rebalance", "week_start")
-        writer = by_week.observe(written, F.collect_set("week_start").alias("weeks")).write.mode("overwrite")
-        writer.option("partitionOverwriteMode", "dynamic").partitionBy("week_start").parquet(self.path)
-        for week in set(weeks) - set(written.get["weeks"]):
-            if self._exists(self._folder(week)):
-                empty.write.mode("overwrite").parquet(self._folder(week))
-        for week in weeks:
+        written = self._overwrite_folders(rows, "week_start")
+        for week in map(str, weeks):
+            if week not in written and self._exists(self._folder(week)):
+                self._empty().drop("week_start").write.mode("overwrite").parquet(self._folder(week))
             file_system, marker = hadoop_path(self.spark, f"{self._folder(week)}/_SUCCESS")
             file_system.create(marker).close()
 
-    def _folder(self, week: date | str) -> str:
+    def add_batch(self, rows: DataFrame, batch: int) -> list[str]:
+        """Add ``rows`` under the column ``batch``, in place of an earlier attempt, and return their weeks."""
+        return self._overwrite_folders(rows.withColumn("batch", F.lit(batch)), "week_start", "batch")
+
+    def _overwrite_folders(self, rows: DataFrame, *folders_by: str) -> list[str]:
+        # Rebalancing gathers a small week in one file and spreads a large one over many tasks.
+        by_week = rows.select(*self._empty().columns).hint("rebalance", "week_start")
+        written = Observation()
+        writer = by_week.observe(written, F.collect_set("week_start").cast("array<string>").alias("weeks")).write
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*folders_by).parquet(self.path)
+        return sorted(written.get["weeks"])
+
+    def _folder(self, week: Day) -> str:
         return f"{self.path}/week_start={week}"
 
     def _exists(self, path: str) -> bool:

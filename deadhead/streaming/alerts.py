@@ -1,10 +1,11 @@
 """The audit as a stream: gaps are raised as legs arrive, and withdrawn when they are filled.
 
 A leg can only affect the gaps of its own driver and week. So each micro-batch audits again just the
-driver-weeks that it touches, with the batch operators. A driver's legs lie in stored tables and not in
-per-key state, where the legs of a shared driver id would all meet in one task.
+driver-weeks that it touches, with the batch operators. A driver's legs lie in tables stored by week and
+not in per-key state, where the legs of a shared driver id would all meet in one task.
 """
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,12 +13,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from deadhead.functions.calendar import Day, is_among
 from deadhead.operators.gaps import DRIVER_WEEK, find_gaps, gap_and_driver_counts, pair_legs, reported
 from deadhead.operators.scope import ALL_WEEKS, Scope
-from deadhead.sources.incremental import BatchLog, KeyedTable
+from deadhead.sources.incremental import KeyedTable
 from deadhead.sources.replica import LegReplica
 from deadhead.sources.tables import Source, name_legs
-from deadhead.sources.weekly import distinct_weeks
+from deadhead.sources.weekly import WeeklyTable, distinct_weeks
 from deadhead.streaming.job import StreamJob
 from deadhead.workspace import scratch_tables
 
@@ -36,33 +38,19 @@ _LEG_SCHEMA = (
 )
 
 
-class _DriverWeeks:
-    """The driver-weeks that a micro-batch touches."""
-
-    def __init__(self, keys: DataFrame):
-        self._keys = keys
-        self._weeks = distinct_weeks(keys)
-
-    def pick_weeks(self, rows: DataFrame) -> DataFrame:
-        """The rows of these weeks. The filter reaches the scan, which skips files of other weeks."""
-        return rows.where(F.col("week_start").isin(self._weeks))
-
-    def pick(self, rows: DataFrame) -> DataFrame:
-        """The rows of these driver-weeks."""
-        return self.pick_weeks(rows).join(self._keys, list(DRIVER_WEEK), "semi")
-
-
 class _AuditStream(StreamJob):
     """A stream that keeps a table of alerts: per leg, whether its gap was raised, amended or withdrawn."""
 
     def __init__(self, spark: SparkSession, source: Source, output: str | None = None, scope: Scope = ALL_WEEKS):
         super().__init__(spark, source, output)
         self.scope = scope
-        self.alerts = KeyedTable(spark, f"{self.output}/alerts", _ALERT_SCHEMA, ["leg_number"])
+        path = f"{self.output}/alerts"
+        self.alerts = KeyedTable(spark, path, _ALERT_SCHEMA, ["leg_number"], folders_by=["week_start"])
 
-    def standing_alerts(self, before: int | None = None) -> DataFrame:
-        """The alerts that have not been withdrawn; optionally as of before a micro-batch."""
-        return self.alerts.read(before).where(F.col("event") != WITHDRAWN).drop("event")
+    def standing_alerts(self, weeks: Sequence[Day] | None = None, before: int | None = None) -> DataFrame:
+        """The alerts that have not been withdrawn; optionally of some ``weeks``, or as of before a micro-batch."""
+        standing = self.alerts.read(before).where(F.col("event") != WITHDRAWN).drop("event")
+        return standing if weeks is None else standing.where(is_among("week_start", weeks))
 
     def _audited(self, legheader: DataFrame) -> DataFrame:
         legs = self.scope.select(name_legs(legheader), self.tables["tractorprofile"])
@@ -87,15 +75,16 @@ class GapAlertsStream(_AuditStream):
     streamed_table = "legheader"
 
     @cached_property
-    def legs(self) -> BatchLog:
-        return BatchLog(self.spark, f"{self.output}/legs", StructType.fromDDL(_LEG_SCHEMA))
+    def legs(self) -> WeeklyTable:
+        return WeeklyTable(self.spark, f"{self.output}/legs", f"{_LEG_SCHEMA}, batch bigint")
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        self.legs.write(self._audited(rows), batch)
-        with scratch_tables() as keep:
-            touched = _DriverWeeks(keep(self.legs.read([batch]).select(*DRIVER_WEEK).distinct()))
-            standing = touched.pick(self.standing_alerts(before=batch))
-            self._audit_again(touched.pick(self.legs.read()), standing, batch)
+        if weeks := self.legs.add_batch(self._audited(rows), batch):
+            legs = self.legs.read(weeks)
+            with scratch_tables() as keep:
+                touched = keep(legs.where(F.col("batch") == batch).select(*DRIVER_WEEK).distinct())
+                standing = self.standing_alerts(weeks, before=batch)
+                self._audit_again(_within(legs, touched), _within(standing, touched), batch)
 
     def result(self) -> DataFrame:
         return self.standing_alerts()
@@ -129,12 +118,13 @@ class OpenGapsStream(_AuditStream):
         # A leg that moved touches the driver-week that it left as well as the one that it joined.
         replaced = self.replica.read(before=batch).join(changed, "lgh_number", "semi")
         with scratch_tables() as keep:
-            touched = _DriverWeeks(keep(name_legs(replaced.union(changed)).select(*DRIVER_WEEK).distinct()))
-            legs = keep(touched.pick(self._audited(self.replica.read())))
-            self._audit_again(legs, touched.pick(self.standing_alerts(before=batch)), batch)
+            touched = keep(name_legs(replaced.unionByName(changed)).select(*DRIVER_WEEK).distinct())
+            weeks = distinct_weeks(touched)
+            legs = keep(_within(self._audited(self.replica.read(weeks=weeks)), touched))
+            self._audit_again(legs, _within(self.standing_alerts(weeks, before=batch), touched), batch)
         # The join with the earlier rows brings a branch that lost its last gap down to zero.
-        earlier = touched.pick_weeks(self.counts.read(before=batch)).select(*self._keys)
-        counts = self._count(touched.pick_weeks(self.standing_alerts()))
+        earlier = self.counts.read(before=batch).where(is_among("week_start", weeks)).select(*self._keys)
+        counts = self._count(self.standing_alerts(weeks))
         self.counts.upsert(counts.join(earlier, list(self._keys), "full").fillna(0), batch)
 
     def result(self) -> DataFrame:
@@ -144,6 +134,10 @@ class OpenGapsStream(_AuditStream):
         return alerts.groupBy(*self._keys).agg(*gap_and_driver_counts())
 
 
+def _within(rows: DataFrame, driver_weeks: DataFrame) -> DataFrame:
+    return rows.join(driver_weeks, list(DRIVER_WEEK), "semi")
+
+
 def stream_gap_alerts(
     spark: SparkSession, source: Source, output: str | None = None, scope: Scope = ALL_WEEKS
 ) -> DataFrame:

@@ -5,7 +5,15 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deadhead.sources.extract import HEADER, LOADED, LOADED_SCHEMA, REJECTED_SCHEMA, loaded_lines, parse_lines, rejected_lines
+from deadhead.sources.extract import (
+    HEADER,
+    LOADED,
+    LOADED_SCHEMA,
+    REJECTED_SCHEMA,
+    loaded_lines,
+    parse_lines,
+    rejected_lines,
+)
 from deadhead.sources.incremental import BatchLog, KeyedTable
 from deadhead.sources.replica import LegReplica
 from deadhead.sources.tables import Source
@@ -46,7 +54,7 @@ class ExtractLoadStream(StreamJob):
     def tally(self) -> KeyedTable:
         schema = (
             "file_name string, line_count bigint, header_lines bigint, loaded_lines bigint, "
-            "rejected_lines bigint, leg_count bigint, newest_update timestamp_ntz"
+            "rejected_lines bigint, leg_count bigint, newest_update timestamp_ntz, first_batch bigint"
         )
         return KeyedTable(self.spark, f"{self.output}/tally", schema, ["file_name"])
 
@@ -60,10 +68,10 @@ class ExtractLoadStream(StreamJob):
             self.tally.upsert(self._tally_files(rows, batch), batch)
 
     def result(self) -> DataFrame:
-        return self.tally.read()
+        return self.tally.read().drop("first_batch")
 
     def _tally_files(self, parsed: DataFrame, batch: int) -> DataFrame:
-        """A file may span micro-batches. Its lines add up, but its distinct legs are recounted from the log."""
+        """A file may span micro-batches. Its lines add up, but its legs are recounted from its first batch on."""
         verdict = F.col("verdict")
         counts = {
             "line_count": F.count("*"),
@@ -72,11 +80,15 @@ class ExtractLoadStream(StreamJob):
             "rejected_lines": F.count_if(~verdict.isin(HEADER, LOADED)),
         }
         new_lines = parsed.groupBy("file_name").agg(*(count.alias(name) for name, count in counts.items()))
-        logged = self.leg_log.read().join(new_lines.select("file_name"), "file_name", "semi")
-        legs = logged.groupBy("file_name").agg(
-            F.count_distinct("lgh_number").alias("leg_count"), F.max("lgh_updatedon").alias("newest_update")
+        begun = self.tally.read(before=batch).select("file_name", "first_batch")
+        files = self.tally.plus(new_lines, before=batch).join(begun, "file_name", "left").fillna({"first_batch": batch})
+        (since,) = files.select(F.coalesce(F.min("first_batch"), F.lit(batch))).first()
+        legs = (
+            self.leg_log.read(range(since, batch + 1))
+            .groupBy("file_name")
+            .agg(F.count_distinct("lgh_number").alias("leg_count"), F.max("lgh_updatedon").alias("newest_update"))
         )
-        return self.tally.plus(new_lines, before=batch).join(legs, "file_name", "left").fillna({"leg_count": 0})
+        return files.join(legs, "file_name", "left").fillna({"leg_count": 0})
 
 
 def stream_leg_replica(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:

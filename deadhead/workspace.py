@@ -38,6 +38,13 @@ def hadoop_path(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def complete_folders(spark: SparkSession, path: str, column: str) -> list[str]:
+    """The values of the folders ``<path>/<column>=<value>`` that are marked as written in full."""
+    file_system, markers = hadoop_path(spark, f"{path}/{column}=*/_SUCCESS")
+    folders = (marker.getPath().getParent().getName() for marker in file_system.globStatus(markers) or ())
+    return [folder.removeprefix(f"{column}=") for folder in folders]
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, keeping the order of partitions and rows."""
     shared_folder(rows.sparkSession)

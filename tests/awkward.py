@@ -12,7 +12,8 @@ from pathlib import Path
 
 from tests.builders import export_line, write_tables
 
-TEXTS = ["", " ", "NULL", r"\N", 'say "hi", ok', "back\\", "two\r\nlines", "cr\ronly", " padded ", "Żółć 😀", "#1", None]
+BLANKS = [None, "", " ", "NULL", r"\N"]
+TEXTS = [*BLANKS, 'say "hi", ok', "back\\", "two\r\nlines", "cr\ronly", " padded ", "Żółć 😀", "#1"]
 DRIVERS = ["POOL"] * 6 + ["D0000001", "D0000002", "D0000003", "D7", "d7", "D7 ", "", "É", None]
 TRACTORS = {"T1": "570", "T2": "571", "T3": "581", "t1": "570 ", "T1 ": "0571", "T4": None, "UNKNOWN": "580"}
 CITY_NAMES = ["Alton", "ALTON", "Alton ", "Altón", "Aton", "Alten", "Bexley", "Bexly", "", "B", "Corby", None]
@@ -92,6 +93,10 @@ class _Maker:
         junk = self.pick([None, "", "  ", "\t", "junk", header, export_line(leg) + "\n"])
         return self.pick([export_line(leg)] * 6 + [export_line(corrupted)] * 2 + [junk])
 
+    def order(self, number: int) -> tuple:
+        customer, stops = self.pick(["ACME", "acme", None]), self.pick([2, 3, None])
+        return number, customer, stops, self.pick(TEXTS), self.city_code(), self.city_code()
+
     def cities(self) -> list[tuple]:
         offsets = [0.0, 0.06, 0.125, 0.13, -0.1, 0.2]
         plain = [(1, "Alton", "GA", 32.0, -84.0), (2, "Bexley", "SC", 34.0, -81.0), (3, "Corby", "NC", 36.0, -80.0)]
@@ -118,10 +123,7 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> Path:
         legheader=maker.legs(),
         leg_changes=maker.changes(),
         leg_extract=[(line_id, f"night-{line_id // 90}.txt", maker.line()) for line_id in range(400)],
-        orderheader=[
-            (number, pick(["ACME", "acme", None]), pick([2, 3, None]), pick(TEXTS), maker.city_code(), maker.city_code())
-            for number in range(-3, 380)
-        ],
+        orderheader=[maker.order(number) for number in range(-3, 380)],
         tractorprofile=list(TRACTORS.items()),
         manpowerprofile=[("POOL", "M1"), ("D7", "M2"), ("d7", None), ("", ""), ("D0000001", "M2")],
         city=cities,

@@ -77,7 +77,8 @@ def test_an_upsert_never_lets_an_older_version_win_even_on_a_later_night(spark,
     def upsert(night, *lines):
         stored = [leg(n, "A", None, ALTON, BEXLEY, **edited(day)) for n, day in ((1, 12), (2, None), (3, 12))]
         tables = write_tables(tmp_path / night, legheader=stored, leg_extract=numbered(lines))
-        return values(ingest.upsert_leg_extract(spark, tables, str(tmp_path / "out")), "lgh_number", "lgh_miles", "action")
+        merged = ingest.upsert_leg_extract(spark, tables, str(tmp_path / "out"))
+        return values(merged, "lgh_number", "lgh_miles", "action")
 
     same_time = line(1, lgh_updatedon=datetime(2024, 3, 12), lgh_miles=99)
     first = upsert("first", same_time, line(2, **edited(11)), line(3, **edited(15)), line(4, **edited(None)))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from deadhead.functions import calendar
 from deadhead.functions.numbers import EARTH_RADIUS_MILES, great_circle_miles, is_finite
-from deadhead.functions.text import city_label, loosely
+from deadhead.functions.text import label_of_city, loosely
 
 
 def evaluate(spark, *columns):
@@ -55,7 +55,7 @@ def test_a_time_in_the_skipped_hour_is_left_alone(spark, configure, zone):
 
 def test_a_label_is_untrimmed_and_null_without_both_parts(spark):
     no_state = F.lit(None).cast("string")
-    labels = evaluate(spark, city_label(F.lit("Alton "), F.lit("GA")), city_label(F.lit("Alton"), no_state))
+    labels = evaluate(spark, label_of_city(F.lit("Alton "), F.lit("GA")), label_of_city(F.lit("Alton"), no_state))
     assert labels == ("Alton , GA", None)
 
 

@@ -101,10 +101,10 @@ def test_city_links_connect_the_same_records_as_all_pairs(spark):
         near = abs(one[3] - other[3]) < NEAR_DEGREES and abs(one[4] - other[4]) < NEAR_DEGREES
         return near and one[2].lower().strip() == other[2].lower().strip() and one_edit_apart(*names)
 
-    cities = [
-        (code, "".join(rng.choices("abÉ😀 ", k=rng.randrange(4))), rng.choice(["GA", " ga", "SC"]), degrees(0), degrees(-64))
-        for code in range(500)
-    ]
+    def name():
+        return "".join(rng.choices("abÉ😀 ", k=rng.randrange(4)))
+
+    cities = [(code, name(), rng.choice(["GA", " ga", "SC"]), degrees(0), degrees(-64)) for code in range(500)]
     all_pairs = {(one[0], other[0]) for one, other in combinations(cities, 2) if linked(one, other)}
     links = same_place_links(spark.createDataFrame(cities, TABLES["city"])).where("one <> other").collect()
     assert {tuple(sorted(link)) for link in links} <= all_pairs

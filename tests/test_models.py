@@ -92,7 +92,8 @@ def test_a_steady_history_is_forecast_to_go_on_whatever_the_week_itself_brings(s
 def test_hotspots_are_tight_and_settled(spark, sample, awkward_tables, which):
     tables = sample if which == "sample" else awkward_tables
     places = f"""WITH {audit()}
-        SELECT cty_code, count(*) AS gap_count, cty_latitude, cty_longitude FROM gaps JOIN city ON cty_code = lgh_endcity
+        SELECT cty_code, count(*) AS gap_count, cty_latitude, cty_longitude
+        FROM gaps JOIN city ON cty_code = lgh_endcity
         WHERE isfinite(cty_latitude) AND isfinite(cty_longitude) GROUP BY ALL"""
     places, found = run_sql(places, tables), gap_hotspots(spark, tables).toArrow()
     assert_same_rows(found.select([0, 1]), places.select([0, 1]))

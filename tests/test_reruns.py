@@ -55,12 +55,28 @@ def test_no_worklist_of_an_earlier_run_is_left(spark, configure, tmp_path):
         assert {path.parent.name for path in data_files(output)} == {f"tractor_branch={branch}"}
 
 
+def test_a_worklist_keeps_each_managers_rows_together_in_driving_order(spark, configure, awkward_tables, tmp_path):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    delivery.manager_worklists(spark, awkward_tables, str(tmp_path), Scope([WEEKS[1]]))
+    expected = f"""SELECT * EXCLUDE (row_no, tractor_branch) FROM ({report_sql.GAP_SUMMARY})
+        WHERE tractor_branch = '570' ORDER BY fleet_manager NULLS FIRST, row_no"""
+    worklist = tmp_path / "worklists" / "tractor_branch=570"
+    assert len(data_files(worklist)) > 1
+    assert in_file_order(worklist).to_pylist() == run_sql(expected, awkward_tables).to_pylist()
+
+
+def test_a_backfill_copes_with_legs_at_both_ends_of_the_calendar(spark, tmp_path):
+    days = ["0001-01-01", "0001-01-02", "9999-12-30", "9999-12-31"]
+    tables = write_tables(tmp_path, legheader=[leg(n, "A", day, ALTON, BEXLEY) for n, day in enumerate(days, 1)])
+    assert values(history.report_backfill(spark, tables), "leg_number") == [(1,), (3,)]
+
+
 def test_a_backfill_resumes_after_a_stop_and_can_redo_one_week(spark, tmp_path, monkeypatch):
     tables, output = write_tables(tmp_path / "in", legheader=THREE_WEEKS), tmp_path / "out"
     replace_weeks = WeeklyTable.replace_weeks
 
     def stop_before_the_last_summary(table, rows, weeks):
-        if WEEKS[2] in weeks and table.path.endswith("summary"):
+        if str(WEEKS[2]) in weeks and table.path.endswith("summary"):
             raise InterruptedError
         replace_weeks(table, rows, weeks)
 
@@ -148,7 +164,7 @@ def test_a_keyed_table_reads_the_same_across_snapshots_repeats_and_unfinished_ba
         return spark.createDataFrame(pa.table(list(zip(*pairs)), names=["key", "amount"]))
 
     initial = rows(("a", 0), ("b", 0), (None, 0))
-    table = KeyedTable(spark, str(tmp_path), initial.schema, ["key"], initial, snapshot_every=3)
+    table = KeyedTable(spark, str(tmp_path), initial.schema, ["key"], initial, snapshot_after=3)
     table.upsert(rows(("a", 1)), 0)
     table.upsert(rows(("c", 2), (None, 2)), 1)
     table.upsert(rows(("c", 3)), 2)

@@ -28,7 +28,8 @@ def test_missing_and_mistyped_columns_are_named(spark, awkward_tables):
 
 
 def test_a_catalog_table_may_have_more_columns_in_another_order(spark):
-    spark.sql("SELECT 'M1' AS MPP_TEAMLEADER, 1 AS extra, 'A' AS mpp_id").createOrReplaceGlobalTempView("manpowerprofile")
+    stored = spark.sql("SELECT 'M1' AS MPP_TEAMLEADER, 1 AS extra, 'A' AS mpp_id")
+    stored.createOrReplaceGlobalTempView("manpowerprofile")
     drivers = DispatchTables.from_catalog(spark, "global_temp")["manpowerprofile"]
     assert (drivers.columns, values(drivers)) == (["mpp_id", "mpp_teamleader"], [("A", "M1")])
 
@@ -83,7 +84,8 @@ def test_a_database_with_real_time_columns_is_audited_with_exact_text(spark, tmp
         leg(3, "A", "2024-01-16 08:00", BEXLEY, CORBY, lgh_outstatus="CMP "),
         leg(4, "A", "2024-01-17 08:00", CORBY, ALTON),
     ]
-    tables, scope = DispatchTables.from_folder(spark, write_tables(tmp_path, legheader=legs)), Scope([date(2024, 1, 14)])
+    tables = DispatchTables.from_folder(spark, write_tables(tmp_path, legheader=legs))
+    scope = Scope([date(2024, 1, 14)])
     with embedded_database(spark) as database:
         for name in DATABASE_TABLES:
             database.write(tables[name], name)
