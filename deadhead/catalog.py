@@ -1,50 +1,28 @@
-"""All jobs by name."""
+"""All jobs by name. A job is a public function from a session and a source to a DataFrame."""
 
+import importlib
 import inspect
-from collections.abc import Callable
-from types import ModuleType
+import pkgutil
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame
 
-from deadhead.models import distance, forecast, hotspots, outliers, risk
-from deadhead.plans import (
-    blind_spots,
-    corrections,
-    delivery,
-    equipment,
-    estimates,
-    groups,
-    history,
-    ingest,
-    mileage,
-    quality,
-    report,
-    scorecards,
-    steps,
-)
-from deadhead.streaming import alerts, feeds, monitors
+from deadhead import models, plans, streaming
 
 Job = Callable[..., DataFrame]
 
-_MODULES = (
-    *(delivery, report, steps, history, ingest, quality, equipment, blind_spots),
-    *(corrections, mileage, scorecards, groups, estimates),
-    *(feeds, alerts, monitors),
-    *(risk, distance, forecast, hotspots, outliers),
-)
 
+def _is_job(function: Callable) -> bool:
+    signature = inspect.signature(function, eval_str=True)
+    return list(signature.parameters)[:2] == ["spark", "source"] and signature.return_annotation is DataFrame
 
-def _jobs_of(module: ModuleType) -> dict[str, Job]:
-    """A job is a public function from a session and a source to a DataFrame."""
-    return {
-        name: function
-        for name, function in vars(module).items()
-        if inspect.isfunction(function)
-        and function.__module__ == module.__name__
-        and not name.startswith("_")
-        and list(inspect.signature(function).parameters)[:2] == ["spark", "source"]
-        and inspect.signature(function, eval_str=True).return_annotation is DataFrame
-    }
 
+def _find_jobs() -> Iterator[tuple[str, Job]]:
+    for package in (plans, streaming, models):
+        for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
+            for name, function in inspect.getmembers(importlib.import_module(found.name), inspect.isfunction):
+                if function.__module__ == found.name and not name.startswith("_") and _is_job(function):
+                    yield name, function
 
-JOBS = {name: job for module in _MODULES for name, job in _jobs_of(module).items()}
+
+JOBS = dict(_find_jobs())

@@ -39,7 +39,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     }
     result = job(spark, _source(spark, job, options), **parameters)
     if options.result:
-        _WRITERS[options.result_format](result, options.result)
+        _WRITERS[options.result_format](result, f"{options.result}/{options.job}")
     else:
         result.show(truncate=False)
 
@@ -55,7 +55,7 @@ def _parser() -> argparse.ArgumentParser:
         source.add_argument("--catalog-database", help="database of the session's catalog that holds the tables")
         source.add_argument("--jdbc-url", help="URL of the dispatch database")
         command.add_argument("--jdbc-properties", type=Path, help="file of name=value lines, such as the login")
-        command.add_argument("--result", help="where to store the returned rows; without it the first are shown")
+        command.add_argument("--result", help="store the returned rows in RESULT/JOB, instead of showing some")
         command.add_argument("--result-format", choices=_WRITERS, default="parquet")
         for parameter in _own_parameters(job).values():
             _add_option(command, parameter)

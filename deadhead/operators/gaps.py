@@ -19,6 +19,9 @@ LANE = ("origin", "destination")
 # Legs that start at the same instant are taken in order of entry.
 DRIVING_ORDER = ("start_time", "leg_number")
 
+# Legs that agree in these columns, null agreeing with null, are one drive entered twice.
+SAME_DRIVE = ("driver_name", "start_time", "tractor", "leg_order", "start_city", "end_city")
+
 # The order of an empty run. The report also writes it as ``missing_order`` where there is no gap.
 NO_ORDER = 0
 
@@ -32,6 +35,7 @@ _SUCCESSOR_COLUMNS = (
     "week_start",
     "start_time",
     "start_city",
+    "end_city",
     "start_location",
     "update_user",
     "last_update",

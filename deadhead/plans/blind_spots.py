@@ -1,4 +1,4 @@
-"""What the weekly report can't see, and where it raises false alarms."""
+"""What the weekly report can't see."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,12 +6,10 @@ from pyspark.sql import functions as F
 from deadhead.functions.calendar import RUN_DAYS
 from deadhead.functions.text import UNKNOWN
 from deadhead.operators.audit import Audit
-from deadhead.operators.gaps import DRIVING_ORDER, NO_ORDER, find_gaps, sequence_legs, with_missing_order
-from deadhead.operators.lookups import with_branch, with_labels, with_miles
+from deadhead.operators.gaps import NO_ORDER, with_missing_order
+from deadhead.operators.lookups import with_miles
 from deadhead.operators.scope import ALL_WEEKS, Scope
-from deadhead.operators.sequences import Running, Sequences
-from deadhead.sources.tables import Source, open_tables
-from deadhead.workspace import materialize
+from deadhead.sources.tables import Source
 
 _DRIVE = ("missing_start", "missing_end", "miles")
 
@@ -60,73 +58,6 @@ def cross_week_gaps(spark: SparkSession, source: Source, scope: Scope = ALL_WEEK
     return gaps.select("week_start", "leg_number", "driver_name", "next_week_start", "next_leg_number", *_DRIVE)
 
 
-def gaps_with_hidden_legs(spark: SparkSession, source: Source, scope: Scope = ALL_WEEKS) -> DataFrame:
-    """Likely false alarms: gaps in which the driver has legs that the status or branch test hid.
-
-    ``bridged`` says that the hidden legs start and end just where the gap does. All legs are put in one
-    sequence, and each run of hidden legs is grouped under the audited leg before it.
-    """
-    tables = open_tables(spark, source)
-    legs = tables.legs.where(scope.in_weeks() & scope.of_drivers() & F.col("driver_name").isNotNull())
-    is_audited = (scope.has_status() & scope.in_branches()).eqNullSafe(True)
-    legs = with_branch(legs, tables["tractorprofile"]).withColumn("is_audited", is_audited)
-    audited_leg = F.when(F.col("is_audited"), F.struct(*DRIVING_ORDER, "end_city"))
-    in_order = sequence_legs(legs).with_next("is_audited", "start_city")
-    hidden = in_order.with_earlier(before=Running.max(audited_leg)).rows.where(~F.col("is_audited"))
-
-    runs = hidden.groupBy("before.leg_number", "before.end_city", "driver_name").agg(
-        F.count("*").alias("hidden_legs"),
-        F.min(F.struct(*DRIVING_ORDER, "start_city")).alias("first"),
-        F.max_by("end_city", F.struct(*DRIVING_ORDER)).alias("hidden_end_city"),
-        F.max(F.when(F.col("next_is_audited"), F.col("next_start_city"))).alias("next_start_city"),
-    )
-    gaps = find_gaps(runs, tables["city"]).withColumn("hidden_start_city", F.col("first.start_city"))
-    gaps = with_labels(gaps, tables["city"], "hidden_start_city", "hidden_end_city")
-    leaves_there = F.col("hidden_start_city_state").eqNullSafe(F.col("missing_start"))
-    arrives_there = F.col("hidden_end_city_state").eqNullSafe(F.col("missing_end"))
-    return gaps.select(
-        "leg_number",
-        "driver_name",
-        "hidden_legs",
-        F.col("first.leg_number").alias("first_hidden_leg"),
-        (leaves_there & arrives_there).alias("bridged"),
-    )
-
-
-def gaps_driven_by_others(spark: SparkSession, source: Source, scope: Scope = ALL_WEEKS) -> DataFrame:
-    """Gaps during which someone else drove the tractor, so that the drive isn't paid twice.
-
-    No leg of the driver's own starts inside a gap, so every leg that the tractor starts there is another's.
-    A gap's two ends are laid on the tractor's timeline, and its count is the difference between the
-    numbers of legs after them. Unlike a range join, this stays linear on a tractor that many share.
-    """
-    audit = Audit.of(spark, source, scope)
-    tractor_week = ("tractor", "week_start")
-    columns = (*tractor_week, *DRIVING_ORDER, "driver_name")
-    gaps = materialize(audit.gaps.select(*columns, "next_start_time"))
-    # At one instant, this order leaves the legs outside the gap at both of its ends.
-    gap_closes, leg_starts, gap_opens = range(3)
-    closings = gaps.withColumn("start_time", F.col("next_start_time"))
-    timeline = (
-        audit.legs.select(*columns, F.lit(leg_starts).alias("event"))
-        .union(gaps.select(*columns, F.lit(gap_opens)))
-        .union(closings.select(*columns, F.lit(gap_closes)))
-    )
-    is_leg, opens = F.col("event") == leg_starts, F.col("event") == gap_opens
-    in_order = Sequences.of(timeline, tractor_week, ["start_time", "event", "leg_number"]).with_later(
-        legs_after=Running.count(is_leg),
-        leg_after=Running.min(F.when(is_leg, F.struct(*DRIVING_ORDER, "driver_name"))),
-    )
-    ends = in_order.rows.where(~is_leg)
-    first_other = F.min(F.when(opens, F.col("leg_after")))
-    counted = ends.groupBy("leg_number", "driver_name", "tractor").agg(
-        F.sum(F.when(opens, 1).otherwise(-1) * F.col("legs_after")).alias("other_legs"),
-        first_other["leg_number"].alias("first_other_leg"),
-        first_other["driver_name"].alias("first_other_driver"),
-    )
-    return counted.where(F.col("other_legs") > 0)
-
-
 def site_moves(spark: SparkSession, source: Source, scope: Scope = ALL_WEEKS) -> DataFrame:
     """Unrecorded moves between two sites in one city, which a comparison of cities can't see."""
     names = {"end_city_state": "city_state", "end_location": "from_site", "next_start_location": "to_site"}

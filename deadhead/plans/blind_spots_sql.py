@@ -36,31 +36,6 @@ SELECT week_start, leg_number, driver_name, nxt.week_start AS next_week_start,
     nxt.leg_number AS next_leg_number, missing_start, missing_end, miles
 FROM gaps WHERE nxt.week_start > week_start"""
 
-GAPS_WITH_HIDDEN_LEGS = f"""
-WITH {audit()},
-hidden AS (SELECT * FROM legs ANTI JOIN audited USING (leg_number))
-SELECT g.leg_number, g.driver_name, count(*) AS hidden_legs,
-    first(h.leg_number ORDER BY h.lgh_startdate, h.leg_number) AS first_hidden_leg,
-    coalesce(
-        first(h.start_city_state = missing_start ORDER BY h.lgh_startdate, h.leg_number)
-            AND last(h.end_city_state = missing_end ORDER BY h.lgh_startdate, h.leg_number),
-        false
-    ) AS bridged
-FROM gaps g JOIN hidden h ON h.driver_name = g.driver_name AND h.week_start = g.week_start
-WHERE (h.lgh_startdate, h.leg_number) > (g.lgh_startdate, g.leg_number)
-    AND (h.lgh_startdate, h.leg_number) < (g.nxt.lgh_startdate, g.nxt.leg_number)
-GROUP BY ALL"""
-
-GAPS_DRIVEN_BY_OTHERS = f"""
-WITH {audit()}
-SELECT g.leg_number, g.driver_name, g.tractor, count(*) AS other_legs,
-    first(o.leg_number ORDER BY o.lgh_startdate, o.leg_number) AS first_other_leg,
-    first(o.driver_name ORDER BY o.lgh_startdate, o.leg_number) AS first_other_driver
-FROM gaps g JOIN audited o ON o.tractor = g.tractor
-WHERE o.driver_name IS DISTINCT FROM g.driver_name
-    AND o.lgh_startdate > g.lgh_startdate AND o.lgh_startdate < g.nxt.lgh_startdate
-GROUP BY ALL"""
-
 SITE_MOVES = f"""
 WITH {audit()}
 SELECT end_city_state AS city_state, cmp_id_end AS from_site, nxt.cmp_id_start AS to_site,

@@ -10,7 +10,7 @@ from deadhead.functions.calendar import known_end
 from deadhead.functions.numbers import total
 from deadhead.functions.text import loosely
 from deadhead.operators.audit import Audit
-from deadhead.operators.gaps import DRIVING_ORDER, NO_ORDER, sequence_legs
+from deadhead.operators.gaps import DRIVING_ORDER, NO_ORDER, SAME_DRIVE, sequence_legs
 from deadhead.operators.joins import join_null_safe, per_key
 from deadhead.operators.lookups import with_branch, with_labels, with_order
 from deadhead.operators.scope import ALL_WEEKS, Scope, completed
@@ -125,9 +125,8 @@ def overlapping_legs(spark: SparkSession, source: Source, scope: Scope = ALL_WEE
 def duplicate_legs(spark: SparkSession, source: Source) -> DataFrame:
     """Legs entered again under another number. Each follows its original and so raises a false gap."""
     legs = completed(open_tables(spark, source).legs, having=["driver_name", "start_time"])
-    drive = ["driver_name", "start_time", "tractor", "leg_order", "start_city", "end_city"]
-    sets = per_key(legs, drive, F.min("leg_number").alias("kept_leg"), F.count("*").alias("copies"))
-    members = join_null_safe(legs, sets.where(F.col("copies") > 1), drive)
+    sets = per_key(legs, SAME_DRIVE, F.min("leg_number").alias("kept_leg"), F.count("*").alias("copies"))
+    members = join_null_safe(legs, sets.where(F.col("copies") > 1), SAME_DRIVE)
     copies = members.where(F.col("leg_number") != F.col("kept_leg"))
     return copies.select("leg_number", "kept_leg", "driver_name", "start_time", "copies")
 

@@ -1,28 +1,30 @@
 """A Spark session for the command line. The library itself works with any session."""
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-DEFAULTS = {
-    "spark.app.name": "deadhead",
+# Settings that must be made before the session starts.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    # Recording the Python call site of every column expression makes building a plan several times slower.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Recording the Python call site of every column expression slows the building of plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# Settings that apply unless ``spark-submit`` or the cluster's defaults make them.
+DEFAULTS = {
     # Split a hot join key even where that costs the following step a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Streaming state grows with the number of drivers and changed legs, so it is kept off the heap.
+    # Streaming state grows with the number of drivers and of changes, so it is kept off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
 }
 
 
-def build_session() -> SparkSession:
-    """A session with `DEFAULTS` for every setting that ``spark-submit`` left open."""
-    conf = SparkConf()
+def build_session(builder: SparkSession.Builder | None = None) -> SparkSession:
+    """A session with `STARTUP_SETTINGS` and `DEFAULTS`, on top of what ``builder`` already holds."""
+    spark = (builder or SparkSession.builder.appName("deadhead")).config(map=STARTUP_SETTINGS).getOrCreate()
     for name, value in DEFAULTS.items():
-        conf.setIfMissing(name, value)
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+        if not spark.sparkContext.getConf().contains(name):
+            spark.conf.set(name, value)
+    return spark

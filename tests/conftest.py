@@ -3,18 +3,15 @@ from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 from deadhead.operators.sequences import MAX_SLICES_SETTING, MIN_SLICE_ROWS_SETTING
-from deadhead.workspace import CHECKPOINT_SETTING
 from tests.awkward import write_awkward_tables
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
     """A session in a zone whose clocks skip 02:00 to 03:00 on 2024-03-10, which no result may notice."""
-    conf = SparkConf().setIfMissing(CHECKPOINT_SETTING, str(tmp_path_factory.mktemp("shared")))
     settings = {
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
@@ -24,7 +21,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
-    session = SparkSession.builder.master("local[*]").config(conf=conf).config(map=settings).getOrCreate()
+    session = SparkSession.builder.master("local[*]").config(map=settings).getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

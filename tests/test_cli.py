@@ -28,7 +28,7 @@ def test_options_narrow_the_scope_and_the_result_can_be_stored(spark, tmp_path):
     tables, result = write_tables(tmp_path / "in", legheader=legs), tmp_path / "result"
     options = ["--as-of", "2024-02-07", "--only-drivers", "B", "--result", str(result), "--result-format", "csv"]
     cli.main(["gap_count", "--input", str(tables), *options], spark)
-    assert [path.read_text() for path in result.glob("*.csv")] == ["gap_count\n2\n"]
+    assert [path.read_text() for path in result.glob("gap_count/*.csv")] == ["gap_count\n2\n"]
 
 
 @pytest.mark.parametrize("job", ["jdbc_source", "scan_legs"])
