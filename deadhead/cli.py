@@ -9,7 +9,7 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 from deadhead.catalog import JOBS, Job
-from deadhead.operators.scope import BRANCHES, COMPLETED, Scope
+from deadhead.operators.scope import ALL_WEEKS, BRANCHES, COMPLETED, Scope
 from deadhead.session import build_session
 from deadhead.sources.database import Database
 from deadhead.sources.files import replace_csv, replace_table
@@ -37,7 +37,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     parameters = {
         name: _scope(options) if name == "scope" else getattr(options, name) for name in _own_parameters(job)
     }
-    result = job(spark, _source(spark, job, options), **parameters)
+    result = job(spark, _source(spark, job, options, _weeks_read(parameters)), **parameters)
     if options.result:
         _WRITERS[options.result_format](result, f"{options.result}/{options.job}")
     else:
@@ -49,7 +49,12 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in JOBS.items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        command = commands.add_parser(
+            name,
+            help=description.splitlines()[0],
+            description=description,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         source = command.add_mutually_exclusive_group(required=True)
         source.add_argument("--input", help="folder that holds the tables as <name>.parquet")
         source.add_argument("--catalog-database", help="database of the session's catalog that holds the tables")
@@ -68,10 +73,11 @@ def _own_parameters(job: Job) -> dict[str, inspect.Parameter]:
 
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+    flag = f"--{parameter.name.replace('_', '-')}"
     if parameter.name == "output":
-        command.add_argument("--output", required=True, help="folder for the datasets that the job keeps")
-    elif parameter.name == "as_of":
-        command.add_argument("--as-of", default=date.today(), help="run date (default: today)", **_DAY)
+        command.add_argument(flag, required=True, help="folder for the datasets that the job keeps")
+    elif parameter.name in ("as_of", "until"):
+        command.add_argument(flag, default=date.today(), help="default: today", **_DAY)
     elif parameter.name == "scope":
         as_of, default = (None, "all weeks") if parameter.default.weeks is None else (date.today(), "today")
         command.add_argument("--as-of", default=as_of, help=f"audit this run date's week (default: {default})", **_DAY)
@@ -79,7 +85,7 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument("--status", default=COMPLETED, help="default: %(default)s")
         command.add_argument("--only-drivers", nargs="+", help="hide all other drivers from the audit")
     else:
-        flag, kind = f"--{parameter.name.replace('_', '-')}", _OPTIONS_BY_TYPE[parameter.annotation]
+        kind = _OPTIONS_BY_TYPE[parameter.annotation]
         command.add_argument(flag, default=parameter.default, help="default: %(default)s", **kind)
 
 
@@ -88,7 +94,14 @@ def _scope(options: argparse.Namespace) -> Scope:
     return Scope.of_run(options.as_of, **tests) if options.as_of else Scope(**tests)
 
 
-def _source(spark: SparkSession, job: Job, options: argparse.Namespace) -> Source | Database:
+def _weeks_read(parameters: dict[str, object]) -> Sequence[date] | None:
+    scope = Scope.of_run(parameters["as_of"]) if "as_of" in parameters else parameters.get("scope", ALL_WEEKS)
+    return scope.weeks
+
+
+def _source(
+    spark: SparkSession, job: Job, options: argparse.Namespace, weeks: Sequence[date] | None
+) -> Source | Database:
     if options.input:
         return options.input
     if options.catalog_database:
@@ -96,4 +109,4 @@ def _source(spark: SparkSession, job: Job, options: argparse.Namespace) -> Sourc
     lines = options.jdbc_properties.read_text().splitlines() if options.jdbc_properties else []
     database = Database(options.jdbc_url, dict(line.split("=", 1) for line in lines if "=" in line))
     takes_database = issubclass(Database, inspect.signature(job, eval_str=True).parameters["source"].annotation)
-    return database if takes_database else database.tables(spark)
+    return database if takes_database else database.tables(spark, weeks)

@@ -36,8 +36,8 @@ def branch_gap_forecast(
         total(F.pow(F.lit(decay), "age")).alias("weighted"),
         F.max("age").alias("oldest"),
     )
-    days = [(branch, day) for branch in dict.fromkeys(scope.branches) for day in range(7)]
-    calendar = spark.createDataFrame(days, "tractor_branch string, day int")
+    branches = F.explode(F.lit(sorted(set(scope.branches))).cast("array<string>"))
+    calendar = spark.range(7).select(branches.alias("tractor_branch"), F.col("id").cast("int").alias("day"))
     cells = calendar.join(seen, ["tractor_branch", "day"], "left").fillna(0)
 
     branch, weekday = Window.partitionBy("tractor_branch"), Window.partitionBy("day")

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from deadhead.functions.numbers import is_finite
 from deadhead.workspace import materialize, materialize_counted
 
+_FRESH_ROWS_PER_TASK = 200_000
+
 
 def usable_lanes(lanes: DataFrame) -> DataFrame:
     """The lanes whose miles are finite and positive."""
@@ -43,16 +45,16 @@ def _shortest(wanted: DataFrame, roads: DataFrame) -> DataFrame:
     columns = ("source", "place", "route_miles", "is_wanted", "is_fresh")
     goals = wanted.select("source", "place", F.lit(math.inf), F.lit(True), F.lit(False)).toDF(*columns)
     starts = wanted.select("source", "source", F.lit(0.0), F.lit(False), F.lit(True)).toDF(*columns)
-    best, fresh = goals.union(starts.distinct()).withColumn("bound", F.lit(math.inf)), True
+    best, fresh = goals.union(starts.distinct()).withColumn("bound", F.lit(math.inf)), 1
     while fresh:
-        best, fresh = materialize_counted(_pruned(_extended(best, roads)), where=F.col("is_fresh"))
+        # Spark would size the tasks by the rows ahead of the join, each of which becomes many.
+        tasks = max(best.sparkSession.sparkContext.defaultParallelism, fresh // _FRESH_ROWS_PER_TASK)
+        best, fresh = materialize_counted(_pruned(_extended(best, roads, tasks)), where=F.col("is_fresh"))
     return best.where(is_finite("route_miles")).select("source", "place", "route_miles")
 
 
-def _extended(best: DataFrame, roads: DataFrame) -> DataFrame:
+def _extended(best: DataFrame, roads: DataFrame, tasks: int) -> DataFrame:
     # With an origin's rows, at most one per place, in one task, its many offers for a place need no shuffle.
-    # The number of tasks is fixed, as Spark would otherwise size them by the few rows ahead of the join.
-    tasks = int(best.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sets_out = F.when(F.col("is_fresh"), F.col("place")) == F.col("road_start")
     offers = best.repartition(tasks, "source").join(roads, sets_out, "left")
     stays, offer = F.zeroifnull("miles") == 0, F.col("route_miles") + F.zeroifnull("miles")

@@ -122,7 +122,8 @@ class Sequences:
 
     @property
     def _slice_keys(self) -> tuple[str, ...]:
-        return (*self._keys, "_slice") if self._sliced else self._keys
+        # With ``_is_cut`` among them, the pass for the slices' totals drops all other rows ahead of any window.
+        return (*self._keys, "_is_cut", "_slice") if self._sliced else self._keys
 
     def _by_slice(self, rows: DataFrame) -> DataFrame:
         # Left to itself, Spark would reuse an earlier shuffle on one of the keys, with all its slices in one task.

@@ -78,13 +78,13 @@ def refresh_changed_weeks(
     spark: SparkSession,
     source: Source,
     output: str | None = None,
-    as_of: date = date(2024, 1, 24),
+    until: date = date(2024, 1, 24),
     since: date | None = None,
 ) -> DataFrame:
-    """Bring the stored table of reported gaps up to the changes made before ``as_of``.
+    """Bring the stored table of reported gaps up to the changes made before ``until``.
 
     Weeks not stored yet are first filled from legheader. Then only the weeks in which a changed leg
-    has ever started are audited again. Pass the previous run's ``as_of`` as ``since`` to pass over the
+    has ever started are audited again. Pass the previous run's ``until`` as ``since`` to pass over the
     legs that haven't changed after it.
     """
     output = output or new_folder(spark, "weekly-gaps")
@@ -94,7 +94,7 @@ def refresh_changed_weeks(
     unstored = sorted(set(distinct_weeks(tables.legs)) - stored.complete_weeks())
     _store_gaps(stored, tables, unstored)
 
-    changes = tables["leg_changes"].where(F.col("changed_at") < midnight(as_of))
+    changes = tables["leg_changes"].where(F.col("changed_at") < midnight(until))
     recent = changes if since is None or unstored else changes.where(F.col("changed_at") >= midnight(since))
     placement = ("leg_number", "week_start")
     versions = tables.legs.select(*placement).union(name_legs(changes).select(*placement).distinct())

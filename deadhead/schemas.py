@@ -77,6 +77,11 @@ class SchemaError(ValueError):
     """A table lacks a declared column, or holds it with another type."""
 
 
+def as_struct(schema: StructType | str) -> StructType:
+    """A schema that may be given as DDL text."""
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
+
+
 def conform(rows: DataFrame, table: str) -> DataFrame:
     """Return the declared columns of ``table`` in their declared order, or raise `SchemaError`.
 

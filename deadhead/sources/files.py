@@ -3,6 +3,10 @@
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from deadhead.schemas import as_struct
 
 # RFC 4180 quoting, which spreadsheets expect. With a fixed line end, carriage returns in values survive.
 _CSV_DIALECT = {
@@ -13,6 +17,11 @@ _CSV_DIALECT = {
 }
 
 
+def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """What a table reads as before anything has been written to it."""
+    return spark.range(0).select(F.lit(None).cast(as_struct(schema)).alias("row")).select("row.*").where("false")
+
+
 def replace_table(rows: DataFrame, path: str, *folders_by: str) -> DataFrame:
     """Write ``rows`` as Parquet in place of all that an earlier run left, and return them read back."""
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")

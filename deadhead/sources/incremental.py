@@ -13,6 +13,8 @@ from pyspark.sql.types import StructType
 
 from deadhead.operators.joins import join_null_safe
 from deadhead.operators.versions import latest
+from deadhead.schemas import as_struct
+from deadhead.sources.files import empty_table
 from deadhead.workspace import complete_folders, hadoop_path
 
 
@@ -41,8 +43,10 @@ class BatchLog:
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
         """The rows of ``batches``; by default of all that are complete."""
         folders = [self.folder(batch) for batch in (self.batches() if batches is None else batches)]
+        if not folders:
+            return empty_table(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema)
-        if self.folders_by and folders:
+        if self.folders_by:
             return reader.option("basePath", self.path).parquet(*folders).select(*self.schema.names)
         return reader.parquet(*folders)
 
@@ -75,7 +79,7 @@ class KeyedTable:
         folders_by: Sequence[str] = (),
         snapshot_after: int = 16,
     ):
-        schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        schema = as_struct(schema)
         self._snapshots = BatchLog(spark, f"{path}/snapshots", schema, folders_by)
         self._changes = BatchLog(spark, f"{path}/changes", StructType(list(schema)).add("_batch", "long"))
         self._keys = list(keys)

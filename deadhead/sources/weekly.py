@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from deadhead.functions.calendar import Day
+from deadhead.schemas import as_struct
+from deadhead.sources.files import empty_table, replace_table
 from deadhead.workspace import complete_folders, hadoop_path
 
 
@@ -27,10 +29,10 @@ class WeeklyTable:
     def read(self, weeks: Collection[Day] | None = None) -> DataFrame:
         """The rows of all weeks, or of some stored ``weeks`` without even listing the others."""
         if not self._exists(self.path):
-            return self._empty()
+            return empty_table(self.spark, self.schema)
         folders = [self.path] if weeks is None else map(self._folder, weeks)
         rows = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*folders)
-        return rows.select(*self._empty().columns)
+        return rows.select(*as_struct(self.schema).names)
 
     def complete_weeks(self) -> set[str]:
         """The weeks that `replace_weeks` wrote in full, and that need not be written again after a stop."""
@@ -41,7 +43,7 @@ class WeeklyTable:
         written = self._overwrite_folders(rows, "week_start")
         for week in map(str, weeks):
             if week not in written and self._exists(self._folder(week)):
-                self._empty().drop("week_start").write.mode("overwrite").parquet(self._folder(week))
+                replace_table(empty_table(self.spark, self.schema).drop("week_start"), self._folder(week))
             file_system, marker = hadoop_path(self.spark, f"{self._folder(week)}/_SUCCESS")
             file_system.create(marker).close()
 
@@ -51,7 +53,7 @@ class WeeklyTable:
 
     def _overwrite_folders(self, rows: DataFrame, *folders_by: str) -> list[str]:
         # Rebalancing gathers a small week in one file and spreads a large one over many tasks.
-        by_week = rows.select(*self._empty().columns).hint("rebalance", "week_start")
+        by_week = rows.select(*as_struct(self.schema).names).hint("rebalance", "week_start")
         written = Observation()
         writer = by_week.observe(written, F.collect_set("week_start").cast("array<string>").alias("weeks")).write
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*folders_by).parquet(self.path)
@@ -63,6 +65,3 @@ class WeeklyTable:
     def _exists(self, path: str) -> bool:
         file_system, location = hadoop_path(self.spark, path)
         return file_system.exists(location)
-
-    def _empty(self) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet()

@@ -104,11 +104,11 @@ def test_a_refresh_rewrites_only_the_weeks_that_a_leg_left_or_joined(spark, tmp_
         stored = history.refresh_changed_weeks(spark, tables, str(output), **dates)
         return [number for (number,) in values(stored, "leg_number")]
 
-    assert refresh(as_of=date(2024, 1, 1)) == [1, 3, 5]
+    assert refresh(until=date(2024, 1, 1)) == [1, 3, 5]
     untouched = data_files(output / "gaps" / f"week_start={WEEKS[0]}")
-    assert refresh(as_of=date(2024, 1, 24)) == [1, 4, 5]
-    assert refresh(as_of=date(2024, 1, 24)) == [1, 4, 5]
-    assert refresh(as_of=date(2024, 1, 25), since=date(2024, 1, 24)) == [1, 3, 5]
+    assert refresh(until=date(2024, 1, 24)) == [1, 4, 5]
+    assert refresh(until=date(2024, 1, 24)) == [1, 4, 5]
+    assert refresh(until=date(2024, 1, 25), since=date(2024, 1, 24)) == [1, 3, 5]
     assert untouched and untouched <= data_files(output)
 
 
