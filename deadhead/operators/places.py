@@ -34,6 +34,7 @@ def same_place_links(cities: DataFrame) -> DataFrame:
 
     # A partner is moved by one step, onto the cell of the records that look for it. It is then near
     # enough in latitude exactly if it lies north of such a record, or if the step was not northward.
+    # Sorted by ``height`` within the cell, these are the partners that come after the record.
     north, east = (F.when(F.col("is_partner"), F.col(step)).otherwise(0) for step in ("north", "east"))
     row, column = (F.floor(F.col(axis) / NEAR_DEGREES).cast("double") for axis in _AXES)
     height = F.col("latitude") - row * NEAR_DEGREES

@@ -24,7 +24,7 @@ def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
 
 def replace_table(rows: DataFrame, path: str, *folders_by: str) -> DataFrame:
     """Write ``rows`` as Parquet in place of all that an earlier run left, and return them read back."""
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "STATIC")
     writer.partitionBy(*folders_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 

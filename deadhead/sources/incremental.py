@@ -29,7 +29,7 @@ class BatchLog:
 
     def write(self, rows: DataFrame, batch: int, rows_per_file: int | None = None) -> None:
         """Store ``rows`` as batch number ``batch``, in place of any earlier attempt at it."""
-        options = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
+        options = {"partitionOverwriteMode": "STATIC", "mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
         if rows_per_file:
             options["maxRecordsPerFile"] = rows_per_file
         writer = rows.select(*self.schema.names).write.mode("overwrite").options(**options)

@@ -56,7 +56,7 @@ class WeeklyTable:
         by_week = rows.select(*as_struct(self.schema).names).hint("rebalance", "week_start")
         written = Observation()
         writer = by_week.observe(written, F.collect_set("week_start").cast("array<string>").alias("weeks")).write
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*folders_by).parquet(self.path)
+        writer.mode("overwrite").option("partitionOverwriteMode", "DYNAMIC").partitionBy(*folders_by).parquet(self.path)
         return sorted(written.get["weeks"])
 
     def _folder(self, week: Day) -> str:

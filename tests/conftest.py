@@ -16,7 +16,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
-        # Thousands of tiny jobs end before the optimizing compiler pays off.
+        # The suite runs thousands of tiny jobs, so the JVM is told to spend little time on compiling.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",

@@ -19,13 +19,18 @@ def test_sample_tables(spark, sample_tables, name):
     assert_matches_sql(JOBS[name](spark, folder), JOBS[name], folder)
 
 
-@pytest.mark.parametrize("name", JOBS_WITH_SQL)
+# The streams' own tests already take them through the awkward tables, though without forced slicing.
+@pytest.mark.parametrize(
+    "name",
+    [pytest.param(name, marks=[pytest.mark.exhaustive] if "stream" in name else []) for name in JOBS_WITH_SQL],
+)
 def test_awkward_tables_with_every_key_hot(spark, awkward_tables, tiny_slices, name):
     result = JOBS[name](spark, awkward_tables).toArrow()
     assert result.num_rows > 0
     assert_matches_sql(result, JOBS[name], awkward_tables)
 
 
+@pytest.mark.exhaustive
 @pytest.mark.parametrize("name", JOBS)
 def test_empty_tables(spark, empty_tables, name):
     result = JOBS[name](spark, empty_tables)
