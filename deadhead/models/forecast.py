@@ -22,7 +22,7 @@ def branch_gap_forecast(
 
     The forecast is the branch's weekly level times the weekday's share of the whole fleet's gaps; a
     single branch has too few gaps to show a weekly rhythm of its own. Both are averages over the legs
-    before ``first_day``, in which each week counts ``decay`` times as much as the week after it.
+    before ``first_day``, in which each week counts ``decay`` (below 1) times as much as the week after it.
     """
     days_ahead = F.datediff(F.to_date("start_time"), F.lit(first_day))
     gaps = Audit.of(spark, source, scope).gaps.select(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from deadhead.operators.joins import per_key
 from deadhead.plans import history, report, scorecards
+from deadhead.workspace import hadoop_path, shared_folder
 
 
 @pytest.fixture
@@ -53,6 +54,18 @@ def test_no_table_is_broadcast_regardless_of_its_size(spark, sample_tables, conf
     assert "Broadcast" not in plan_of(report.gap_detail(spark, sample_tables / "sf0.001"))
 
 
+def test_a_numbered_result_rests_on_shared_storage_and_not_on_any_executor(spark, awkward_tables, tiny_slices):
+    def checkpoints():
+        file_system, pattern = hadoop_path(spark, f"{spark.sparkContext.getCheckpointDir()}/rdd-*")
+        return len(file_system.globStatus(pattern))
+
+    shared_folder(spark)
+    before, held_by_executors = checkpoints(), set(spark.sparkContext._jsc.getPersistentRDDs())
+    report.gap_summary(spark, awkward_tables)
+    assert checkpoints() == before + 1
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= held_by_executors
+
+
 def test_a_hot_key_is_split_when_joined_to_its_own_totals(spark, configure, plan_of):
     configure(
         {
