@@ -6,25 +6,32 @@ whatever its shape, and finished components drop out. So the number of steps is
 long chain, and no node's neighbours are ever gathered in one place.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deadhead.workspace import materialize, materialize_counted
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(
+    links: DataFrame, finish: Callable[[DataFrame], DataFrame] | None = None, finish_at: int = 0
+) -> DataFrame:
     """Give each ``node`` that ``links`` (columns ``one`` and ``other``) tie to another its ``component``.
 
     A component is named after one of its nodes. Nodes linked only to themselves are left out.
+    Once at most ``finish_at`` links remain, ``finish`` finds their components in place of the last steps.
     """
     renamings = []
     links, remaining = materialize_counted(_simplified(links))
-    while remaining:
+    while remaining > finish_at:
         names = materialize(_new_names(links, step=len(renamings)))
         renamings.append(names)
         for end in ("one", "other"):
             links = links.join(names.toDF(end, "_name"), end).withColumn(end, F.col("_name")).drop("_name")
         links, remaining = materialize_counted(_simplified(links))
+    if remaining:
+        renamings.append(materialize(finish(links)))
 
     # The later renamings are the smaller ones, so they are composed first.
     components = renamings.pop() if renamings else links.toDF("node", "component")

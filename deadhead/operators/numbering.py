@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deadhead.workspace import checkpoint
@@ -12,7 +12,7 @@ from deadhead.workspace import checkpoint
 _INDEX_BITS = 33
 
 
-def number_rows(rows: DataFrame, order: Sequence[str], name: str = "row_no") -> DataFrame:
+def number_rows(rows: DataFrame, order: Sequence[str | Column], name: str = "row_no") -> DataFrame:
     """Sort ``rows`` by ``order`` and number them from 1.
 
     Each sorted partition numbers its own rows and adds the sizes of the partitions before it. The sort
