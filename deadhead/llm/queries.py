@@ -3,13 +3,18 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deadhead.llm.decontamination import find_leaks, flag_leaks
 from deadhead.llm.documents import read_table
 from deadhead.llm.licenses import FAMILY_NOTICES, scan_licenses
+from deadhead.llm.lm_scoring import score_documents
 from deadhead.llm.mixing import Mix, cyclic_weights
 from deadhead.llm.quality import assess_quality
+from deadhead.llm.repeats import remove_repeats
 from deadhead.llm.secret_rules import GENERIC_RULES
 from deadhead.llm.secret_scan import BlobLedger, scan_history
 from deadhead.llm.simhash import cluster_near_duplicates
+from deadhead.llm.token_shards import write_token_shards
+from deadhead.llm.tokenizer import Vocabulary
 from deadhead.llm.warc import read_warc, write_warc
 from deadhead.workspace import new_folder
 
@@ -37,6 +42,12 @@ def warc_round_trip(spark: SparkSession, folder: str, output: str | None = None)
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "file")
 
 
+def lm_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's log10 probability under a unigram and a log-bilinear model, with a seventh held out."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    return score_documents(read_table(spark, folder, "documents"), held_out)
+
+
 def secret_scan(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Each document's secrets as ``kind:start:end``, with counts and a digest of those that the generic rules find.
 
@@ -80,3 +91,22 @@ def simhash_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's SimHash in hexadecimal, and the least id in its group of near duplicates."""
     clusters = cluster_near_duplicates(read_table(spark, folder, "documents"))
     return clusters.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def token_shards(
+    spark: SparkSession, folder: str, output: str | None = None, vocabulary: str | None = None
+) -> DataFrame:
+    """Write all documents as token shards to ``output``, by default a new shared folder, and list the sequences."""
+    docs = read_table(spark, folder, "documents")
+    return write_token_shards(docs, output or new_folder(spark, "token-shards"), Vocabulary.from_file(vocabulary))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's text without the passages that earlier text already has, and where those stood."""
+    return remove_repeats(read_table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each document holds an item of the table ``benchmark``, with the evidence."""
+    docs = read_table(spark, folder, "documents")
+    return flag_leaks(docs, find_leaks(docs, read_table(spark, folder, "benchmark")))

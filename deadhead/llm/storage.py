@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
-from deadhead.workspace import hadoop_path
+from deadhead.workspace import hadoop_path, new_folder
 
 
 @dataclass(frozen=True)
@@ -48,6 +48,18 @@ def begin_output(spark: SparkSession, path: str) -> Folder:
     return locate(spark, path)
 
 
+@contextmanager
+def scratch_files(spark: SparkSession) -> Iterator[Folder]:
+    """A new folder in the shared folder, which lasts only for the block."""
+    path = new_folder(spark, "scratch")
+    file_system, location = hadoop_path(spark, path)
+    file_system.mkdirs(location)
+    try:
+        yield locate(spark, path)
+    finally:
+        file_system.delete(location, True)
+
+
 def commit_manifest(entries: DataFrame, path: str) -> DataFrame:
     """Run the tasks behind ``entries``, then publish their output by renaming the list to ``<path>/manifest``."""
     spark, temporary = entries.sparkSession, f"{path}/_manifest.{uuid.uuid4().hex}.open"
