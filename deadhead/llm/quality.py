@@ -43,8 +43,8 @@ class QualityRules:
     max_repeat_percent: int = 50
     max_char_distance: float = 0.15
     char_slack: float = 20.0
-    max_word_distance: float = 0.3
-    word_slack: float = 7.0
+    max_word_distance: float = 0.2
+    word_slack: float = 5.0
     min_words_for_word_test: int = 50
 
     def fails_base(self, n_words: np.ndarray, n_repeat_words: np.ndarray) -> np.ndarray:
