@@ -5,7 +5,6 @@ random basis, each task adds up its rows' share of A'AW. Everything else follows
 so the matrix itself is never stored or shuffled.
 """
 
-import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -15,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from deadhead.llm.batches import Batches, sum_over_tasks, text_slices
 from deadhead.llm.documents import text_or_empty
-from deadhead.llm.words import plain_words
+from deadhead.llm.words import hash_plain_words
 
 PASSAGE_WORDS = 16
 # The term that fills up a text's last passage. It has no weight.
@@ -24,15 +23,10 @@ _OVERSAMPLING = 8
 _PASSAGES_PER_STEP = 1024
 
 
-def word_hashes(text: str) -> np.ndarray:
-    """A 32-bit hash of each of the text's `plain_words`."""
-    return np.fromiter(map(zlib.crc32, plain_words(text)), np.int64)
-
-
 def as_passages(words: np.ndarray, n_terms: int) -> np.ndarray:
     """Hashed ``words`` as terms, in rows of `PASSAGE_WORDS`."""
     terms = np.full(-(-len(words) // PASSAGE_WORDS) * PASSAGE_WORDS, _FILLER)
-    terms[: len(words)] = words % (n_terms - 1) + 1
+    terms[: len(words)] = (words * (n_terms - 1) >> 32) + 1
     return terms.reshape(-1, PASSAGE_WORDS)
 
 
@@ -99,7 +93,7 @@ def _leading_eigenpairs(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _passages(batches: Batches, n_terms: int) -> Iterator[np.ndarray]:
     for batch in text_slices(batches):
-        yield np.concatenate([as_passages(word_hashes(text), n_terms) for text in batch["text"].to_pylist()])
+        yield np.concatenate([as_passages(words, n_terms) for words in hash_plain_words(batch["text"].to_pylist())])
 
 
 def _count_passages(batches: Batches, n_terms: int) -> np.ndarray:

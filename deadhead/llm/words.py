@@ -2,6 +2,8 @@
 
 import re
 import unicodedata
+import zlib
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -15,6 +17,8 @@ WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 ASCII_FOLDING = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256)).lower()
 # The punctuation blocks of Latin-1, general typography and CJK.
 _WIDE_PUNCTUATION = re.compile(r"[\x80-\xbf\u2000-\u206f\u3000-\u303f]")
+# 2^64 divided by the golden ratio, as a signed number.
+_HASH_MULTIPLIER = 0x9E3779B97F4A7C15 - 2**64
 
 
 class Words(NamedTuple):
@@ -42,6 +46,29 @@ def split_words(texts: pa.Array) -> Words:
 
 def plain_words(text: str) -> list[bytes]:
     """The words of ``text`` in UTF-8, after NFKC normalisation and case folding, split at punctuation too."""
+    return _plain(text).split()
+
+
+def hash_plain_words(texts: Sequence[str]) -> list[np.ndarray]:
+    """For each text, a 32-bit hash of each of its `plain_words`, computed without making an object for any word."""
+    spelled = [_plain(text) for text in texts]
+    joined = b" ".join([b"", *spelled, b" " * 8])
+    filled = np.frombuffer(joined, np.uint8) != ord(" ")
+    starts, ends = (np.flatnonzero(filled[1:] != filled[:-1]) + 1).reshape(-1, 2).T
+    lengths, eight_bytes_from = ends - starts, np.ndarray(len(joined) - 7, "<i8", joined, strides=(1,))
+    # Its length and its first and last eight bytes spell out a word of up to 16 bytes. Longer ones get a checksum.
+    head = eight_bytes_from[starts] << 8 * np.maximum(8 - lengths, 0)
+    tail = eight_bytes_from[np.maximum(ends - 8, 0)] * (lengths > 8)
+    long = np.flatnonzero(lengths > 16)
+    tail[long] = [zlib.crc32(joined[start:end]) for start, end in zip(starts[long].tolist(), ends[long].tolist())]
+    hashes = lengths
+    for part in (head, tail, 0):
+        hashes = (hashes ^ (hashes >> 32) ^ part) * _HASH_MULTIPLIER
+    text_ends = np.cumsum([len(text) + 1 for text in spelled])
+    return np.split((hashes >> 32) & 0xFFFFFFFF, np.searchsorted(starts, text_ends))[:-1]
+
+
+def _plain(text: str) -> bytes:
     if not text.isascii():
         text = _WIDE_PUNCTUATION.sub(" ", unicodedata.normalize("NFKC", text).casefold())
-    return text.encode().translate(ASCII_FOLDING).split()
+    return text.encode().translate(ASCII_FOLDING)

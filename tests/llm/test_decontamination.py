@@ -8,11 +8,11 @@ from hypothesis import strategies as st
 
 from deadhead.llm.decontamination import common_subsequence, drop_leaks, find_leaks, flag_leaks
 from deadhead.llm.documents import read_table
-from deadhead.llm.latent import as_passages, fit_latent_space, word_hashes
+from deadhead.llm.latent import as_passages, fit_latent_space
 from deadhead.llm.queries import benchmark_leaks
-from deadhead.llm.words import plain_words
+from deadhead.llm.words import hash_plain_words, plain_words
 from tests.builders import values
-from tests.llm.corpus import in_order, odd_rows, prose, table, with_clashes
+from tests.llm.corpus import ODD_TEXTS, in_order, odd_rows, prose, table, with_clashes
 
 BENCHMARK = pa.schema({"item_id": pa.int64(), "text": pa.string(), "answer": pa.string()})
 ITEMS = [(n, prose(5000 + n, 15 + n)) for n in range(45)]
@@ -70,7 +70,7 @@ def test_the_sample_corpus_is_flagged_just_where_a_search_for_every_item_finds_o
 
 def test_the_distributed_svd_agrees_with_a_dense_one(spark):
     texts, n_terms = [prose(n, 90, lang) for n, lang in enumerate(["en", "de"] * 30)], 256
-    passages = np.concatenate([as_passages(word_hashes(text), n_terms) for text in texts])
+    passages = np.concatenate([as_passages(words, n_terms) for words in hash_plain_words(texts)])
     counts = np.array([np.bincount(terms, minlength=n_terms)[1:] for terms in passages])
     weighted = counts * np.log1p(len(counts) / np.maximum((counts > 0).sum(axis=0), 1))
     exact = np.linalg.svd(weighted / np.linalg.norm(weighted, axis=1, keepdims=True), compute_uv=False)
@@ -86,3 +86,14 @@ def test_the_common_subsequence_equals_dynamic_programming(one, other):
     for i, j in np.ndindex(len(one), len(other)):
         best[i + 1, j + 1] = max(best[i, j] + (one[i] == other[j]), best[i, j + 1], best[i + 1, j])
     assert common_subsequence(one, other) == best[-1, -1]
+
+
+def test_words_have_equal_hashes_just_where_they_are_equal():
+    near_twins = ("a" * before + "b" + "a" * after for before in range(20) for after in range(20))
+    texts = ["a", *(text or "" for text in ODD_TEXTS), prose(1, 3000, "de"), ",".join(near_twins), ""]
+    pairs = {
+        pair
+        for text, hashes in zip(texts, hash_plain_words(texts), strict=True)
+        for pair in zip(plain_words(text), hashes, strict=True)
+    }
+    assert len(pairs) == len(dict(pairs)) == len({value for _, value in pairs}) > 1500
