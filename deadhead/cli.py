@@ -2,14 +2,15 @@
 
 import argparse
 import inspect
-from collections.abc import Sequence
+import json
+from collections.abc import Mapping, Sequence
 from datetime import date
 from pathlib import Path
 
 from pyspark.sql import SparkSession
 
 from deadhead.catalog import JOBS, Job
-from deadhead.operators.scope import ALL_WEEKS, BRANCHES, COMPLETED, Scope
+from deadhead.operators.scope import BRANCHES, COMPLETED, Scope
 from deadhead.session import build_session
 from deadhead.sources.database import Database
 from deadhead.sources.files import replace_csv, replace_table
@@ -22,10 +23,11 @@ _OPTIONS_BY_TYPE = {
     int: {"type": int},
     float: {"type": float},
     str: {},
-    date: _DAY,
+    str | None: {},
     date | None: _DAY,
     Sequence[str]: {"nargs": "+"},
     Sequence[str] | None: {"nargs": "+"},
+    Mapping[str, str] | None: {"type": json.loads, "metavar": "JSON"},
 }
 
 
@@ -37,7 +39,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     parameters = {
         name: _scope(options) if name == "scope" else getattr(options, name) for name in _own_parameters(job)
     }
-    result = job(spark, _source(spark, job, options, _weeks_read(parameters)), **parameters)
+    result = job(spark, _source(spark, job, options, _weeks_read(job, parameters)), **parameters)
     if options.result:
         _WRITERS[options.result_format](result, f"{options.result}/{options.job}")
     else:
@@ -79,11 +81,13 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     elif parameter.name in ("as_of", "until"):
         command.add_argument(flag, default=date.today(), help="default: today", **_DAY)
     elif parameter.name == "scope":
-        as_of, default = (None, "all weeks") if parameter.default.weeks is None else (date.today(), "today")
+        as_of, default = (date.today(), "today") if parameter.default is None else (None, "all weeks")
         command.add_argument("--as-of", default=as_of, help=f"audit this run date's week (default: {default})", **_DAY)
         command.add_argument("--branches", nargs="+", default=BRANCHES, help="default: %(default)s")
         command.add_argument("--status", default=COMPLETED, help="default: %(default)s")
         command.add_argument("--only-drivers", nargs="+", help="hide all other drivers from the audit")
+    elif parameter.default is parameter.empty:
+        command.add_argument(flag, required=True, **_OPTIONS_BY_TYPE[parameter.annotation])
     else:
         kind = _OPTIONS_BY_TYPE[parameter.annotation]
         command.add_argument(flag, default=parameter.default, help="default: %(default)s", **kind)
@@ -94,9 +98,13 @@ def _scope(options: argparse.Namespace) -> Scope:
     return Scope.of_run(options.as_of, **tests) if options.as_of else Scope(**tests)
 
 
-def _weeks_read(parameters: dict[str, object]) -> Sequence[date] | None:
-    scope = Scope.of_run(parameters["as_of"]) if "as_of" in parameters else parameters.get("scope", ALL_WEEKS)
-    return scope.weeks
+def _weeks_read(job: Job, parameters: dict[str, object]) -> Sequence[date] | None:
+    """The week to fetch for a one-week job. The others may need legs from beyond the weeks that they report."""
+    if "as_of" in parameters:
+        return Scope.of_run(parameters["as_of"]).weeks
+    if "scope" in parameters and _own_parameters(job)["scope"].default is None:
+        return parameters["scope"].weeks
+    return None
 
 
 def _source(

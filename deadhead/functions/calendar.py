@@ -18,8 +18,9 @@ Day = date | str
 WEDNESDAY = 4
 RUN_DAYS = range(WEDNESDAY - 1, WEDNESDAY + 6)
 
-# The dispatch database numbers days from DAY_ZERO, and writes NO_END_DATE for an end it doesn't know.
+# The dispatch database numbers days from DAY_ZERO, and writes one of two far dates for a time it doesn't know.
 DAY_ZERO = date(1900, 1, 1)
+NO_START_DATE = date(1950, 1, 1)
 NO_END_DATE = date(2049, 12, 31)
 
 
@@ -75,6 +76,11 @@ def known_end(time: str) -> Column:
     return F.when(F.col(time) < midnight(NO_END_DATE), F.col(time))
 
 
+def known_time(time: str) -> Column:
+    """A time, or null where it lies on or beyond either placeholder for "no date"."""
+    return F.when(F.col(time) >= midnight(NO_START_DATE + timedelta(days=1)), known_end(time))
+
+
 def day_key(time: str) -> Column:
     """The day as sortable text, ``yyyy.MM.dd``."""
     return _spell_out(time, "{year} || '.' || {month} || '.' || {day}")

@@ -15,7 +15,7 @@ def branch_gap_forecast(
     spark: SparkSession,
     source: Source,
     scope: Scope = ALL_WEEKS,
-    first_day: date = date(2024, 3, 10),
+    first_day: date | None = None,
     decay: float = 0.8,
 ) -> DataFrame:
     """Forecast each branch's gaps on the seven days from ``first_day``, beside the gaps that came.
@@ -23,9 +23,12 @@ def branch_gap_forecast(
     The forecast is the branch's weekly level times the weekday's share of the whole fleet's gaps; a
     single branch has too few gaps to show a weekly rhythm of its own. Both are averages over the legs
     before ``first_day``, in which each week counts ``decay`` (below 1) times as much as the week after it.
+
+    ``first_day`` defaults to the start of the weeks of ``scope`` or, without any, to today. All earlier weeks count.
     """
-    days_ahead = F.datediff(F.to_date("start_time"), F.lit(first_day))
-    gaps = Audit.of(spark, source, scope).gaps.select(
+    first_day = F.to_date(F.lit(str(first_day or min(scope.weeks or [date.today()]))))
+    days_ahead = F.datediff(F.to_date("start_time"), first_day)
+    gaps = Audit.of(spark, source, scope.over_all_weeks()).gaps.select(
         "tractor_branch",
         F.pmod(days_ahead, F.lit(7)).alias("day"),
         days_ahead.between(0, 6).alias("is_forecast"),
@@ -47,7 +50,7 @@ def branch_gap_forecast(
     share = F.try_divide("fleet", F.sum("fleet").over(branch))
     return cells.select(
         "tractor_branch",
-        F.date_add(F.lit(first_day), "day").alias("start_day"),
+        F.date_add(first_day, "day").alias("start_day"),
         "actual_gaps",
         F.zeroifnull(level * share).alias("forecast_gaps"),
     )

@@ -14,16 +14,23 @@ from deadhead.workspace import materialize
 _CENTER = ("center_latitude", "center_longitude")
 
 
-def gap_hotspots(spark: SparkSession, source: Source, scope: Scope = ALL_WEEKS, regions: int = 12) -> DataFrame:
+class ConvergenceError(RuntimeError):
+    """The centers were still moving when the steps allowed had been taken."""
+
+
+def gap_hotspots(
+    spark: SparkSession, source: Source, scope: Scope = ALL_WEEKS, regions: int = 12, max_steps: int = 500
+) -> DataFrame:
     """Cluster the cities where gaps begin into at most ``regions``, to show where recording breaks down.
 
-    This is k-means over degrees as plane coordinates, with each city weighted by its gaps.
+    This is k-means over degrees as plane coordinates, with each city weighted by its gaps. It raises
+    `ConvergenceError` unless it settles in under ``max_steps``.
     """
     audit = Audit.of(spark, source, scope)
     counts = audit.gaps.groupBy(F.col("end_city").alias("cty_code")).agg(F.count("*").alias("gap_count"))
     cities = materialize(counts.join(located(audit.tables["city"]), "cty_code"))
     cities = cities.withColumn("point", F.array("cty_latitude", "cty_longitude"))
-    centers = F.lit(_centers(cities, regions)).cast("array<array<double>>")
+    centers = F.lit(_centers(cities, regions, max_steps)).cast("array<array<double>>")
     distances = F.transform(
         centers, lambda center: F.hypot(center[0] - F.col("cty_latitude"), center[1] - F.col("cty_longitude"))
     )
@@ -32,11 +39,13 @@ def gap_hotspots(spark: SparkSession, source: Source, scope: Scope = ALL_WEEKS,
     return cities.withColumn("region_no", nearest).select("cty_code", "gap_count", "region_no", *coordinates)
 
 
-def _centers(cities: DataFrame, regions: int) -> list[list[float]]:
+def _centers(cities: DataFrame, regions: int, max_steps: int) -> list[list[float]]:
     """With no more distinct points than regions, each point is a center and there is nothing to learn."""
     points = cities.select("point").distinct().take(regions + 1)
     if len(points) <= regions:
         return sorted(point for (point,) in points)
-    k_means = KMeans(k=regions, weightCol="gap_count", maxIter=100, tol=1e-3, seed=1)
+    k_means = KMeans(k=regions, weightCol="gap_count", maxIter=max_steps, tol=1e-3, seed=1)
     model = k_means.fit(cities.withColumn("features", array_to_vector("point")))
+    if model.summary.numIter >= max_steps:
+        raise ConvergenceError(f"The {regions} regions did not settle in {max_steps} steps")
     return sorted(center.tolist() for center in model.clusterCenters())

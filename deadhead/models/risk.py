@@ -15,7 +15,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deadhead.functions.calendar import midnight
+from deadhead.functions.calendar import midnight, week_of
 from deadhead.operators.audit import Audit
 from deadhead.operators.gaps import NO_ORDER
 from deadhead.operators.lookups import with_fleet_manager, with_order
@@ -86,14 +86,19 @@ def gap_risk_model(
     source: Source,
     output: str | None = None,
     scope: Scope = ALL_WEEKS,
-    train_before: date = date(2024, 2, 18),
+    train_before: date | None = None,
 ) -> DataFrame:
-    """Learn the risk of a gap from earlier legs, save the model, and score the later legs with it."""
+    """Learn the risk of a gap from earlier legs, save the model, and score the later legs with it.
+
+    ``train_before`` defaults to the start of the weeks of ``scope`` or, without any, of today's reporting week.
+    The model learns from all earlier weeks, and scores the legs of ``scope``.
+    """
     output = output or new_folder(spark, "gap-risk")
-    examples = materialize(leg_examples(Audit.of(spark, source, scope)))
-    is_history = F.col("start_time") < midnight(train_before)
+    examples = materialize(leg_examples(Audit.of(spark, source, scope.over_all_weeks())))
+    is_history = F.col("start_time") < midnight(train_before or min(scope.weeks or Scope.of_run().weeks))
     GapRiskModel.fit(examples.where(is_history)).save(f"{output}/model")
-    scored = GapRiskModel.load(spark, f"{output}/model").score(examples.where(~is_history))
+    later = examples.withColumn("week_start", week_of("start_time")).where(~is_history & scope.in_weeks())
+    scored = GapRiskModel.load(spark, f"{output}/model").score(later)
     return scored.select("leg_number", "is_gap", "risk")
 
 

@@ -9,6 +9,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deadhead.functions.text import loosely
 from deadhead.operators.gaps import (
     DRIVER_WEEK,
     compare_cities,
@@ -32,28 +33,32 @@ class Audit:
 
     Legs follow each other within ``keys``: by default a driver's week, but a tractor's week or a
     driver's whole history work the same way. ``ignore_case`` compares city labels as a case-insensitive
-    database would.
+    database would, and ``loose_ids`` does the same for statuses, branches, drivers and tractors.
     """
 
     tables: DispatchTables
     scope: Scope = ALL_WEEKS
     keys: Sequence[str] = DRIVER_WEEK
     ignore_case: bool = False
+    loose_ids: bool = False
 
     @classmethod
-    def of(cls, spark: SparkSession, source: Source, scope: Scope = ALL_WEEKS, **options) -> Audit:
-        """The audit of a job's ``source``."""
-        return cls(open_tables(spark, source), scope, **options)
+    def of(cls, spark: SparkSession, source: Source, scope: Scope | None = ALL_WEEKS, **options) -> Audit:
+        """The audit of a job's ``source``. A ``scope`` of None stands for the week that is due today."""
+        return cls(open_tables(spark, source), scope or Scope.of_run(), **options)
 
     @cached_property
     def legs(self) -> DataFrame:
         """The audited legs, with ``tractor_branch``."""
-        return self.scope.select(self.tables.legs, self.tables["tractorprofile"])
+        return self.scope.select(self.tables.legs, self.tables["tractorprofile"], self.loose_ids)
 
     @cached_property
     def pairs(self) -> DataFrame:
         """Every audited leg with its successor's columns; see `pair_legs`."""
-        return pair_legs(self.legs, self.keys)
+        if not self.loose_ids:
+            return pair_legs(self.legs, self.keys)
+        owner, *period = self.keys
+        return pair_legs(self.legs.withColumn("_owner", loosely(owner)), ["_owner", *period]).drop("_owner")
 
     @cached_property
     def compared(self) -> DataFrame:
@@ -75,7 +80,7 @@ class Audit:
         """The legs on the report's detail, with the three ``missing_...`` columns.
 
         These are the reported gaps and, whoever drove them, the same week's audited legs of each order
-        to correct. The gaps are found once, on a few columns, and then matched to the full legs.
+        to correct. They are chosen on a few columns, so the full legs go through a single join.
         """
         gaps = with_missing_order(self.gaps, self.tables["orderheader"])
         gaps = materialize(gaps.select("week_start", "leg_number", *GAP_COLUMNS))
@@ -83,10 +88,8 @@ class Audit:
             gaps.where(is_reported()).withColumnRenamed("missing_order", "leg_order"),
             ["week_start", "leg_order"],
         )
-        legs = (
-            self.legs.join(gaps.drop("week_start"), "leg_number", "left")
-            .join(to_correct.withColumn("_to_correct", F.lit(True)), ["week_start", "leg_order"], "left")
-            .where(is_reported() | F.col("_to_correct"))
-            .drop("_to_correct")
-        )
+        followers = self.legs.join(to_correct, ["week_start", "leg_order"], "semi")
+        chosen = followers.select("leg_number", F.lit(True).alias("_follows")).join(gaps, "leg_number", "full")
+        chosen = chosen.where(is_reported() | F.col("_follows")).select("leg_number", *GAP_COLUMNS)
+        legs = self.legs.join(chosen, "leg_number")
         return with_report_flags(legs, F.col("missing_start").isNotNull())

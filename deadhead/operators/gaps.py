@@ -37,6 +37,7 @@ _SUCCESSOR_COLUMNS = (
     "start_city",
     "end_city",
     "start_location",
+    "leg_miles",
     "update_user",
     "last_update",
 )

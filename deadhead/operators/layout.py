@@ -59,6 +59,40 @@ SUMMARY_COLUMNS = (
 )
 SUMMARY_ORDER = ("tractor_branch", "driver_name", "start_time", "leg_number")
 
+# The headers under which operations knows the report's columns.
+FAMILIAR_HEADERS = {
+    "tractor_branch": "Tractor Branch",
+    "tractor": "Tractor",
+    "driver_name": "Driver Name",
+    "trailer": "Trailer",
+    "bill_to": "Bill To",
+    "order_number": "OrderNumber",
+    "leg_number": "Leg Number",
+    "move_number": "Move Number",
+    "stop_count": "Stop Count",
+    "start_date": "Start Date",
+    "start_location": "Start Location",
+    "start_city_state": "Start City State",
+    "pickup_date": "P/U Date",
+    "shipper": "Shipper",
+    "shipper_city_state": "Shipper City State",
+    "delivery_date": "Delivery Date",
+    "consignee": "Consignee",
+    "delivery_city_state": "Delivery City State",
+    "end_date": "End Date",
+    "end_location": "End Location",
+    "end_city_state": "End City State",
+    "leg_miles": "Leg Miles",
+    "ref_number": "Ref#",
+    "update_user": "Update User",
+    "last_update": "Last Update",
+    "fleet_manager": "Fleet Manager",
+    "missing_order": "MissingOrder",
+    "missing_start": "MissingStart",
+    "missing_end": "MissingEnd",
+    "miles": "Miles",
+}
+
 _NOT_TEXT = {
     "week_start": "date",
     "order_number": "bigint",
@@ -88,14 +122,15 @@ def with_printed_times(legs: DataFrame) -> DataFrame:
     return legs.withColumns({name: report_time(time) for name, time in _PRINTED_TIMES.items()})
 
 
-def describe_legs(legs: DataFrame, tables: DispatchTables) -> DataFrame:
+def describe_legs(legs: DataFrame, tables: DispatchTables, loose_ids: bool = False) -> DataFrame:
     """Add to audited legs what they lack of `DESCRIPTIVE_COLUMNS`.
 
     The shipper's and the consignee's sites are the leg's own, but their cities are the order's.
+    ``loose_ids`` finds the driver's profile whatever its case.
     """
     legs = with_order(legs, tables["orderheader"])
     legs = with_labels(legs, tables["city"], "start_city", "end_city", "shipper_city", "delivery_city")
-    legs = with_fleet_manager(legs, tables["manpowerprofile"])
+    legs = with_fleet_manager(legs, tables["manpowerprofile"], loose_ids)
     return with_printed_times(legs).fillna({"stop_count": 0})
 
 

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deadhead.functions.numbers import is_finite
-from deadhead.functions.text import label_of_city
+from deadhead.functions.text import label_of_city, loosely
+from deadhead.operators.joins import per_key
 
 
 def _look_up(rows: DataFrame, table: DataFrame, on: dict[str, str], **added: str) -> DataFrame:
@@ -18,14 +19,24 @@ def _look_up(rows: DataFrame, table: DataFrame, on: dict[str, str], **added: str
     return rows.join(found, list(on), "left")
 
 
-def with_branch(rows: DataFrame, tractors: DataFrame) -> DataFrame:
-    """Add the ``tractor_branch`` of ``tractor``."""
-    return _look_up(rows, tractors, {"tractor": "trc_number"}, tractor_branch="trc_branch")
+def _look_up_loosely(rows: DataFrame, table: DataFrame, on: dict[str, str], **added: str) -> DataFrame:
+    """`_look_up` by one id, compared `loosely`. Of several matching rows, that with the least id as written counts."""
+    ((own, key),) = on.items()
+    values = (F.min_by(column, key).alias(name) for name, column in added.items())
+    chosen = per_key(table.withColumn("_id", loosely(key)), ["_id"], *values)
+    return rows.join(chosen, loosely(own) == F.col("_id"), "left").drop("_id")
 
 
-def with_fleet_manager(rows: DataFrame, drivers: DataFrame) -> DataFrame:
-    """Add the ``fleet_manager`` of ``driver_name``."""
-    return _look_up(rows, drivers, {"driver_name": "mpp_id"}, fleet_manager="mpp_teamleader")
+def with_branch(rows: DataFrame, tractors: DataFrame, loose: bool = False) -> DataFrame:
+    """Add the ``tractor_branch`` of ``tractor``; if ``loose``, whatever its case and trailing spaces."""
+    look_up = _look_up_loosely if loose else _look_up
+    return look_up(rows, tractors, {"tractor": "trc_number"}, tractor_branch="trc_branch")
+
+
+def with_fleet_manager(rows: DataFrame, drivers: DataFrame, loose: bool = False) -> DataFrame:
+    """Add the ``fleet_manager`` of ``driver_name``; if ``loose``, whatever its case and trailing spaces."""
+    look_up = _look_up_loosely if loose else _look_up
+    return look_up(rows, drivers, {"driver_name": "mpp_id"}, fleet_manager="mpp_teamleader")
 
 
 def with_order(rows: DataFrame, orders: DataFrame, order: str = "leg_order") -> DataFrame:

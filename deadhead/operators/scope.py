@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deadhead.functions.calendar import Day, is_among, midnight, week_reported_on
+from deadhead.functions.text import loosely
 from deadhead.operators.lookups import with_branch
 
 # The branches that the report covers, and the status of a completed leg.
@@ -21,7 +23,8 @@ COMPLETED = "CMP"
 class Scope:
     """Which legs an audit sees. A leg outside the scope is invisible: it is nobody's successor.
 
-    ``weeks`` holds Sundays; ``None`` means every week, and likewise every driver. Text compares exactly.
+    ``weeks`` holds Sundays; ``None`` means every week, and likewise every driver. Text compares exactly,
+    unless a test is asked to be ``loose``: blind to case and trailing spaces.
     """
 
     weeks: Sequence[Day] | None = None
@@ -39,6 +42,15 @@ class Scope:
         """The one week that a run on ``as_of`` reports; by default today's."""
         return cls(weeks=(week_reported_on(as_of or date.today()),), **options)
 
+    def over_all_weeks(self) -> Scope:
+        """The same tests for every week, for a job that must look beyond the weeks that it reports."""
+        return replace(self, weeks=None)
+
+    def describe_tests(self) -> str:
+        """All but the weeks, as a text that is equal for equal tests."""
+        drivers = None if self.drivers is None else sorted(set(self.drivers))
+        return json.dumps({"branches": sorted(set(self.branches)), "status": self.status, "drivers": drivers})
+
     def in_weeks(self) -> Column:
         """Whether a leg starts in one of the weeks."""
         start = F.col("start_time")
@@ -50,22 +62,26 @@ class Scope:
         first, end = midnight(min(self.weeks)), midnight(max(self.weeks)) + F.expr("INTERVAL 7 DAYS")
         return (start >= first) & (start < end) & is_among("week_start", self.weeks)
 
-    def in_branches(self) -> Column:
+    def in_branches(self, loose: bool = False) -> Column:
         """Whether a leg's tractor belongs to one of the branches."""
-        return F.col("tractor_branch").isin(list(self.branches))
+        return _is_one_of("tractor_branch", self.branches, loose)
 
-    def has_status(self) -> Column:
+    def has_status(self, loose: bool = False) -> Column:
         """Whether a leg has the audited status."""
-        return F.col("status") == self.status
+        return _is_one_of("status", [self.status], loose)
 
-    def of_drivers(self) -> Column:
+    def of_drivers(self, loose: bool = False) -> Column:
         """Whether a leg belongs to one of the drivers. Without a list, legs without a driver do too."""
-        return F.lit(True) if self.drivers is None else F.col("driver_name").isin(list(self.drivers))
+        return F.lit(True) if self.drivers is None else _is_one_of("driver_name", self.drivers, loose)
 
-    def select(self, legs: DataFrame, tractors: DataFrame) -> DataFrame:
+    def select(self, legs: DataFrame, tractors: DataFrame, loose: bool = False) -> DataFrame:
         """The ``legs`` that pass all four tests, each with its ``tractor_branch``."""
-        candidates = legs.where(self.in_weeks() & self.has_status() & self.of_drivers())
-        return with_branch(candidates, tractors).where(self.in_branches())
+        candidates = legs.where(self.in_weeks() & self.has_status(loose) & self.of_drivers(loose))
+        return with_branch(candidates, tractors, loose).where(self.in_branches(loose))
+
+
+def _is_one_of(column: str, texts: Sequence[str], loose: bool) -> Column:
+    return loosely(column).isin([loosely(F.lit(text)) for text in texts]) if loose else F.col(column).isin(list(texts))
 
 
 ALL_WEEKS = Scope()

@@ -51,9 +51,12 @@ def unreported_gaps(spark: SparkSession, source: Source, scope: Scope = ALL_WEEK
 
 
 def cross_week_gaps(spark: SparkSession, source: Source, scope: Scope = ALL_WEEKS) -> DataFrame:
-    """The gaps between a driver's last leg of one week and first leg of a later one."""
-    audit = Audit.of(spark, source, scope, keys=("driver_name",))
-    gaps = audit.gaps.where(F.col("next_week_start") > F.col("week_start"))
+    """The gaps between a driver's last leg of one week and first leg of a later one.
+
+    ``scope`` chooses the week that a gap starts in; the leg after it may lie in any week.
+    """
+    audit = Audit.of(spark, source, scope.over_all_weeks(), keys=("driver_name",))
+    gaps = audit.gaps.where(scope.in_weeks() & (F.col("next_week_start") > F.col("week_start")))
     gaps = with_miles(gaps, audit.tables["lane_miles"])
     return gaps.select("week_start", "leg_number", "driver_name", "next_week_start", "next_leg_number", *_DRIVE)
 

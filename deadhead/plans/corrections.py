@@ -1,19 +1,23 @@
 """Correcting gaps, and following whether the corrections are made."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deadhead.functions.calendar import RUN_DAYS
 from deadhead.operators.audit import Audit
-from deadhead.operators.gaps import gap_and_driver_counts
+from deadhead.operators.gaps import DRIVER_WEEK, DRIVING_ORDER, compare_cities, gap_and_driver_counts, sequence_legs
 from deadhead.operators.lookups import with_miles
 from deadhead.operators.replay import gaps_per_run
 from deadhead.operators.scope import ALL_WEEKS, Scope
-from deadhead.operators.versions import apply_changes
+from deadhead.operators.sequences import Running
+from deadhead.operators.versions import DELETE, apply_changes, deciding_changes
 from deadhead.sources.files import replace_table
 from deadhead.sources.ledger import GapLedger
-from deadhead.sources.tables import Source, open_tables
-from deadhead.workspace import new_folder
+from deadhead.sources.stamps import claim_output
+from deadhead.sources.tables import Source, name_legs, open_tables
+from deadhead.workspace import materialize, new_folder
 
 # Each column of a proposed segment, and the column of the gap that fills it.
 _SEGMENT = {
@@ -48,15 +52,20 @@ def gap_ledger_merge(
 ) -> DataFrame:
     """Update the ledger of gaps after the staff's edits, marking each as open, changed, closed or new.
 
-    A new ledger is opened with the gaps of legheader as it was before the feed.
+    A new ledger is opened with the gaps of all weeks of legheader as it was before the feed. A run then
+    updates the weeks of its ``scope``, and leaves the entries of all others as they are.
     """
     output = output or new_folder(spark, "gap-ledger")
+    claim_output(spark, output, scope)
     tables = open_tables(spark, source)
     ledger = GapLedger(spark, f"{output}/ledger")
     if ledger.is_new():
-        ledger.open(Audit(tables, scope).gaps)
-    edited = tables.replacing(legheader=apply_changes(tables["legheader"], tables["leg_changes"]))
-    ledger.merge(Audit(edited, scope).gaps)
+        ledger.open(Audit(tables, scope.over_all_weeks()).gaps)
+    changes = tables["leg_changes"]
+    edited = tables.replacing(legheader=apply_changes(tables["legheader"], changes))
+    changed = name_legs(deciding_changes(changes).where(F.col("change_op") != DELETE))
+    moved = None if scope.weeks is None else changed.where(~scope.in_weeks())
+    ledger.merge(Audit(edited, scope).gaps, scope.weeks, moved)
     return ledger.read()
 
 
@@ -73,3 +82,46 @@ def gap_aging(spark: SparkSession, source: Source, scope: Scope = ALL_WEEKS) ->
         F.min("run_date").alias("first_run"), F.max("run_date").alias("last_run"), F.count("*").alias("run_count")
     )
     return ages.withColumn("left_open", F.col("last_run") == F.date_add("week_start", RUN_DAYS[-1]))
+
+
+def reconcile_added_miles(spark: SparkSession, source: Source, scope: Scope = ALL_WEEKS) -> DataFrame:
+    """Whether the staff's edits gave drivers the miles of each reported gap, since one can close without any.
+
+    A gap's *stretch* runs from its leg through its former successor, in the driver's week as edited. The
+    ``outcome`` is the first that applies:
+
+    * ``withdrawn``: one of the two legs has left that week's sequence, or they have changed places.
+    * ``open``: the stretch still has a gap.
+    * ``leg_added``: there are now legs between the two.
+    * ``leg_edited``: the two legs now meet.
+
+    ``added_miles`` are those of the legs between plus what the successor gained, and null if withdrawn.
+    ``short_miles`` is what they lack of the road distance. Both come from running totals, so a stretch is never listed.
+    """
+    before = Audit.of(spark, source, scope)
+    tables = before.tables
+    after = Audit(tables.replacing(legheader=apply_changes(tables["legheader"], tables["leg_changes"])), scope)
+    passed = {"legs": Running.count(F.lit(True)), "gaps": Running.count(F.col("is_gap")), "miles": Running.sum("own")}
+    legs = after.legs.dropna(subset="driver_name").withColumn("own", F.zeroifnull("leg_miles").cast("long"))
+    legs = materialize(legs.select(*DRIVER_WEEK, *DRIVING_ORDER, "start_city", "end_city", "own"))
+    compared = sequence_legs(legs).with_next("start_city").transform(partial(compare_cities, cities=tables["city"]))
+    places = materialize(compared.with_earlier(**passed).rows.select(*DRIVER_WEEK, "leg_number", *passed, "own"))
+    places = places.select(*DRIVER_WEEK, "leg_number", F.struct(*passed, "own"))
+
+    gaps = with_miles(before.reported_gaps, tables["lane_miles"])
+    for leg, end in (("leg_number", "first"), ("next_leg_number", "last")):
+        gaps = gaps.join(places.toDF(*DRIVER_WEEK, leg, end), [*DRIVER_WEEK, leg], "left")
+    steps, open_gaps, driven = (F.col("last")[total] - F.col("first")[total] for total in passed)
+    outcome = (
+        F.when(F.zeroifnull(steps) <= 0, "withdrawn")
+        .when(open_gaps > 0, "open")
+        .when(steps > 1, "leg_added")
+        .otherwise("leg_edited")
+    )
+    added = F.when(steps > 0, driven - F.col("first.own") + F.col("last.own") - F.zeroifnull("next_leg_miles"))
+    return gaps.select(
+        *("week_start", "leg_number", "next_leg_number", "driver_name", "missing_order", "miles"),
+        outcome.alias("outcome"),
+        added.alias("added_miles"),
+        (F.col("miles") - added).alias("short_miles"),
+    )

@@ -49,3 +49,23 @@ WITH {_REPORTS_PER_RUN}
 SELECT week_start, leg_number, min(run_date) AS first_run, max(run_date) AS last_run, count(*) AS run_count,
     dayname(max(run_date)) = 'Tuesday' AS left_open
 FROM reported GROUP BY ALL"""
+
+RECONCILE_ADDED_MILES = f"""
+WITH earlier AS (WITH {audit()} FROM reported), later AS (WITH {replica()}, {audit("replica")} FROM paired),
+stretches AS (
+    SELECT g.leg_number, count(*) AS legs, bool_or(s.is_gap) AS has_gap,
+        coalesce(sum(s.lgh_miles) FILTER (s.leg_number <> a.leg_number), 0)
+            + coalesce(max(z.lgh_miles), 0) - coalesce(max(g.nxt.lgh_miles), 0) AS added
+    FROM earlier g
+    JOIN later a USING (leg_number, driver_name, week_start)
+    JOIN later z ON z.leg_number = g.nxt.leg_number AND z.driver_name = g.driver_name AND z.week_start = g.week_start
+    JOIN later s ON s.driver_name = g.driver_name AND s.week_start = g.week_start
+    WHERE (s.lgh_startdate, s.leg_number) >= (a.lgh_startdate, a.leg_number)
+        AND (s.lgh_startdate, s.leg_number) < (z.lgh_startdate, z.leg_number)
+    GROUP BY g.leg_number
+)
+SELECT week_start, leg_number, nxt.leg_number AS next_leg_number, driver_name, missing_order, miles,
+    CASE WHEN legs IS NULL THEN 'withdrawn' WHEN has_gap THEN 'open' WHEN legs > 1 THEN 'leg_added'
+        ELSE 'leg_edited' END AS outcome,
+    added::BIGINT AS added_miles, miles - added AS short_miles
+FROM earlier LEFT JOIN stretches USING (leg_number)"""

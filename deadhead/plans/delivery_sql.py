@@ -1,4 +1,4 @@
-"""The results of `deadhead.plans.delivery`, with default parameters, as DuckDB SQL."""
+"""The results of `deadhead.plans.delivery`, with the dates of `deadhead.sample_runs`, as DuckDB SQL."""
 
 from deadhead.operators.audit_sql import EXPORT_LINES, audit
 from deadhead.plans.report_sql import GAP_DETAIL, GAP_FIELDS, SUMMARY_FIELDS
@@ -32,3 +32,30 @@ SELECT leg_number, tractor_branch, fleet_manager, driver_name, lgh_startdate AS
 FROM reported"""
 
 JDBC_SOURCE = "SELECT * FROM legheader"
+
+OPERATIONS_REPORT = f"""
+WITH {audit()},
+branches AS (SELECT rtrim(lower(trc_number), ' ') AS id, first(trc_branch ORDER BY trc_number) AS branch
+    FROM tractorprofile GROUP BY ALL),
+managers AS (SELECT rtrim(lower(mpp_id), ' ') AS id, first(mpp_teamleader ORDER BY mpp_id) AS manager
+    FROM manpowerprofile GROUP BY ALL),
+seen AS (
+    SELECT legs.* REPLACE (branch AS tractor_branch, manager AS fleet_manager),
+        lead(legs) OVER (PARTITION BY rtrim(lower(driver_name), ' ') ORDER BY lgh_startdate, leg_number) AS nxt
+    FROM legs JOIN branches ON branches.id = rtrim(lower(tractor), ' ')
+    LEFT JOIN managers ON managers.id = rtrim(lower(driver_name), ' ')
+    WHERE week_start = DATE '2024-02-04' AND rtrim(lower(lgh_outstatus), ' ') = 'cmp'
+        AND rtrim(branch, ' ') IN ('570', '571', '572', '573', '574', '580', '581')
+),
+marked AS (
+    SELECT *,
+        driver_name NOTNULL AND rtrim(lower(end_city_state), ' ') <> rtrim(lower(nxt.start_city_state), ' ') AS gap,
+        if(gap, nxt.order_number, 0) AS missing_order,
+        if(gap, end_city_state, '') AS missing_start, if(gap, nxt.start_city_state, '') AS missing_end
+    FROM seen
+)
+SELECT 'summary' AS dataset, NULL::BIGINT AS leg_number, {SUMMARY_FIELDS}
+FROM marked LEFT JOIN lane_miles ON origin = missing_start AND destination = missing_end WHERE missing_order <> 0
+UNION ALL
+SELECT 'detail', leg_number, {SUMMARY_FIELDS} FROM (SELECT *, NULL AS miles FROM marked)
+WHERE missing_order <> 0 OR order_number IN (SELECT missing_order FROM marked WHERE missing_order <> 0)"""

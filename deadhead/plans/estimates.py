@@ -1,22 +1,24 @@
 """Figures over long periods that need only bounded memory."""
 
 from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deadhead.functions.calendar import Day, is_among
 from deadhead.functions.numbers import is_finite
 from deadhead.operators.audit import Audit
 from deadhead.operators.gaps import LANE, gaps_per_lane
 from deadhead.operators.lookups import with_miles
 from deadhead.operators.scope import ALL_WEEKS, Scope
-from deadhead.sources.files import replace_table
+from deadhead.sources.stamps import claim_output
 from deadhead.sources.tables import Source
+from deadhead.sources.weekly import WeeklyTable
 from deadhead.workspace import materialize, new_folder
 
 # A HyperLogLog sketch of 2^14 buckets takes 8 KB and has a standard error of 0.8%.
 _SKETCH_BITS = 14
+_SKETCH_SCHEMA = "week_start date, tractor_branch string, gap_count bigint, drivers binary, lanes binary"
 # A quantile's rank is off by at most one part in this many.
 _QUANTILE_ACCURACY = 2000
 _PERCENTILES = (50, 90, 99)
@@ -25,8 +27,12 @@ _PERCENTILES = (50, 90, 99)
 def approx_gap_reach(
     spark: SparkSession, source: Source, output: str | None = None, scope: Scope = ALL_WEEKS
 ) -> DataFrame:
-    """Estimate how many drivers and lanes have gaps, through stored sketches per week and branch."""
+    """Estimate how many drivers and lanes have gaps, through stored sketches per week and branch.
+
+    A run replaces, and reports on, only the weeks of its ``scope``. The other weeks' sketches stay.
+    """
     output = output or new_folder(spark, "gap-reach")
+    claim_output(spark, output, scope)
     gaps = Audit.of(spark, source, scope).gaps
     # Values are hashed first, because a sketch takes one column and would skip an empty text.
     sketches = gaps.groupBy("week_start", "tractor_branch").agg(
@@ -34,13 +40,15 @@ def approx_gap_reach(
         F.hll_sketch_agg(F.xxhash64("driver_name"), _SKETCH_BITS).alias("drivers"),
         F.hll_sketch_agg(F.xxhash64("missing_start", "missing_end"), _SKETCH_BITS).alias("lanes"),
     )
-    return combine_sketches(replace_table(sketches, f"{output}/sketches"))
+    stored = WeeklyTable(spark, f"{output}/sketches", _SKETCH_SCHEMA)
+    stored.replace_weeks(sketches, scope.weeks)
+    return combine_sketches(stored.read(), scope.weeks)
 
 
-def combine_sketches(sketches: DataFrame, weeks: Sequence[date] | None = None) -> DataFrame:
+def combine_sketches(sketches: DataFrame, weeks: Sequence[Day] | None = None) -> DataFrame:
     """The reach of gaps in ``weeks``, per branch and for ``ALL``, from the stored sketches alone."""
     if weeks is not None:
-        sketches = sketches.where(F.col("week_start").isin(list(weeks)))
+        sketches = sketches.where(is_among("week_start", weeks))
     reach = sketches.rollup("tractor_branch").agg(
         F.sum("gap_count").alias("gap_count"),
         F.hll_sketch_estimate(F.hll_union_agg("drivers")).alias("driver_estimate"),

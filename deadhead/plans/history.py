@@ -1,5 +1,6 @@
 """Legs and reports of all weeks, stored so that one week can be read or rebuilt alone."""
 
+from collections.abc import Iterable, Mapping
 from dataclasses import replace
 from datetime import date
 from itertools import batched
@@ -11,14 +12,20 @@ from deadhead.functions.calendar import midnight, week_of
 from deadhead.functions.numbers import total
 from deadhead.operators.audit import Audit
 from deadhead.operators.layout import DETAIL_COLUMNS, GAP_COLUMNS, SUMMARY_COLUMNS, report_schema
+from deadhead.operators.lookups import with_known_order
 from deadhead.operators.scope import ALL_WEEKS, COMPLETED, Scope
 from deadhead.operators.versions import apply_changes
 from deadhead.plans.delivery import Report
-from deadhead.sources.files import replace_table
-from deadhead.sources.tables import DispatchTables, Source, name_legs, open_tables
-from deadhead.sources.weekly import WeeklyTable, distinct_weeks
+from deadhead.sources.files import replace_checked
+from deadhead.sources.stamps import week_stamps
+from deadhead.sources.tables import DispatchTables, Source, open_tables
+from deadhead.sources.weekly import WeeklyTable
 from deadhead.workspace import new_folder
 
+_REPORT_LOOKUPS = ("orderheader", "tractorprofile", "manpowerprofile", "city", "lane_miles")
+# All that the reported gaps take from the audited legs. An edit of anything else leaves a week as it is.
+_DECIDING_COLUMNS = ("week_start", "leg_number", "driver_name", "start_time", "start_city", "end_city", "order_number")
+
 
 class ReconciliationError(RuntimeError):
     """A stored copy doesn't hold as many rows as its source."""
@@ -32,11 +39,14 @@ def land_legs_by_week(spark: SparkSession, source: Source, output: str | None =
     """
     output = output or new_folder(spark, "landed-legs")
     legs = open_tables(spark, source)["legheader"]
+
+    def reconcile(copy: DataFrame) -> None:
+        source_rows, stored_rows = legs.count(), copy.count()
+        if stored_rows != source_rows:
+            raise ReconciliationError(f"legheader has {source_rows} rows, but {stored_rows} were stored")
+
     by_week = legs.withColumn("week_start", week_of("lgh_startdate"))
-    stored = replace_table(by_week, f"{output}/legheader.parquet", "week_start")
-    source_rows, stored_rows = legs.count(), stored.count()
-    if stored_rows != source_rows:
-        raise ReconciliationError(f"legheader has {source_rows} rows, but {stored_rows} were stored")
+    stored = replace_checked(by_week, f"{output}/legheader.parquet", reconcile, "week_start")
     return stored.groupBy("week_start").agg(
         F.count("*").alias("leg_count"),
         F.count_if(F.col("lgh_outstatus") == COMPLETED).alias("completed_count"),
@@ -55,54 +65,55 @@ def report_backfill(
 ) -> DataFrame:
     """Store the summary and the detail of every week, and return the stored summaries.
 
-    Weeks that an earlier run completed are skipped, so a restart loses at most one pass. Weeks that
-    ``scope`` names are rebuilt even if they are complete.
+    A week is skipped only if it was stored in full from the very same legs, lookup tables and tests. So a
+    restart loses at most one pass, and a week that has changed since is rebuilt, as are those that ``scope`` names.
     """
     output = output or new_folder(spark, "report-backfill")
     tables = open_tables(spark, source)
     summary_schema = report_schema("week_start", "leg_number", *SUMMARY_COLUMNS)
     summary = WeeklyTable(spark, f"{output}/summary", summary_schema)
     detail = WeeklyTable(spark, f"{output}/detail", report_schema("week_start", *DETAIL_COLUMNS))
-    due = scope.weeks
-    if due is None:
-        complete = summary.complete_weeks() & detail.complete_weeks()
-        due = [week for week in distinct_weeks(tables.legs) if week not in complete]
+    stamps = week_stamps(tables.legs, [tables[name] for name in _REPORT_LOOKUPS], scope)
+    due = _outdated_weeks(stamps, summary, detail) if scope.weeks is None else map(str, scope.weeks)
     for weeks in batched(due, weeks_per_pass):
         report = Report.of(Audit(tables, replace(scope, weeks=weeks)))
-        detail.replace_weeks(report.detail, weeks)
-        summary.replace_weeks(report.summary, weeks)
+        detail.replace_weeks(report.detail, _stamped(weeks, stamps))
+        summary.replace_weeks(report.summary, _stamped(weeks, stamps))
     return summary.read()
 
 
 def refresh_changed_weeks(
-    spark: SparkSession,
-    source: Source,
-    output: str | None = None,
-    until: date = date(2024, 1, 24),
-    since: date | None = None,
+    spark: SparkSession, source: Source, output: str | None = None, until: date | None = None
 ) -> DataFrame:
-    """Bring the stored table of reported gaps up to the changes made before ``until``.
+    """Bring the stored table of reported gaps up to the changes made before ``until``, by default today.
 
-    Weeks not stored yet are first filled from legheader. Then only the weeks in which a changed leg
-    has ever started are audited again. Pass the previous run's ``until`` as ``since`` to pass over the
-    legs that haven't changed after it.
+    A new table is first filled from legheader. After that, a week is audited again only if its audited legs, or the
+    cities, differ from those that it was stored from. That is noted with each week once it is written, so a run may
+    stop anywhere, and a change may arrive however late.
     """
     output = output or new_folder(spark, "weekly-gaps")
     tables = open_tables(spark, source)
     schema = report_schema("week_start", "leg_number", "driver_name", *GAP_COLUMNS)
     stored = WeeklyTable(spark, f"{output}/gaps", schema)
-    unstored = sorted(set(distinct_weeks(tables.legs)) - stored.complete_weeks())
-    _store_gaps(stored, tables, unstored)
-
-    changes = tables["leg_changes"].where(F.col("changed_at") < midnight(until))
-    recent = changes if since is None or unstored else changes.where(F.col("changed_at") >= midnight(since))
-    placement = ("leg_number", "week_start")
-    versions = tables.legs.select(*placement).union(name_legs(changes).select(*placement).distinct())
-    touched = distinct_weeks(versions.join(name_legs(recent).select("leg_number").distinct(), "leg_number"))
-    _store_gaps(stored, tables.replacing(legheader=apply_changes(tables["legheader"], changes)), touched)
+    if not stored.weeks():
+        _refresh(stored, tables)
+    changes = tables["leg_changes"].where(F.col("changed_at") < midnight(until or date.today()))
+    _refresh(stored, tables.replacing(legheader=apply_changes(tables["legheader"], changes)))
     return stored.read()
 
 
-def _store_gaps(stored: WeeklyTable, tables: DispatchTables, weeks: list[str]) -> None:
-    if weeks:
-        stored.replace_weeks(Audit(tables, Scope(weeks)).reported_gaps, weeks)
+def _refresh(stored: WeeklyTable, tables: DispatchTables) -> None:
+    legs = with_known_order(tables.legs, tables["orderheader"], "leg_order", "order_number")
+    legs = ALL_WEEKS.select(legs, tables["tractorprofile"]).select(*_DECIDING_COLUMNS)
+    stamps = week_stamps(legs, [tables["city"]], ALL_WEEKS)
+    if weeks := _outdated_weeks(stamps, stored):
+        stored.replace_weeks(Audit(tables, Scope(weeks)).reported_gaps, _stamped(weeks, stamps))
+
+
+def _outdated_weeks(stamps: Mapping[str, str], *stored: WeeklyTable) -> list[str]:
+    wanted = _stamped(set(stamps).union(*(table.weeks() for table in stored)), stamps)
+    return sorted(week for week, stamp in wanted.items() if any(table.stamp(week) != stamp for table in stored))
+
+
+def _stamped(weeks: Iterable[str], stamps: Mapping[str, str]) -> dict[str, str]:
+    return {week: stamps.get(week, "no legs") for week in weeks}

@@ -1,4 +1,4 @@
-"""The results of `deadhead.plans.history`, with default parameters, as DuckDB SQL."""
+"""The results of `deadhead.plans.history`, with the dates of `deadhead.sample_runs`, as DuckDB SQL."""
 
 from deadhead.operators.audit_sql import audit, replica
 from deadhead.plans.report_sql import GAP_FIELDS, SUMMARY_FIELDS

@@ -114,11 +114,14 @@ def validate_legs(spark: SparkSession, source: Source, output: str | None = None
 
 
 def overlapping_legs(spark: SparkSession, source: Source, scope: Scope = ALL_WEEKS) -> DataFrame:
-    """Legs that start before all of the driver's earlier work has ended, with the leg that blocks them."""
-    legs = Audit.of(spark, source, scope).legs.dropna(subset="driver_name")
+    """Legs that start before all of the driver's earlier work has ended, with the leg that blocks them.
+
+    ``scope`` chooses the weeks to report; the earlier work may have begun in any week.
+    """
+    legs = Audit.of(spark, source, scope.over_all_weeks()).legs.dropna(subset="driver_name")
     work = F.struct(known_end("end_time").alias("busy_until"), F.col("leg_number").alias("blocking_leg"))
     legs = sequence_legs(legs, ["driver_name"]).with_earlier(longest=Running.max(work)).rows
-    overlapping = legs.where(F.col("start_time") < F.col("longest.busy_until"))
+    overlapping = legs.where(scope.in_weeks() & (F.col("start_time") < F.col("longest.busy_until")))
     return overlapping.select("leg_number", "driver_name", "start_time", "longest.*")
 
 

@@ -1,4 +1,7 @@
-"""The weekly report of unrecorded drives, and the stages that lead to it."""
+"""The weekly report of unrecorded drives, and the stages that lead to it.
+
+Without a ``scope`` or a run date, these jobs cover the week that is due today.
+"""
 
 from collections.abc import Sequence
 from datetime import date
@@ -24,11 +27,6 @@ from deadhead.operators.numbering import number_rows
 from deadhead.operators.scope import BRANCHES, COMPLETED, Scope
 from deadhead.sources.tables import LEG_NAMES, Source, open_tables
 
-# The run date and the driver list of a job that is called without any. The command line uses today.
-EXAMPLE_DATE = date(2024, 1, 17)
-EXAMPLE_RUN = Scope.of_run(EXAMPLE_DATE)
-EXAMPLE_DRIVERS = ("D0000001", "D0000002", "D0000003", "D0000004", "POOL")
-
 
 def reporting_week(spark: SparkSession, source: Source) -> DataFrame:
     """For each day on which a leg starts, the week that a run on that day covers and its number of legs."""
@@ -50,7 +48,7 @@ def reporting_week(spark: SparkSession, source: Source) -> DataFrame:
 def scope_legs(
     spark: SparkSession,
     source: Source,
-    as_of: date = EXAMPLE_DATE,
+    as_of: date | None = None,
     branches: Sequence[str] = BRANCHES,
     status: str = COMPLETED,
     drivers: Sequence[str] | None = None,
@@ -61,13 +59,13 @@ def scope_legs(
     return Audit.of(spark, source, scope).legs.select(*names.values()).toDF(*names)
 
 
-def enrich_legs(spark: SparkSession, source: Source, scope: Scope = EXAMPLE_RUN) -> DataFrame:
+def enrich_legs(spark: SparkSession, source: Source, scope: Scope | None = None) -> DataFrame:
     """Every audited leg with its order, four cities, branch and fleet manager."""
     audit = Audit.of(spark, source, scope)
     return describe_legs(audit.legs, audit.tables).select(*DESCRIPTIVE_COLUMNS)
 
 
-def flag_gaps(spark: SparkSession, source: Source, scope: Scope = EXAMPLE_RUN) -> DataFrame:
+def flag_gaps(spark: SparkSession, source: Source, scope: Scope | None = None) -> DataFrame:
     """Every audited leg beside the driver's next one, flagged if it ends where that one doesn't start."""
     audit = Audit.of(spark, source, scope)
     drive = {"missing_start": F.col("end_city_state"), "missing_end": F.col("next_start_city_state")}
@@ -77,51 +75,57 @@ def flag_gaps(spark: SparkSession, source: Source, scope: Scope = EXAMPLE_RUN) -
     )
 
 
-def gap_detail(spark: SparkSession, source: Source, scope: Scope = EXAMPLE_RUN) -> DataFrame:
+def gap_detail(spark: SparkSession, source: Source, scope: Scope | None = None) -> DataFrame:
     """The leg-level report: each reported gap, and all audited legs of the orders to correct."""
     audit = Audit.of(spark, source, scope)
     return describe_legs(audit.detail_legs, audit.tables).select(*DETAIL_COLUMNS)
 
 
-def gap_detail_sorted(spark: SparkSession, source: Source, scope: Scope = EXAMPLE_RUN) -> DataFrame:
+def gap_detail_sorted(spark: SparkSession, source: Source, scope: Scope | None = None) -> DataFrame:
     """The leg-level report by driver and in driving order, numbered by ``row_no``."""
     audit = Audit.of(spark, source, scope)
     detail = describe_legs(audit.detail_legs, audit.tables).select(*DETAIL_COLUMNS, "start_time")
     return number_rows(detail, ["driver_name", *DRIVING_ORDER]).select("row_no", *DETAIL_COLUMNS)
 
 
-def gap_summary(spark: SparkSession, source: Source, scope: Scope = EXAMPLE_RUN) -> DataFrame:
+def gap_summary(spark: SparkSession, source: Source, scope: Scope | None = None) -> DataFrame:
     """The unrecorded drives by branch and driver, each with the order to correct and its road distance."""
     audit = Audit.of(spark, source, scope)
     gaps = summarize_gaps(audit.reported_gaps, audit.tables).select(*SUMMARY_COLUMNS, *DRIVING_ORDER)
     return number_rows(gaps, SUMMARY_ORDER).select("row_no", *SUMMARY_COLUMNS)
 
 
-def gap_miles(spark: SparkSession, source: Source, scope: Scope = EXAMPLE_RUN) -> DataFrame:
+def gap_miles(spark: SparkSession, source: Source, scope: Scope | None = None) -> DataFrame:
     """The road distance of each reported gap; null where the mileage table lacks the lane."""
     audit = Audit.of(spark, source, scope)
     gaps = with_miles(audit.reported_gaps, audit.tables["lane_miles"])
     return gaps.select("leg_number", "missing_start", "missing_end", "miles")
 
 
-def gap_count(spark: SparkSession, source: Source, scope: Scope = EXAMPLE_RUN) -> DataFrame:
+def gap_count(spark: SparkSession, source: Source, scope: Scope | None = None) -> DataFrame:
     """The number of rows on the summary. The goal is zero."""
     return Audit.of(spark, source, scope).reported_gaps.agg(F.count("*").alias("gap_count"))
 
 
-def flagged_orders(spark: SparkSession, source: Source, scope: Scope = EXAMPLE_RUN) -> DataFrame:
+def flagged_orders(spark: SparkSession, source: Source, scope: Scope | None = None) -> DataFrame:
     """The orders that need an empty segment, with the gaps that precede them and their audited legs."""
     audit = Audit.of(spark, source, scope)
-    gaps = audit.gaps.groupBy(F.col("next_leg_order").alias("leg_order")).agg(F.count("*").alias("gap_count"))
-    legs = audit.legs.groupBy("leg_order").agg(F.count("*").alias("leg_count"))
-    orders = with_order(gaps.join(legs, "leg_order"), audit.tables["orderheader"])
+    mentions = audit.compared.select("leg_order", F.when(F.col("is_gap"), F.col("next_leg_order")).alias("after_gap"))
+    after_gap = F.col("role") == "after_gap"
+    orders = (
+        mentions.unpivot([], None, "role", "leg_order")
+        .dropna()
+        .groupBy("leg_order")
+        .agg(F.count_if(after_gap).alias("gap_count"), F.count_if(~after_gap).alias("leg_count"))
+    )
+    orders = with_order(orders.where("gap_count > 0"), audit.tables["orderheader"])
     return orders.where(F.col("order_number") != NO_ORDER).select(
         F.col("order_number").alias("missing_order"), "bill_to", "ref_number", "gap_count", "leg_count"
     )
 
 
 def driver_gap_trace(
-    spark: SparkSession, source: Source, scope: Scope = EXAMPLE_RUN, drivers: Sequence[str] = EXAMPLE_DRIVERS
+    spark: SparkSession, source: Source, drivers: Sequence[str], scope: Scope | None = None
 ) -> DataFrame:
     """The detail rows of some drivers in driving order, to check their cases by hand.
 
@@ -137,7 +141,7 @@ def driver_gap_trace(
     return trace.select("row_no", *shown, *GAP_COLUMNS)
 
 
-def gaps_ignoring_case(spark: SparkSession, source: Source, scope: Scope = EXAMPLE_RUN) -> DataFrame:
+def gaps_ignoring_case(spark: SparkSession, source: Source, scope: Scope | None = None) -> DataFrame:
     """The reported gaps that remain when labels differing only in case or trailing spaces are one city."""
     gaps = Audit.of(spark, source, scope, ignore_case=True).reported_gaps
     return gaps.select("leg_number", "driver_name", *GAP_COLUMNS)

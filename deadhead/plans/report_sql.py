@@ -1,4 +1,4 @@
-"""The results of `deadhead.plans.report`, with default parameters, as DuckDB SQL."""
+"""The results of `deadhead.plans.report`, with the dates of `deadhead.sample_runs`, as DuckDB SQL."""
 
 from deadhead.operators.audit_sql import LEG_COLUMN_LIST, PRINTED, audit
 

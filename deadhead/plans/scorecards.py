@@ -32,16 +32,20 @@ def branch_scorecard(spark: SparkSession, source: Source, scope: Scope = ALL_WEE
     """Audited legs, gaps and unrecorded miles by week, branch and fleet manager, with subtotals."""
     audit = Audit.of(spark, source, scope)
     tables, driver = audit.tables, ("week_start", "tractor_branch", "driver_name")
-    # Only gaps need an order and a distance, and only a driver's totals need the manager.
-    gaps = with_miles(with_missing_order(audit.gaps, tables["orderheader"]), tables["lane_miles"])
-    facts = audit.legs.select(*driver, F.lit(False).alias("is_gap")).unionByName(
-        gaps.select(*driver, F.lit(True).alias("is_gap"), "missing_order", "miles"), allowMissingColumns=True
-    )
+    # Only gaps need an order and a distance, so a driver's other legs are first folded into one row.
+    drive = {
+        "next_leg_order": "next_leg_order",
+        "missing_start": "end_city_state",
+        "missing_end": "next_start_city_state",
+    }
+    legs = audit.compared.withColumns({name: F.when(F.col("is_gap"), F.col(own)) for name, own in drive.items()})
+    facts = with_missing_order(legs.groupBy(*driver, *drive).count(), tables["orderheader"])
+    facts, count = with_miles(facts, tables["lane_miles"]), F.col("count")
     measures = {
-        "leg_count": F.count_if(~F.col("is_gap")),
-        "gap_count": F.count_if("is_gap"),
-        "reported_count": F.count_if(is_reported()),
-        "gap_miles": total("miles"),
+        "leg_count": total(count),
+        "gap_count": total(F.when(F.isnotnull("missing_start"), count)),
+        "reported_count": total(F.when(is_reported(), count)),
+        "gap_miles": total(count * F.col("miles")),
     }
     drivers = facts.groupBy(*driver).agg(*(measure.alias(name) for name, measure in measures.items()))
     groups = ("week_start", "tractor_branch", "fleet_manager")

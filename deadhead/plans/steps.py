@@ -17,7 +17,6 @@ from deadhead.operators.lookups import (
     with_order,
 )
 from deadhead.operators.scope import ALL_WEEKS, BRANCHES, COMPLETED, Scope
-from deadhead.plans.report import EXAMPLE_DRIVERS, EXAMPLE_RUN
 from deadhead.sources.tables import Source, open_tables
 
 
@@ -26,8 +25,9 @@ def scan_legs(spark: SparkSession, source: Source) -> DataFrame:
     return open_tables(spark, source)["legheader"]
 
 
-def filter_week(spark: SparkSession, source: Source, scope: Scope = EXAMPLE_RUN) -> DataFrame:
-    """The legs of any status and branch that start in the run's week, all of Saturday included."""
+def filter_week(spark: SparkSession, source: Source, scope: Scope | None = None) -> DataFrame:
+    """The legs of any status and branch that start in the run's week, by default today's."""
+    scope = scope or Scope.of_run()
     return open_tables(spark, source).legs.where(scope.in_weeks()).select("leg_number", "start_time")
 
 
@@ -42,7 +42,7 @@ def filter_status(spark: SparkSession, source: Source, status: str = COMPLETED)
     return legs.where(Scope(status=status).has_status()).select("leg_number", "status")
 
 
-def filter_driver(spark: SparkSession, source: Source, drivers: Sequence[str] = EXAMPLE_DRIVERS) -> DataFrame:
+def filter_driver(spark: SparkSession, source: Source, drivers: Sequence[str]) -> DataFrame:
     """The legs of any status, branch and week that one of ``drivers`` drove."""
     legs = open_tables(spark, source).legs
     return legs.where(Scope(drivers=drivers).of_drivers()).select("leg_number", "driver_name")

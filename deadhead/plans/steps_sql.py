@@ -1,4 +1,4 @@
-"""The results of `deadhead.plans.steps`, with default parameters, as DuckDB SQL."""
+"""The results of `deadhead.plans.steps`, with the dates of `deadhead.sample_runs`, as DuckDB SQL."""
 
 from deadhead.operators.audit_sql import LABELS, PRINTED, audit
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.types import (
     DataType,
+    DateType,
     DoubleType,
     IntegerType,
     LongType,
@@ -61,6 +62,8 @@ TABLES = {
     "lane_miles": _schema(origin=TEXT, destination=TEXT, miles=DOUBLE),
     "leg_changes": StructType([*_schema(change_id=BIGINT, change_op=TEXT, changed_at=TIME), *LEGHEADER]),
     "leg_extract": _schema(line_id=BIGINT, file_name=TEXT, raw_line=TEXT),
+    "pay_rates": _schema(rate_id=BIGINT, mpp_id=TEXT, valid_from=TIME, valid_to=TIME, rate_per_mile=DOUBLE),
+    "payroll_reviews": _schema(review_id=BIGINT, mpp_id=TEXT, week_start=DateType(), verdict=TEXT),
 }
 
 KEYS = {

@@ -1,12 +1,16 @@
 """Results as Parquet or CSV datasets, each run replacing the one before."""
 
+import os
 import uuid
+from collections.abc import Callable, Mapping
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from deadhead.schemas import as_struct
+from deadhead.workspace import hadoop_path
 
 # RFC 4180 quoting, which spreadsheets expect. With a fixed line end, carriage returns in values survive.
 _CSV_DIALECT = {
@@ -17,6 +21,24 @@ _CSV_DIALECT = {
 }
 
 
+class OverlapError(ValueError):
+    """Writing an output would destroy or alter an input."""
+
+
+def refuse_overlap(rows: DataFrame, path: str) -> None:
+    """Raise `OverlapError` if ``path`` is or holds a file that ``rows`` are read from."""
+    file_system, location = hadoop_path(rows.sparkSession, path)
+    if file_system.exists(location):
+        target = _canonical(file_system.makeQualified(location).toUri().toString())
+        if any(_canonical(file).startswith(target) for file in rows.inputFiles()):
+            raise OverlapError(f"{path} holds input of this job; choose another output")
+
+
+def _canonical(uri: str) -> str:
+    scheme, host, path, *_ = urlsplit(uri)
+    return f"{scheme}://{host}{os.path.realpath(unquote(path)) if scheme == 'file' else unquote(path)}/"
+
+
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """What a table reads as before anything has been written to it."""
     return spark.range(0).select(F.lit(None).cast(as_struct(schema)).alias("row")).select("row.*").where("false")
@@ -24,20 +46,44 @@ def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
 
 def replace_table(rows: DataFrame, path: str, *folders_by: str) -> DataFrame:
     """Write ``rows`` as Parquet in place of all that an earlier run left, and return them read back."""
+    refuse_overlap(rows, path)
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "STATIC")
     writer.partitionBy(*folders_by).parquet(path)
+    return _read_back(rows, path)
+
+
+def replace_checked(rows: DataFrame, path: str, check: Callable[[DataFrame], None], *folders_by: str) -> DataFrame:
+    """`replace_table`, but what is at ``path`` stays unless a complete copy beside it has passed ``check``."""
+    refuse_overlap(rows, path)
+    staging = f"{path}.staged-{uuid.uuid4().hex}"
+    file_system, staged_location = hadoop_path(rows.sparkSession, staging)
+    location = hadoop_path(rows.sparkSession, path)[1]
+    try:
+        check(staged := replace_table(rows, staging, *folders_by))
+        if file_system.exists(location) or not file_system.rename(staged_location, location):
+            replace_table(staged, path, *folders_by)
+    finally:
+        file_system.delete(staged_location, True)
+    return _read_back(rows, path)
+
+
+def _read_back(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
-def replace_csv(rows: DataFrame, path: str) -> None:
-    """Write ``rows`` as CSV with a header. Null is an empty field, and empty text is ``""``."""
+def replace_csv(rows: DataFrame, path: str, headers: Mapping[str, str] | None = None) -> None:
+    """Write ``rows`` as CSV under their names or ``headers``. Null is an empty field, and empty text is ``""``."""
+    refuse_overlap(rows, path)
     untrimmed = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-    rows.write.mode("overwrite").options(**_CSV_DIALECT, **untrimmed).csv(path)
+    headed = rows.toDF(*((headers or {}).get(column, column) for column in rows.columns))
+    headed.write.mode("overwrite").options(**_CSV_DIALECT, **untrimmed).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: str, headers: Mapping[str, str] | None = None) -> DataFrame:
     """Read what `replace_csv` wrote, value for value."""
     # The reader turns an unquoted empty field into its null marker. With a marker that no text equals,
     # such fields become null while "" and words like NULL stay text.
     options = {"nullValue": uuid.uuid4().hex, "multiLine": True, "enforceSchema": False, "mode": "FAILFAST"}
-    return spark.read.schema(schema).options(**_CSV_DIALECT, **options).csv(path)
+    columns = as_struct(schema)
+    headed = StructType([StructField((headers or {}).get(field.name, field.name), field.dataType) for field in columns])
+    return spark.read.schema(headed).options(**_CSV_DIALECT, **options).csv(path).toDF(*columns.names)

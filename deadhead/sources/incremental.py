@@ -1,11 +1,12 @@
 """Parquet tables that take their rows batch by batch, and can repeat a batch without doubling it.
 
 Each batch goes to a numbered folder, which counts only once Spark has marked it as complete. Earlier
-batches are never rewritten, so a job can be stopped anywhere and started again.
+batches are never rewritten, so a job can be stopped anywhere and started again. A run removes the
+folders that it wrote itself once they are superseded, and never those of another run.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,7 @@ class BatchLog:
     path: str
     schema: StructType
     folders_by: Sequence[str] = ()
+    _written: set[int] = field(default_factory=set, init=False, compare=False)
 
     def write(self, rows: DataFrame, batch: int, rows_per_file: int | None = None) -> None:
         """Store ``rows`` as batch number ``batch``, in place of any earlier attempt at it."""
@@ -34,6 +36,14 @@ class BatchLog:
             options["maxRecordsPerFile"] = rows_per_file
         writer = rows.select(*self.schema.names).write.mode("overwrite").options(**options)
         writer.partitionBy(*self.folders_by).parquet(self.folder(batch))
+        self._written.add(batch)
+
+    def expire(self, before: int) -> None:
+        """Remove the batches below ``before`` that this object wrote."""
+        for batch in sorted(number for number in self._written if number < before):
+            file_system, folder = hadoop_path(self.spark, self.folder(batch))
+            file_system.delete(folder, True)
+            self._written.remove(batch)
 
     def batches(self, before: int | None = None) -> list[int]:
         """The numbers of the complete batches, in order; optionally only those below ``before``."""
@@ -66,7 +76,8 @@ class KeyedTable:
     Reading lays the changes over the last full snapshot. A new snapshot is written after no fewer than
     ``snapshot_after`` batches, and only once rereading the changes has come to cost as much as the
     rewrite, so a very large table is seldom rewritten. ``initial`` holds the rows that the table starts
-    with; they are copied, merged with the first batch, into the first snapshot.
+    with; they are copied, merged with the first batch, into the first snapshot. Snapshots are divided by
+    ``folders_by``, so a filter on those columns opens only part of one.
     """
 
     def __init__(
@@ -113,7 +124,14 @@ class KeyedTable:
         snapshot = self._snapshots.batches(before=batch)[-1:]
         pending = self._batches_after(snapshot, before=batch + 1)
         if self._is_snapshot_due(snapshot, pending):
-            self._snapshots.write(self._merge(snapshot, pending), batch)
+            merged = self._merge(snapshot, pending)
+            # Rebalancing gathers a small folder in one file and spreads a large one over many tasks.
+            folders_by = self._snapshots.folders_by
+            self._snapshots.write(merged.hint("rebalance", *folders_by) if folders_by else merged, batch)
+            # The previous snapshot and its changes stay, for open readers and for a repeat of this batch.
+            for previous in snapshot:
+                self._snapshots.expire(before=previous)
+                self._changes.expire(before=previous + 1)
         return self._changes.read([batch]).drop("_batch")
 
     def _batches_after(self, snapshot: list[int], before: int | None) -> list[int]:

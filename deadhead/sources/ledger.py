@@ -1,22 +1,22 @@
 """The stored ledger of gaps, which remembers them after they are corrected."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deadhead.functions.calendar import Day, is_among
 from deadhead.sources.incremental import KeyedTable
 
 _GAP = ("week_start", "driver_name", "missing_start", "missing_end")
-_SCHEMA = (
-    "leg_number bigint, state string, week_start date, driver_name string, "
-    "missing_start string, missing_end string, opening_start string, opening_end string"
-)
+_GAP_TYPE = "struct<week_start: date, driver_name: string, missing_start: string, missing_end: string>"
+_SCHEMA = f"leg_number bigint, opening {_GAP_TYPE}, latest {_GAP_TYPE}"
 
 
 class GapLedger:
-    """Every leg that is or was a gap.
+    """Every leg's gap in the ``opening`` audit and in the ``latest`` one, either of which may be null.
 
-    A ``state`` compares the latest audit with the opening one, whose labels each entry keeps. That is
-    why merging an audit twice changes nothing.
+    States are derived from those two alone, which is why merging an audit twice changes nothing.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -28,27 +28,30 @@ class GapLedger:
 
     def open(self, gaps: DataFrame) -> None:
         """Enter the gaps of the first audit, all ``open``."""
-        opening = {"opening_start": F.col("missing_start"), "opening_end": F.col("missing_end")}
-        self._table.upsert(gaps.withColumns({"state": F.lit("open"), **opening}))
+        self._table.upsert(gaps.withColumns({"opening": F.struct(*_GAP), "latest": F.struct(*_GAP)}))
+
+    def merge(self, gaps: DataFrame, weeks: Sequence[Day] | None = None, moved: DataFrame | None = None) -> None:
+        """Enter the ``gaps`` of a later audit of ``weeks``, by default all. Only entries that differ are written.
+
+        The audit closes no gap that it could not see: none of another week, and none whose ``leg_number`` is
+        among those ``moved`` to another week.
+        """
+        found = gaps.select("leg_number", F.struct(*_GAP).alias("found"))
+        differing = self._table.read().join(found, "leg_number", "full").where("found IS DISTINCT FROM latest")
+        if weeks is not None:
+            differing = differing.where(F.isnotnull("found") | is_among("latest.week_start", weeks))
+        if moved is not None:
+            differing = differing.join(moved, "leg_number", "anti")
+        self._table.upsert(differing.withColumn("latest", F.col("found")))
 
-    def merge(self, gaps: DataFrame) -> None:
-        """Enter the gaps of a later, complete audit. Only the entries that differ are written."""
-        held = self._table.read().select(
-            "leg_number", "state", "opening_start", "opening_end", F.struct(*_GAP).alias("held")
-        )
-        both = held.join(gaps.select("leg_number", F.struct(*_GAP).alias("found")), "leg_number", "full")
-        same_start = F.col("found.missing_start") == F.col("opening_start")
-        same_end = F.col("found.missing_end") == F.col("opening_end")
+    def read(self) -> DataFrame:
+        """The legs that are a gap in either audit, with their ``state``. A closed gap is shown as it opened."""
         state = (
-            F.when(F.isnull("found"), "closed")
-            .when(F.isnull("opening_start"), "new")
-            .when(same_start & same_end, "open")
-            .otherwise("changed")
+            F.when(F.isnull("latest"), "closed")
+            .when(F.isnull("opening"), "new")
+            .when(F.col("latest.missing_start") != F.col("opening.missing_start"), "changed")
+            .when(F.col("latest.missing_end") != F.col("opening.missing_end"), "changed")
+            .otherwise("open")
         )
-        gap = F.coalesce("found", "held")
-        differing = both.where(~(state.eqNullSafe(F.col("state")) & gap.eqNullSafe(F.col("held"))))
-        self._table.upsert(differing.withColumns({"state": state, **{name: gap[name] for name in _GAP}}))
-
-    def read(self) -> DataFrame:
-        """All entries. A closed gap is shown as it was last seen."""
-        return self._table.read().select("leg_number", "state", *_GAP)
+        entries = self._table.read().withColumn("gap", F.coalesce("latest", "opening")).dropna(subset="gap")
+        return entries.select("leg_number", state.alias("state"), "gap.*")

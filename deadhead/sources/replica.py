@@ -12,6 +12,10 @@ from deadhead.sources.incremental import KeyedTable
 
 _COLUMNS = (*LEG_COLUMNS, "last_change_id")
 
+# Runs of 2^16 leg numbers are dealt in turn to this many folders, however the numbers are spread.
+_RANGE_BITS = 16
+_INDEX_FOLDERS = 4096
+
 
 class LegReplica:
     """Legs with ``last_change_id``, the change that decided each; null if there has been none.
@@ -31,10 +35,7 @@ class LegReplica:
 
         Of a deleted leg, only the number and ``last_change_id`` are left.
         """
-        offered = _as_stored(deciding_changes(changes), F.col("change_id"), F.col("change_op") == DELETE)
-        held = self._table.read(before=batch).select("lgh_number", F.col("last_change_id").alias("held")).dropna()
-        is_newer = F.isnull("held") | (F.col("last_change_id") > F.col("held"))
-        return self._table.upsert(offered.join(held, "lgh_number", "left").where(is_newer), batch).select(*_COLUMNS)
+        return self._table.upsert(_newer(changes, self._table.read(before=batch)), batch).select(*_COLUMNS)
 
     def read(self, before: int | None = None, weeks: Sequence[Day] | None = None) -> DataFrame:
         """The legs that exist now, or existed before batch number ``before``; optionally of some ``weeks`` only."""
@@ -42,5 +43,44 @@ class LegReplica:
         return (legs if weeks is None else legs.where(is_among("week_start", weeks))).select(*_COLUMNS)
 
 
+class IndexedLegReplica(LegReplica):
+    """A replica for streams, whose micro-batches must not search all legs for the few that they change.
+
+    Legs are stored by week but changed by number. So a narrow index of each leg's last change and place in a
+    driver's week is kept in folders by number, and a batch opens only the folders of its own legs.
+    """
+
+    def __init__(self, legheader: DataFrame, path: str):
+        super().__init__(legheader, path)
+        initial = _index_entries(legheader.withColumn("last_change_id", F.lit(None).cast("long")))
+        keys = ["leg_range", "lgh_number"]
+        self._index = KeyedTable(legheader.sparkSession, f"{path}/index", initial.schema, keys, initial, ["leg_range"])
+
+    def apply(self, changes: DataFrame, batch: int | None = None) -> DataFrame:
+        changed = self._table.upsert(_newer(changes, self.places(changes, before=batch)), batch)
+        self._index.upsert(_index_entries(changed), batch)
+        return changed.select(*_COLUMNS)
+
+    def places(self, legs: DataFrame, before: int | None = None) -> DataFrame:
+        """The driver, start and last change that those of ``legs`` which were known had before a batch."""
+        ranges = [number for (number,) in legs.select(_leg_range()).distinct().collect()]
+        entries = self._index.read(before).where(F.col("leg_range").isin(ranges))
+        return entries.join(legs.select("lgh_number").distinct(), "lgh_number", "semi").drop("leg_range")
+
+
+def _newer(changes: DataFrame, held: DataFrame) -> DataFrame:
+    offered = _as_stored(deciding_changes(changes), F.col("change_id"), F.col("change_op") == DELETE)
+    held = held.select("lgh_number", F.col("last_change_id").alias("held")).dropna()
+    return offered.join(held, "lgh_number", "left").where("held IS NULL OR last_change_id > held")
+
+
+def _leg_range() -> Column:
+    return F.pmod(F.shiftright("lgh_number", _RANGE_BITS), _INDEX_FOLDERS).alias("leg_range")
+
+
+def _index_entries(legs: DataFrame) -> DataFrame:
+    return legs.select(_leg_range(), "lgh_number", "last_change_id", "lgh_driver1", "lgh_startdate")
+
+
 def _as_stored(legs: DataFrame, change_id: Column, deleted: Column) -> DataFrame:
     return legs.withColumns({"last_change_id": change_id, "deleted": deleted, "week_start": week_of("lgh_startdate")})

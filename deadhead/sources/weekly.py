@@ -1,6 +1,6 @@
-"""Parquet tables with one folder per week, so that single weeks can be read, replaced or added to."""
+"""Parquet tables with one folder per week, so that single weeks can be read or replaced."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -9,59 +9,61 @@ from pyspark.sql import functions as F
 from deadhead.functions.calendar import Day
 from deadhead.schemas import as_struct
 from deadhead.sources.files import empty_table, replace_table
-from deadhead.workspace import complete_folders, hadoop_path
+from deadhead.workspace import hadoop_path, read_note, write_note
+
+
+def distinct_days(rows: DataFrame, column: str) -> list[str]:
+    """The non-null dates in ``column``, in order. The calendar bounds their number."""
+    days = rows.select(column).dropna().distinct().select(F.col(column).cast("string"))
+    return sorted(day for (day,) in days.collect())
 
 
 def distinct_weeks(rows: DataFrame) -> list[str]:
-    """The non-null values of ``week_start``, in order. The calendar bounds their number."""
-    weeks = rows.select("week_start").dropna().distinct().select(F.col("week_start").cast("string"))
-    return sorted(week for (week,) in weeks.collect())
+    """The non-null values of ``week_start``, in order."""
+    return distinct_days(rows, "week_start")
 
 
 @dataclass(frozen=True)
 class WeeklyTable:
-    """A table divided by ``week_start``. It is kept either with `replace_weeks` or with `add_batch`."""
+    """A table divided by ``week_start``."""
 
     spark: SparkSession
     path: str
     schema: str
 
-    def read(self, weeks: Collection[Day] | None = None) -> DataFrame:
-        """The rows of all weeks, or of some stored ``weeks`` without even listing the others."""
-        if not self._exists(self.path):
+    def read(self) -> DataFrame:
+        """The rows of all weeks. A filter on the week skips the other folders."""
+        if not self.weeks():
             return empty_table(self.spark, self.schema)
-        folders = [self.path] if weeks is None else map(self._folder, weeks)
-        rows = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*folders)
-        return rows.select(*as_struct(self.schema).names)
-
-    def complete_weeks(self) -> set[str]:
-        """The weeks that `replace_weeks` wrote in full, and that need not be written again after a stop."""
-        return set(complete_folders(self.spark, self.path, "week_start"))
-
-    def replace_weeks(self, rows: DataFrame, weeks: Collection[Day]) -> None:
-        """Make ``rows`` the content of ``weeks``, emptying those without rows and leaving all others."""
-        written = self._overwrite_folders(rows, "week_start")
-        for week in map(str, weeks):
-            if week not in written and self._exists(self._folder(week)):
-                replace_table(empty_table(self.spark, self.schema).drop("week_start"), self._folder(week))
-            file_system, marker = hadoop_path(self.spark, f"{self._folder(week)}/_SUCCESS")
-            file_system.create(marker).close()
+        return self.spark.read.schema(self.schema).parquet(self.path).select(*as_struct(self.schema).names)
+
+    def weeks(self) -> set[str]:
+        """The weeks that have a folder."""
+        file_system, folders = hadoop_path(self.spark, self._folder("*"))
+        return {folder.getPath().getName().partition("=")[2] for folder in file_system.globStatus(folders) or ()}
 
-    def add_batch(self, rows: DataFrame, batch: int) -> list[str]:
-        """Add ``rows`` under the column ``batch``, in place of an earlier attempt, and return their weeks."""
-        return self._overwrite_folders(rows.withColumn("batch", F.lit(batch)), "week_start", "batch")
+    def stamp(self, week: Day) -> str | None:
+        """What `replace_weeks` noted once it had written ``week`` in full; None if it never got that far."""
+        return read_note(self.spark, f"{self._folder(week)}/_SUCCESS")
 
-    def _overwrite_folders(self, rows: DataFrame, *folders_by: str) -> list[str]:
+    def replace_weeks(self, rows: DataFrame, weeks: Collection[Day] | Mapping[Day, str] | None) -> None:
+        """Make ``rows`` the content of ``weeks``, emptying those without rows and leaving all others.
+
+        None means every week. A mapping gives each week its `stamp`.
+        """
+        stored, written = self.weeks(), self._overwrite_folders(rows)
+        for week in stored | written if weeks is None else weeks:
+            if str(week) in stored - written:
+                replace_table(empty_table(self.spark, self.schema).drop("week_start"), self._folder(week))
+            write_note(self.spark, f"{self._folder(week)}/_SUCCESS", weeks[week] if isinstance(weeks, Mapping) else "")
+
+    def _overwrite_folders(self, rows: DataFrame) -> set[str]:
         # Rebalancing gathers a small week in one file and spreads a large one over many tasks.
         by_week = rows.select(*as_struct(self.schema).names).hint("rebalance", "week_start")
         written = Observation()
         writer = by_week.observe(written, F.collect_set("week_start").cast("array<string>").alias("weeks")).write
-        writer.mode("overwrite").option("partitionOverwriteMode", "DYNAMIC").partitionBy(*folders_by).parquet(self.path)
-        return sorted(written.get["weeks"])
+        writer.option("partitionOverwriteMode", "DYNAMIC").parquet(self.path, "overwrite", partitionBy="week_start")
+        return set(written.get["weeks"])
 
     def _folder(self, week: Day) -> str:
         return f"{self.path}/week_start={week}"
-
-    def _exists(self, path: str) -> bool:
-        file_system, location = hadoop_path(self.spark, path)
-        return file_system.exists(location)

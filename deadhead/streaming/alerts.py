@@ -1,7 +1,7 @@
 """The audit as a stream: gaps are raised as legs arrive, and withdrawn when they are filled.
 
-A leg can only affect the gaps of its own driver and week. So each micro-batch audits again just the
-driver-weeks that it touches, with the batch operators. A driver's legs lie in tables stored by week and
+A leg can only affect the gap before it and its own. So each micro-batch pairs again just the stretch of each
+driver's week that it touches, with the batch operators. A driver's legs lie in tables stored by week and
 not in per-key state, where the legs of a shared driver id would all meet in one task.
 """
 
@@ -14,12 +14,13 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from deadhead.functions.calendar import Day, is_among
-from deadhead.operators.gaps import DRIVER_WEEK, find_gaps, gap_and_driver_counts, pair_legs, reported
+from deadhead.operators.gaps import DRIVER_WEEK, DRIVING_ORDER, find_gaps, gap_and_driver_counts, pair_legs, reported
+from deadhead.operators.joins import per_key
 from deadhead.operators.scope import ALL_WEEKS, Scope
 from deadhead.sources.incremental import KeyedTable
-from deadhead.sources.replica import LegReplica
+from deadhead.sources.replica import IndexedLegReplica
 from deadhead.sources.tables import Source, name_legs
-from deadhead.sources.weekly import WeeklyTable, distinct_weeks
+from deadhead.sources.weekly import distinct_weeks
 from deadhead.streaming.job import StreamJob
 from deadhead.workspace import scratch_tables
 
@@ -27,6 +28,7 @@ WITHDRAWN = "withdrawn"
 
 # Spark numbers micro-batches from 0, which leaves this number for what is stored ahead of them.
 _BEFORE_THE_FEED = -1
+_DRIVER_BUCKETS = 16
 
 _ALERT_SCHEMA = (
     "week_start date, leg_number bigint, driver_name string, tractor_branch string, next_leg_number bigint, "
@@ -56,8 +58,16 @@ class _AuditStream(StreamJob):
         legs = self.scope.select(name_legs(legheader), self.tables["tractorprofile"])
         return legs.dropna(subset="driver_name").select(*StructType.fromDDL(_LEG_SCHEMA).names)
 
+    def _audit_around(self, places: DataFrame, legs: DataFrame, weeks: Sequence[Day], batch: int) -> None:
+        """Update the alerts around the ``places`` that legs took or left. ``legs`` hold those drivers' ``weeks``."""
+        with scratch_tables() as keep:
+            stretches = keep(_stretches(legs, places))
+            affected = stretches.where("NOT closes_stretch").select("leg_number").union(places.select("leg_number"))
+            standing = self.standing_alerts(weeks, before=batch).join(affected, "leg_number", "semi")
+            self._audit_again(stretches, standing, batch)
+
     def _audit_again(self, legs: DataFrame, standing: DataFrame, batch: int) -> DataFrame:
-        """Store and return how the gaps of some whole driver-weeks differ from their standing alerts."""
+        """Store and return how the gaps among consecutive ``legs`` differ from their ``standing`` alerts."""
         gaps = reported(find_gaps(pair_legs(legs), self.tables["city"]), self.tables["orderheader"])
         alert = F.struct(*standing.columns)
         both = standing.select("leg_number", alert.alias("old")).join(
@@ -75,16 +85,18 @@ class GapAlertsStream(_AuditStream):
     streamed_table = "legheader"
 
     @cached_property
-    def legs(self) -> WeeklyTable:
-        return WeeklyTable(self.spark, f"{self.output}/legs", f"{_LEG_SCHEMA}, batch bigint")
+    def legs(self) -> KeyedTable:
+        """The audited legs so far. Snapshots compact them into folders by week and by a hash of the driver."""
+        folders_by, schema = ["week_start", "driver_bucket"], f"{_LEG_SCHEMA}, driver_bucket int"
+        return KeyedTable(self.spark, f"{self.output}/legs", schema, [*folders_by, "leg_number"], folders_by=folders_by)
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        if weeks := self.legs.add_batch(self._audited(rows), batch):
-            legs = self.legs.read(weeks)
-            with scratch_tables() as keep:
-                touched = keep(legs.where(F.col("batch") == batch).select(*DRIVER_WEEK).distinct())
-                standing = self.standing_alerts(weeks, before=batch)
-                self._audit_again(_within(legs, touched), _within(standing, touched), batch)
+        bucket = F.pmod(F.hash("driver_name"), _DRIVER_BUCKETS)
+        new = self.legs.upsert(self._audited(rows).withColumn("driver_bucket", bucket), batch)
+        weeks, buckets = new.agg(F.collect_set(new.week_start.cast("string")), F.collect_set("driver_bucket")).first()
+        if weeks:
+            legs = self.legs.read().where(is_among("week_start", weeks) & F.col("driver_bucket").isin(buckets))
+            self._audit_around(new, legs, weeks, batch)
 
     def result(self) -> DataFrame:
         return self.standing_alerts()
@@ -97,8 +109,8 @@ class OpenGapsStream(_AuditStream):
     _keys = ("week_start", "tractor_branch")
 
     @cached_property
-    def replica(self) -> LegReplica:
-        return LegReplica(self.tables["legheader"], f"{self.output}/legs")
+    def replica(self) -> IndexedLegReplica:
+        return IndexedLegReplica(self.tables["legheader"], f"{self.output}/legs")
 
     @cached_property
     def counts(self) -> KeyedTable:
@@ -115,13 +127,12 @@ class OpenGapsStream(_AuditStream):
 
     def store(self, rows: DataFrame, batch: int) -> None:
         changed = self.replica.apply(rows, batch)
-        # A leg that moved touches the driver-week that it left as well as the one that it joined.
-        replaced = self.replica.read(before=batch).join(changed, "lgh_number", "semi")
+        # A leg that moved affects the place that it left as well as the one that it took.
+        left = self.replica.places(changed, before=batch)
         with scratch_tables() as keep:
-            touched = keep(name_legs(replaced.unionByName(changed)).select(*DRIVER_WEEK).distinct())
-            weeks = distinct_weeks(touched)
-            legs = keep(_within(self._audited(self.replica.read(weeks=weeks)), touched))
-            self._audit_again(legs, _within(self.standing_alerts(weeks, before=batch), touched), batch)
+            places = keep(name_legs(left.union(changed.select(*left.columns))))
+            weeks = distinct_weeks(places)
+            self._audit_around(places, self._audited(self.replica.read(weeks=weeks)), weeks, batch)
         # The join with the earlier rows brings a branch that lost its last gap down to zero.
         earlier = self.counts.read(before=batch).where(is_among("week_start", weeks)).select(*self._keys)
         counts = self._count(self.standing_alerts(weeks))
@@ -134,19 +145,33 @@ class OpenGapsStream(_AuditStream):
         return alerts.groupBy(*self._keys).agg(*gap_and_driver_counts())
 
 
-def _within(rows: DataFrame, driver_weeks: DataFrame) -> DataFrame:
-    return rows.join(driver_weeks, list(DRIVER_WEEK), "semi")
+def _stretches(legs: DataFrame, places: DataFrame) -> DataFrame:
+    """Per driver and week with ``places``, the ``legs`` from the one before the first to the one after the last.
+
+    That last leg ``closes_stretch``: it serves as a successor, but its own successor is not among the rows.
+    """
+    position = F.struct(*DRIVING_ORDER)
+    spans = per_key(places, DRIVER_WEEK, F.min(position).alias("first"), F.max(position).alias("last"))
+    neighbours = per_key(
+        legs.join(spans, list(DRIVER_WEEK)),
+        DRIVER_WEEK,
+        F.max(F.when(position < F.col("first"), position)).alias("before"),
+        F.min(F.when(position > F.col("last"), position)).alias("after"),
+    )
+    inside = position.between(F.coalesce("before", position), F.coalesce("after", position))
+    closes = position.eqNullSafe(F.col("after")).alias("closes_stretch")
+    return legs.join(neighbours, list(DRIVER_WEEK)).where(inside).select(*legs.columns, closes)
 
 
 def stream_gap_alerts(
-    spark: SparkSession, source: Source, output: str | None = None, scope: Scope = ALL_WEEKS
+    spark: SparkSession, source: Source, output: str | None = None, scope: Scope = ALL_WEEKS, landing: str | None = None
 ) -> DataFrame:
     """Raise gaps as legs arrive instead of the next morning, and return the alerts that stand at the end."""
-    return GapAlertsStream(spark, source, output, scope).catch_up()
+    return GapAlertsStream(spark, source, output, scope).catch_up(landing)
 
 
 def stream_open_gaps(
-    spark: SparkSession, source: Source, output: str | None = None, scope: Scope = ALL_WEEKS
+    spark: SparkSession, source: Source, output: str | None = None, scope: Scope = ALL_WEEKS, landing: str | None = None
 ) -> DataFrame:
     """Keep a live count of open gaps per week and branch under the staff's edits, and return the last."""
-    return OpenGapsStream(spark, source, output, scope).catch_up()
+    return OpenGapsStream(spark, source, output, scope).catch_up(landing)

@@ -15,7 +15,7 @@ from deadhead.sources.extract import (
     rejected_lines,
 )
 from deadhead.sources.incremental import BatchLog, KeyedTable
-from deadhead.sources.replica import LegReplica
+from deadhead.sources.replica import IndexedLegReplica
 from deadhead.sources.tables import Source
 from deadhead.streaming.job import StreamJob
 from deadhead.workspace import cached
@@ -27,8 +27,8 @@ class LegReplicaStream(StreamJob):
     streamed_table = "leg_changes"
 
     @cached_property
-    def replica(self) -> LegReplica:
-        return LegReplica(self.tables["legheader"], f"{self.output}/legs")
+    def replica(self) -> IndexedLegReplica:
+        return IndexedLegReplica(self.tables["legheader"], f"{self.output}/legs")
 
     def store(self, rows: DataFrame, batch: int) -> None:
         self.replica.apply(rows, batch)
@@ -91,11 +91,15 @@ class ExtractLoadStream(StreamJob):
         return files.join(legs, "file_name", "left").fillna({"leg_count": 0})
 
 
-def stream_leg_replica(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+def stream_leg_replica(
+    spark: SparkSession, source: Source, output: str | None = None, landing: str | None = None
+) -> DataFrame:
     """Keep the leg replica current from the replication feed, and return it once the feed is drained."""
-    return LegReplicaStream(spark, source, output).catch_up()
+    return LegReplicaStream(spark, source, output).catch_up(landing)
 
 
-def stream_extract_load(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+def stream_extract_load(
+    spark: SparkSession, source: Source, output: str | None = None, landing: str | None = None
+) -> DataFrame:
     """Load the export lines as a stream, and return the final tally per file."""
-    return ExtractLoadStream(spark, source, output).catch_up()
+    return ExtractLoadStream(spark, source, output).catch_up(landing)

@@ -9,6 +9,10 @@ from deadhead.sources.incremental import BatchLog
 from deadhead.sources.tables import DispatchTables
 
 
+class SourceChangedError(RuntimeError):
+    """Rows that a stream has already counted were edited or deleted in its source."""
+
+
 def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that land in ``folder``, as a stream with the declared schema of ``table``."""
     reader = spark.readStream.schema(TABLES[table])
@@ -18,14 +22,20 @@ def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: i
 
 
 def replay(tables: DispatchTables, table: str, folder: str, batches: int = 3) -> DataFrame:
-    """A stored table as a stream of about ``batches`` micro-batches, to build a job's state from history.
+    """A stored table as a stream, in which the rows that are new since the last call take about ``batches``.
 
-    A stream takes whole files, so the rows are first copied, unchanged, into enough files in ``folder``.
-    The copy is made once: a restarted job finds the files that its checkpoint names.
+    A stream takes whole files that never change, so the new rows are copied, unchanged, into further files in
+    ``folder``. They are found by comparing rows, so the table may be rewritten in any way as long as it only
+    grows. Otherwise this raises `SourceChangedError`. A table that only gains files needs no copy: use `read_stream`.
     """
     rows = tables[table]
     copy = BatchLog(rows.sparkSession, folder, TABLES[table])
-    if not copy.batches():
-        copy.write(rows, 0, rows_per_file=math.ceil(rows.count() / batches))
-    files = len(copy.read().inputFiles())
-    return read_stream(rows.sparkSession, copy.folder(0), table, max(1, math.ceil(files / batches)))
+    earlier = copy.batches()
+    new = rows.exceptAll(copy.read()) if earlier else rows
+    n_new = new.count()
+    if earlier and (n_gone := copy.read().count() + n_new - rows.count()):
+        raise SourceChangedError(f"{n_gone} streamed rows of {table} have since changed or gone; use a new output")
+    if n_new or not earlier:
+        copy.write(new, len(earlier), rows_per_file=math.ceil(n_new / batches))
+    files = len(copy.read(copy.batches()[-1:]).inputFiles())
+    return read_stream(rows.sparkSession, f"{folder}/batch=*", table, max(1, math.ceil(files / batches)))

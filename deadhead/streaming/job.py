@@ -1,17 +1,19 @@
-"""What all streaming jobs share."""
+"""What all streaming jobs share.
+
+Each ``stream_...`` function works off the rows that its ``output`` has not seen: those of the stored table or,
+given ``landing``, those of the Parquet files in that folder.
+"""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from deadhead.sources.tables import Source, open_tables
-from deadhead.streaming.inputs import replay
-from deadhead.workspace import is_local, new_folder
+from deadhead.streaming.inputs import read_stream, replay
+from deadhead.workspace import new_folder
 
-_PARTITIONS = "spark.sql.shuffle.partitions"
+_LANDED_FILES_PER_BATCH = 1000
 
 
 class StreamJob(ABC):
@@ -45,26 +47,16 @@ class StreamJob(ABC):
         """Follow ``stream`` at an interval such as ``"1 minute"``; without one, stop when it is drained."""
         writer = self.prepare(stream).writeStream.outputMode("update").foreachBatch(self.store)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        with _state_partitions_for_this_machine(stream.sparkSession):
-            return writer.option("checkpointLocation", f"{self.output}/checkpoint").start()
+        return writer.option("checkpointLocation", f"{self.output}/checkpoint").start()
+
+    def catch_up(self, stream: DataFrame | str | None = None) -> DataFrame:
+        """Work off what is new in ``stream`` and give the result.
 
-    def catch_up(self, stream: DataFrame | None = None) -> DataFrame:
-        """Work off what is new in ``stream``, by default a replay of the stored table, and give the result."""
+        ``stream`` may name a folder in which Parquet files land. By default it is a `replay` of the stored table.
+        """
         if stream is None:
             stream = replay(self.tables, self.streamed_table, f"{self.output}/replay")
+        elif isinstance(stream, str):
+            stream = read_stream(self.spark, stream, self.streamed_table, _LANDED_FILES_PER_BATCH)
         self.start(stream).awaitTermination()
         return self.result()
-
-
-@contextmanager
-def _state_partitions_for_this_machine(spark: SparkSession) -> Iterator[None]:
-    """On one machine, start a stream with no more partitions than cores. A cluster's setting is left alone.
-
-    Spark never merges partitions of state, and each of them writes files in every micro-batch.
-    """
-    configured, cores = int(spark.conf.get(_PARTITIONS)), spark.sparkContext.defaultParallelism
-    spark.conf.set(_PARTITIONS, min(configured, cores) if is_local(spark) else configured)
-    try:
-        yield
-    finally:
-        spark.conf.set(_PARTITIONS, configured)

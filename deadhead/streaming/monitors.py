@@ -5,13 +5,15 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deadhead.functions.calendar import hour_of
+from deadhead.functions.calendar import hour_of, is_among
 from deadhead.functions.numbers import total
 from deadhead.operators.gaps import DRIVING_ORDER
+from deadhead.operators.joins import join_null_safe
 from deadhead.operators.lookups import with_branch, with_labels
 from deadhead.operators.scope import COMPLETED, completed
 from deadhead.sources.incremental import KeyedTable
 from deadhead.sources.tables import Source, name_legs
+from deadhead.sources.weekly import distinct_days
 from deadhead.streaming.job import StreamJob
 
 
@@ -77,6 +79,7 @@ class ChangeCountsStream(StreamJob):
 
     streamed_table = "leg_changes"
     _keys = ("hour_start", "change_op")
+    _sighting = ("day", *_keys, "kind", "id")
 
     @cached_property
     def counts(self) -> KeyedTable:
@@ -86,34 +89,49 @@ class ChangeCountsStream(StreamJob):
         )
         return KeyedTable(self.spark, f"{self.output}/counts", schema, self._keys)
 
+    @cached_property
+    def seen(self) -> KeyedTable:
+        """The change ids and leg numbers counted so far. Copies share their time, so a batch needs only its days."""
+        schema = "day date, hour_start timestamp_ntz, change_op string, kind string, id bigint, first_batch bigint"
+        return KeyedTable(self.spark, f"{self.output}/seen", schema, self._sighting, folders_by=["day"])
+
     def prepare(self, stream: DataFrame) -> DataFrame:
-        # A stream has no distinct count. Counting first sightings of each id gives the same, exactly.
-        deliveries = stream.withColumn("hour_start", hour_of("changed_at"))
-        sightings = deliveries.unpivot(self._keys, ["change_id", "lgh_number"], "kind", "id").dropDuplicates()
-        events = sightings.drop("id").union(deliveries.select(*self._keys, F.lit("delivery")))
-        return events.groupBy(*self._keys).agg(
+        times = {"day": F.to_date("changed_at"), "hour_start": hour_of("changed_at")}
+        return stream.withColumns(times).select("day", *self._keys, "change_id", "lgh_number")
+
+    def store(self, rows: DataFrame, batch: int) -> None:
+        earlier = self.seen.read(before=batch).where(is_among("day", distinct_days(rows, "day")) | F.isnull("day"))
+        sightings = rows.unpivot(["day", *self._keys], None, "kind", "id").distinct()
+        first = join_null_safe(sightings, earlier, self._sighting, "anti")
+        first = self.seen.upsert(first.withColumn("first_batch", F.lit(batch).cast("long")), batch)
+        events = first.select(*self._keys, "kind").union(rows.select(*self._keys, F.lit("delivery")))
+        added = events.groupBy(*self._keys).agg(
             F.count_if(F.col("kind") == "change_id").alias("change_count"),
             F.count_if(F.col("kind") == "delivery").alias("delivery_count"),
             F.count_if(F.col("kind") == "lgh_number").alias("leg_count"),
         )
-
-    def store(self, rows: DataFrame, batch: int) -> None:
-        self.counts.upsert(rows, batch)
+        self.counts.upsert(self.counts.plus(added, before=batch), batch)
 
     def result(self) -> DataFrame:
         return self.counts.read()
 
 
-def stream_branch_activity(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+def stream_branch_activity(
+    spark: SparkSession, source: Source, output: str | None = None, landing: str | None = None
+) -> DataFrame:
     """Count legs per branch and day as they arrive, to see how much of the week is ready for audit."""
-    return BranchActivityStream(spark, source, output).catch_up()
+    return BranchActivityStream(spark, source, output).catch_up(landing)
 
 
-def stream_driver_position(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+def stream_driver_position(
+    spark: SparkSession, source: Source, output: str | None = None, landing: str | None = None
+) -> DataFrame:
     """Keep each driver's last known city current, so that dispatch can start the next leg from it."""
-    return DriverPositionStream(spark, source, output).catch_up()
+    return DriverPositionStream(spark, source, output).catch_up(landing)
 
 
-def stream_change_counts(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+def stream_change_counts(
+    spark: SparkSession, source: Source, output: str | None = None, landing: str | None = None
+) -> DataFrame:
     """Count the staff's inserts, updates and deletes per hour, a redelivered change counting once."""
-    return ChangeCountsStream(spark, source, output).catch_up()
+    return ChangeCountsStream(spark, source, output).catch_up(landing)

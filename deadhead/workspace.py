@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -50,6 +50,22 @@ def complete_folders(spark: SparkSession, path: str, column: str) -> list[str]:
     return [folder.removeprefix(f"{column}=") for folder in folders]
 
 
+def read_note(spark: SparkSession, path: str) -> str | None:
+    """The text of a small file, or None if there is none."""
+    file_system, location = hadoop_path(spark, path)
+    if not file_system.exists(location):
+        return None
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Make ``text`` the content of a small file."""
+    file_system, location = hadoop_path(spark, path)
+    with closing(file_system.create(location)) as stream:
+        stream.write(text.encode())
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, keeping the order of partitions and rows."""
     shared_folder(rows.sparkSession)

@@ -22,7 +22,7 @@ CITY_NAMES = ["Alton", "ALTON", "Alton ", "Altón", "Aton", "Alten", "Bexley", "
 DAYS = [
     *("2023-12-30", "2023-12-31", "2024-01-06", "2024-01-07", "2024-01-13", "2024-01-14", "2024-01-17"),
     *("2024-01-20", "2024-01-21", "2024-02-25", "2024-02-29", "2024-03-10", "2024-03-11", "1950-01-01"),
-    "2049-12-31",
+    *("2049-12-31", "2024-02-04", "2024-02-10"),
 ]
 EXPORTED_DAYS = ["2024-03-16", "2024-03-17", "2024-03-19", "2024-03-23"]
 TIMES = ["00:00", "02:30", "02:30", "08:00", "08:00:59.5", "13:15", "17:45", "23:59:59.997"]
@@ -43,8 +43,11 @@ class _Maker:
     def after(self, start: datetime, hours: list[float]) -> datetime | None:
         return self.seldom_null(start + timedelta(hours=self.pick(hours)))
 
+    def time(self, days: list[str]) -> datetime:
+        return datetime.fromisoformat(f"{self.pick(days)} {self.pick(TIMES)}")
+
     def leg(self, number: int, days: list[str]) -> dict:
-        start = datetime.fromisoformat(f"{self.pick(days)} {self.pick(TIMES)}")
+        start = self.time(days)
         sites = ("cmp_id_start", "cmp_id_rstart", "cmp_id_rend", "cmp_id_end")
         return {
             "lgh_number": number,
@@ -97,6 +100,10 @@ class _Maker:
         customer, stops = self.pick(["ACME", "acme", None]), self.pick([2, 3, None])
         return number, customer, stops, self.pick(TEXTS), self.city_code(), self.city_code()
 
+    def rate(self, rate_id: int) -> tuple:
+        bounds = self.seldom_null(self.time(DAYS)), self.seldom_null(self.time(DAYS))
+        return rate_id, self.pick(DRIVERS), *bounds, self.pick([0.5, 0.6, 0.75, 1.0, 0.0, -0.5, None, math.nan])
+
     def cities(self) -> list[tuple]:
         offsets = [0.0, 0.06, 0.125, 0.13, -0.1, 0.2]
         plain = [(1, "Alton", "GA", 32.0, -84.0), (2, "Bexley", "SC", 34.0, -81.0), (3, "Corby", "NC", 36.0, -80.0)]
@@ -113,7 +120,7 @@ class _Maker:
 
 
 def write_awkward_tables(folder: Path, seed: int = 1) -> Path:
-    """Write all eight tables to ``folder``."""
+    """Write all tables to ``folder``."""
     maker = _Maker(seed)
     pick, cities = maker.pick, maker.cities()
     labels = sorted({f"{name}, {state}" for _, name, state, *_ in cities if name is not None and state})
@@ -128,4 +135,5 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> Path:
         manpowerprofile=[("POOL", "M1"), ("D7", "M2"), ("d7", None), ("", ""), ("D0000001", "M2")],
         city=cities,
         lane_miles=[(*lane, pick(distances)) for lane in product(labels, labels) if maker.random.random() < 0.5],
+        pay_rates=[maker.rate(rate_id) for rate_id in range(120)],
     )

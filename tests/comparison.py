@@ -7,8 +7,9 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from deadhead import sample_runs
 from deadhead.catalog import JOBS, Job
 from deadhead.schemas import TABLES
 
@@ -24,6 +25,11 @@ def sql_of(job: Job) -> str | None:
 JOBS_WITH_SQL = [name for name, job in JOBS.items() if sql_of(job)]
 
 
+def run_job(name: str, spark: SparkSession, folder: Path) -> DataFrame:
+    """The job's result as its SQL states it: on its sample date, if it would default to today."""
+    return getattr(sample_runs, name, JOBS[name])(spark, folder)
+
+
 def run_sql(sql: str, folder: Path | str) -> pa.Table:
     """The result of ``sql`` over the Parquet tables in ``folder``."""
     with duckdb.connect() as database:

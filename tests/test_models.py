@@ -9,11 +9,10 @@ from pyspark.sql import functions as F
 
 from deadhead import DispatchTables
 from deadhead.models.distance import lane_distance_model
-from deadhead.models.forecast import branch_gap_forecast
-from deadhead.models.hotspots import gap_hotspots
+from deadhead.models.hotspots import ConvergenceError, gap_hotspots
 from deadhead.models.outliers import unusual_driver_weeks
-from deadhead.models.risk import gap_risk_model
 from deadhead.operators.audit_sql import audit
+from deadhead.sample_runs import branch_gap_forecast, gap_risk_model
 from tests.builders import ALTON, BEXLEY, CORBY, leg, values, write_tables
 from tests.comparison import assert_same_rows, run_sql
 
@@ -110,6 +109,11 @@ def test_hotspots_are_tight_and_settled(spark, sample, awkward_tables, which):
     assert weights @ squares.diagonal() < 0.1 * weights @ scatter
 
 
+def test_regions_that_have_not_settled_are_refused(spark, sample):
+    with pytest.raises(ConvergenceError):
+        gap_hotspots(spark, sample, max_steps=1)
+
+
 def test_the_driver_week_full_of_long_gaps_stands_out(spark, tmp_path):
     def week(index, driver, start_city, end_city):
         for day in range(5):

@@ -6,8 +6,9 @@ import shutil
 import pytest
 from pyspark.sql import functions as F
 
+from deadhead import Audit, sample_runs
 from deadhead.operators.joins import per_key
-from deadhead.plans import history, report, scorecards
+from deadhead.plans import history, scorecards
 from deadhead.workspace import hadoop_path, shared_folder
 
 
@@ -15,16 +16,16 @@ from deadhead.workspace import hadoop_path, shared_folder
 def plan_of(capsys, configure):
     configure({"spark.sql.maxMetadataStringLength": 10_000})
 
-    def explain(rows):
+    def explain(rows, mode="simple"):
         capsys.readouterr()
-        rows.explain()
+        rows.explain(mode)
         return capsys.readouterr().out
 
     return explain
 
 
 def test_the_audit_filters_and_prunes_at_the_scan_and_shuffles_legs_once(spark, sample_tables, plan_of):
-    plan = plan_of(report.gap_miles(spark, sample_tables / "sf0.001"))
+    plan = plan_of(sample_runs.gap_miles(spark, sample_tables / "sf0.001"))
     (scan,) = (line for line in plan.splitlines() if "FileScan" in line and "legheader" in line)
     assert "GreaterThanOrEqual(lgh_startdate,2024-01-14T00:00)" in scan
     assert "LessThan(lgh_startdate,2024-01-21T00:00)" in scan
@@ -38,11 +39,11 @@ def test_the_audit_filters_and_prunes_at_the_scan_and_shuffles_legs_once(spark,
 def test_a_daily_run_over_landed_legs_opens_only_its_week(spark, awkward_tables, tmp_path):
     history.land_legs_by_week(spark, awkward_tables, str(tmp_path))
     shutil.copy(awkward_tables / "tractorprofile.parquet", tmp_path)
-    legs = report.scope_legs(spark, tmp_path)
+    legs = sample_runs.scope_legs(spark, tmp_path)
     for path in (tmp_path / "legheader.parquet").rglob("part-*"):
         if path.parent.name != "week_start=2024-01-14":
             path.write_text("deliberately unreadable, made up for the test")
-    assert legs.count() == report.scope_legs(spark, awkward_tables).count() > 0
+    assert legs.count() == sample_runs.scope_legs(spark, awkward_tables).count() > 0
 
 
 def test_top_lanes_are_cut_before_the_shuffle_by_branch(spark, sample_tables, plan_of):
@@ -51,7 +52,20 @@ def test_top_lanes_are_cut_before_the_shuffle_by_branch(spark, sample_tables, pl
 
 def test_no_table_is_broadcast_regardless_of_its_size(spark, sample_tables, configure, plan_of):
     configure({"spark.sql.autoBroadcastJoinThreshold": -1})
-    assert "Broadcast" not in plan_of(report.gap_detail(spark, sample_tables / "sf0.001"))
+    assert "Broadcast" not in plan_of(sample_runs.gap_detail(spark, sample_tables / "sf0.001"))
+
+
+def test_the_detail_chooses_its_legs_before_their_one_full_width_shuffle(spark, sample_tables, configure, plan_of):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.debug.maxToStringFields": 100})
+    plan = plan_of(Audit.of(spark, sample_tables / "sf0.001").detail_legs, "formatted")
+    wide = re.findall(r"Exchange\nInput .*update_user.*\nArguments: hashpartitioning\((\w+)", plan)
+    assert wide == ["tractor", "leg_number"]
+
+
+@pytest.mark.parametrize("job", [scorecards.branch_scorecard, sample_runs.flagged_orders])
+def test_legs_and_gaps_are_counted_from_one_scan(spark, sample_tables, configure, plan_of, job):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    assert len(re.findall("FileScan.*legheader", plan_of(job(spark, sample_tables / "sf0.001")))) == 1
 
 
 def test_a_numbered_result_rests_on_shared_storage_and_not_on_any_executor(spark, awkward_tables, tiny_slices):
@@ -61,7 +75,7 @@ def test_a_numbered_result_rests_on_shared_storage_and_not_on_any_executor(spark
 
     shared_folder(spark)
     before, held_by_executors = checkpoints(), set(spark.sparkContext._jsc.getPersistentRDDs())
-    report.gap_summary(spark, awkward_tables)
+    sample_runs.gap_summary(spark, awkward_tables)
     assert checkpoints() == before + 1
     assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= held_by_executors
 

@@ -6,12 +6,13 @@ import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from deadhead import Audit, DispatchTables, Scope
+from deadhead import Audit, DispatchTables, Scope, sample_runs
 from deadhead.operators.layout import DETAIL_COLUMNS, GAP_COLUMNS
 from deadhead.plans import report
 from tests.builders import ALTON, BEXLEY, CORBY, LOOKUPS, leg, values, write_tables
 
 ALTON_AGAIN, ALTON_TEXAS, NO_STATE, ALTON_IN_CAPITALS, NO_CITY = 4, 5, 6, 7, 99
+WEEK = Scope.of_run(date(2024, 1, 17))
 
 
 @pytest.fixture(scope="module")
@@ -63,7 +64,7 @@ def tables(tmp_path_factory):
 
 
 def test_detail_holds_gaps_and_all_legs_of_their_orders(spark, tables):
-    detail = report.gap_detail(spark, tables)
+    detail = sample_runs.gap_detail(spark, tables)
     assert tuple(detail.columns) == DETAIL_COLUMNS
     assert values(detail, "leg_number", "order_number", *GAP_COLUMNS) == [
         (2, 102, 103, "Corby, NC", "Alton, GA"),
@@ -81,7 +82,7 @@ def test_detail_holds_gaps_and_all_legs_of_their_orders(spark, tables):
 
 
 def test_summary_is_in_order_of_branch_driver_and_time(spark, tables):
-    assert [tuple(row) for row in report.gap_summary(spark, tables).collect()] == [
+    assert [tuple(row) for row in sample_runs.gap_summary(spark, tables).collect()] == [
         (1, "570", "M2", "T1", "B", 106, 107, "01/16/2024 08:00", "Alton, GA", "Alton, TX", 900.0),
         (2, "570", "M2", "T1", "B", None, 109, "01/18/2024 08:00", "Alton, GA", "Bexley, SC", 150.0),
         (3, "570", None, "T1", "D", 116, 120, "01/15/2024 08:00", "Bexley, SC", "Alton, GA", None),
@@ -91,7 +92,7 @@ def test_summary_is_in_order_of_branch_driver_and_time(spark, tables):
 
 
 def test_gaps_without_a_usable_order_are_flagged_though_not_reported(spark, tables):
-    flags = report.flag_gaps(spark, tables).where("leg_number IN (7, 12, 14)")
+    flags = sample_runs.flag_gaps(spark, tables).where("leg_number IN (7, 12, 14)")
     assert values(flags, "leg_number", "next_leg_number", *GAP_COLUMNS) == [
         (7, 8, None, "Bexley, SC", "Corby, NC"),
         (12, 13, 0, "Alton, GA", "Bexley, SC"),
@@ -100,11 +101,11 @@ def test_gaps_without_a_usable_order_are_flagged_though_not_reported(spark, tabl
 
 
 def test_ignoring_case_drops_only_the_gap_between_two_spellings(spark, tables):
-    assert values(report.gaps_ignoring_case(spark, tables), "leg_number") == [(2,), (6,), (8,), (16,)]
+    assert values(sample_runs.gaps_ignoring_case(spark, tables), "leg_number") == [(2,), (6,), (8,), (16,)]
 
 
 def test_trace_shows_legs_flagged_by_another_drivers_gap_but_a_narrowed_scope_does_not(spark, tables):
-    assert values(report.driver_gap_trace(spark, tables, drivers=["E"]), "row_no", "leg_number") == [(1, 21)]
+    assert values(report.driver_gap_trace(spark, tables, ["E"], WEEK), "row_no", "leg_number") == [(1, 21)]
     assert report.gap_detail(spark, tables, Scope.of_run(date(2024, 1, 17), drivers=["E"])).isEmpty()
 
 
@@ -119,7 +120,8 @@ def test_trace_shows_legs_flagged_by_another_drivers_gap_but_a_narrowed_scope_do
     ],
 )
 def test_scope_parameters(spark, tables, parameters, expected):
-    assert values(report.scope_legs(spark, tables, **parameters), "lgh_number") == [(leg,) for leg in expected]
+    legs = report.scope_legs(spark, tables, **{"as_of": date(2024, 1, 17), **parameters})
+    assert values(legs, "lgh_number") == [(leg,) for leg in expected]
 
 
 def test_a_week_must_start_on_sunday():

@@ -9,24 +9,13 @@ import pytest
 from deadhead import Scope
 from deadhead.operators.layout import DETAIL_COLUMNS, SUMMARY_COLUMNS
 from deadhead.plans import corrections, delivery, history, ingest, mileage, report_sql
+from deadhead.sources import files
 from deadhead.sources.incremental import KeyedTable
 from deadhead.sources.tables import DispatchTables
 from deadhead.sources.weekly import WeeklyTable
-from tests.builders import ALTON, BEXLEY, CORBY, change, data_files, leg, values, write_tables
+from tests.builders import ALTON, BEXLEY, CORBY, THREE_WEEKS, WEEKS, change, data_files, leg, values, write_tables
 from tests.comparison import assert_same_rows, run_sql
 
-WEEKS = [date(2024, 1, 7), date(2024, 1, 14), date(2024, 1, 21)]
-
-# One gap in each of the three weeks, after legs 1, 3 and 5.
-THREE_WEEKS = [
-    leg(1, "A", "2024-01-08 08:00", ALTON, BEXLEY),
-    leg(2, "A", "2024-01-09 08:00", CORBY, ALTON),
-    leg(3, "A", "2024-01-15 08:00", ALTON, BEXLEY),
-    leg(4, "A", "2024-01-16 08:00", CORBY, ALTON),
-    leg(5, "B", "2024-01-22 08:00", ALTON, BEXLEY, lgh_tractor="T2"),
-    leg(6, "B", "2024-01-23 08:00", CORBY, ALTON, lgh_tractor="T2"),
-]
-
 
 def in_file_order(folder):
     return pa.concat_tables(pq.ParquetFile(path).read() for path in sorted(data_files(folder)))
@@ -93,6 +82,34 @@ def test_a_backfill_resumes_after_a_stop_and_can_redo_one_week(spark, tmp_path,
     assert len(first_week) == 2 and first_week <= data_files(output)
 
 
+def test_a_backfill_rebuilds_the_weeks_whose_legs_lookups_or_branches_have_changed(spark, tmp_path):
+    def backfill(name, scope=Scope(), **tables):
+        stored = history.report_backfill(spark, write_tables(tmp_path / name, **tables), str(tmp_path / "out"), scope)
+        return values(stored, "leg_number", "fleet_manager")
+
+    assert backfill("one branch", Scope(branches=["581"]), legheader=THREE_WEEKS[:5]) == []
+    assert backfill("all branches", legheader=THREE_WEEKS[:5]) == [(1, "M1"), (3, "M1")]
+    unchanged = data_files(tmp_path / "out" / "summary" / f"week_start={WEEKS[1]}")
+    assert backfill("one week grows, one goes", legheader=THREE_WEEKS[2:]) == [(3, "M1"), (5, "M2")]
+    assert unchanged and unchanged <= data_files(tmp_path / "out")
+    assert backfill("new manager", legheader=THREE_WEEKS[2:], manpowerprofile=[("A", "M9")]) == [(3, "M9"), (5, None)]
+
+
+def test_a_refresh_that_stops_between_its_two_writes_loses_no_edit(spark, tmp_path, monkeypatch):
+    changes = [change(1, "D", "2024-01-17", {"lgh_number": 4})]
+    tables, output = write_tables(tmp_path, legheader=THREE_WEEKS, leg_changes=changes), str(tmp_path / "out")
+    replace_weeks = WeeklyTable.replace_weeks
+
+    def stop_after_writing(*arguments):
+        replace_weeks(*arguments)
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(WeeklyTable, "replace_weeks", stop_after_writing)
+        history.refresh_changed_weeks(spark, tables, output)
+    assert values(history.refresh_changed_weeks(spark, tables, output), "leg_number") == [(1,), (5,)]
+
+
 def test_a_refresh_rewrites_only_the_weeks_that_a_leg_left_or_joined(spark, tmp_path):
     changes = [
         change(1, "U", "2024-01-23 12:00", leg(4, "B", "2024-01-21 08:00", CORBY, CORBY)),
@@ -108,7 +125,7 @@ def test_a_refresh_rewrites_only_the_weeks_that_a_leg_left_or_joined(spark, tmp_
     untouched = data_files(output / "gaps" / f"week_start={WEEKS[0]}")
     assert refresh(until=date(2024, 1, 24)) == [1, 4, 5]
     assert refresh(until=date(2024, 1, 24)) == [1, 4, 5]
-    assert refresh(until=date(2024, 1, 25), since=date(2024, 1, 24)) == [1, 3, 5]
+    assert refresh(until=date(2024, 1, 25)) == [1, 3, 5]
     assert untouched and untouched <= data_files(output)
 
 
@@ -118,9 +135,21 @@ def test_landing_twice_doubles_nothing_and_a_short_copy_fails(spark, awkward_tab
     landed, source = (DispatchTables.from_folder(spark, folder) for folder in (tmp_path, awkward_tables))
     assert_same_rows(landed["legheader"], source["legheader"])
 
-    monkeypatch.setattr(history, "replace_table", lambda rows, *_: rows.dropna(subset="week_start"))
+    good_copy = data_files(tmp_path)
+    monkeypatch.setattr(files, "replace_table", lambda rows, *_: rows.dropna(subset="week_start"))
     with pytest.raises(history.ReconciliationError):
         history.land_legs_by_week(spark, awkward_tables, str(tmp_path))
+    assert data_files(tmp_path) == good_copy
+    assert [path.name for path in tmp_path.iterdir()] == ["legheader.parquet"]
+
+
+def test_landing_never_replaces_its_own_source_under_any_name(spark, tmp_path):
+    tables = write_tables(tmp_path / "dispatch tables", legheader=THREE_WEEKS)
+    (tmp_path / "link").symlink_to(tables)
+    for output in (tables, f"file://{tables}/", tmp_path / "link"):
+        with pytest.raises(files.OverlapError):
+            history.land_legs_by_week(spark, tables, str(output))
+    assert pq.read_table(tables / "legheader.parquet").num_rows == len(THREE_WEEKS)
 
 
 def test_the_replica_ignores_changes_it_has_seen_and_older_ones(spark, tmp_path):
@@ -177,3 +206,19 @@ def test_a_keyed_table_reads_the_same_across_snapshots_repeats_and_unfinished_ba
     assert values(table.read()) == [(None, 2), ("a", 1), ("b", 4), ("c", 3)]
     assert values(table.read(before=3)) == [(None, 2), ("a", 1), ("b", 0), ("c", 3)]
     assert values(table.read(before=0)) == values(initial)
+
+
+def test_a_long_run_keeps_few_folders_but_removes_none_of_another_run(spark, tmp_path):
+    def opened():
+        return KeyedTable(spark, str(tmp_path), "id bigint, amount bigint", ["id"], snapshot_after=2)
+
+    opened().upsert(spark.range(9).selectExpr("id", "0L AS amount"))
+    table = opened()
+    for batch in range(1, 8):
+        table.upsert(spark.range(batch, batch + 1).selectExpr("id", "id AS amount"))
+    assert values(table.read()) == [(number, number % 8) for number in range(9)]
+    assert values(table.read(before=7))[7] == (7, 0)
+    assert sorted(str(path.relative_to(tmp_path)) for path in tmp_path.glob("*/*")) == [
+        *("changes/batch=0", "changes/batch=6", "changes/batch=7"),
+        *("snapshots/batch=5", "snapshots/batch=7"),
+    ]

@@ -82,14 +82,18 @@ def test_a_database_with_real_time_columns_is_audited_with_exact_text(spark, tmp
         leg(2, "A", "2024-01-15 08:00", ALTON, BEXLEY),
         # The database itself would take this status for 'CMP', and so close the gap.
         leg(3, "A", "2024-01-16 08:00", BEXLEY, CORBY, lgh_outstatus="CMP "),
-        leg(4, "A", "2024-01-17 08:00", CORBY, ALTON),
+        leg(4, "A", "2024-01-17 08:00", CORBY, ALTON, lgh_miles=240),
+        leg(5, "A", "2024-01-18 08:00", CORBY, ALTON, lgh_outstatus="STD"),
     ]
     tables = DispatchTables.from_folder(spark, write_tables(tmp_path, legheader=legs))
     scope = Scope([date(2024, 1, 14)])
     with embedded_database(spark) as database:
         for name in DATABASE_TABLES:
             database.write(tables[name], name)
-        assert database.tables(spark, scope.weeks)["legheader"].count() == 3
+        assert database.tables(spark, scope.weeks)["legheader"].count() == 4
+        fetched = database.tables(spark, scope.weeks, scope.status, DATABASE_TABLES)
+        assert values(fetched["legheader"], "lgh_number", "lgh_miles") == [(2, None), (3, None), (4, None)]
+        assert values(fetched["orderheader"], "ord_hdrnumber", "ord_billto") == [(102, None), (103, None), (104, None)]
         gaps = report_from_database(spark, database, scope)
     assert values(gaps, "leg_number", "missing_order") == [(2, 104)]
 

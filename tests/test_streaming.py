@@ -5,8 +5,10 @@ import random
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from deadhead import DispatchTables
+from deadhead.sources.incremental import KeyedTable
 from deadhead.streaming import alerts, feeds, monitors
-from deadhead.streaming.inputs import read_stream, replay
+from deadhead.streaming.inputs import SourceChangedError, read_stream, replay
 from tests.builders import ALTON, BEXLEY, CORBY, change, data_files, leg, read_table, values, write_table, write_tables
 from tests.comparison import assert_matches_sql
 
@@ -85,3 +87,55 @@ def test_a_replay_takes_several_batches_and_sends_each_line_to_one_place_once(sp
     files = data_files(tmp_path)
     job.catch_up(replay(job.tables, "leg_extract", f"{job.output}/replay"))
     assert data_files(tmp_path) == files
+
+
+@pytest.mark.parametrize("kind", STREAMS, ids=lambda kind: kind.__name__)
+def test_a_rerun_picks_up_the_rows_that_its_table_has_gained(spark, awkward_tables, tmp_path, kind):
+    name, output = kind.streamed_table, str(tmp_path / "out")
+    write_table(tmp_path / "early.parquet", name, read_table(awkward_tables, name)[::2])
+    early = {name: spark.read.parquet(str(tmp_path / "early.parquet"))}
+    job = kind(spark, DispatchTables.from_folder(spark, awkward_tables).replacing(**early), output)
+    job.catch_up(replay(job.tables, name, f"{output}/replay", batches=1))
+    assert_matches_sql(STREAMS[kind](spark, awkward_tables, output), STREAMS[kind], awkward_tables)
+
+
+def test_a_table_that_lost_streamed_rows_is_refused_but_a_landing_folder_is_followed(spark, tmp_path):
+    first, second = leg(1, "A", "2024-01-15 08:00", ALTON, BEXLEY), leg(2, "A", "2024-01-15 09:00", ALTON, BEXLEY)
+    monitors.stream_branch_activity(spark, write_tables(tmp_path / "before", legheader=[first]), str(tmp_path / "out"))
+    tables = write_tables(tmp_path / "after", legheader=[second])
+    with pytest.raises(SourceChangedError, match="1 streamed rows"):
+        monitors.stream_branch_activity(spark, tables, str(tmp_path / "out"))
+    for count, row in enumerate([first, second], 1):
+        write_table(tmp_path / "landing" / f"{count}.parquet", "legheader", [row])
+        counts = monitors.stream_branch_activity(spark, tables, str(tmp_path / "live"), str(tmp_path / "landing"))
+        assert values(counts, "leg_count") == [(count,)]
+
+
+FAR = 10**6
+OLD_LEGS = [leg(FAR + day, "B", f"2023-06-0{day} 08:00", ALTON, ALTON) for day in (5, 6)]
+RECENT_LEGS = [leg(day, "A", f"2024-01-{day} 08:00", ALTON, BEXLEY) for day in (15, 16)]
+OLD_CHANGE, RECENT_CHANGE = change(1, "U", "2023-06-07", OLD_LEGS[0]), change(2, "I", "2024-01-17", RECENT_LEGS[1])
+# What each stream first stores, the one row that then arrives, and how many rows the result has for it.
+ONE_ROW_BATCHES = {
+    alerts.GapAlertsStream: ([*OLD_LEGS, RECENT_LEGS[0]], RECENT_LEGS[1], 1),
+    alerts.OpenGapsStream: ([OLD_CHANGE], RECENT_CHANGE, 1),
+    feeds.LegReplicaStream: ([OLD_CHANGE], RECENT_CHANGE, 4),
+    monitors.ChangeCountsStream: ([OLD_CHANGE], RECENT_CHANGE, 2),
+}
+
+
+@pytest.mark.parametrize("kind", ONE_ROW_BATCHES, ids=lambda kind: kind.__name__)
+def test_a_micro_batch_opens_no_files_of_other_weeks_days_or_leg_numbers(spark, tmp_path, monkeypatch, kind):
+    history, row, result_rows = ONE_ROW_BATCHES[kind]
+    job = kind(spark, write_tables(tmp_path, legheader=[*OLD_LEGS, RECENT_LEGS[0]]), str(tmp_path / "out"))
+    with monkeypatch.context() as patch:
+        patch.setattr(KeyedTable, "_is_snapshot_due", lambda *_: True)
+        deliver(job, tmp_path / "landing", history)
+    folders = ("week_start=2023", "day=2023", f"leg_range={FAR >> 16}")
+    unrelated = {path: path.read_bytes() for path in data_files(tmp_path) if any(name in str(path) for name in folders)}
+    for path in unrelated:
+        path.write_text("deliberately unreadable, made up for the test")
+    deliver(job, tmp_path / "landing", [row])
+    for path, content in unrelated.items():
+        path.write_bytes(content)
+    assert unrelated and job.result().count() == result_rows
