@@ -22,6 +22,8 @@ from deadhead.llm.tokenizer import Vocabulary
 from deadhead.operators.numbering import number_rows
 from deadhead.workspace import scratch_tables
 
+# Spool files and bundles exist beside the shards until those are committed, so they are packed tightly.
+_ZSTD_LEVEL = 9
 _SPOOLED = f"document {DOCUMENT_KEY_TYPE}, spool string, start long, n_tokens long"
 _BUNDLES = "shard int, doc_ids array<long>, places array<long>, lengths array<long>, tokens binary"
 _MANIFEST = """
@@ -99,10 +101,10 @@ def read_token_shards(spark: SparkSession, folder: str, first_slot: int = 0) ->
 
 
 def _spool(batches: Batches, spools: Folder, vocabulary: Vocabulary, dtype: np.dtype) -> Iterator[Columns]:
-    encoder = None
+    encoder, compressor = None, zstandard.ZstdCompressor(_ZSTD_LEVEL)
     for batch in batches:
         encoder, name, sizes = encoder or vocabulary.load(), uuid.uuid4().hex, []
-        with spools.create(name) as file, zstandard.ZstdCompressor().stream_writer(file, closefd=False) as packed:
+        with spools.create(name) as file, compressor.stream_writer(file, closefd=False) as packed:
             for text in batch["text"]:
                 ids = np.append(encoder.encode(text.as_py()), encoder.end_id).astype(dtype)
                 packed.write(ids.tobytes())
@@ -139,7 +141,7 @@ def _bundles(tokens: np.ndarray, documents: pa.StructArray, layout: _Layout) ->
             "doc_ids": [documents.field("doc_id").take(owner[own]).to_pylist()],
             "places": [places[own]],
             "lengths": [lengths[own]],
-            "tokens": [zstandard.compress(np.concatenate(pieces).tobytes())],
+            "tokens": [zstandard.compress(np.concatenate(pieces).tobytes(), _ZSTD_LEVEL)],
         }
 
 

@@ -51,12 +51,14 @@ def _load_ranks(content: bytes) -> Encoder:
     import tiktoken
 
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, content.splitlines())}
-    encoding = tiktoken.Encoding("ranks", pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    # Without any special token, tiktoken would look for an empty one at every character, which doubles its time.
+    special = {_END_OF_TEXT: max(ranks.values()) + 1}
+    encoding = tiktoken.Encoding("ranks", pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
     def encode(text: str) -> np.ndarray:
         return np.concatenate([encoding.encode_to_numpy(chunk, disallowed_special=()) for chunk in _chunks(text)])
 
-    return Encoder(encode, encoding.n_vocab, encoding.n_vocab + 1)
+    return Encoder(encode, encoding.eot_token, encoding.n_vocab)
 
 
 def _load_json(content: bytes) -> Encoder:
