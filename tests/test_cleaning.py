@@ -12,7 +12,7 @@ from tests.builders import ALTON, BEXLEY, LOOKUPS, leg, read_table, values, writ
 ALTEN = 4
 LEGS = [
     leg(1, "A", "2024-01-15 08:00", ALTON, BEXLEY),
-    leg(2, "a ", "2024-01-15 08:00", ALTEN, BEXLEY, lgh_outstatus="cmp", lgh_tractor="t1"),
+    leg(2, "a ", "2024-01-15 08:00", ALTEN, BEXLEY, lgh_outstatus="cmp", lgh_tractor="t1", ord_hdrnumber=101),
     # Two profiles are alike to this driver, and no city has this code.
     leg(3, "b", "1950-01-01 23:59", 99, ALTON, lgh_renddate=datetime(1950, 1, 2), lgh_enddate=datetime(2049, 12, 31)),
 ]
