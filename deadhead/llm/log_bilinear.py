@@ -36,11 +36,14 @@ class LogBilinear:
         units, dimension = len(unigram), shape.dimension
         self._unigram, self._far_units = unigram, min(shape.far_units, units)
         self._shapes = [(units, dimension)] * 2 + [(dimension, dimension)] * 2 + [(units,)]
-        self.weights = np.zeros(sum(map(np.prod, self._shapes)), np.float32) if weights is None else weights.copy()
+        # A new array rather than a copy: on a dtype that has been through pickle, ``np.add.at`` is far slower.
+        self.weights = np.zeros(sum(map(np.prod, self._shapes)), np.float32)
         self._context, self._target, self._near, self._far, self._bias = self._parts(self.weights)
         if weights is None:
             self._context[:] = np.random.default_rng(seed).normal(0, 0.1, self._context.shape)
             self._near[:] = self._far[:] = np.eye(dimension)
+        else:
+            self.weights[:] = weights
         self._squares = np.full_like(self.weights, 10.0)
 
     def train(self, units: np.ndarray, random: np.random.Generator) -> None:
