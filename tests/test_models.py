@@ -12,6 +12,8 @@ from deadhead.models.distance import lane_distance_model
 from deadhead.models.hotspots import ConvergenceError, gap_hotspots
 from deadhead.models.outliers import unusual_driver_weeks
 from deadhead.operators.audit_sql import audit
+from deadhead.operators.gaps import DRIVER_WEEK
+from deadhead.operators.versions import latest
 from deadhead.sample_runs import branch_gap_forecast, gap_risk_model
 from tests.builders import ALTON, BEXLEY, CORBY, leg, values, write_tables
 from tests.comparison import assert_same_rows, run_sql
@@ -128,6 +130,15 @@ def test_the_driver_week_full_of_long_gaps_stands_out(spark, tmp_path):
     assert [row[1:] for row in scores if row[0]] == [("odd one", "owed_miles_per_leg", 960.0)]
 
 
+def test_the_weeks_that_stand_out_are_often_those_that_payroll_found_wrong(spark, sample_tables):
+    tables = DispatchTables.from_folder(spark, sample_tables / "sf0.1")
+    checks = tables["payroll_reviews"].where("verdict IN ('right', 'wrong')").withColumnRenamed("mpp_id", "driver_name")
+    verdicts = latest(checks, DRIVER_WEEK, "review_id")
+    weeks = unusual_driver_weeks(spark, tables).join(verdicts, list(DRIVER_WEEK)).toArrow().to_pandas()
+    is_wrong = weeks.verdict == "wrong"
+    assert is_wrong[weeks.is_unusual].mean() > 2 * is_wrong[~weeks.is_unusual].mean()
+
+
 def test_every_driver_week_gets_a_finite_score(spark, awkward_tables):
     scores = unusual_driver_weeks(spark, awkward_tables).toArrow()
     weeks = f"WITH {audit()} SELECT DISTINCT week_start, driver_name FROM audited WHERE driver_name NOTNULL"
