@@ -59,7 +59,7 @@ def test_the_divergence_is_zero_for_equal_and_one_for_disjoint_histograms():
     assert divergences == pytest.approx([0, 1, 0.311278], abs=1e-6)
 
 
-def test_verdicts_agree_with_labels_that_the_rules_never_saw(spark, sample_tables):
+def test_verdicts_agree_with_the_labels_of_the_sample_corpus(spark, sample_tables):
     folder = sample_tables / "sf0.01"
     judged = quality_rules(spark, folder).where("NOT base_failed").join(read_table(spark, folder, "labels"), "doc_id")
     outcomes = Counter(values(judged, "quality", "kept"))
