@@ -60,9 +60,11 @@ def cluster_near_duplicates(docs: DataFrame, settings: SimHash = SimHash()) -> D
 
 def drop_near_duplicates(docs: DataFrame, settings: SimHash = SimHash()) -> DataFrame:
     """Exactly one row, with the least id, from each group of `cluster_near_duplicates`. Columns are unchanged."""
-    key = unused_name(docs, "document")
-    followers = _leaders(docs, settings).where("document != leader").select(F.col("document").alias(key))
-    return docs.withColumn(key, document_key()).dropDuplicates([key]).join(followers, key, "left_anti").drop(key)
+    key, follower = unused_name(docs, "document"), unused_name(docs, "follower")
+    followers = _leaders(docs, settings).where("document != leader").select(F.col("document").alias(follower))
+    once = docs.withColumn(key, document_key()).dropDuplicates([key])
+    # An outer join shares the shuffle of the step before it. Spark would move an anti join below, to one of its own.
+    return once.join(followers, F.col(key) == F.col(follower), "left").where(F.isnull(follower)).drop(key, follower)
 
 
 def _leaders(docs: DataFrame, settings: SimHash) -> DataFrame:

@@ -1,4 +1,5 @@
 import random
+import re
 from itertools import combinations
 
 import numpy as np
@@ -47,12 +48,15 @@ def test_groups_equal_those_of_comparing_all_pairs(spark, expected, settings):
     assert in_order((doc_id, bits % 2**64, least) for doc_id, bits, least in clusters) == expected[0]
 
 
-def test_exactly_one_row_of_each_group_stays(spark, expected):
+def test_exactly_one_row_of_each_group_stays_after_one_shuffle_of_the_texts(spark, configure, capsys, expected):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
     docs = with_clashes(table(spark, ROWS), "document", "fingerprint", "leader")
     kept, (clusters, n_groups) = drop_near_duplicates(docs), expected
     rows = values(kept, "doc_id", "document")
     assert kept.columns == docs.columns
     assert len(rows) == n_groups and set(rows) == {(least, "document") for *_, least in clusters}
+    kept.explain("formatted")
+    assert len(re.findall(r"Exchange\nInput .*text#", capsys.readouterr().out)) == 1
 
 
 @pytest.mark.parametrize("radius", [0, 1, 2, 3])
