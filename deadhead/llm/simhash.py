@@ -62,7 +62,8 @@ def drop_near_duplicates(docs: DataFrame, settings: SimHash = SimHash()) -> Data
     """Exactly one row, with the least id, from each group of `cluster_near_duplicates`. Columns are unchanged."""
     key, follower = unused_name(docs, "document"), unused_name(docs, "follower")
     followers = _leaders(docs, settings).where("document != leader").select(F.col("document").alias(follower))
-    once = docs.withColumn(key, document_key()).dropDuplicates([key])
+    # Under the stored key's very type, the join needs no cast, which would cost the texts a second shuffle.
+    once = docs.withColumn(key, document_key().cast(DOCUMENT_KEY_TYPE)).dropDuplicates([key])
     # An outer join shares the shuffle of the step before it. Spark would move an anti join below, to one of its own.
     return once.join(followers, F.col(key) == F.col(follower), "left").where(F.isnull(follower)).drop(key, follower)
 

@@ -56,7 +56,8 @@ def test_exactly_one_row_of_each_group_stays_after_one_shuffle_of_the_texts(spar
     assert kept.columns == docs.columns
     assert len(rows) == n_groups and set(rows) == {(least, "document") for *_, least in clusters}
     kept.explain("formatted")
-    assert len(re.findall(r"Exchange\nInput .*text#", capsys.readouterr().out)) == 1
+    # Inside an aggregation, the texts travel in buffers that each have a flag named valueSet.
+    assert len(re.findall(r"Exchange\nInput .*(?:text|valueSet)#", capsys.readouterr().out)) == 1
 
 
 @pytest.mark.parametrize("radius", [0, 1, 2, 3])
