@@ -16,6 +16,7 @@ Weigh = Callable[[DataFrame], DataFrame]
 
 _DRAW_BITS = 62
 _BUCKET_BITS = 16
+_BAND_BITS = 8
 
 
 def named_weights(weights: Mapping[str | None, float], default: float = 0.0) -> Weigh:
@@ -103,15 +104,18 @@ def _water_fill(sources: DataFrame, budget: float, max_epochs: float) -> Column:
 def _cuts(sizes: DataFrame, targets: DataFrame) -> DataFrame:
     """For each source with a fractional epoch, the ``cut``: documents with a lower draw are taken once more.
 
-    The search goes first through the totals of 65,536 buckets of draws, and then through the one bucket that holds
-    the cut. So no task sorts more than that small part of a source.
+    The search goes through the totals of 256 bands of draws, then through those of the 256 buckets of the band that
+    holds the cut, and last through one bucket's draws. So no task sorts more than that small part of a source.
     """
     bucket = F.shiftright("draw", _DRAW_BITS - _BUCKET_BITS)
     draws = sizes.select(F.struct("source").alias("key"), bucket.alias("bucket"), "draw", "size")
     quota = F.col("target") - F.col("epochs") * F.col("source_size")
     quotas = targets.select("key", quota.alias("quota")).where("quota > 0")
     words = F.sum("size").alias("words")
-    buckets = _where_quota_ends(draws.groupBy("key", "bucket").agg(words).join(quotas, "key"), "bucket")
+    totals = draws.groupBy("key", F.shiftright("bucket", _BUCKET_BITS - _BAND_BITS).alias("band"), "bucket").agg(words)
+    bands = totals.groupBy("key", "band").agg(F.sum("words").alias("words"))
+    bands = _where_quota_ends(bands.join(quotas, "key"), "band")
+    buckets = _where_quota_ends(totals.join(bands.drop("words"), ["key", "band"]), "bucket")
     inside = draws.join(buckets.drop("words"), ["key", "bucket"]).groupBy("key", "quota", "draw").agg(words)
     nearer_with_it = (F.col("quota") * 2 >= F.col("words")).cast("long")
     return _where_quota_ends(inside, "draw").select("key", (F.col("draw") + nearer_with_it).alias("cut"))
