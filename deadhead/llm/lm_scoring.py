@@ -1,5 +1,6 @@
 """Scoring every document with an add-one unigram model and a log-bilinear model, both learned from the corpus."""
 
+import hashlib
 import math
 from functools import partial
 
@@ -19,7 +20,7 @@ from deadhead.workspace import materialize
 # No word is empty, so the empty token can stand for the end of a text.
 _END_TOKEN = ""
 _FIRST_WORD_UNIT = 2
-_MAX_HEAD_WORD_BYTES = 32
+_MAX_WORD_BYTES = 32
 _ENCODED = """
     doc_id long, held_out boolean, n_tokens long, n_known long, log_counts double, units binary, tail array<string>
 """
@@ -42,8 +43,9 @@ def score_documents(
     both models are normalised over all training tokens plus one unknown token.
 
     Counts are exact for the whole vocabulary: up to ``head_words`` frequent words are looked up inside the tasks, and
-    all others by a join. The model sees each training token once. Tasks train copies of it, which are averaged
-    ``syncs`` times, so ``score``, unlike the other columns, varies a little with the partitioning.
+    all others by a join, in which no key has more than one in ``head_words`` of the training tokens. The model sees
+    each training token once. Tasks train copies of it, which are averaged ``syncs`` times, so ``score``, unlike the
+    other columns, varies a little with the partitioning.
 
     A null text is empty and has only the end token. A null ``held_out`` is false. Ids may be null or repeat, each row
     counts and is scored, and other columns are ignored. Without training rows both scores are 0.
@@ -84,7 +86,17 @@ def score_documents(
 
 
 def _words_of(batch: pa.RecordBatch) -> Words:
-    return split_words(pc.ascii_lower(batch["text"]))
+    """The words, with a digest in place of each long one, so that any frequent word fits in the tasks' table."""
+    words = split_words(pc.ascii_lower(batch["text"]))
+    spellings = words.vocabulary
+    long = pc.greater(pc.binary_length(spellings), _MAX_WORD_BYTES)
+    digests = pa.array(map(_digest, spellings.filter(long).to_pylist()), spellings.type)
+    return words._replace(vocabulary=pc.replace_with_mask(spellings, long, digests))
+
+
+def _digest(word: str) -> str:
+    """A 128-bit digest after a space, which keeps it apart from every word."""
+    return f" {hashlib.blake2b(word.encode(), digest_size=16).hexdigest()}"
 
 
 def _count_tokens(batch: pa.RecordBatch) -> Columns:
@@ -95,7 +107,7 @@ def _count_tokens(batch: pa.RecordBatch) -> Columns:
 
 def _head(counts: DataFrame, size: int) -> pa.Table:
     """At most ``size`` of the most frequent words, in falling order. A threshold picks them, which needs no sort."""
-    words = counts.where(F.octet_length("token").between(1, _MAX_HEAD_WORD_BYTES))
+    words = counts.where(F.col("token") != _END_TOKEN)
     spectrum = words.groupBy("n").count().orderBy(F.desc("n")).limit(size).toArrow()
     fitting = spectrum["n"].to_numpy()[np.cumsum(spectrum["count"].to_numpy()) <= size]
     head = words.where(F.col("n") >= int(fitting.min(initial=np.iinfo(np.int64).max))).toArrow()

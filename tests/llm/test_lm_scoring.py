@@ -39,6 +39,14 @@ def test_base_scores_are_exact_for_words_looked_up_in_tasks_and_by_the_join(spar
         assert -math.inf < got[6] < 0
 
 
+def test_a_frequent_long_word_is_modelled_like_a_short_one(spark):
+    def scores(word):
+        rows = [(n, f"{word} follows {prose(n, 10)} " * 20) for n in range(30)]
+        return values(score_documents(table(spark, rows), F.col("doc_id") == 0, SMALL, syncs=1))
+
+    assert np.array(scores("=" * 80), float) == pytest.approx(np.array(scores("="), float))
+
+
 def test_the_model_learns_word_order_that_the_unigram_cannot_see(spark):
     def chain(seed):
         steps = random.Random(seed).choices([1, 2], k=1500)
