@@ -1,30 +1,22 @@
 """Removing repeated text by hashing its paragraphs, its lines, or the sentences of its lines."""
 
-import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial
-from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_128_digest
 
-from deadhead.llm.batches import Columns, map_slices, text_function
-from deadhead.llm.documents import DOCUMENT_KEY_TYPE, document_key, text_or_empty, unused_name
+from deadhead.llm.batches import Columns, map_slices, positions_within, text_function
+from deadhead.llm.documents import text_or_empty, unused_name, with_fields
 from deadhead.llm.shuffles import attach
-from deadhead.llm.words import plain_words
+from deadhead.llm.units import UNITS, Unit
 from deadhead.workspace import materialize, scratch_tables
 
-# What ends a unit. The white space after a unit belongs to it, so the units of a text add up to the text.
-UNIT_ENDS = {
-    "paragraph": re.compile(r"\n[^\S\n]*\n\s*"),
-    "line": re.compile(r"\n\s*"),
-    "sentence": re.compile(r"[.!?]\s+|[\n。！？]\s*"),
-}
-
 _LAST_RANK = 2**63 - 1
-_UNITS = f"document {DOCUMENT_KEY_TYPE}, rank long, digest binary, start int, end int, n_words int, again boolean"
+_HASHED = "owner long, rank long, number int, digest binary, again boolean"
+_CLEANED = "text string, removed array<struct<start: int, end: int>>, n_removed_words long"
 
 
 def remove_repeats(
@@ -35,73 +27,64 @@ def remove_repeats(
     Units are compared by a 128-bit digest of their `plain_words`, over the whole corpus. Of equal units, the first
     in the document of least ``rank`` (a whole number) stays. The others go wherever they follow each other for at
     least ``min_words``, so a short phrase that recurs by chance is left alone; 1 removes every repeat. Lines find
-    only passages that fill whole lines, while their sentences also find a passage pasted into a line, except for
-    the parts of sentences at its two ends.
+    only passages that fill whole lines, while their sentences also find a passage pasted into a line. By default,
+    every copy of a passage of over 50 words is found, however it is punctuated, and at most 31 words at its two
+    ends stay; see `Unit`.
 
     ``text`` is replaced, and so are any columns named like the new ones: ``removed``, the spans cut as ``start`` and
     exclusive ``end`` in code points of the original text, and ``n_removed_words``. A null text stays null, and a text
-    that is all repeats becomes empty. A null rank is the last. Documents that tie in rank, as repeated rows do, take
-    nothing from each other. No row is ever dropped.
+    that is all repeats loses all its words. A null rank is the last. Documents that tie in rank, as repeated rows do,
+    take nothing from each other. No row is ever dropped, and an empty table gives an empty result.
     """
-    if unit not in UNIT_ENDS:
-        raise ValueError(f"The unit must be one of {', '.join(UNIT_ENDS)}")
-    rank = F.coalesce(rank, F.lit(_LAST_RANK)).cast("long")
-    texts = docs.select(document_key().alias("document"), rank.alias("rank"), text_or_empty())
+    if unit not in UNITS:
+        raise ValueError(f"The unit must be one of {', '.join(UNITS)}")
+    settings = {"unit": UNITS[unit], "min_words": min_words}
+    owner, rank = F.xxhash64("doc_id", "text"), F.coalesce(rank, F.lit(_LAST_RANK)).cast("long")
+    texts = docs.select(owner.alias("owner"), rank.alias("rank"), text_or_empty())
     # Hashing the texts a second time is cheaper than storing a row for every unit.
-    units = map_slices(texts, partial(_units, unit_end=UNIT_ENDS[unit]), _UNITS)
+    units = map_slices(texts, partial(_hash_units, **settings), _HASHED)
     with scratch_tables() as keep:
         groups = units.groupBy(F.col("digest").alias("key"))
         repeated = keep(groups.agg(F.min("rank").alias("rank"), F.count("*").alias("n_rows")).where("n_rows > 1"))
-        ranked = attach(units, F.col("digest"), repeated, "first", F.struct("document", "start"))
-        later = ranked.where("again OR rank > first.rank").select("document", "start", "end", "n_words").distinct()
-        spans = materialize(_long_runs(later, min_words))
+        ranked = attach(units, F.col("digest"), repeated, "first", F.struct("owner", "number"))
+        later = ranked.where("again OR rank > first.rank").groupBy("owner", "rank")
+        marks = materialize(later.agg(F.sort_array(F.collect_set("number")).alias("numbers")))
 
     cut = unused_name(docs, "cut")
-    marked = docs.join(spans.select(F.struct("*").alias(cut)), document_key() == F.col(cut).document, "left")
-    removed = F.coalesce(F.col(cut).removed, F.array())
-    results = {
-        "text": text_function(_without, "text string")("text", removed).text,
-        "removed": removed,
-        "n_removed_words": F.coalesce(F.col(cut).n_words, F.lit(0)),
+    is_own = (owner == F.col(cut).owner) & (rank == F.col(cut).rank)
+    marked = docs.join(marks.select(F.struct("*").alias(cut)), is_own, "left")
+    clean = text_function(partial(_cut_units, **settings), _CLEANED)
+    return with_fields(marked, clean("text", F.col(cut).numbers)).drop(cut)
+
+
+def _hash_units(batch: pa.RecordBatch, unit: Unit, min_words: int) -> Columns:
+    """A row for each stretch. It travels by its ``number`` alone, from which its offsets are found again later."""
+    digests = [own.digests() for own in unit.stretches(batch["text"].to_pylist(), min_words)]
+    counts = np.array([len(own) for own in digests])
+    rows = np.repeat(np.arange(len(batch)), counts)
+    return {
+        "owner": batch["owner"].take(rows),
+        "rank": batch["rank"].take(rows),
+        "number": positions_within(counts),
+        "digest": [digest for own in digests for digest in own],
+        "again": [seen for own in digests for seen in _seen_before(own)],
     }
-    return marked.withColumns(results).drop(cut)
-
-
-def _units(batch: pa.RecordBatch, unit_end: re.Pattern) -> Columns:
-    """A row for each unit. ``again`` says that its own document has had it before."""
-    rows, digests, starts, ends, sizes, again = [], [], [], [], [], []
-    for row, text in enumerate(batch["text"].to_pylist()):
-        seen = set()
-        for start, end in pairwise([0, *(match.end() for match in unit_end.finditer(text)), len(text)]):
-            if start < end:
-                words = plain_words(text[start:end])
-                digest = xxh3_128_digest(b" ".join(words))
-                rows.append(row)
-                digests.append(digest)
-                starts.append(start)
-                ends.append(end)
-                sizes.append(len(words))
-                again.append(digest in seen)
-                seen.add(digest)
-    owners = {name: batch[name].take(pa.array(rows, pa.int32())) for name in ("document", "rank")}
-    return owners | {"digest": digests, "start": starts, "end": ends, "n_words": sizes, "again": again}
-
-
-def _long_runs(units: DataFrame, min_words: int) -> DataFrame:
-    """For each document that has any, its runs of adjacent ``units`` with at least ``min_words``."""
-    in_order = Window.partitionBy("document").orderBy("start")
-    opens_run = ~F.lag("end").over(in_order).eqNullSafe(F.col("start"))
-    numbered = units.withColumn("opens", opens_run).withColumn("run", F.count_if("opens").over(in_order))
-    span = F.struct(F.min("start").alias("start"), F.max("end").alias("end"))
-    n_words = F.sum("n_words").alias("n_words")
-    runs = numbered.groupBy("document", "run").agg(span.alias("span"), n_words).where(F.col("n_words") >= min_words)
-    return runs.groupBy("document").agg(F.sort_array(F.collect_list("span")).alias("removed"), n_words)
-
-
-def _without(texts: pa.Array, spans: pa.Array) -> Columns:
-    return {"text": [_cut(text, own) if own else text for text, own in zip(texts.to_pylist(), spans.to_pylist())]}
-
-
-def _cut(text: str, spans: Sequence[dict[str, int]]) -> str:
-    starts, ends = [0, *(span["end"] for span in spans)], [*(span["start"] for span in spans), len(text)]
-    return "".join(text[start:end] for start, end in zip(starts, ends))
+
+
+def _seen_before(digests: Sequence[bytes]) -> Iterator[bool]:
+    firsts = {}
+    return (firsts.setdefault(digest, number) < number for number, digest in enumerate(digests))
+
+
+def _cut_units(texts: pa.Array, numbers: pa.Array, unit: Unit, min_words: int) -> Columns:
+    texts, rows = texts.to_pylist(), np.flatnonzero(numbers.is_valid())
+    removed, n_words = [[] for _ in texts], [0] * len(texts)
+    for row, stretches in zip(rows, unit.stretches([texts[row] for row in rows], min_words)):
+        removed[row], n_words[row] = stretches.runs(numbers[row].values.to_numpy(), min_words)
+    cleaned = [_without(text, spans) if spans else text for text, spans in zip(texts, removed)]
+    return {"text": cleaned, "removed": removed, "n_removed_words": n_words}
+
+
+def _without(text: str, spans: Sequence[tuple[int, int]]) -> str:
+    starts, ends = zip(*spans)
+    return "".join(text[end:start] for end, start in zip([0, *ends], [*starts, len(text)]))

@@ -1,13 +1,15 @@
 import random
 import re
-from itertools import groupby
+from itertools import groupby, pairwise
 
 import pytest
 from pyspark.sql import functions as F
 
 from deadhead.llm.repeats import remove_repeats
+from deadhead.llm.units import UNITS as UNIT_KINDS
+from deadhead.llm.words import plain_words
 from tests.builders import values
-from tests.llm.corpus import in_order, odd_rows, prose, table, with_clashes
+from tests.llm.corpus import ODD_TEXTS, in_order, odd_rows, prose, table, with_clashes
 
 UNITS = {"line": r"[^\n]+\n*", "paragraph": r"(?s).+?(?:\n\n+|$(?!\n))"}
 
@@ -49,3 +51,38 @@ def test_the_rank_picks_who_keeps_a_text_with_ties_keeping_it_and_null_last(spar
     docs = table(spark, [(doc_id, prose(1)) for doc_id in (None, 1, 4, 5)])
     cleaned = remove_repeats(docs, rank=-F.floor(F.col("doc_id") / 2))
     assert values(cleaned, "doc_id", "text") == [(None, ""), (1, ""), (4, prose(1)), (5, prose(1))]
+
+
+def test_every_copy_of_51_words_is_found_however_it_is_punctuated(spark):
+    draw = random.Random(3)
+
+    def words(seed, size, stops):
+        bare = re.findall(r"\w+", prose(seed, size, "de"))
+        return " ".join(word + "." * (draw.random() < stops) for word in bare)
+
+    rows, places = [], {}
+    for n in range(150):
+        stops = (0, 0.03, 0.1)[n % 3]
+        passage = words(n, 51, stops)
+        for doc_id, copy in ((n, passage), (1000 + n, passage.upper())):
+            before = words(2000 + doc_id, draw.randrange(40), stops) + " "
+            rows.append((doc_id, f"{before}{copy} {words(4000 + doc_id, draw.randrange(40), stops)}"))
+            places[doc_id] = range(len(before), len(before) + len(copy))
+    for doc_id, spans, n_words in values(remove_repeats(table(spark, rows)), "doc_id", "removed", "n_removed_words"):
+        middles = [(start + end) // 2 in places[doc_id] for start, end in spans]
+        assert (middles, n_words >= 20) == (([True], True) if doc_id >= 1000 else ([], False))
+
+
+def test_short_sentences_that_each_occur_elsewhere_make_no_repeated_passage(spark):
+    sentences = [prose(n, 6) for n in range(10)]
+    rows = [*enumerate(sentences), (10, " ... ".join(sentences)), (11, " ".join(sentences) + "\n* * *")]
+    assert values(remove_repeats(table(spark, rows)), "doc_id", "text") == [*rows[:-1], (11, "")]
+
+
+def test_units_add_up_to_the_text_and_owe_nothing_to_other_texts():
+    unit = UNIT_KINDS["sentence"]
+    texts = [prose(1, 500).replace(".", ",").replace("\n", " "), *(text or "" for text in ODD_TEXTS), "la " * 99]
+    for text, borders in zip(texts, unit.borders(texts), strict=True):
+        pieces = [text[start:end] for start, end in pairwise(borders)]
+        assert [borders] == unit.borders([text]) and "".join(pieces) == text
+        assert all(piece and len(plain_words(piece)) <= unit.max_words for piece in pieces)
