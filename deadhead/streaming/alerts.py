@@ -93,6 +93,10 @@ class GapAlertsStream(_AuditStream):
     def store(self, rows: DataFrame, batch: int) -> None:
         bucket = F.pmod(F.hash("driver_name"), _DRIVER_BUCKETS)
         new = self.legs.upsert(self._audited(rows).withColumn("driver_bucket", bucket), batch)
+        if batch == 0:
+            # The first legs, often a large backlog, have no stored neighbours to look for.
+            self._audit_again(new, self.standing_alerts(before=batch), batch)
+            return
         weeks, buckets = new.agg(F.collect_set(new.week_start.cast("string")), F.collect_set("driver_bucket")).first()
         if weeks:
             legs = self.legs.read().where(is_among("week_start", weeks) & F.col("driver_bucket").isin(buckets))

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from deadhead.operators.sequences import MAX_SLICES_SETTING, MIN_SLICE_ROWS_SETTING
+from deadhead.session import STARTUP_SETTINGS
 from tests.awkward import write_awkward_tables
 
 
@@ -13,7 +14,7 @@ from tests.awkward import write_awkward_tables
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
     """A session in a zone whose clocks skip 02:00 to 03:00 on 2024-03-10, which no result may notice."""
     settings = {
-        "spark.ui.enabled": "false",
+        **STARTUP_SETTINGS,
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
         # The suite runs thousands of tiny jobs, so the JVM is told to spend little time on compiling.
@@ -21,7 +22,6 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     session = SparkSession.builder.master("local[*]").config(map=settings).getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
