@@ -138,6 +138,11 @@ def test_the_weeks_that_stand_out_are_often_those_that_payroll_found_wrong(spark
     is_wrong = weeks.verdict == "wrong"
     assert is_wrong[weeks.is_unusual].mean() > 2 * is_wrong[~weeks.is_unusual].mean()
 
+    later = weeks[weeks.week_start.astype(str) >= "2024-02-04"]
+    wrong, right = (later.score[later.verdict == verdict].to_numpy() for verdict in ("wrong", "right"))
+    area_under_roc = (wrong[:, None] > right).mean()
+    assert area_under_roc > 0.65
+
 
 def test_every_driver_week_gets_a_finite_score(spark, awkward_tables):
     scores = unusual_driver_weeks(spark, awkward_tables).toArrow()
