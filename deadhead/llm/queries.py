@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deadhead.llm.decontamination import find_leaks, flag_leaks
+from deadhead.llm.decontamination import LeakRules, find_leaks, flag_leaks
 from deadhead.llm.documents import read_table
 from deadhead.llm.licenses import FAMILY_NOTICES, scan_licenses
 from deadhead.llm.lm_scoring import score_documents
@@ -24,6 +24,11 @@ def training_mix(docs: DataFrame) -> Mix:
     return Mix(docs, cyclic_weights([5, 2, 1]), budget=1.5, max_epochs=2)
 
 
+def leaks_of_benchmark(docs: DataFrame, folder: str) -> DataFrame:
+    """The production search for the table ``benchmark``: whole items, rewordings, and quotations of 13 words."""
+    return find_leaks(docs, read_table(docs.sparkSession, folder, "benchmark"), LeakRules(min_quoted_words=13))
+
+
 def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
     """The words that the training mix takes from each document, beside its source's size and target."""
     return training_mix(read_table(spark, folder, "documents")).allocation()
@@ -109,4 +114,4 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each document holds an item of the table ``benchmark``, with the evidence."""
     docs = read_table(spark, folder, "documents")
-    return flag_leaks(docs, find_leaks(docs, read_table(spark, folder, "benchmark")))
+    return flag_leaks(docs, leaks_of_benchmark(docs, folder))

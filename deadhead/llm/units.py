@@ -30,7 +30,7 @@ class Stretches(NamedTuple):
         return [xxh3_128_digest(self.plain[start:end]) for start, end in zip(*self.plain_bytes.tolist())]
 
     def runs(self, numbers: np.ndarray, min_words: int) -> tuple[list[tuple[int, int]], int]:
-        """The spans of at least ``min_words`` that the stretches of sorted ``numbers`` cover, and their words in all."""
+        """The spans of at least ``min_words`` that the stretches of sorted ``numbers`` cover, and their word count."""
         starts, ends = self.code_points
         apart = starts[numbers[1:]] > ends[numbers[:-1]]
         firsts, lasts = numbers[np.append(True, apart)], numbers[np.append(apart, True)]

@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from deadhead.llm.decontamination import common_subsequence, drop_leaks, find_leaks, flag_leaks
+from deadhead.llm.decontamination import LeakRules, common_subsequence, drop_leaks, find_leaks, flag_leaks
 from deadhead.llm.documents import read_table
 from deadhead.llm.latent import as_passages, fit_latent_space
 from deadhead.llm.queries import benchmark_leaks
@@ -58,6 +58,15 @@ def test_a_loose_rewording_counts_only_with_its_answer(spark):
     assert values(leaks, "document.doc_id", "answered") == [(1, True)]
 
 
+def test_a_long_quotation_is_a_leak_but_a_short_one_is_not(spark):
+    def quoting(first_id, size):
+        return [(first_id + n, planted(" ".join(text.split()[n % 9 :][:size]), n)) for n, text in ITEMS[25:]]
+
+    docs = table(spark, quoting(0, 24) + quoting(100, 10) + CLEAN)
+    leaks = find_leaks(docs, table(spark, ITEMS, BENCHMARK), LeakRules(min_quoted_words=13))
+    assert values(leaks, "document.doc_id", "item_id") == [(n, n) for n, _ in ITEMS[25:]]
+
+
 def test_the_sample_corpus_is_flagged_just_where_a_search_for_every_item_finds_one(spark, sample_tables):
     def spelled(name):
         rows = read_table(spark, sample_tables / "sf0.01", name).collect()
