@@ -8,10 +8,6 @@ STARTUP_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Micro-batches and iterations repeat their plans. These two let them reuse the compiled code: by default only
-    # 100 classes are kept, and each copy of the session compiles its own through a class loader of its own.
-    "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 # Settings that apply unless ``spark-submit`` or the cluster's defaults make them.
