@@ -107,8 +107,11 @@ def token_shards(
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's text without the passages that earlier text already has, and where those stood."""
-    return remove_repeats(read_table(spark, folder, "documents").select("doc_id", "text"))
+    """Each document's text without the passages and lines that earlier text already has, and where those stood.
+
+    Lines of one or two words recur by chance, so they go only as part of a passage.
+    """
+    return remove_repeats(read_table(spark, folder, "documents").select("doc_id", "text"), min_line_words=3)
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:

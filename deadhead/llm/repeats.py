@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -11,16 +12,21 @@ from pyspark.sql import functions as F
 from deadhead.llm.batches import Columns, map_slices, positions_within, text_function
 from deadhead.llm.documents import text_or_empty, unused_name, with_fields
 from deadhead.llm.shuffles import attach
-from deadhead.llm.units import UNITS, Unit
+from deadhead.llm.units import UNITS, Spans, Unit
 from deadhead.workspace import materialize, scratch_tables
 
 _LAST_RANK = 2**63 - 1
 _HASHED = "owner long, rank long, number int, digest binary, again boolean"
-_CLEANED = "text string, removed array<struct<start: int, end: int>>, n_removed_words long"
+_SPANS = "array<struct<start: int, end: int>>"
+_CLEANED = f"text string, removed {_SPANS}, n_removed_words long, removed_lines {_SPANS}"
 
 
 def remove_repeats(
-    docs: DataFrame, unit: str = "sentence", min_words: int = 20, rank: str | Column = "doc_id"
+    docs: DataFrame,
+    unit: str = "sentence",
+    min_words: int = 20,
+    rank: str | Column = "doc_id",
+    min_line_words: int | None = None,
 ) -> DataFrame:
     """Cut out of each ``text`` what an earlier document, or the same document earlier, already says.
 
@@ -31,14 +37,20 @@ def remove_repeats(
     every copy of a passage of over 50 words is found, however it is punctuated, and at most 31 words at its two
     ends stay; see `Unit`.
 
-    ``text`` is replaced, and so are any columns named like the new ones: ``removed``, the spans cut as ``start`` and
-    exclusive ``end`` in code points of the original text, and ``n_removed_words``. A null text stays null, and a text
-    that is all repeats loses all its words. A null rank is the last. Documents that tie in rank, as repeated rows do,
-    take nothing from each other. No row is ever dropped, and an empty table gives an empty result.
+    With ``min_line_words``, each whole line of at least so many words is hashed as well, and its later copies go
+    whatever stands around them. This removes boilerplate lines and short texts that make no passage of ``min_words``.
+
+    ``text`` is replaced, and so are any columns named like the new ones. ``removed`` has the passages cut, as ``start``
+    and exclusive ``end`` in code points of the original text. ``removed_lines`` has the lines cut in the same form,
+    and these may overlap the passages. ``n_removed_words`` counts each word cut once. A null text stays null, and a
+    text that is all repeats loses all its words. A null rank is the last. Documents that tie in rank, as repeated rows
+    do, take nothing from each other. No row is ever dropped, and an empty table gives an empty result.
     """
     if unit not in UNITS:
         raise ValueError(f"The unit must be one of {', '.join(UNITS)}")
-    settings = {"unit": UNITS[unit], "min_words": min_words}
+    if unit == "paragraph" and min_line_words is not None:
+        raise ValueError("Whole lines can be hashed only beside the units line and sentence")
+    settings = {"unit": UNITS[unit], "min_words": min_words, "min_line_words": min_line_words}
     owner, rank = F.xxhash64("doc_id", "text"), F.coalesce(rank, F.lit(_LAST_RANK)).cast("long")
     texts = docs.select(owner.alias("owner"), rank.alias("rank"), text_or_empty())
     # Hashing the texts a second time is cheaper than storing a row for every unit.
@@ -57,9 +69,9 @@ def remove_repeats(
     return with_fields(marked, clean("text", F.col(cut).numbers)).drop(cut)
 
 
-def _hash_units(batch: pa.RecordBatch, unit: Unit, min_words: int) -> Columns:
+def _hash_units(batch: pa.RecordBatch, unit: Unit, min_words: int, min_line_words: int | None) -> Columns:
     """A row for each stretch. It travels by its ``number`` alone, from which its offsets are found again later."""
-    digests = [own.digests() for own in unit.stretches(batch["text"].to_pylist(), min_words)]
+    digests = [own.digests() for own in unit.stretches(batch["text"].to_pylist(), min_words, min_line_words)]
     counts = np.array([len(own) for own in digests])
     rows = np.repeat(np.arange(len(batch)), counts)
     return {
@@ -76,15 +88,16 @@ def _seen_before(digests: Sequence[bytes]) -> Iterator[bool]:
     return (firsts.setdefault(digest, number) < number for number, digest in enumerate(digests))
 
 
-def _cut_units(texts: pa.Array, numbers: pa.Array, unit: Unit, min_words: int) -> Columns:
+def _cut_units(texts: pa.Array, numbers: pa.Array, unit: Unit, min_words: int, min_line_words: int | None) -> Columns:
     texts, rows = texts.to_pylist(), np.flatnonzero(numbers.is_valid())
-    removed, n_words = [[] for _ in texts], [0] * len(texts)
-    for row, stretches in zip(rows, unit.stretches([texts[row] for row in rows], min_words)):
-        removed[row], n_words[row] = stretches.runs(numbers[row].values.to_numpy(), min_words)
-    cleaned = [_without(text, spans) if spans else text for text, spans in zip(texts, removed)]
-    return {"text": cleaned, "removed": removed, "n_removed_words": n_words}
+    passages, lines, n_words = [[] for _ in texts], [[] for _ in texts], [0] * len(texts)
+    for row, stretches in zip(rows, unit.stretches([texts[row] for row in rows], min_words, min_line_words)):
+        passages[row], lines[row], n_words[row] = stretches.cuts(numbers[row].values.to_numpy(), min_words)
+        texts[row] = _without(texts[row], sorted(passages[row] + lines[row]))
+    return {"text": texts, "removed": passages, "n_removed_words": n_words, "removed_lines": lines}
 
 
-def _without(text: str, spans: Sequence[tuple[int, int]]) -> str:
-    starts, ends = zip(*spans)
-    return "".join(text[end:start] for end, start in zip([0, *ends], [*starts, len(text)]))
+def _without(text: str, spans: Spans) -> str:
+    """What lies outside the sorted ``spans``, which may overlap."""
+    ends = accumulate((end for _, end in spans), max, initial=0)
+    return "".join(text[end:start] for end, start in zip(ends, [*(start for start, _ in spans), len(text)]))

@@ -15,6 +15,9 @@ from deadhead.llm.words import plain_words
 
 # From this code point on, Unicode holds little but ideographs and syllables, so all are weighed like it.
 _LAST_WEIGHED = 0x3400
+_LINE_END = re.compile(r"\n\s*")
+
+Spans = list[tuple[int, int]]
 
 
 class Stretches(NamedTuple):
@@ -24,19 +27,35 @@ class Stretches(NamedTuple):
     words: np.ndarray
     plain_bytes: np.ndarray
     plain: bytes  # The text's plain words, each followed by a space.
+    first_line: int  # The stretches from this number on are whole lines, hashed beside the others.
 
     def digests(self) -> list[bytes]:
-        """A 128-bit digest of each stretch's words."""
-        return [xxh3_128_digest(self.plain[start:end]) for start, end in zip(*self.plain_bytes.tolist())]
-
-    def runs(self, numbers: np.ndarray, min_words: int) -> tuple[list[tuple[int, int]], int]:
-        """The spans of at least ``min_words`` that the stretches of sorted ``numbers`` cover, and their word count."""
+        """A 128-bit digest of each stretch's words. Lines have a seed of their own, so they match only lines."""
+        words = [self.plain[start:end] for start, end in zip(*self.plain_bytes.tolist())]
+        lines = (xxh3_128_digest(line, seed=1) for line in words[self.first_line :])
+        return [*map(xxh3_128_digest, words[: self.first_line]), *lines]
+
+    def cuts(self, numbers: np.ndarray, min_words: int) -> tuple[Spans, Spans, int]:
+        """The passages of at least ``min_words`` and the lines that sorted ``numbers`` cover, and their word count."""
+        is_line = numbers >= self.first_line
+        passages, lines = self._runs(numbers[~is_line], min_words), [(line, line) for line in numbers[is_line]]
+        covered = np.zeros(self.words.max(), bool)
+        for first, last in passages + lines:
+            covered[self.words[0, first] : self.words[1, last]] = True
+        return self._spans(passages), self._spans(lines), int(covered.sum())
+
+    def _runs(self, numbers: np.ndarray, min_words: int) -> list[tuple[int, int]]:
+        """The first and last of each run of stretches that touch and together have ``min_words``."""
+        if not len(numbers):
+            return []
         starts, ends = self.code_points
         apart = starts[numbers[1:]] > ends[numbers[:-1]]
         firsts, lasts = numbers[np.append(True, apart)], numbers[np.append(apart, True)]
-        sizes = self.words[1, lasts] - self.words[0, firsts]
-        long = sizes >= min_words
-        return list(zip(starts[firsts[long]].tolist(), ends[lasts[long]].tolist())), int(sizes[long].sum())
+        long = self.words[1, lasts] - self.words[0, firsts] >= min_words
+        return list(zip(firsts[long], lasts[long]))
+
+    def _spans(self, runs: Sequence[tuple[int, int]]) -> Spans:
+        return [(self.code_points.item(0, first), self.code_points.item(1, last)) for first, last in runs]
 
 
 @dataclass(frozen=True)
@@ -52,8 +71,11 @@ class Unit:
     end: re.Pattern
     max_words: int | None = None
 
-    def stretches(self, texts: Sequence[str], min_words: int) -> Iterator[Stretches]:
-        """For each text, its units; with ``max_words``, the fewest units from each one on that have ``min_words``."""
+    def stretches(self, texts: Sequence[str], min_words: int, min_line_words: int | None = None) -> Iterator[Stretches]:
+        """For each text, its units; with ``max_words``, the fewest units from each one on that have ``min_words``.
+
+        With ``min_line_words``, its lines of at least so many words follow. No unit may then span several lines.
+        """
         for text, borders in zip(texts, self.borders(texts)):
             plain = [b" ".join([*plain_words(text[start:end]), b""]) for start, end in pairwise(borders)]
             words = np.cumsum([0, *(unit.count(b" ") for unit in plain)])
@@ -65,8 +87,13 @@ class Unit:
             else:
                 firsts = np.arange(len(plain))
                 ends = firsts + 1
+            first_line = len(firsts)
+            if min_line_words is not None:
+                lines = np.searchsorted(borders, [0, *(match.end() for match in _LINE_END.finditer(text)), len(text)])
+                long = np.diff(words[lines]) >= max(min_line_words, 1)
+                firsts, ends = np.append(firsts, lines[:-1][long]), np.append(ends, lines[1:][long])
             offsets = np.array([borders, words, np.cumsum([0, *map(len, plain)])])
-            yield Stretches(*offsets[:, np.stack([firsts, ends])], b"".join(plain))
+            yield Stretches(*offsets[:, np.stack([firsts, ends])], b"".join(plain), first_line)
 
     def borders(self, texts: Sequence[str]) -> list[list[int]]:
         """For each text, the code points at which its units start, and then its length."""
@@ -83,7 +110,7 @@ class Unit:
 
 UNITS = {
     "paragraph": Unit(re.compile(r"\n[^\S\n]*\n\s*")),
-    "line": Unit(re.compile(r"\n\s*")),
+    "line": Unit(_LINE_END),
     "sentence": Unit(re.compile(r"[.!?]\s+|[\n。！？]\s*"), max_words=16),
 }
 

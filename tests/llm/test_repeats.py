@@ -5,6 +5,7 @@ from itertools import groupby, pairwise
 import pytest
 from pyspark.sql import functions as F
 
+from deadhead.llm.queries import repeated_passages
 from deadhead.llm.repeats import remove_repeats
 from deadhead.llm.units import UNITS as UNIT_KINDS
 from deadhead.llm.words import plain_words
@@ -79,6 +80,35 @@ def test_short_sentences_that_each_occur_elsewhere_make_no_repeated_passage(spar
     assert values(remove_repeats(table(spark, rows)), "doc_id", "text") == [*rows[:-1], (11, "")]
 
 
+def test_later_copies_of_short_lines_and_short_texts_are_cut(spark, tmp_path):
+    # Boilerplate, made up for the test.
+    texts = ["Share this page\nThank you", "Own words.\nSHARE this page!\nThank you", "Share this page"]
+    texts += ["Do share this page", "Back to top\nBack to top"]
+    table(spark, list(enumerate(texts))).write.parquet(str(tmp_path / "documents.parquet"))
+    cleaned = repeated_passages(spark, str(tmp_path)).orderBy("doc_id").collect()
+    assert [row.text for row in cleaned] == [texts[0], "Own words.\nThank you", "", texts[3], "Back to top\n"]
+    assert [row.removed_lines for row in cleaned] == [[], [(11, 28)], [(0, 15)], [], [(12, 23)]]
+    assert [(row.removed, row.n_removed_words) for row in cleaned] == [([], n) for n in (0, 3, 3, 0, 3)]
+
+
+def test_lines_go_as_in_one_pass_through_the_corpus_and_leave_the_passage_marks_alone(spark):
+    draw = random.Random(5)
+    lines = [prose(n, 1 + n % 30) for n in range(90)]
+    texts = ["".join(draw.choice(lines) + draw.choice(["\n", "\r\n\n", " "]) for _ in range(n % 7)) for n in range(90)]
+    docs, seen, expected = table(spark, list(enumerate(texts))), set(), []
+    for doc_id, passages in values(remove_repeats(docs), "doc_id", "removed"):
+        text, copies = texts[doc_id], []
+        for line in re.finditer(UNITS["line"], text):
+            words = tuple(plain_words(line[0]))
+            if words in seen and len(words) >= 3:
+                copies.append(line.span())
+            seen.add(words)
+        rest = "".join(letter for at, letter in enumerate(text) if not any(a <= at < b for a, b in passages + copies))
+        expected.append((doc_id, rest, passages, copies, len(plain_words(text)) - len(plain_words(rest))))
+    cleaned = remove_repeats(docs, min_line_words=3)
+    assert values(cleaned, "doc_id", "text", "removed", "removed_lines", "n_removed_words") == expected
+
+
 def test_units_add_up_to_the_text_and_owe_nothing_to_other_texts():
     unit = UNIT_KINDS["sentence"]
     texts = [prose(1, 500).replace(".", ",").replace("\n", " "), *(text or "" for text in ODD_TEXTS), "la " * 99]
