@@ -2,6 +2,7 @@
 
 import hashlib
 import math
+import zlib
 from functools import partial
 
 import numpy as np
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from deadhead.llm.batches import Batches, Columns, map_slices, sum_over_tasks, text_function, text_slices
 from deadhead.llm.documents import text_or_empty
-from deadhead.llm.log_bilinear import END, RARE, LogBilinear, Shape
+from deadhead.llm.log_bilinear import END, LogBilinear, Shape
 from deadhead.llm.words import Words, split_words
 from deadhead.workspace import materialize
 
@@ -39,8 +40,9 @@ def score_documents(
     Tokens are the words between ASCII white space, with A to Z lower-cased, and then one end token. The result has
     ``doc_id``, ``held_out``, ``n_tokens``, ``n_known`` (those seen in training), ``train_tokens``, and the text's log10
     probability under each model: ``base_score`` with add-one counts, and ``score`` with the log-bilinear model. The
-    most frequent words are that model's units. The others share one unit in proportion to their add-one counts, so
-    both models are normalised over all training tokens plus one unknown token.
+    most frequent words are that model's units. All others are spread by hash over classes, each a unit that its words
+    share in proportion to their add-one counts. Both models are normalised over all training tokens plus one unknown
+    token. A word not seen in training gets that token's count, and is otherwise scored like the words of its class.
 
     Counts are exact for the whole vocabulary: up to ``head_words`` frequent words are looked up inside the tasks, and
     all others by a join, in which no key has more than one in ``head_words`` of the training tokens. The model sees
@@ -50,8 +52,8 @@ def score_documents(
     A null text is empty and has only the end token. A null ``held_out`` is false. Ids may be null or repeat, each row
     counts and is scored, and other columns are ignored. Without training rows both scores are 0.
     """
-    if not _FIRST_WORD_UNIT <= shape.far_units <= shape.units <= 1 << 16:
-        raise ValueError("A model has from 2 to 65,536 units, and no more far units than units")
+    if not _FIRST_WORD_UNIT <= shape.far_units <= shape.units < shape.units + shape.classes <= 1 << 16:
+        raise ValueError("A model needs 2 <= far_units <= units, a class, and at most 65,536 units and classes in all")
     held_out = F.coalesce(held_out, F.lit(False)).alias("held_out")
     texts = docs.select(F.col("doc_id").cast("long"), held_out, text_or_empty())
     tallies = map_slices(texts.where("NOT held_out").select("text"), _count_tokens, "token string, n long")
@@ -60,9 +62,10 @@ def score_documents(
     n_tokens, n_distinct, n_ends = (total or 0 for total in totals)
     mass = n_tokens + n_distinct + 1
     head = _head(counts, head_words)
-    unigram = _unigram(n_ends, head["n"].to_numpy()[: shape.units - _FIRST_WORD_UNIT], mass)
+    shape = shape._replace(units=min(shape.units, len(head) + _FIRST_WORD_UNIT))
+    unigram = _unigram(counts, n_ends, head[: shape.units - _FIRST_WORD_UNIT], shape.classes)
 
-    encoded = map_slices(texts, partial(_encode, head=head, n_ends=n_ends, n_units=len(unigram)), _ENCODED)
+    encoded = map_slices(texts, partial(_encode, head=head, n_ends=n_ends, shape=shape), _ENCODED)
     encoded = materialize(encoded.withColumn("row", F.monotonically_increasing_id()))
     weights = _train(encoded.where("NOT held_out"), unigram, shape, syncs, seed)
 
@@ -114,19 +117,31 @@ def _head(counts: DataFrame, size: int) -> pa.Table:
     return head.sort_by([("n", "descending"), ("token", "ascending")]).combine_chunks()
 
 
-def _unigram(n_ends: int, word_counts: np.ndarray, mass: int) -> np.ndarray:
-    """The add-one probability of each unit."""
-    masses = np.concatenate([[n_ends, 0], word_counts]) + 1.0
-    masses[RARE] += max(mass - masses.sum(), 0)
+def _classes(tokens: pa.Array, n_classes: int) -> np.ndarray:
+    """The class of each token, by a checksum that Spark computes alike."""
+    return np.fromiter(map(zlib.crc32, tokens.cast(pa.binary()).to_numpy(zero_copy_only=False)), np.int64) % n_classes
+
+
+def _unigram(counts: DataFrame, n_ends: int, single: pa.Table, n_classes: int) -> np.ndarray:
+    """The add-one probability of each unit: the end, `RARE`, the ``single`` words, and the classes of all others."""
+    classes = counts.where(F.col("token") != _END_TOKEN).groupBy(F.crc32("token") % n_classes)
+    totals = dict(classes.agg(F.sum(F.col("n") + 1)).collect())
+    words = single["n"].to_numpy() + 1
+    taken = np.bincount(_classes(single["token"], n_classes), words, n_classes)
+    # The unknown token's count is shared out, so that no unit is impossible.
+    unknown = 1 / (n_classes + 1)
+    others = np.array([totals.get(index, 0) for index in range(n_classes)]) - taken + unknown
+    masses = np.concatenate([[n_ends + 1, unknown], words, others])
     return masses / masses.sum()
 
 
-def _encode(batch: pa.RecordBatch, head: pa.Table, n_ends: int, n_units: int) -> Columns:
+def _encode(batch: pa.RecordBatch, head: pa.Table, n_ends: int, shape: Shape) -> Columns:
     """Each text as units, with its base score's terms for head words, and its ``tail``: the tokens to look up yet."""
     words = _words_of(batch)
     ranks = pc.index_in(words.vocabulary, head["token"]).fill_null(len(head)).to_numpy()[words.codes]
     in_head = ranks < len(head)
-    units = np.where(ranks + _FIRST_WORD_UNIT < n_units, ranks + _FIRST_WORD_UNIT, RARE)
+    classes = _classes(words.vocabulary, shape.classes)[words.codes]
+    units = np.where(ranks + _FIRST_WORD_UNIT < shape.units, ranks + _FIRST_WORD_UNIT, shape.units + classes)
     units = np.insert(units, np.cumsum(words.counts), END).astype("<u2")
     n_head = np.bincount(words.rows[in_head], minlength=len(batch))
     tail_ends = np.cumsum(words.counts - n_head)

@@ -11,7 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-# The first two units. `END` also stands before the start of a text, and `RARE` for every word without a unit.
+# The first two units. `END` also stands before the start of a text, and `RARE` learns what all classes have in common.
 END, RARE = 0, 1
 
 _STEP_TOKENS = 4096
@@ -22,11 +22,15 @@ _CONTEXTS_PER_PRODUCT = 256
 
 
 class Shape(NamedTuple):
-    """A model's size. Two places back, only the first ``far_units`` units are told apart."""
+    """A model's size: ``units`` for `END`, `RARE` and single words, then ``classes`` units for all other words.
+
+    Two places back, the single words beyond the first ``far_units`` units are spread over the classes too.
+    """
 
     units: int = 4096
     far_units: int = 1024
     dimension: int = 16
+    classes: int = 1024
 
 
 class LogBilinear:
@@ -34,7 +38,9 @@ class LogBilinear:
 
     def __init__(self, unigram: np.ndarray, shape: Shape, weights: np.ndarray | None = None, seed: int = 0):
         units, dimension = len(unigram), shape.dimension
-        self._unigram, self._far_units = unigram, min(shape.far_units, units)
+        self._unigram, self._classes = unigram, slice(shape.units, None)
+        self._far_unit = _far_unit_table(units, shape)
+        self._far_units, self._far_column = np.unique(self._far_unit, return_inverse=True)
         self._shapes = [(units, dimension)] * 2 + [(dimension, dimension)] * 2 + [(units,)]
         # A new array rather than a copy: on a dtype that has been through pickle, ``np.add.at`` is far slower.
         self.weights = np.zeros(sum(map(np.prod, self._shapes)), np.float32)
@@ -47,12 +53,20 @@ class LogBilinear:
         self._squares = np.full_like(self.weights, 10.0)
 
     def train(self, units: np.ndarray, random: np.random.Generator) -> None:
-        """Take Adagrad steps over ``units``, which are whole texts end to end, seeing each position once."""
+        """Take Adagrad steps over ``units``, which are whole texts end to end, seeing each position once.
+
+        A class takes the step of all classes together as well as its own, so what they share is learned only once.
+        """
         examples = self._examples(units)[:, random.permutation(len(units))]
         for start in range(0, len(units), _STEP_TOKENS):
             gradient = self.gradient(examples[:, start : start + _STEP_TOKENS], random)
+            for table in self._by_unit(gradient):
+                table[RARE] += table[self._classes].sum(axis=0)
             self._squares += gradient * gradient
-            self.weights += _LEARNING_RATE * gradient / np.sqrt(self._squares)
+            step = _LEARNING_RATE * gradient / np.sqrt(self._squares)
+            for table in self._by_unit(step):
+                table[self._classes] += table[RARE]
+            self.weights += step
 
     def gradient(self, examples: np.ndarray, random: np.random.Generator) -> np.ndarray:
         """The gradient of the log-likelihood of telling each example's unit from noise drawn from the unigram.
@@ -91,7 +105,7 @@ class LogBilinear:
         The exponential of an affinity is a factor of the near unit times a factor of the far one, so the sums for
         all contexts together are one matrix product.
         """
-        far, far_peaks = _scaled_exp(self._context[: self._far_units] @ self._far @ self._target.T)
+        far, far_peaks = _scaled_exp(self._context[self._far_units] @ self._far @ self._target.T)
         prior = self._bias + np.log(self._unigram, dtype=np.float32)
         blocks = []
         for start in range(0, len(self._context), _CONTEXTS_PER_PRODUCT):
@@ -108,19 +122,32 @@ class LogBilinear:
             far, near, real = examples[:, start : start + _STEP_TOKENS]
             predicted = from_near.take(near, axis=0) + from_far.take(far, axis=0)
             affinity = np.einsum("td,td->t", predicted, self._target.take(real, axis=0)) + self._bias[real]
-            ratios[start : start + _STEP_TOKENS] = affinity - log_normalisers[near, far]
+            ratios[start : start + _STEP_TOKENS] = affinity - log_normalisers[near, self._far_column[far]]
         return ratios
 
     def _examples(self, units: np.ndarray) -> np.ndarray:
         padded = np.concatenate([[END, END], units])
         far, near, real = padded[:-2], padded[1:-1], padded[2:]
-        return np.stack([np.select([near == END, far < self._far_units], [END, far], RARE), near, real])
+        return np.stack([np.where(near == END, END, self._far_unit[far]), near, real])
+
+    def _by_unit(self, flat: np.ndarray) -> Sequence[np.ndarray]:
+        context, target, _, _, bias = self._parts(flat)
+        return context, target, bias
 
     def _parts(self, flat: np.ndarray) -> Sequence[np.ndarray]:
         ends = np.cumsum(list(map(np.prod, self._shapes)))
         return [part.reshape(shape) for part, shape in zip(np.split(flat, ends[:-1]), self._shapes)]
 
 
+def _far_unit_table(n_units: int, shape: Shape) -> np.ndarray:
+    """For each unit, the unit that stands for it two places back."""
+    table = np.arange(n_units)
+    classes = table[shape.units :] if n_units > shape.units else np.array([RARE])
+    words = table[shape.far_units : shape.units]
+    words[:] = classes[words % len(classes)]
+    return table
+
+
 def _chance_real(affinity: np.ndarray) -> np.ndarray:
     """The model's belief that a unit came from the text rather than from the noise."""
     return 0.5 + 0.5 * np.tanh(0.5 * (affinity - np.float32(np.log(_NOISE_SAMPLES))))

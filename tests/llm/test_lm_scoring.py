@@ -60,6 +60,29 @@ def test_the_model_learns_word_order_that_the_unigram_cannot_see(spark):
     assert ordered.score < 1500 * math.log10(0.5)
 
 
+@pytest.mark.parametrize("head_words", [0, 100])
+def test_the_model_learns_the_order_of_words_that_have_no_unit_of_their_own(spark, head_words):
+    words = [f"wört{position % 20}" for position in range(1500)]
+    rows = [(n, " ".join(words)) for n in range(1, 200)] + [(0, " ".join(random.Random(0).sample(words, 1500)))]
+    shape = Shape(units=2, far_units=2, dimension=8)
+    scored = score_documents(table(spark, rows), F.col("doc_id") < 2, shape, head_words)
+    shuffled, ordered = scored.where("held_out").orderBy("doc_id").collect()
+    assert shuffled.score < ordered.base_score < 2 * ordered.score < 0
+
+
+def test_classes_are_told_apart_two_places_back_and_their_probabilities_add_up_to_one():
+    generator, n_units = np.random.default_rng(0), SMALL.units + 10
+    unigram = generator.dirichlet(np.ones(n_units))
+    model = LogBilinear(unigram, SMALL._replace(classes=10))
+    model.train(np.append(2 + np.arange(30_001) % (n_units - 2), END), generator)
+    normalisers, outcomes = model.log_normalisers(), set()
+    for far in (5, 30, 31, 45, 46):
+        ratios = [model.log_ratios(np.array([far, 47, unit]), normalisers)[-1] for unit in range(n_units)]
+        assert unigram @ np.exp(ratios) == pytest.approx(1, abs=1e-4)
+        outcomes.add(tuple(ratios))
+    assert len(outcomes) == 5
+
+
 def test_without_training_rows_every_score_is_zero(spark):
     scored = score_documents(table(spark, [(1, "some words"), (2, None)]), F.lit(True), syncs=1)
     assert values(scored) == [(n, True, size, 0, 0, 0.0, pytest.approx(0, abs=1e-6)) for n, size in ((1, 3), (2, 1))]
