@@ -23,6 +23,7 @@ _CLASS_OF_CATEGORY = {"L": "letter", "M": "letter", "N": "digit", "P": "punctuat
 # From this code point on, Unicode holds little but ideographs, so all are classed like it.
 _LAST_CLASSED = 0x20000
 _SHARE_STEPS = 1000
+_PROFILES_PER_BLOCK = 128
 
 _VERDICT = """
     n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, base_failed boolean,
@@ -67,13 +68,12 @@ def fit_profiles(
     common_words: int = 16,
     common_word_length: int = 5,
     min_documents: int = 5,
-    max_languages: int = 512,
 ) -> list[LanguageProfile]:
     """Learn a profile for each ``lang`` from all documents that pass the base rules, in one scan.
 
     Character shares are medians over documents, which junk does not move. The common words are the most frequent
-    words of up to ``common_word_length`` characters. Profiles are made for the ``max_languages`` largest languages
-    that have ``min_documents``, and never for null.
+    words of up to ``common_word_length`` characters. Every language that has ``min_documents`` gets a profile,
+    however many there are, and null never does.
     """
     tally = partial(_tally, rules=rules, classes=_class_table(), word_length=common_word_length)
     labelled = docs.where(F.isnotnull("lang")).select("lang", text_or_empty())
@@ -93,7 +93,7 @@ def fit_profiles(
         common = counts.where(F.isnotnull("word")).withColumn("rank", rank).where(F.col("rank") <= common_words)
         lists = common.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("word", "n"))).alias("common"))
         known = languages.where(F.col("n_documents") >= min_documents).join(lists, "lang", "left")
-        return [_profile(row) for row in known.orderBy(F.desc("n_documents"), "lang").head(max_languages)]
+        return [_profile(row) for row in known.orderBy(F.desc("n_documents"), "lang").collect()]
 
 
 def assess_quality(
@@ -192,7 +192,21 @@ def _assess(
 def _nearest_profile(
     words: Words, characters: np.ndarray, profiles: Sequence[LanguageProfile]
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each text, the index of the nearest profile and its divergence from it in characters and in words."""
+    """For each text, the index of the nearest profile and its divergence from it in characters and in words.
+
+    Profiles are compared a block at a time, so the tables of counts do not grow with the number of languages.
+    """
+    nearest, least = _nearest_in_block(words, characters, profiles[:_PROFILES_PER_BLOCK])
+    for start in range(_PROFILES_PER_BLOCK, len(profiles), _PROFILES_PER_BLOCK):
+        index, divergences = _nearest_in_block(words, characters, profiles[start : start + _PROFILES_PER_BLOCK])
+        nearer = divergences.sum(axis=0) < least.sum(axis=0)
+        nearest, least = np.where(nearer, start + index, nearest), np.where(nearer, divergences, least)
+    return nearest, *least
+
+
+def _nearest_in_block(
+    words: Words, characters: np.ndarray, profiles: Sequence[LanguageProfile]
+) -> tuple[np.ndarray, np.ndarray]:
     listed = sorted({word for profile in profiles for word in profile.common_words})
     column_of = {word: column for column, word in enumerate(listed)}
     n_texts, width = len(characters), len(listed) + 1
@@ -205,7 +219,7 @@ def _nearest_profile(
         divergences[0, index] = jensen_shannon(characters, profile.char_shares)
         divergences[1, index] = jensen_shannon(histogram, profile.word_shares)
     nearest = divergences.sum(axis=0).argmin(axis=0)
-    return nearest, *divergences[:, nearest, np.arange(n_texts)]
+    return nearest, divergences[:, nearest, np.arange(n_texts)]
 
 
 def _count_repeat_words(words: Words) -> np.ndarray:

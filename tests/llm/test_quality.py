@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from deadhead.llm.documents import read_table
-from deadhead.llm.quality import assess_quality, jensen_shannon, keep_good_documents
+from deadhead.llm.quality import QualityRules, assess_quality, jensen_shannon, keep_good_documents
 from deadhead.llm.queries import quality_rules
 from tests.builders import values
 from tests.llm.corpus import in_order, odd_rows, prose, table, with_clashes
@@ -46,6 +46,19 @@ def test_junk_is_rejected_by_its_distance_while_wrong_or_missing_labels_cost_not
     assert values(kept, "doc_id", "kept") == [(row[0], "kept") for row in CLEAN + relabelled]
 
 
+def test_the_smallest_of_many_languages_is_judged_by_its_own_profile(spark, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 1000})
+    others = [(n, prose(n % 7, 300), f"lang{n // 7}") for n in range(7 * 520)]
+    smallest = [(9000 + n, prose(n, 300, "de"), "zz") for n in range(5)]
+    # A keyword list and a wrongly labelled text, made up for the test.
+    keywords = " ".join(word for word in prose(9, 200, "de").split() if len(word) > 5)
+    docs = table(spark, [*others, *smallest, (9005, prose(5, 300, "de"), "lang0"), (9006, keywords, "zz")])
+    # The characters may be anything, so only the common words can reject a text.
+    assessed = assess_quality(docs, QualityRules(max_char_distance=1)).where("doc_id >= 9000")
+    verdicts = values(assessed, "doc_id", "kept", "nearest_lang")
+    assert verdicts == [(9000 + n, n < 6, "zz") for n in range(7)]
+
+
 def test_without_profiles_the_base_rules_decide_alone(spark):
     assessed = assess_quality(table(spark, [(1, prose(1), "en"), (2, None, "en")]))
     assert values(assessed, "doc_id", "kept", "nearest_lang", "char_distance") == [
