@@ -33,6 +33,19 @@ def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Batc
     return (batch[part] for batch in batches for part in slices(batch[column]))
 
 
+def blocks(batches: Iterable[pa.RecordBatch], n_bytes: int) -> Iterator[list[pa.RecordBatch]]:
+    """Gather consecutive ``batches`` until they hold ``n_bytes``."""
+    block, size = [], 0
+    for batch in batches:
+        block.append(batch)
+        size += batch.nbytes
+        if size >= n_bytes:
+            yield block
+            block, size = [], 0
+    if block:
+        yield block
+
+
 def map_tasks(rows: DataFrame, function: Callable[[Batches], Iterable[Columns]], schema: str) -> DataFrame:
     """``mapInArrow`` for a ``function`` that yields plain columns, which are converted to ``schema``."""
     arrow_schema = to_arrow_schema(as_struct(schema))

@@ -1,11 +1,12 @@
 """Files that tasks write themselves, committed through temporary names and a manifest."""
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,6 +34,14 @@ class Folder:
         return file_system.open_input_file(f"{path}/{name}")
 
 
+def stored_batches(files: Iterable[str], batch_rows: int) -> Iterator[pa.RecordBatch]:
+    """Stream a table in the shared folder through a task. ``files`` are its ``inputFiles``."""
+    for file in files:
+        file_system, path = FileSystem.from_uri(file)
+        with file_system.open_input_file(path) as stream:
+            yield from pq.ParquetFile(stream).iter_batches(batch_rows, use_threads=False)
+
+
 def locate(spark: SparkSession, path: str) -> Folder:
     """The folder that Spark means by ``path``."""
     file_system, location = hadoop_path(spark, path)

@@ -2,7 +2,9 @@
 
 import random
 from itertools import product
+from pathlib import Path
 
+import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
@@ -58,3 +60,11 @@ def with_clashes(rows: DataFrame, *names: str) -> DataFrame:
 def in_order(rows) -> list[tuple]:
     """``rows`` sorted as `tests.builders.values` sorts them."""
     return sorted(map(tuple, rows), key=lambda row: [(value is not None, value) for value in row])
+
+
+def corpus_sql(sql: str, folder: Path) -> pa.Table:
+    """The result of ``sql`` over the tables ``documents`` and ``embeddings`` in ``folder``."""
+    with duckdb.connect() as database:
+        for name in ("documents", "embeddings"):
+            database.read_parquet(str(folder / f"{name}.parquet")).create_view(name)
+        return database.sql(sql).to_arrow_table()
