@@ -3,8 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deadhead.llm.collocations import find_collocations, top_collocations
 from deadhead.llm.decontamination import LeakRules, find_leaks, flag_leaks
 from deadhead.llm.documents import read_table
+from deadhead.llm.exact_copies import Archive, mark_copies
 from deadhead.llm.licenses import FAMILY_NOTICES, scan_licenses
 from deadhead.llm.lm_scoring import score_documents
 from deadhead.llm.mixing import Mix, cyclic_weights
@@ -118,3 +120,23 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each document holds an item of the table ``benchmark``, with the evidence."""
     docs = read_table(spark, folder, "documents")
     return flag_leaks(docs, leaks_of_benchmark(docs, folder))
+
+
+def top_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's 2,000 most cohesive phrases of two or three words, with the counts behind their scores."""
+    top = top_collocations(find_collocations(read_table(spark, folder, "documents")), limit=2000)
+    return top.select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
+
+
+def exact_copies(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """For each document, the largest id among those with its text, and how many they are.
+
+    Larger ids take precedence, so the upper half of the range of ids is archived first, with its index in ``output``,
+    by default a new shared folder. Then every document is looked up, and those that the archive lacks are grouped.
+    """
+    docs = read_table(spark, folder, "documents")
+    low, high = docs.agg(F.min("doc_id"), F.max("doc_id")).first()
+    upper_half = docs.where(F.col("doc_id") > ((low or 0) + (high or 0)) // 2)
+    marked = mark_copies(docs, Archive.indexed(upper_half, output or new_folder(spark, "digest-index")))
+    text_sha256 = F.lower(F.hex("digest")).alias("text_sha256")
+    return marked.select("document.doc_id", "keep_id", "group_size", "kept", text_sha256)
