@@ -1,7 +1,7 @@
 """Quality rules: length and repetition, then the Jensen-Shannon distance to a language's usual make-up."""
 
 import unicodedata
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cache, partial
 from typing import NamedTuple
@@ -13,9 +13,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deadhead.llm.batches import Columns, map_slices, text_function
-from deadhead.llm.documents import text_or_empty, with_fields
+from deadhead.llm.documents import text_or_empty, unused_name, with_fields
+from deadhead.llm.shuffles import attach
 from deadhead.llm.words import WHITE_SPACE, Words, split_words
-from deadhead.workspace import scratch_tables
+from deadhead.workspace import materialize, scratch_tables
 
 SYMBOLS = "#*$%&|<>"
 CHARACTER_CLASSES = ("space", "symbol", "stop", "capital", "letter", "digit", "punctuation", "other")
@@ -23,7 +24,8 @@ _CLASS_OF_CATEGORY = {"L": "letter", "M": "letter", "N": "digit", "P": "punctuat
 # From this code point on, Unicode holds little but ideographs, so all are classed like it.
 _LAST_CLASSED = 0x20000
 _SHARE_STEPS = 1000
-_PROFILES_PER_BLOCK = 128
+# Labels that name no language: the special codes of ISO 639, and what detectors write when they fail.
+NO_LANGUAGE = ("und", "mul", "mis", "zxx", "un", "unk", "unknown", "")
 
 _VERDICT = """
     n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, base_failed boolean,
@@ -57,9 +59,20 @@ class LanguageProfile(NamedTuple):
     """What ordinary text in one language is made of."""
 
     lang: str
-    char_shares: np.ndarray  # By `CHARACTER_CLASSES`.
-    common_words: list[str]
-    word_shares: np.ndarray  # By ``common_words``, then the share of all other words.
+    char_shares: Sequence[float]  # By `CHARACTER_CLASSES`.
+    common_words: Sequence[str]
+    word_shares: Sequence[float]  # By ``common_words``, then the share of all other words.
+
+
+class Profiles(NamedTuple):
+    """The ``references``, which any text may resemble, and a stored table of ``others``, each for its own label only.
+
+    Up to ``max_broadcast`` others are sent to every task. If there are more, the texts are joined to them.
+    """
+
+    references: Sequence[LanguageProfile]
+    others: DataFrame | None = None
+    max_broadcast: int = 10_000
 
 
 def fit_profiles(
@@ -68,15 +81,17 @@ def fit_profiles(
     common_words: int = 16,
     common_word_length: int = 5,
     min_documents: int = 5,
-) -> list[LanguageProfile]:
+    reference_share: float = 0.05,
+) -> Profiles:
     """Learn a profile for each ``lang`` from all documents that pass the base rules, in one scan.
 
     Character shares are medians over documents, which junk does not move. The common words are the most frequent
     words of up to ``common_word_length`` characters. Every language that has ``min_documents`` gets a profile,
-    however many there are, and null never does.
+    however many there are; null and the labels in `NO_LANGUAGE` never do. A few junk texts can make a profile, so only
+    languages with ``reference_share`` of these documents become references, which also bounds their number.
     """
     tally = partial(_tally, rules=rules, classes=_class_table(), word_length=common_word_length)
-    labelled = docs.where(F.isnotnull("lang")).select("lang", text_or_empty())
+    labelled = docs.where(~F.lower(_label()).isin(*NO_LANGUAGE)).select(_label(), text_or_empty())
     tallies = map_slices(labelled, tally, "lang string, word string, class long, share long, n long")
     with scratch_tables() as keep:
         counts = keep(tallies.groupBy("lang", "word", "class", "share").agg(F.sum("n").alias("n")))
@@ -93,28 +108,36 @@ def fit_profiles(
         common = counts.where(F.isnotnull("word")).withColumn("rank", rank).where(F.col("rank") <= common_words)
         lists = common.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("word", "n"))).alias("common"))
         known = languages.where(F.col("n_documents") >= min_documents).join(lists, "lang", "left")
-        return [_profile(row) for row in known.orderBy(F.desc("n_documents"), "lang").collect()]
+        profiles = keep(known.select("n_documents", *_profile_columns()))
+        is_major = F.col("n_documents") >= reference_share * languages.select(F.sum("n_documents")).scalar()
+        major = profiles.where(is_major).orderBy(F.desc("n_documents"), "lang").drop("n_documents").collect()
+        return Profiles([LanguageProfile(*row) for row in major], materialize(profiles.where(~is_major)))
 
 
 def assess_quality(
-    docs: DataFrame, rules: QualityRules = QualityRules(), profiles: Sequence[LanguageProfile] | None = None
+    docs: DataFrame, rules: QualityRules = QualityRules(), profiles: Profiles | None = None
 ) -> DataFrame:
     """Add each document's counts, ``base_failed``, its distances to the ``nearest_lang`` and the verdict ``kept``.
 
-    ``docs`` needs ``text`` and ``lang``; ``profiles`` default to `fit_profiles` on them. Texts are never shuffled.
-    A document is compared with the profile nearest to it, so a wrong label costs it nothing. If its own language is
-    null or has no profile, only its characters are tested. Without any profile the distances are null and the
-    base rules decide alone. A null text is empty, and so too short. Every row, repeated or not, gets one result,
-    and result columns replace input columns of the same name.
+    ``docs`` needs ``text`` and ``lang``; ``profiles`` default to `fit_profiles` on them. A document is judged by the
+    nearest among the references and its own language's profile, the first in that order if they tie. So a wrong or
+    missing label costs a text in a major language nothing, and a label given to junk excuses no text but its own.
+
+    Without any profile to compare with, the distances are null and the base rules decide alone. A null text is empty,
+    and so too short, and a long one is judged whole. Every row, repeated or not, gets one result, an empty table gives
+    an empty result, and result columns replace input columns of the same name.
     """
-    return with_fields(docs, _verdict(docs, rules, profiles))
+    own = unused_name(docs, "profile")
+    return with_fields(*_verdict(docs, own, rules, profiles)).drop(own)
 
 
 def keep_good_documents(
-    docs: DataFrame, rules: QualityRules = QualityRules(), profiles: Sequence[LanguageProfile] | None = None
+    docs: DataFrame, rules: QualityRules = QualityRules(), profiles: Profiles | None = None
 ) -> DataFrame:
     """The rows that `assess_quality` keeps, with their columns unchanged."""
-    return docs.where(_verdict(docs, rules, profiles).kept)
+    own = unused_name(docs, "profile")
+    rows, verdict = _verdict(docs, own, rules, profiles)
+    return rows.where(verdict.kept).drop(own)
 
 
 def jensen_shannon(counts: np.ndarray, shares: np.ndarray) -> np.ndarray:
@@ -127,17 +150,40 @@ def _entropy(shares: np.ndarray) -> np.ndarray:
     return -(shares * np.log2(np.where(shares > 0, shares, 1))).sum(axis=-1)
 
 
-def _verdict(docs: DataFrame, rules: QualityRules, profiles: Sequence[LanguageProfile] | None) -> Column:
-    profiles = fit_profiles(docs, rules) if profiles is None else profiles
-    assess = partial(_assess, rules=rules, classes=_class_table(), profiles=profiles)
-    return text_function(assess, _VERDICT)(text_or_empty(), F.col("lang").cast("string"))
+def _label() -> Column:
+    return F.col("lang").cast("string").alias("lang")
+
+
+def _verdict(docs: DataFrame, own: str, rules: QualityRules, profiles: Profiles | None) -> tuple[DataFrame, Column]:
+    """``docs``, if need be with their ``own`` profiles, and the column of their verdicts."""
+    references, others, max_broadcast = profiles or fit_profiles(docs, rules)
+    assess = text_function(partial(_assess, rules=rules, classes=_class_table(), references=references), _VERDICT)
+    n_others = others.count() if others else 0
+    if not n_others:
+        return docs, assess(text_or_empty())
+    key = F.struct(_label())
+    keyed = others.select(key.alias("key"), F.struct(*LanguageProfile._fields).alias("profile"))
+    if n_others <= max_broadcast:
+        rows = docs.join(F.broadcast(keyed.select(F.struct("*").alias(own))), key == F.col(own).key, "left")
+    else:
+        labels = docs.groupBy(key.alias("key")).agg(F.count("*").alias("n_rows"))
+        rows = attach(docs, key, materialize(labels.join(keyed, "key", "left")), own, F.col("text"))
+    return rows, assess(text_or_empty(), F.col(own).profile)
 
 
-def _profile(language) -> LanguageProfile:
-    common = dict(language.common or ())
-    words = np.array([*common.values(), language.n_words - sum(common.values())]) / max(language.n_words, 1)
-    characters = np.array(language.medians) / max(sum(language.medians), 1)
-    return LanguageProfile(language.lang, characters, list(common), words)
+def _profile_columns() -> list[Column | str]:
+    """A `LanguageProfile`, from a language's ``medians``, its ``common`` words and its ``n_words``."""
+
+    def added(counts: Column) -> Column:
+        return F.aggregate(counts, F.lit(0.0), lambda total, count: total + count)
+
+    def shares(counts: Column) -> Column:
+        return F.transform(counts, lambda count: count / F.greatest(added(counts), F.lit(1)))
+
+    common = F.coalesce("common", F.array())
+    words = F.array_append(common.n.cast("array<double>"), F.col("n_words") - added(common.n))
+    values = (shares(F.col("medians")), common.word, shares(words))
+    return ["lang", *(value.alias(name) for name, value in zip(LanguageProfile._fields[1:], values))]
 
 
 def _tally(batch: pa.RecordBatch, rules: QualityRules, classes: np.ndarray, word_length: int) -> Columns:
@@ -162,19 +208,27 @@ def _tally(batch: pa.RecordBatch, rules: QualityRules, classes: np.ndarray, word
 
 
 def _assess(
-    texts: pa.Array, langs: pa.Array, rules: QualityRules, classes: np.ndarray, profiles: Sequence[LanguageProfile]
+    texts: pa.Array,
+    own: pa.StructArray | None = None,
+    *,
+    rules: QualityRules,
+    classes: np.ndarray,
+    references: Sequence[LanguageProfile],
 ) -> Columns:
     words, strings = split_words(texts), texts.to_pylist()
     characters = _count_characters(strings, classes)
     n_chars, n_repeat_words = characters.sum(axis=1), _count_repeat_words(words)
     base_failed = rules.fails_base(words.counts, n_repeat_words)
 
-    names = pa.array([profile.lang for profile in profiles], pa.string())
-    nearest, by_chars, by_words = _nearest_profile(words, characters, profiles)
-    unmeasured = (words.counts == 0) | (not profiles)
+    nearest, least = np.full(len(texts), None), np.full((2, len(texts)), np.inf)
+    for lang, divergences in _divergences(words, characters, references, own):
+        nearer = divergences.sum(axis=0) < least.sum(axis=0)
+        nearest, least = np.where(nearer, lang, nearest), np.where(nearer, divergences, least)
+    unmeasured = (words.counts == 0) | np.isinf(least[0])
+    by_chars, by_words = np.where(unmeasured, 0, least)
     odd_chars = by_chars > rules.max_char_distance**2 + rules.char_slack / np.maximum(n_chars, 1)
     odd_words = by_words > rules.max_word_distance**2 + rules.word_slack / np.maximum(words.counts, 1)
-    words_tested = (words.counts >= rules.min_words_for_word_test) & np.array(pc.is_in(langs, names))
+    words_tested = words.counts >= rules.min_words_for_word_test
     return {
         "n_words": words.counts,
         "word_chars": n_chars - characters[:, CHARACTER_CLASSES.index("space")],
@@ -183,43 +237,45 @@ def _assess(
         "n_repeat_words": n_repeat_words,
         "base_failed": base_failed,
         "kept": ~(base_failed | odd_chars | (odd_words & words_tested)),
-        "nearest_lang": names.take(pa.array(nearest, mask=unmeasured)),
+        "nearest_lang": pa.array(nearest, pa.string(), mask=unmeasured),
         "char_distance": pa.array(np.sqrt(by_chars), mask=unmeasured),
         "word_distance": pa.array(np.sqrt(by_words), mask=unmeasured),
     }
 
 
-def _nearest_profile(
-    words: Words, characters: np.ndarray, profiles: Sequence[LanguageProfile]
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each text, the index of the nearest profile and its divergence from it in characters and in words.
-
-    Profiles are compared a block at a time, so the tables of counts do not grow with the number of languages.
-    """
-    nearest, least = _nearest_in_block(words, characters, profiles[:_PROFILES_PER_BLOCK])
-    for start in range(_PROFILES_PER_BLOCK, len(profiles), _PROFILES_PER_BLOCK):
-        index, divergences = _nearest_in_block(words, characters, profiles[start : start + _PROFILES_PER_BLOCK])
-        nearer = divergences.sum(axis=0) < least.sum(axis=0)
-        nearest, least = np.where(nearer, start + index, nearest), np.where(nearer, divergences, least)
-    return nearest, *least
-
-
-def _nearest_in_block(
-    words: Words, characters: np.ndarray, profiles: Sequence[LanguageProfile]
-) -> tuple[np.ndarray, np.ndarray]:
-    listed = sorted({word for profile in profiles for word in profile.common_words})
-    column_of = {word: column for column, word in enumerate(listed)}
-    n_texts, width = len(characters), len(listed) + 1
-    columns = pc.index_in(words.vocabulary, pa.array(listed, pa.string())).fill_null(len(listed)).to_numpy()
-    counts = np.bincount(words.rows * width + columns[words.codes], minlength=n_texts * width).reshape(-1, width)
-    divergences = np.zeros((2, max(len(profiles), 1), n_texts))
-    for index, profile in enumerate(profiles):
-        common = counts[:, [column_of[word] for word in profile.common_words]]
-        histogram = np.column_stack([common, words.counts - common.sum(axis=1)])
-        divergences[0, index] = jensen_shannon(characters, profile.char_shares)
-        divergences[1, index] = jensen_shannon(histogram, profile.word_shares)
-    nearest = divergences.sum(axis=0).argmin(axis=0)
-    return nearest, divergences[:, nearest, np.arange(n_texts)]
+def _divergences(
+    words: Words, characters: np.ndarray, references: Sequence[LanguageProfile], own: pa.StructArray | None
+) -> Iterator[tuple[str | np.ndarray, np.ndarray]]:
+    """For each reference, then for the texts' ``own`` profiles: the language, and each text's two divergences."""
+
+    def measure(profile: LanguageProfile, common: np.ndarray, texts: slice, part: slice) -> np.ndarray:
+        histogram = _count_common(words.codes[part], words.counts[texts], common)
+        pairs = (characters[texts], profile.char_shares), (histogram, profile.word_shares)
+        return np.array([jensen_shannon(counts, np.array(shares)) for counts, shares in pairs])
+
+    rows = np.flatnonzero(own.is_valid()) if own is not None else []
+    profiles = [*references, *(LanguageProfile(**own[row].as_py()) for row in rows)]
+    listed = pa.array([word for profile in profiles for word in profile.common_words], pa.string())
+    ends = np.cumsum([len(profile.common_words) for profile in profiles], dtype=np.int64)
+    coded = list(zip(profiles, np.split(pc.index_in(listed, words.vocabulary).fill_null(-1).to_numpy(), ends)))
+    for profile, common in coded[: len(references)]:
+        yield profile.lang, measure(profile, common, slice(None), slice(None))
+    langs, divergences = np.full(len(characters), None), np.full((2, len(characters)), np.inf)
+    starts = np.append(0, np.cumsum(words.counts))
+    for row, (profile, common) in zip(rows, coded[len(references) :]):
+        text = slice(row, row + 1)
+        langs[text], divergences[:, text] = profile.lang, measure(profile, common, text, slice(*starts[row : row + 2]))
+    yield langs, divergences
+
+
+def _count_common(codes: np.ndarray, lengths: np.ndarray, common: np.ndarray) -> np.ndarray:
+    """For texts of ``lengths``, how often each of the ``common`` codes is among their ``codes``, then all others."""
+    places = np.flatnonzero(np.isin(codes, common, kind="table"))
+    rows, order = np.searchsorted(np.cumsum(lengths), places, side="right"), np.argsort(common)
+    columns, width = order[np.searchsorted(common, codes[places], sorter=order)], len(common) + 1
+    counts = np.bincount(rows * width + columns, minlength=len(lengths) * width).reshape(-1, width)
+    counts[:, -1] = lengths - counts.sum(axis=1)
+    return counts
 
 
 def _count_repeat_words(words: Words) -> np.ndarray:

@@ -1,11 +1,22 @@
+import math
 import re
+import statistics
+import unicodedata
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pytest
 
 from deadhead.llm.documents import read_table
-from deadhead.llm.quality import QualityRules, assess_quality, jensen_shannon, keep_good_documents
+from deadhead.llm.quality import (
+    CHARACTER_CLASSES,
+    QualityRules,
+    assess_quality,
+    fit_profiles,
+    jensen_shannon,
+    keep_good_documents,
+)
 from deadhead.llm.queries import quality_rules
 from tests.builders import values
 from tests.llm.corpus import in_order, odd_rows, prose, table, with_clashes
@@ -46,17 +57,76 @@ def test_junk_is_rejected_by_its_distance_while_wrong_or_missing_labels_cost_not
     assert values(kept, "doc_id", "kept") == [(row[0], "kept") for row in CLEAN + relabelled]
 
 
-def test_the_smallest_of_many_languages_is_judged_by_its_own_profile(spark, configure):
+def test_the_smallest_of_many_languages_is_judged_by_its_own_profile_but_is_no_reference(spark, configure):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 1000})
     others = [(n, prose(n % 7, 300), f"lang{n // 7}") for n in range(7 * 520)]
     smallest = [(9000 + n, prose(n, 300, "de"), "zz") for n in range(5)]
     # A keyword list and a wrongly labelled text, made up for the test.
     keywords = " ".join(word for word in prose(9, 200, "de").split() if len(word) > 5)
-    docs = table(spark, [*others, *smallest, (9005, prose(5, 300, "de"), "lang0"), (9006, keywords, "zz")])
+    docs = table(spark, [*others, *smallest, (9005, keywords, "zz"), (9006, prose(5, 300, "de"), "lang0")])
     # The characters may be anything, so only the common words can reject a text.
-    assessed = assess_quality(docs, QualityRules(max_char_distance=1)).where("doc_id >= 9000")
-    verdicts = values(assessed, "doc_id", "kept", "nearest_lang")
-    assert verdicts == [(9000 + n, n < 6, "zz") for n in range(7)]
+    rules, profiles = QualityRules(max_char_distance=1), fit_profiles(docs)
+    assert not profiles.references and profiles.others.count() == 521
+    for max_broadcast in (521, 520):
+        assessed = assess_quality(docs, rules, profiles._replace(max_broadcast=max_broadcast))
+        verdicts = values(assessed.where("doc_id >= 9000"), "doc_id", "kept", "nearest_lang")
+        assert verdicts == [*((9000 + n, n < 5, "zz") for n in range(6)), (9006, False, "lang0")]
+
+
+def keyword_list(seed):
+    """Junk made up for the test, which only the common words tell from prose."""
+    return " ".join(word for word in prose(seed, 300).split() if len(word) > 5)
+
+
+@pytest.mark.parametrize("label", ["und", "xx"])
+def test_junk_under_a_label_of_its_own_excuses_no_other_junk(spark, label):
+    clean = [(n, prose(n, 80), "en") for n in range(120)]
+    junk = [(200 + n, keyword_list(n), label) for n in range(5)]
+    junk += [(300, keyword_list(7), "en"), (301, keyword_list(8), None), (302, keyword_list(9), "rare")]
+    kept = keep_good_documents(table(spark, clean + junk), QualityRules(max_char_distance=1))
+    assert values(kept.where("lang IS DISTINCT FROM 'xx'"), "doc_id") == [(n,) for n in range(120)]
+
+
+def plain_classes(text):
+    named = {"space": " \t\n\v\f\r", "symbol": "#*$%&|<>", "stop": ".,"}
+    by_category = {"Lu": "capital", "L": "letter", "M": "letter", "N": "digit", "P": "punctuation"}
+    counts = Counter()
+    for letter, count in Counter(text).items():
+        category = unicodedata.category(letter)
+        general = by_category.get(category) or by_category.get(category[0], "other")
+        counts[next((name for name, members in named.items() if letter in members), general)] += count
+    return [counts[name] for name in CHARACTER_CLASSES]
+
+
+def plain_distances(text, examples):
+    def distance(*histograms):
+        one, other = ([count / sum(counts) for count in counts] for counts in histograms)
+        return math.sqrt(sum(p * math.log2(2 * p / sum(pair)) for pair in zip(one, other) for p in pair if p) / 2)
+
+    def histogram(words):
+        return [*(words[word] for word in common), words.total() - sum(words[word] for word in common)]
+
+    shares = [[1000 * count // len(example) for count in plain_classes(example)] for example in examples]
+    usual = Counter(" ".join(examples).split())
+    common = sorted((word for word in usual if len(word) <= 5), key=lambda word: (-usual[word], word))[:16]
+    by_words = distance(histogram(Counter(text.split())), histogram(usual))
+    return distance(plain_classes(text), list(map(statistics.median, zip(*shares)))), by_words
+
+
+def test_distances_and_verdicts_equal_a_plain_version(spark):
+    rows = [(n, prose(n, 60 + 9 * n, "de" if n < 6 else "en"), "de" if n < 6 else "en") for n in range(30)]
+    judged = [prose(50, 300, "de"), prose(51, 300).upper(), keyword_list(52)]
+    rows += [(40 + n, text, lang) for n, (text, lang) in enumerate(product(judged, ["en", "de", None]))]
+    docs = table(spark, rows)
+    assessed = assess_quality(docs, profiles=fit_profiles(docs, reference_share=0.5))
+    examples = {lang: [row[1] for row in rows if row[2] == lang] for lang in ("en", "de")}
+    for row in assessed.collect():
+        distances = {lang: plain_distances(row.text, examples[lang]) for lang in ("en", row.lang or "en")}
+        nearest = min(distances, key=lambda lang: math.hypot(*distances[lang]))
+        chars, words = distances[nearest]
+        kept = chars**2 <= 0.15**2 + 20 / len(row.text) and words**2 <= 0.2**2 + 5 / len(row.text.split())
+        assert (row.nearest_lang, row.kept) == (nearest, kept)
+        assert (row.char_distance, row.word_distance) == pytest.approx((chars, words), abs=1e-6)
 
 
 def test_without_profiles_the_base_rules_decide_alone(spark):
