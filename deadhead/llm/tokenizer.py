@@ -1,9 +1,10 @@
 """Turning texts into token ids with a published vocabulary: tiktoken ranks, a tokenizers file or SentencePiece."""
 
 import base64
+import heapq
 import os
 import re
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from pathlib import Path
 from typing import NamedTuple, Self
@@ -14,8 +15,9 @@ DEFAULT_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 # How byte-level BPE vocabularies split a text before merging.
 _SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _END_OF_TEXT = "<|endoftext|>"
-_CHUNK_CHARS = 1 << 16
-_UP_TO_LAST_WORD_END = re.compile(r".*\S(?=[ \t\r\n])", re.DOTALL)
+_CHUNK_CHARS = 1 << 14
+# The split pattern always ends a piece before white space, and between a letter or digit and punctuation.
+_PIECE_END = re.compile(r"\S(?=[ \t\r\n])|[^\W_](?=[!-/:-@\[-`{-~，。])")
 
 
 class Encoder(NamedTuple):
@@ -36,6 +38,8 @@ class Vocabulary:
     @classmethod
     def from_file(cls, path: str | Path | None = None) -> Self:
         """Read ``path``, by default `DEFAULT_VOCABULARY` in the folder that ``TOKENIZER_DIR`` names."""
+        if not path and "TOKENIZER_DIR" not in os.environ:
+            raise ValueError(f"Name a vocabulary file, or set TOKENIZER_DIR to the folder of {DEFAULT_VOCABULARY}")
         path = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY))
         return cls(path.name, path.read_bytes())
 
@@ -48,6 +52,7 @@ class Vocabulary:
 
 
 def _load_ranks(content: bytes) -> Encoder:
+    import regex
     import tiktoken
 
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, content.splitlines())}
@@ -55,8 +60,19 @@ def _load_ranks(content: bytes) -> Encoder:
     special = {_END_OF_TEXT: max(ranks.values()) + 1}
     encoding = tiktoken.Encoding("ranks", pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
+    def encode_short(text: str) -> np.ndarray:
+        return encoding.encode_to_numpy(text, disallowed_special=())
+
+    def encode_chunk(chunk: str) -> Iterator[np.ndarray]:
+        if len(chunk) <= 2 * _CHUNK_CHARS:
+            yield encode_short(chunk)
+            return
+        # Only such a chunk can hold a giant piece, on which tiktoken takes quadratic time or overflows its stack.
+        for piece in regex.findall(_SPLIT_PATTERN, chunk):
+            yield encode_short(piece) if len(piece) <= _CHUNK_CHARS else _merge_pairs(piece.encode(), ranks)
+
     def encode(text: str) -> np.ndarray:
-        return np.concatenate([encoding.encode_to_numpy(chunk, disallowed_special=()) for chunk in _chunks(text)])
+        return np.concatenate([ids for chunk in _chunks(text) for ids in encode_chunk(chunk)])
 
     return Encoder(encode, encoding.eot_token, encoding.n_vocab)
 
@@ -81,14 +97,35 @@ def _load_pieces(content: bytes) -> Encoder:
 
 
 def _chunks(text: str) -> Iterator[str]:
-    """The whole text in chunks that end where a word does, which no token crosses.
-
-    Only a run of `_CHUNK_CHARS` without a word's end is cut elsewhere, as merging it would take quadratic time.
-    """
+    """The whole text in chunks, each running to the first end of a piece after `_CHUNK_CHARS`. No token crosses one."""
     start = 0
-    while len(text) - start > _CHUNK_CHARS:
-        words = _UP_TO_LAST_WORD_END.match(text, start, start + _CHUNK_CHARS)
-        end = words.end() if words else start + _CHUNK_CHARS
-        yield text[start:end]
-        start = end
+    while last := _PIECE_END.search(text, start + _CHUNK_CHARS):
+        yield text[start : last.end()]
+        start = last.end()
     yield text[start:]
+
+
+def _merge_pairs(piece: bytes, ranks: Mapping[bytes, int]) -> np.ndarray:
+    """Byte-pair encoding with a heap: the neighbours that make the token of least rank merge first, leftmost first."""
+    size, offers = len(piece), []
+    # For each start of a token, the starts of its neighbours. A start that has been merged away has no next one.
+    before, after = list(range(-1, size)), [*range(1, size + 1), None]
+
+    def rank_at(start: int) -> int | None:
+        return ranks.get(piece[start : after[after[start]]]) if after[start] not in (None, size) else None
+
+    def offer(start: int) -> None:
+        if (rank := rank_at(start)) is not None:
+            heapq.heappush(offers, rank * size + start)
+
+    for start in range(size):
+        offer(start)
+    while offers:
+        rank, start = divmod(heapq.heappop(offers), size)
+        if rank_at(start) == rank:
+            middle = after[start]
+            after[start], after[middle] = after[middle], None
+            before[after[start]] = start
+            offer(before[start])
+            offer(start)
+    return np.array([ranks[piece[start:end]] for start, end in enumerate(after) if end], np.uint32)

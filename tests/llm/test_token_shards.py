@@ -85,3 +85,20 @@ def test_a_long_text_gets_the_same_ids_in_chunks_as_whole(monkeypatch):
     whole = encoder.encode(text).tolist()
     monkeypatch.setattr(tokenizer, "_CHUNK_CHARS", 50)
     assert encoder.encode(text).tolist() == whole
+
+
+UNSPACED = {
+    "commas": ",".join(prose(2, 36_000).split()),
+    "one word": "".join(filter(str.isalpha, prose(3, 600, "de"))),
+    "ideographs": "".join(chr(0x4E00 + number * number % 700) for number in range(900)),
+    "runs": "a" + " " * 333 + "\n" * 333 + "'s" + "=" * 777 + "'s" + "1234567" * 99 + "x" * 555,
+}
+
+
+@pytest.mark.parametrize("name", UNSPACED)
+def test_a_text_without_word_ends_gets_the_ids_of_the_whole_text_too(monkeypatch, name):
+    encoder = Vocabulary.from_file().load()
+    monkeypatch.setattr(tokenizer, "_CHUNK_CHARS", 10**9)
+    whole = encoder.encode(UNSPACED[name]).tolist()
+    monkeypatch.setattr(tokenizer, "_CHUNK_CHARS", 50)
+    assert encoder.encode(UNSPACED[name]).tolist() == whole
