@@ -30,15 +30,17 @@ def remove_repeats(
 ) -> DataFrame:
     """Cut out of each ``text`` what an earlier document, or the same document earlier, already says.
 
-    Units are compared by a 128-bit digest of their `plain_words`, over the whole corpus. Of equal units, the first
+    Units are compared over the whole corpus by a 128-bit digest, in which case, Unicode form, white space and sentence
+    punctuation don't count, but every other symbol does. A long text is cut up whole. Of equal units, the first
     in the document of least ``rank`` (a whole number) stays. The others go wherever they follow each other for at
     least ``min_words``, so a short phrase that recurs by chance is left alone; 1 removes every repeat. Lines find
     only passages that fill whole lines, while their sentences also find a passage pasted into a line. By default,
     every copy of a passage of over 50 words is found, however it is punctuated, and at most 31 words at its two
     ends stay; see `Unit`.
 
-    With ``min_line_words``, each whole line of at least so many words is hashed as well, and its later copies go
-    whatever stands around them. This removes boilerplate lines and short texts that make no passage of ``min_words``.
+    With ``min_line_words``, each whole line of at least so many words, or of 48 characters, is hashed as well, and its
+    later copies go whatever stands around them. This removes boilerplate lines and short texts that make no passage of
+    ``min_words``. In scripts without spaces, each character counts as a word.
 
     ``text`` is replaced, and so are any columns named like the new ones. ``removed`` has the passages cut, as ``start``
     and exclusive ``end`` in code points of the original text. ``removed_lines`` has the lines cut in the same form,

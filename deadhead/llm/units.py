@@ -1,21 +1,19 @@
 """Cutting texts into the units that are hashed to find repeats: paragraphs, lines, or the sentences of lines."""
 
 import re
-import zlib
+import unicodedata
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
-from functools import cache
+from dataclasses import dataclass, field
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 from xxhash import xxh3_128_digest
 
-from deadhead.llm.words import plain_words
+from deadhead.llm.alphabet import Alphabet
 
-# From this code point on, Unicode holds little but ideographs and syllables, so all are weighed like it.
-_LAST_WEIGHED = 0x3400
 _LINE_END = re.compile(r"\n\s*")
+_LONG_LINE = 48
 
 Spans = list[tuple[int, int]]
 
@@ -25,13 +23,13 @@ class Stretches(NamedTuple):
 
     code_points: np.ndarray
     words: np.ndarray
-    plain_bytes: np.ndarray
-    plain: bytes  # The text's plain words, each followed by a space.
+    spelled_bytes: np.ndarray
+    spelled: bytes  # As `Alphabet.spell` gives it, for this text and those around it.
     first_line: int  # The stretches from this number on are whole lines, hashed beside the others.
 
     def digests(self) -> list[bytes]:
-        """A 128-bit digest of each stretch's words. Lines have a seed of their own, so they match only lines."""
-        words = [self.plain[start:end] for start, end in zip(*self.plain_bytes.tolist())]
+        """A 128-bit digest of each stretch's spelling. Lines have a seed of their own, so they match only lines."""
+        words = [self.spelled[start:end] for start, end in zip(*self.spelled_bytes.tolist())]
         lines = (xxh3_128_digest(line, seed=1) for line in words[self.first_line :])
         return [*map(xxh3_128_digest, words[: self.first_line]), *lines]
 
@@ -70,30 +68,36 @@ class Unit:
 
     end: re.Pattern
     max_words: int | None = None
+    alphabet: Alphabet = field(default_factory=Alphabet, repr=False)
 
     def stretches(self, texts: Sequence[str], min_words: int, min_line_words: int | None = None) -> Iterator[Stretches]:
         """For each text, its units; with ``max_words``, the fewest units from each one on that have ``min_words``.
 
-        With ``min_line_words``, its lines of at least so many words follow. No unit may then span several lines.
+        With ``min_line_words``, its lines of at least so many words follow, and those of fewer that have
+        `_LONG_LINE` characters. No unit may then span several lines.
         """
-        for text, borders in zip(texts, self.borders(texts)):
-            plain = [b" ".join([*plain_words(text[start:end]), b""]) for start, end in pairwise(borders)]
-            words = np.cumsum([0, *(unit.count(b" ") for unit in plain)])
+        by_text = self.borders(texts)
+        # A space after each text stands at its last border, and keeps it apart from the next.
+        units = [_folded(unit) for text, own in zip(texts, by_text) for unit in (*_between(text, own), " ")]
+        spelled, *passed = self.alphabet.spell(units)
+        passed = np.split(np.array(passed), np.cumsum(list(map(len, by_text)), dtype=np.int64), axis=1)
+        for text, borders, (words, places) in zip(texts, by_text, passed):
             if self.max_words:
                 firsts = np.flatnonzero((np.diff(words) > 0) & (words[:-1] + min_words <= words[-1]))
-                # Units without words go with the stretch before them.
-                reached = words[np.searchsorted(words, words[firsts] + max(min_words, 1))]
-                ends = np.searchsorted(words, reached, side="right") - 1
+                # Units that spell nothing go with the stretch before them.
+                reached = places[np.searchsorted(words, words[firsts] + max(min_words, 1))]
+                ends = np.searchsorted(places, reached, side="right") - 1
             else:
-                firsts = np.arange(len(plain))
+                firsts = np.arange(len(borders) - 1)
                 ends = firsts + 1
             first_line = len(firsts)
             if min_line_words is not None:
                 lines = np.searchsorted(borders, [0, *(match.end() for match in _LINE_END.finditer(text)), len(text)])
-                long = np.diff(words[lines]) >= max(min_line_words, 1)
+                n_words, n_bytes = np.diff(words[lines]), np.diff(places[lines])
+                long = (n_words > 0) & ((n_words >= min_line_words) | (n_bytes > _LONG_LINE * Alphabet.BYTES))
                 firsts, ends = np.append(firsts, lines[:-1][long]), np.append(ends, lines[1:][long])
-            offsets = np.array([borders, words, np.cumsum([0, *map(len, plain)])])
-            yield Stretches(*offsets[:, np.stack([firsts, ends])], b"".join(plain), first_line)
+            offsets = np.array([borders, words - words[0], places])
+            yield Stretches(*offsets[:, np.stack([firsts, ends])], spelled, first_line)
 
     def borders(self, texts: Sequence[str]) -> list[list[int]]:
         """For each text, the code points at which its units start, and then its length."""
@@ -102,7 +106,8 @@ class Unit:
             return [sorted(set(own)) for own in borders]
         offsets = np.cumsum([0, *(len(text) + 1 for text in texts[:-1])])
         joined = np.concatenate(borders) + np.repeat(offsets, list(map(len, borders)))
-        joined = np.sort(np.append(joined, _inner_cuts(" ".join(texts), joined, self.max_words)))
+        inner = _inner_cuts(*self.alphabet.hash_words(" ".join(texts)), joined, self.max_words)
+        joined = np.sort(np.append(joined, inner))
         joined = joined[np.diff(joined, prepend=-1) > 0]
         by_text = np.split(joined, np.searchsorted(joined, offsets[1:]))
         return [(own - offset).tolist() for own, offset in zip(by_text, offsets)]
@@ -115,23 +120,21 @@ UNITS = {
 }
 
 
-def _inner_cuts(text: str, borders: np.ndarray, width: int) -> np.ndarray:
+def _between(text: str, borders: Sequence[int]) -> list[str]:
+    return [text[start:end] for start, end in pairwise(borders)]
+
+
+def _folded(unit: str) -> str:
+    return unicodedata.normalize("NFKC", unit).casefold()
+
+
+def _inner_cuts(starts: np.ndarray, hashes: np.ndarray, borders: np.ndarray, width: int) -> np.ndarray:
     """Where the word of least hash starts, for every ``width`` consecutive words between two ``borders``."""
-    weights = _letter_weights().take(np.frombuffer(f" {text}".encode("utf-32-le"), "<u4"), mode="clip")
-    starts = np.flatnonzero((weights[1:] != 0) & (weights[:-1] == 0))
     if len(starts) < width:
         return starts[:0]
     # A word's hash stands above its number, so the least value names its word, the first of equal ones.
-    hashes = np.add.reduceat(weights[1:], starts, dtype=np.uint16).astype(np.int64)
     least, covered = hashes << 32 | np.arange(len(starts)), 1
     while step := min(covered, width - covered):
         least, covered = np.minimum(least[:-step], least[step:]), covered + step
     units = np.searchsorted(borders, starts, side="right")
     return starts[least[units[: len(least)] == units[width - 1 :]] & 0xFFFFFFFF]
-
-
-@cache
-def _letter_weights() -> np.ndarray:
-    """For each code point, a hash that ignores its case, or 0 if it separates `plain_words`."""
-    letters = (b"".join(plain_words(chr(point))) for point in range(_LAST_WEIGHED + 1))
-    return np.array([zlib.crc32(letter) % 0xFFFF + 1 if letter else 0 for letter in letters], np.uint16)

@@ -1,4 +1,7 @@
-"""The two notions of a word: exact, between ASCII white space, and plain, without case or punctuation."""
+"""The two notions of a word: exact, between ASCII white space, and plain, without case or punctuation.
+
+In scripts that are written without spaces, each character is a plain word.
+"""
 
 import re
 import unicodedata
@@ -16,9 +19,13 @@ WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 # For ``bytes.translate``: lower-cases A to Z, and turns every other ASCII byte but letters and digits into a space.
 ASCII_FOLDING = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256)).lower()
 # The punctuation blocks of Latin-1, general typography and CJK.
-_WIDE_PUNCTUATION = re.compile(r"[\x80-\xbf\u2000-\u206f\u3000-\u303f]")
+WIDE_PUNCTUATION = r"\x80-\xbf\u2000-\u206f\u3000-\u303f"
+# The blocks of Thai, Lao, Tibetan and Myanmar, of Khmer, of kana, and of CJK ideographs.
+UNSPACED = r"\u0e00-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff"
+_SEPARATING = re.compile(f"[{WIDE_PUNCTUATION}{UNSPACED}]+")
+_PUNCTUATION = re.compile(f"[{WIDE_PUNCTUATION}]")
 # 2^64 divided by the golden ratio, as a signed number.
-_HASH_MULTIPLIER = 0x9E3779B97F4A7C15 - 2**64
+HASH_MULTIPLIER = 0x9E3779B97F4A7C15 - 2**64
 
 
 class Words(NamedTuple):
@@ -63,12 +70,16 @@ def hash_plain_words(texts: Sequence[str]) -> list[np.ndarray]:
     tail[long] = [zlib.crc32(joined[start:end]) for start, end in zip(starts[long].tolist(), ends[long].tolist())]
     hashes = lengths
     for part in (head, tail, 0):
-        hashes = (hashes ^ (hashes >> 32) ^ part) * _HASH_MULTIPLIER
+        hashes = (hashes ^ (hashes >> 32) ^ part) * HASH_MULTIPLIER
     text_ends = np.cumsum([len(text) + 1 for text in spelled])
     return np.split((hashes >> 32) & 0xFFFFFFFF, np.searchsorted(starts, text_ends))[:-1]
 
 
 def _plain(text: str) -> bytes:
     if not text.isascii():
-        text = _WIDE_PUNCTUATION.sub(" ", unicodedata.normalize("NFKC", text).casefold())
+        text = _SEPARATING.sub(_spread, unicodedata.normalize("NFKC", text).casefold())
     return text.encode().translate(ASCII_FOLDING)
+
+
+def _spread(run: re.Match) -> str:
+    return " ".join(["", *_PUNCTUATION.sub("", run[0]), ""])

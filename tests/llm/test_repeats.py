@@ -1,6 +1,6 @@
 import random
 import re
-from itertools import groupby, pairwise
+from itertools import groupby, pairwise, product
 
 import pytest
 from pyspark.sql import functions as F
@@ -77,7 +77,7 @@ def test_every_copy_of_51_words_is_found_however_it_is_punctuated(spark):
 def test_short_sentences_that_each_occur_elsewhere_make_no_repeated_passage(spark):
     sentences = [prose(n, 6) for n in range(10)]
     rows = [*enumerate(sentences), (10, " ... ".join(sentences)), (11, " ".join(sentences) + "\n* * *")]
-    assert values(remove_repeats(table(spark, rows)), "doc_id", "text") == [*rows[:-1], (11, "")]
+    assert values(remove_repeats(table(spark, rows)), "doc_id", "text") == [*rows[:-1], (11, "* * *")]
 
 
 def test_later_copies_of_short_lines_and_short_texts_are_cut(spark, tmp_path):
@@ -109,6 +109,46 @@ def test_lines_go_as_in_one_pass_through_the_corpus_and_leave_the_passage_marks_
     assert values(cleaned, "doc_id", "text", "removed", "removed_lines", "n_removed_words") == expected
 
 
+def test_lines_that_differ_in_a_symbol_stay_and_long_lines_without_spaces_go(spark):
+    twins = [
+        ("total = price + tax", "total = price - tax"),
+        ("if a < b: return a", "if a > b: return a"),
+        ("The balance is 500 dollars", "The balance is -500 dollars"),
+        ("go on while a = b", "go on while a != b"),
+        ("x = (a + b) * c", "x = a + b * c"),
+        ("It weighs 1 5 tons", "It weighs 1.5 tons"),
+    ]
+    # A Chinese sentence, an address and a long run of ideographs, all made up for the test.
+    unspaced = "今天早上我们沿着河边走到了山脚下的小村庄。\nhttps://example.org/" + "x" * 60 + "\n" + "q" * 60
+    passage = "".join(chr(0x4E00 + number * number % 997) for number in range(120))
+    first, second = ("\n".join(lines) for lines in zip(*twins))
+    rows = [(1, f"{first}\n{unspaced}"), (2, f"{second}\n{unspaced}"), (3, f"甲{passage}乙"), (4, f"丙{passage}丁")]
+    cleaned = values(remove_repeats(table(spark, rows), min_line_words=3), "doc_id", "text")
+    assert cleaned[:3] == [rows[0], (2, f"{second}\n"), rows[2]]
+    assert re.fullmatch("丙.{0,31}丁", cleaned[3][1])
+
+
+def test_every_word_cut_lies_in_a_true_repeat_and_every_long_repeat_is_cut(spark):
+    draw, stock = random.Random(7), re.findall(r"\S+", prose(1, 900).replace(".", ","))
+    texts = []
+    for n in range(60):
+        borrowed = (" ".join(stock[draw.randrange(800) :][: draw.randrange(90)]) for _ in range(3))
+        texts.append(" ".join(f"{prose(9 * n + k + 2, draw.randrange(30))} {part}" for k, part in enumerate(borrowed)))
+    seen, n_long = set(), 0
+    for doc_id, spans in values(remove_repeats(table(spark, list(enumerate(texts)))), "doc_id", "removed"):
+        matches = list(re.finditer(r"\w+", texts[doc_id].lower()))
+        words = [match[0] for match in matches]
+        cut, repeated = {n for n, match in enumerate(matches) if any(a <= match.start() < b for a, b in spans)}, set()
+        for start, size in product(range(len(words)), (20, 51)):
+            run, places = tuple(words[start : start + size]), set(range(start, start + size))
+            if len(run) == size and run in seen:
+                repeated, n_long = repeated | places, n_long + (size == 51)
+                assert size == 20 or len(cut & places) >= 20
+            seen.add(run)
+        assert cut <= repeated
+    assert n_long > 100
+
+
 def test_units_add_up_to_the_text_and_owe_nothing_to_other_texts():
     unit = UNIT_KINDS["sentence"]
     texts = [prose(1, 500).replace(".", ",").replace("\n", " "), *(text or "" for text in ODD_TEXTS), "la " * 99]
