@@ -17,8 +17,7 @@ from pyspark.sql import functions as F
 
 from deadhead.functions.calendar import midnight, week_of
 from deadhead.operators.audit import Audit
-from deadhead.operators.gaps import NO_ORDER
-from deadhead.operators.lookups import with_fleet_manager, with_order
+from deadhead.operators.lookups import NO_ORDER, with_fleet_manager, with_order
 from deadhead.operators.scope import ALL_WEEKS, Scope
 from deadhead.sources.files import replace_table
 from deadhead.sources.tables import Source
@@ -33,7 +32,7 @@ _FOLDS = 5
 
 def leg_examples(audit: Audit) -> DataFrame:
     """The legs that the audit can test, with ``is_gap`` and their `TRAITS`, none from a later leg."""
-    legs = with_order(audit.compared.dropna(subset="is_gap"), audit.tables["orderheader"])
+    legs = with_order(audit.compared.dropna(subset="is_gap"), audit.lookups["orderheader"])
     legs = with_fleet_manager(legs, audit.tables["manpowerprofile"]).withColumns(
         {
             "load": F.when(F.col("leg_order") == NO_ORDER, "empty").otherwise(F.col("stop_count").cast("string")),

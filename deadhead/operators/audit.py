@@ -22,6 +22,7 @@ from deadhead.operators.gaps import (
 )
 from deadhead.operators.joins import per_key
 from deadhead.operators.layout import GAP_COLUMNS
+from deadhead.operators.lookups import orders_of
 from deadhead.operators.scope import ALL_WEEKS, Scope
 from deadhead.sources.tables import DispatchTables, Source, open_tables
 from deadhead.workspace import materialize
@@ -52,13 +53,22 @@ class Audit:
         """The audited legs, with ``tractor_branch``."""
         return self.scope.select(self.tables.legs, self.tables["tractorprofile"], self.loose_ids)
 
+    @cached_property
+    def lookups(self) -> DispatchTables:
+        """The tables to look audited legs up in. For some weeks or drivers, that is about only their own orders."""
+        if self.scope.weeks is None and self.scope.drivers is None:
+            return self.tables
+        legs = self.scope.candidates(self.tables.legs, self.loose_ids)
+        return self.tables.replacing(orderheader=orders_of(legs, self.tables["orderheader"]))
+
     @cached_property
     def pairs(self) -> DataFrame:
         """Every audited leg with its successor's columns; see `pair_legs`."""
         if not self.loose_ids:
             return pair_legs(self.legs, self.keys)
         owner, *period = self.keys
-        return pair_legs(self.legs.withColumn("_owner", loosely(owner)), ["_owner", *period]).drop("_owner")
+        loose = f"loose_{owner}"
+        return pair_legs(self.legs.withColumn(loose, loosely(owner)), [loose, *period]).drop(loose)
 
     @cached_property
     def compared(self) -> DataFrame:
@@ -73,7 +83,7 @@ class Audit:
     @cached_property
     def reported_gaps(self) -> DataFrame:
         """The gaps on the report's summary: those with an order to correct."""
-        return reported(self.gaps, self.tables["orderheader"])
+        return reported(self.gaps, self.lookups["orderheader"])
 
     @cached_property
     def detail_legs(self) -> DataFrame:
@@ -82,7 +92,7 @@ class Audit:
         These are the reported gaps and, whoever drove them, the same week's audited legs of each order
         to correct. They are chosen on a few columns, so the full legs go through a single join.
         """
-        gaps = with_missing_order(self.gaps, self.tables["orderheader"])
+        gaps = with_missing_order(self.gaps, self.lookups["orderheader"])
         gaps = materialize(gaps.select("week_start", "leg_number", *GAP_COLUMNS))
         to_correct = per_key(
             gaps.where(is_reported()).withColumnRenamed("missing_order", "leg_order"),

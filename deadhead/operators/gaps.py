@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deadhead.functions.text import loosely
-from deadhead.operators.lookups import with_known_order, with_labels
+from deadhead.operators.lookups import NO_ORDER, with_known_order, with_labels
 from deadhead.operators.sequences import Sequences
 
 DRIVER_WEEK = ("driver_name", "week_start")
@@ -22,8 +22,9 @@ DRIVING_ORDER = ("start_time", "leg_number")
 # Legs that agree in these columns, null agreeing with null, are one drive entered twice.
 SAME_DRIVE = ("driver_name", "start_time", "tractor", "leg_order", "start_city", "end_city")
 
-# The order of an empty run. The report also writes it as ``missing_order`` where there is no gap.
-NO_ORDER = 0
+# Landed legs carry this column: their slice of the driver's week, however the driver's id is spelled.
+WEEK_SLICE = "week_slice"
+_SLICED_SEQUENCES = (DRIVER_WEEK, ("loose_driver_name", "week_start"))
 
 # What a leg learns of its successor. Spark drops the columns that a job doesn't use.
 _SUCCESSOR_COLUMNS = (
@@ -45,6 +46,8 @@ _SUCCESSOR_COLUMNS = (
 
 def sequence_legs(legs: DataFrame, keys: Sequence[str] = DRIVER_WEEK) -> Sequences:
     """The legs of each key in driving order."""
+    if WEEK_SLICE in legs.columns and tuple(keys) in _SLICED_SEQUENCES:
+        return Sequences.of_stored(legs, keys, DRIVING_ORDER, WEEK_SLICE)
     return Sequences.of(legs, keys, DRIVING_ORDER)
 
 
@@ -86,7 +89,8 @@ def is_reported() -> Column:
 
 def reported(gaps: DataFrame, orders: DataFrame) -> DataFrame:
     """The gaps that `is_reported` admits, with their ``missing_order``."""
-    return with_missing_order(gaps, orders).where(is_reported())
+    named = gaps.withColumn("missing_order", F.col("next_leg_order")).where(is_reported())
+    return named.join(orders, F.col("missing_order") == F.col("ord_hdrnumber"), "semi")
 
 
 def with_report_flags(legs: DataFrame, is_gap: Column) -> DataFrame:

@@ -6,6 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether Spark knows ``table`` to be under its threshold, so that a join to it will shuffle neither side."""
+    size = int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return size <= table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An equi-join on ``keys`` in which null matches null. The result has the keys of ``left``."""
     renamed = {key: f"_right_{key}" for key in keys}

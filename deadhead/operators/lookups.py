@@ -1,8 +1,9 @@
 """Lookups in the smaller tables. Each keeps every row, and gives nulls where nothing matches.
 
 None carries a broadcast hint, because orders, tractors and drivers grow with the fleet. Spark
-broadcasts a table whose size is under its threshold and shuffles otherwise, where adaptive execution
-splits hot keys such as order 0. Lookup keys must be unique; `lookup_key_check` verifies that.
+broadcasts a table whose size is under its threshold and shuffles otherwise. Orders are nearly as many as
+legs, so they are first cut down to `orders_of` the legs at hand, and the hot order 0 is kept out of the
+join. Lookup keys must be unique; `lookup_key_check` verifies that.
 """
 
 from pyspark.sql import DataFrame
@@ -10,7 +11,11 @@ from pyspark.sql import functions as F
 
 from deadhead.functions.numbers import is_finite
 from deadhead.functions.text import label_of_city, loosely
-from deadhead.operators.joins import per_key
+from deadhead.operators.joins import fits_broadcast, per_key
+from deadhead.operators.key_filter import KeyFilter
+
+# The order of an empty run. The report also writes it as ``missing_order`` where there is no gap.
+NO_ORDER = 0
 
 
 def _look_up(rows: DataFrame, table: DataFrame, on: dict[str, str], **added: str) -> DataFrame:
@@ -27,6 +32,34 @@ def _look_up_loosely(rows: DataFrame, table: DataFrame, on: dict[str, str], **ad
     return rows.join(chosen, loosely(own) == F.col("_id"), "left").drop("_id")
 
 
+def _look_up_order(rows: DataFrame, orders: DataFrame, order: str, **added: str) -> DataFrame:
+    """`_look_up` in which the rows with order 0, or with none, never meet in one task.
+
+    They match nothing in the join, and are dealt evenly to its tasks so that ``rows`` needn't be computed twice.
+    What is known of order 0 comes from a subquery of one row.
+    """
+    spread = [column for column in ("leg_number", "driver_name") if column in rows.columns][:1]
+    if not spread or fits_broadcast(orders):
+        return _look_up(rows, orders, {order: "ord_hdrnumber"}, **added)
+    key, values = F.col("ord_hdrnumber"), [F.col(column).alias(name) for name, column in added.items()]
+    is_real = F.col(order) != NO_ORDER
+    wanted = F.when(is_real, F.col(order)).otherwise(F.xxhash64(*spread))
+    found = rows.join(orders.select(key.alias("_order"), *values), (wanted == F.col("_order")) & is_real, "left")
+    placeholder = orders.where(key == NO_ORDER).select(F.min(F.struct(*values))).scalar()
+    filled = {name: F.when(~is_real, placeholder[name]).otherwise(F.col(name)) for name in added}
+    return found.withColumns(filled).drop("_order")
+
+
+def orders_of(legs: DataFrame, orders: DataFrame) -> DataFrame:
+    """The ``orders`` that ``legs`` name and a few others, or all if they are few enough to broadcast.
+
+    This runs one job over one column of the legs; see `KeyFilter`.
+    """
+    if fits_broadcast(orders):
+        return orders
+    return orders.where(KeyFilter.of(legs.select("leg_order")).admits(F.col("ord_hdrnumber")))
+
+
 def with_branch(rows: DataFrame, tractors: DataFrame, loose: bool = False) -> DataFrame:
     """Add the ``tractor_branch`` of ``tractor``; if ``loose``, whatever its case and trailing spaces."""
     look_up = _look_up_loosely if loose else _look_up
@@ -41,10 +74,10 @@ def with_fleet_manager(rows: DataFrame, drivers: DataFrame, loose: bool = False)
 
 def with_order(rows: DataFrame, orders: DataFrame, order: str = "leg_order") -> DataFrame:
     """Add what is known of ``order``. ``order_number`` repeats it if it exists, and is null otherwise."""
-    return _look_up(
+    return _look_up_order(
         rows,
         orders,
-        {order: "ord_hdrnumber"},
+        order,
         order_number="ord_hdrnumber",
         bill_to="ord_billto",
         stop_count="ord_stopcount",
@@ -56,7 +89,7 @@ def with_order(rows: DataFrame, orders: DataFrame, order: str = "leg_order") ->
 
 def with_known_order(rows: DataFrame, orders: DataFrame, order: str, name: str) -> DataFrame:
     """Add ``name``: the value of ``order`` if that order exists, else null."""
-    return _look_up(rows, orders, {order: "ord_hdrnumber"}, **{name: "ord_hdrnumber"})
+    return _look_up_order(rows, orders, order, **{name: "ord_hdrnumber"})
 
 
 def with_labels(rows: DataFrame, cities: DataFrame, *codes: str) -> DataFrame:

@@ -74,10 +74,13 @@ class Scope:
         """Whether a leg belongs to one of the drivers. Without a list, legs without a driver do too."""
         return F.lit(True) if self.drivers is None else _is_one_of("driver_name", self.drivers, loose)
 
+    def candidates(self, legs: DataFrame, loose: bool = False) -> DataFrame:
+        """The ``legs`` that pass the three tests which need no lookup."""
+        return legs.where(self.in_weeks() & self.has_status(loose) & self.of_drivers(loose))
+
     def select(self, legs: DataFrame, tractors: DataFrame, loose: bool = False) -> DataFrame:
         """The ``legs`` that pass all four tests, each with its ``tractor_branch``."""
-        candidates = legs.where(self.in_weeks() & self.has_status(loose) & self.of_drivers(loose))
-        return with_branch(candidates, tractors, loose).where(self.in_branches(loose))
+        return with_branch(self.candidates(legs, loose), tractors, loose).where(self.in_branches(loose))
 
 
 def _is_one_of(column: str, texts: Sequence[str], loose: bool) -> Column:

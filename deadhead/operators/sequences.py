@@ -10,6 +10,9 @@ slices of consecutive rows, runs the window per slice, and makes up exactly for
 Slices are cut by the full sort position, so even a mass of rows with one start time is divided. The
 cuts come from a sample, but they only decide which task sees a row, never a result. If no sequence
 is long, the plan is a single ordinary window.
+
+Rows can also be stored `with_slices`, to spare every later job the sample. A job may then have filtered
+out the row that opened a slice, so a look-ahead is instead given the first row that is left of the next one.
 """
 
 from __future__ import annotations
@@ -17,6 +20,8 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -69,6 +74,7 @@ class Sequences:
     _keys: tuple[str, ...]
     _order: tuple[str, ...]
     _sliced: bool
+    _stored: bool = False
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Sequences:
@@ -82,6 +88,15 @@ class Sequences:
             rows = _assign_slices(rows, cuts, keys, order)
         return cls(rows, tuple(keys), tuple(order), cuts is not None)
 
+    @classmethod
+    def of_stored(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], slices: str) -> Sequences:
+        """Sequence any part of rows that were stored `with_slices`. This runs no job.
+
+        If they were bucketed by the column ``slices`` and some of the ``keys``, they aren't shuffled either.
+        """
+        marked = rows.withColumns({"_is_cut": F.isnotnull(slices), "_slice": F.col(slices)})
+        return cls(marked, tuple(keys), tuple(order), _sliced=True, _stored=True)
+
     @property
     def rows(self) -> DataFrame:
         """The rows, with the columns that the steps added."""
@@ -96,17 +111,16 @@ class Sequences:
 
         They are null on the last row of a sequence, and on rows with a null key, which never pair.
         """
+        if self._stored:
+            return self._with_next_across_slices(columns)
         rows = self._rows
         if self._sliced:
             copies = F.when(F.col("_opens_slice"), F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))
             rows = rows.withColumn("_lent", F.explode(copies))
             rows = rows.withColumn("_slice", F.col("_slice") - F.col("_lent"))
         window = self._window(F.asc)
-        has_key = F.lit(True)
-        for key in self._keys:
-            has_key &= F.col(key).isNotNull()
         rows = self._by_slice(rows).withColumns(
-            {f"next_{column}": F.when(has_key, F.lead(column).over(window)) for column in columns}
+            {f"next_{column}": F.when(self._has_key, F.lead(column).over(window)) for column in columns}
         )
         if self._sliced:
             rows = rows.where(F.col("_lent") == 0).drop("_lent")
@@ -120,6 +134,27 @@ class Sequences:
         """Add aggregates over all rows after this one in its sequence. Null is a key like any other."""
         return self._with_running(aggregates, F.desc)
 
+    def _with_next_across_slices(self, columns: Sequence[str]) -> Sequences:
+        ahead, slice_keys = {column: f"_ahead_{column}" for column in columns}, [*self._keys, "_slice"]
+        firsts = (F.min_by(column, F.struct(*self._order)).alias(name) for column, name in ahead.items())
+        by_slice = Window.partitionBy(*self._keys).orderBy("_slice")
+        # One row per stored slice, and `with_slices` bounds their number.
+        heads = self._rows.where("_is_cut").groupBy(*slice_keys).agg(*firsts)
+        heads = F.broadcast(heads.withColumns({name: F.lead(name).over(by_slice) for name in ahead.values()}))
+        window = self._window(F.asc)
+        within = {f"next_{column}": F.lead(column).over(window) for column in (*columns, "_is_cut")}
+        rows = self._rows.withColumns(within).join(heads, slice_keys, "left")
+        ends_slice = F.isnull("next__is_cut")
+        following = {
+            f"next_{column}": F.when(ends_slice, F.col(name)).when(self._has_key, F.col(f"next_{column}"))
+            for column, name in ahead.items()
+        }
+        return replace(self, _rows=rows.withColumns(following).drop("next__is_cut", *ahead.values()))
+
+    @property
+    def _has_key(self) -> Column:
+        return reduce(and_, map(F.isnotnull, self._keys))
+
     @property
     def _slice_keys(self) -> tuple[str, ...]:
         # With ``_is_cut`` among them, the pass for the slices' totals drops all other rows ahead of any window.
@@ -127,7 +162,7 @@ class Sequences:
 
     def _by_slice(self, rows: DataFrame) -> DataFrame:
         # Left to itself, Spark would reuse an earlier shuffle on one of the keys, with all its slices in one task.
-        return rows.repartition(*self._slice_keys)
+        return rows if self._stored else rows.repartition(*self._slice_keys)
 
     def _window(self, direction: Callable[[str], Column]) -> WindowSpec:
         return Window.partitionBy(*self._slice_keys).orderBy(*map(direction, self._order))
@@ -165,6 +200,15 @@ class Sequences:
         )
 
 
+def with_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, max_slices: int) -> DataFrame:
+    """Add ``name``: a row's slice in its sequence, or null if that is short. There are at most ``max_slices`` cuts."""
+    cuts = _choose_cuts(rows, keys, order, max_slices)
+    if cuts is None:
+        return rows.withColumn(name, F.lit(None).cast("int"))
+    number = F.when(F.col("_is_cut"), F.col("_slice"))
+    return _assign_slices(rows, cuts, keys, order).select(*rows.columns, number.alias(name))
+
+
 @dataclass(frozen=True)
 class _Cuts:
     """Per long sequence, its key and ``_cuts``: the sorted positions of the rows that open a slice."""
@@ -173,11 +217,13 @@ class _Cuts:
     most_per_key: int
 
 
-def _choose_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> _Cuts | None:
+def _choose_cuts(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], max_slices: int | None = None
+) -> _Cuts | None:
     """Pick evenly spaced rows from the sequences that fill two slices or more, if there are any."""
     spark = rows.sparkSession
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    max_slices = int(spark.conf.get(MAX_SLICES_SETTING, None) or _SLICES_PER_PARTITION * partitions)
+    max_slices = max_slices or int(spark.conf.get(MAX_SLICES_SETTING, None) or _SLICES_PER_PARTITION * partitions)
     min_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, None) or _MIN_SLICE_ROWS)
     per_slice = min(_SAMPLES_PER_SLICE, min_rows)
     spacing = min_rows // per_slice

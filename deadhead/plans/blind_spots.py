@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from deadhead.functions.calendar import RUN_DAYS
 from deadhead.functions.text import UNKNOWN
 from deadhead.operators.audit import Audit
-from deadhead.operators.gaps import NO_ORDER, with_missing_order
-from deadhead.operators.lookups import with_miles
+from deadhead.operators.gaps import with_missing_order
+from deadhead.operators.lookups import NO_ORDER, with_miles
 from deadhead.operators.scope import ALL_WEEKS, Scope
 from deadhead.sources.tables import Source
 
@@ -45,7 +45,7 @@ def unreported_gaps(spark: SparkSession, source: Source, scope: Scope = ALL_WEEK
         .when(F.col("next_leg_order") == NO_ORDER, "order_zero")
         .when(F.isnull("missing_order"), "unknown_order")
     )
-    gaps = with_missing_order(audit.gaps, audit.tables["orderheader"]).withColumn("reason", reason)
+    gaps = with_missing_order(audit.gaps, audit.lookups["orderheader"]).withColumn("reason", reason)
     gaps = with_miles(gaps.dropna(subset="reason"), audit.tables["lane_miles"])
     return gaps.select("week_start", "leg_number", "driver_name", "next_leg_number", "reason", *_DRIVE)
 

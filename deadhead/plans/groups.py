@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deadhead.operators.components import with_component
-from deadhead.operators.gaps import NO_ORDER
 from deadhead.operators.joins import per_key
+from deadhead.operators.lookups import NO_ORDER
 from deadhead.operators.places import same_place_links
 from deadhead.sources.tables import Source, open_tables
 from deadhead.workspace import materialize

@@ -10,9 +10,9 @@ from deadhead.functions.calendar import known_end
 from deadhead.functions.numbers import total
 from deadhead.functions.text import loosely
 from deadhead.operators.audit import Audit
-from deadhead.operators.gaps import DRIVING_ORDER, NO_ORDER, SAME_DRIVE, sequence_legs
+from deadhead.operators.gaps import DRIVING_ORDER, SAME_DRIVE, sequence_legs
 from deadhead.operators.joins import join_null_safe, per_key
-from deadhead.operators.lookups import with_branch, with_labels, with_order
+from deadhead.operators.lookups import NO_ORDER, with_branch, with_labels, with_order
 from deadhead.operators.scope import ALL_WEEKS, Scope, completed
 from deadhead.operators.sequences import Running
 from deadhead.schemas import KEYS, TABLES, TEXT

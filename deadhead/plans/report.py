@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from deadhead.functions.calendar import day_key, day_number, week_of, week_reported
 from deadhead.operators.audit import Audit
-from deadhead.operators.gaps import DRIVING_ORDER, NO_ORDER, with_missing_order, with_report_flags
+from deadhead.operators.gaps import DRIVING_ORDER, with_missing_order, with_report_flags
 from deadhead.operators.layout import (
     DESCRIPTIVE_COLUMNS,
     DETAIL_COLUMNS,
@@ -22,7 +22,7 @@ from deadhead.operators.layout import (
     summarize_gaps,
     with_printed_times,
 )
-from deadhead.operators.lookups import with_known_order, with_labels, with_miles, with_order
+from deadhead.operators.lookups import NO_ORDER, with_known_order, with_labels, with_miles, with_order
 from deadhead.operators.numbering import number_rows
 from deadhead.operators.scope import BRANCHES, COMPLETED, Scope
 from deadhead.sources.tables import LEG_NAMES, Source, open_tables
@@ -62,14 +62,14 @@ def scope_legs(
 def enrich_legs(spark: SparkSession, source: Source, scope: Scope | None = None) -> DataFrame:
     """Every audited leg with its order, four cities, branch and fleet manager."""
     audit = Audit.of(spark, source, scope)
-    return describe_legs(audit.legs, audit.tables).select(*DESCRIPTIVE_COLUMNS)
+    return describe_legs(audit.legs, audit.lookups).select(*DESCRIPTIVE_COLUMNS)
 
 
 def flag_gaps(spark: SparkSession, source: Source, scope: Scope | None = None) -> DataFrame:
     """Every audited leg beside the driver's next one, flagged if it ends where that one doesn't start."""
     audit = Audit.of(spark, source, scope)
     drive = {"missing_start": F.col("end_city_state"), "missing_end": F.col("next_start_city_state")}
-    legs = with_missing_order(audit.compared, audit.tables["orderheader"]).withColumns(drive)
+    legs = with_missing_order(audit.compared, audit.lookups["orderheader"]).withColumns(drive)
     return with_report_flags(legs, F.col("is_gap")).select(
         "leg_number", "driver_name", "end_city_state", "next_leg_number", "next_start_city_state", *GAP_COLUMNS
     )
@@ -78,20 +78,20 @@ def flag_gaps(spark: SparkSession, source: Source, scope: Scope | None = None) -
 def gap_detail(spark: SparkSession, source: Source, scope: Scope | None = None) -> DataFrame:
     """The leg-level report: each reported gap, and all audited legs of the orders to correct."""
     audit = Audit.of(spark, source, scope)
-    return describe_legs(audit.detail_legs, audit.tables).select(*DETAIL_COLUMNS)
+    return describe_legs(audit.detail_legs, audit.lookups).select(*DETAIL_COLUMNS)
 
 
 def gap_detail_sorted(spark: SparkSession, source: Source, scope: Scope | None = None) -> DataFrame:
     """The leg-level report by driver and in driving order, numbered by ``row_no``."""
     audit = Audit.of(spark, source, scope)
-    detail = describe_legs(audit.detail_legs, audit.tables).select(*DETAIL_COLUMNS, "start_time")
+    detail = describe_legs(audit.detail_legs, audit.lookups).select(*DETAIL_COLUMNS, "start_time")
     return number_rows(detail, ["driver_name", *DRIVING_ORDER]).select("row_no", *DETAIL_COLUMNS)
 
 
 def gap_summary(spark: SparkSession, source: Source, scope: Scope | None = None) -> DataFrame:
     """The unrecorded drives by branch and driver, each with the order to correct and its road distance."""
     audit = Audit.of(spark, source, scope)
-    gaps = summarize_gaps(audit.reported_gaps, audit.tables).select(*SUMMARY_COLUMNS, *DRIVING_ORDER)
+    gaps = summarize_gaps(audit.reported_gaps, audit.lookups).select(*SUMMARY_COLUMNS, *DRIVING_ORDER)
     return number_rows(gaps, SUMMARY_ORDER).select("row_no", *SUMMARY_COLUMNS)
 
 
@@ -118,7 +118,7 @@ def flagged_orders(spark: SparkSession, source: Source, scope: Scope | None = No
         .groupBy("leg_order")
         .agg(F.count_if(after_gap).alias("gap_count"), F.count_if(~after_gap).alias("leg_count"))
     )
-    orders = with_order(orders.where("gap_count > 0"), audit.tables["orderheader"])
+    orders = with_order(orders.where("gap_count > 0"), audit.lookups["orderheader"])
     return orders.where(F.col("order_number") != NO_ORDER).select(
         F.col("order_number").alias("missing_order"), "bill_to", "ref_number", "gap_count", "leg_count"
     )
@@ -134,7 +134,7 @@ def driver_gap_trace(
     """
     audit = Audit.of(spark, source, scope)
     legs = audit.detail_legs.where(F.col("driver_name").isin(list(drivers)))
-    legs = with_known_order(legs, audit.tables["orderheader"], "leg_order", "order_number")
+    legs = with_known_order(legs, audit.lookups["orderheader"], "leg_order", "order_number")
     legs = with_printed_times(with_labels(legs, audit.tables["city"], "start_city", "end_city"))
     shown = ["driver_name", "leg_number", "order_number", "start_date", "start_city_state", "end_city_state"]
     trace = number_rows(legs.select(*shown, *GAP_COLUMNS, "start_time"), ["driver_name", *DRIVING_ORDER])

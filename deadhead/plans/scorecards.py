@@ -39,7 +39,7 @@ def branch_scorecard(spark: SparkSession, source: Source, scope: Scope = ALL_WEE
         "missing_end": "next_start_city_state",
     }
     legs = audit.compared.withColumns({name: F.when(F.col("is_gap"), F.col(own)) for name, own in drive.items()})
-    facts = with_missing_order(legs.groupBy(*driver, *drive).count(), tables["orderheader"])
+    facts = with_missing_order(legs.groupBy(*driver, *drive).count(), audit.lookups["orderheader"])
     facts, count = with_miles(facts, tables["lane_miles"]), F.col("count")
     measures = {
         "leg_count": total(count),
@@ -92,7 +92,7 @@ def bill_to_gap_miles(spark: SparkSession, source: Source, scope: Scope = ALL_WE
     audit = Audit.of(spark, source, scope)
     gaps = with_miles(audit.gaps, audit.tables["lane_miles"])
     orders = gaps.groupBy("next_leg_order").agg(F.count("*").alias("gaps"), total("miles").alias("miles"))
-    orders = with_order(orders, audit.tables["orderheader"], "next_leg_order")
+    orders = with_order(orders, audit.lookups["orderheader"], "next_leg_order")
     customers = materialize(
         orders.where(F.col("order_number") != NO_ORDER)
         .groupBy("bill_to")

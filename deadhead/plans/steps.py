@@ -96,7 +96,7 @@ def next_leg(spark: SparkSession, source: Source, scope: Scope = ALL_WEEKS) -> D
     """Every audited leg with the number, start city and order of the driver's next leg in that week."""
     audit = Audit.of(spark, source, scope)
     pairs = with_labels(audit.pairs, audit.tables["city"], "next_start_city")
-    pairs = with_known_order(pairs, audit.tables["orderheader"], "next_leg_order", "next_order_number")
+    pairs = with_known_order(pairs, audit.lookups["orderheader"], "next_leg_order", "next_order_number")
     successor = ("next_leg_number", "next_start_city_state", "next_order_number")
     return pairs.select("week_start", "leg_number", "driver_name", *successor)
 

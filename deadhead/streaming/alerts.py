@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 from deadhead.functions.calendar import Day, is_among
 from deadhead.operators.gaps import DRIVER_WEEK, DRIVING_ORDER, find_gaps, gap_and_driver_counts, pair_legs, reported
 from deadhead.operators.joins import per_key
+from deadhead.operators.lookups import orders_of
 from deadhead.operators.scope import ALL_WEEKS, Scope
 from deadhead.sources.incremental import KeyedTable
 from deadhead.sources.replica import IndexedLegReplica
@@ -68,7 +69,7 @@ class _AuditStream(StreamJob):
 
     def _audit_again(self, legs: DataFrame, standing: DataFrame, batch: int) -> DataFrame:
         """Store and return how the gaps among consecutive ``legs`` differ from their ``standing`` alerts."""
-        gaps = reported(find_gaps(pair_legs(legs), self.tables["city"]), self.tables["orderheader"])
+        gaps = reported(find_gaps(pair_legs(legs), self.tables["city"]), orders_of(legs, self.tables["orderheader"]))
         alert = F.struct(*standing.columns)
         both = standing.select("leg_number", alert.alias("old")).join(
             gaps.select("leg_number", alert.alias("new")), "leg_number", "full"

@@ -3,7 +3,7 @@ from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from deadhead.operators.sequences import MAX_SLICES_SETTING, MIN_SLICE_ROWS_SETTING
 from tests.awkward import write_awkward_tables
@@ -64,3 +64,16 @@ def configure(spark) -> Iterator[Callable[[dict[str, object]], None]]:
 def tiny_slices(configure) -> None:
     """Treat every sequence of more than a few rows as a hot key."""
     configure({MIN_SLICE_ROWS_SETTING: 3, MAX_SLICES_SETTING: 10_000})
+
+
+@pytest.fixture
+def plan_of(capsys, configure) -> Callable[..., str]:
+    """The physical plan of a DataFrame as text."""
+    configure({"spark.sql.maxMetadataStringLength": 10_000})
+
+    def explain(rows: DataFrame, mode: str = "simple") -> str:
+        capsys.readouterr()
+        rows.explain(mode)
+        return capsys.readouterr().out
+
+    return explain

@@ -12,18 +12,6 @@ from deadhead.plans import history, scorecards
 from deadhead.workspace import hadoop_path, shared_folder
 
 
-@pytest.fixture
-def plan_of(capsys, configure):
-    configure({"spark.sql.maxMetadataStringLength": 10_000})
-
-    def explain(rows, mode="simple"):
-        capsys.readouterr()
-        rows.explain(mode)
-        return capsys.readouterr().out
-
-    return explain
-
-
 def test_the_audit_filters_and_prunes_at_the_scan_and_shuffles_legs_once(spark, sample_tables, plan_of):
     plan = plan_of(sample_runs.gap_miles(spark, sample_tables / "sf0.001"))
     (scan,) = (line for line in plan.splitlines() if "FileScan" in line and "legheader" in line)
