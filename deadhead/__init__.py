@@ -6,6 +6,7 @@ drive in between (a *gap*) is missing from the books and the driver has not been
 
 from deadhead.operators.audit import Audit
 from deadhead.operators.scope import Scope
+from deadhead.sources.editions import Edition
 from deadhead.sources.tables import DispatchTables
 
-__all__ = ["Audit", "DispatchTables", "Scope"]
+__all__ = ["Audit", "DispatchTables", "Edition", "Scope"]

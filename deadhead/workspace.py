@@ -43,6 +43,12 @@ def hadoop_path(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def list_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The files and folders that match the glob ``pattern``, in order."""
+    file_system, location = hadoop_path(spark, pattern)
+    return sorted(found.getPath().toString() for found in file_system.globStatus(location) or ())
+
+
 def complete_folders(spark: SparkSession, path: str, column: str) -> list[str]:
     """The values of the folders ``<path>/<column>=<value>`` that are marked as written in full."""
     file_system, markers = hadoop_path(spark, f"{path}/{column}=*/_SUCCESS")

@@ -1,13 +1,17 @@
 """Small dispatch tables for tests. All places, people and customers in them are made up."""
 
+import os
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import date, datetime
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from deadhead import Edition
 from deadhead.schemas import LEG_COLUMNS, TABLES
 
 ALTON, BEXLEY, CORBY = 1, 2, 3
@@ -94,3 +98,37 @@ def values(rows: DataFrame, *columns: str) -> list[tuple]:
 def data_files(folder: Path) -> set[Path]:
     """The Parquet files below ``folder``. Spark names files anew on each write, so these show what it rewrote."""
     return set(folder.rglob("part-*.parquet"))
+
+
+def published_folder(spark: SparkSession, output: Path, table: str) -> Path:
+    """Where the latest edition in ``output`` has the files of an undivided ``table``."""
+    return Path(Edition.open(spark, output).folder(table))
+
+
+def rewritten_weeks(spark: SparkSession, output: Path, table: str) -> list[date]:
+    """The weeks of ``table`` that the latest edition wrote or emptied."""
+    latest = Edition.open(spark, output)
+    parts, earlier = latest.tables[table].parts, Edition.open(spark, output, latest.number - 1).tables[table].parts
+    return sorted({date.fromisoformat(week) for week, _ in parts.items() ^ earlier.items()})
+
+
+@contextmanager
+def unreadable(files: Iterable[Path]) -> Iterator[None]:
+    """Spoil the rows of Parquet ``files`` for the block, so that a job which reads any of them fails.
+
+    Sizes and times stay, and so do the footers, in which a job checks a table's schema.
+    """
+    originals = {path: (path.read_bytes(), path.stat()) for path in files}
+    assert originals
+
+    def fill(spoiled: bool) -> None:
+        for path, (content, status) in originals.items():
+            footer = content[-8 - int.from_bytes(content[-8:-4], "little") :]
+            path.write_bytes(footer.rjust(len(content), b"?") if spoiled else content)
+            os.utime(path, ns=(status.st_atime_ns, status.st_mtime_ns))
+
+    fill(spoiled=True)
+    try:
+        yield
+    finally:
+        fill(spoiled=False)
