@@ -21,6 +21,7 @@ _DAY = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
 _OPTIONS_BY_TYPE = {
     bool: {"action": "store_true"},
     int: {"type": int},
+    int | None: {"type": int},
     float: {"type": float},
     str: {},
     str | None: {},
@@ -62,6 +63,7 @@ def _parser() -> argparse.ArgumentParser:
         source.add_argument("--catalog-database", help="database of the session's catalog that holds the tables")
         source.add_argument("--jdbc-url", help="URL of the dispatch database")
         command.add_argument("--jdbc-properties", type=Path, help="file of name=value lines, such as the login")
+        command.add_argument("--jdbc-version-query", help="SQL whose row changes with each commit; saves a second read")
         command.add_argument("--result", help="store the returned rows in RESULT/JOB, instead of showing some")
         command.add_argument("--result-format", choices=_WRITERS, default="parquet")
         for parameter in _own_parameters(job).values():
@@ -115,6 +117,7 @@ def _source(
     if options.catalog_database:
         return DispatchTables.from_catalog(spark, options.catalog_database)
     lines = options.jdbc_properties.read_text().splitlines() if options.jdbc_properties else []
-    database = Database(options.jdbc_url, dict(line.split("=", 1) for line in lines if "=" in line))
+    properties = dict(line.split("=", 1) for line in lines if "=" in line)
+    database = Database(options.jdbc_url, properties, version_query=options.jdbc_version_query)
     takes_database = issubclass(Database, inspect.signature(job, eval_str=True).parameters["source"].annotation)
     return database if takes_database else database.tables(spark, weeks)

@@ -1,6 +1,7 @@
 """Opening tables, CSV, the database route and shared storage."""
 
 import csv
+from contextlib import closing
 from dataclasses import replace
 from datetime import date, datetime
 from itertools import product
@@ -14,7 +15,7 @@ from deadhead import DispatchTables, Scope, workspace
 from deadhead.plans.delivery import DATABASE_TABLES, report_from_database
 from deadhead.plans.quality import KeyCheckError, lookup_key_check
 from deadhead.schemas import TABLES, SchemaError
-from deadhead.sources.database import Database, embedded_database
+from deadhead.sources.database import Database, UnstableSourceError, embedded_database, staged_database
 from deadhead.sources.files import read_csv, replace_csv
 from tests.builders import ALTON, BEXLEY, CORBY, LOOKUPS, leg, values, write_tables
 from tests.comparison import assert_same_rows
@@ -98,6 +99,41 @@ def test_a_database_with_real_time_columns_is_audited_with_exact_text(spark, tmp
     assert values(gaps, "leg_number", "missing_order") == [(2, 104)]
 
 
+@pytest.fixture
+def busy_database(spark, tmp_path, monkeypatch):
+    """A database read over two connections, and a list of edits, one of which lands between the two in each read."""
+    legs = [leg(number, "A", f"2024-01-15 0{number}:00", ALTON, ALTON, lgh_miles=100) for number in range(1, 5)]
+    tables, edits = DispatchTables.from_folder(spark, write_tables(tmp_path, legheader=legs)), []
+
+    def copy_with_an_edit_halfway(rows):
+        if "lgh_number" not in rows.columns or not edits:
+            return workspace.materialize(rows)
+        first_half = workspace.materialize(rows.where(F.spark_partition_id() == 0))
+        with closing(spark._jvm.java.sql.DriverManager.getConnection(database.url)) as connection:
+            connection.createStatement().execute(edits.pop(0))
+        return first_half.union(workspace.materialize(rows.where(F.spark_partition_id() > 0)))
+
+    monkeypatch.setattr("deadhead.sources.database.materialize", copy_with_an_edit_halfway)
+    with staged_database(spark, tables, list(DATABASE_TABLES)) as database:
+        yield replace(database, max_connections=2, min_rows_per_connection=1, retry_seconds=0), edits
+
+
+@pytest.mark.parametrize("version_query", [None, 'SELECT SUM("lgh_endcity") AS total FROM legheader'])
+def test_an_edit_during_the_read_leads_to_a_retry_instead_of_a_false_gap(spark, busy_database, version_query):
+    database, edits = busy_database
+    edits.append(f'UPDATE legheader SET "lgh_startcity" = {CORBY}, "lgh_endcity" = {CORBY}')
+    database = replace(database, version_query=version_query)
+    assert report_from_database(spark, database, Scope([date(2024, 1, 14)])).isEmpty() and not edits
+
+
+def test_rows_that_never_rest_are_an_error_but_edits_of_other_columns_are_not(spark, busy_database):
+    database, edits = busy_database
+    edits += ['UPDATE legheader SET "lgh_miles" = "lgh_miles" + 1'] * 4
+    with pytest.raises(UnstableSourceError, match="legheader changed during each of 3 reads"):
+        database.tables(spark)["legheader"]
+    assert database.tables(spark, columns={"legheader": ["lgh_number"]})["legheader"].count() == 4 and not edits
+
+
 def test_the_embedded_database_is_closed_after_a_failure(spark):
     with pytest.raises(ZeroDivisionError), embedded_database(spark) as database:
         database.write(spark.createDataFrame([("T1", "570")], TABLES["tractorprofile"]), "tractorprofile")
