@@ -23,6 +23,9 @@ DAY_ZERO = date(1900, 1, 1)
 NO_START_DATE = date(1950, 1, 1)
 NO_END_DATE = date(2049, 12, 31)
 
+# The week of a leg without a start, as Spark names its folder.
+NO_WEEK = "__HIVE_DEFAULT_PARTITION__"
+
 
 def midnight(day: Day) -> Column:
     """The first instant of ``day`` as a wall-clock literal."""
@@ -40,6 +43,11 @@ def week_of(time: Column | str) -> Column:
     return F.date_sub(day, F.dayofweek(day) - 1)
 
 
+def week_name(week_start: str) -> Column:
+    """A week as the text that names its folder."""
+    return F.coalesce(F.col(week_start).cast("string"), F.lit(NO_WEEK))
+
+
 def week_reported(as_of: Column | str) -> Column:
     """The Sunday of the week that a run on ``as_of`` covers."""
     return week_of(F.date_sub(as_of, RUN_DAYS[0]))

@@ -93,17 +93,6 @@ FAMILIAR_HEADERS = {
     "miles": "Miles",
 }
 
-_NOT_TEXT = {
-    "week_start": "date",
-    "order_number": "bigint",
-    "leg_number": "bigint",
-    "move_number": "bigint",
-    "stop_count": "int",
-    "leg_miles": "int",
-    "last_update": "timestamp_ntz",
-    "missing_order": "bigint",
-    "miles": "double",
-}
 _PRINTED_TIMES = {
     "start_date": "start_time",
     "pickup_date": "pickup_time",
@@ -112,11 +101,6 @@ _PRINTED_TIMES = {
 }
 
 
-def report_schema(*columns: str) -> str:
-    """The declared schema of a stored table with these columns of the report."""
-    return ", ".join(f"{column} {_NOT_TEXT.get(column, 'string')}" for column in columns)
-
-
 def with_printed_times(legs: DataFrame) -> DataFrame:
     """Add a leg's four times as the report prints them."""
     return legs.withColumns({name: report_time(time) for name, time in _PRINTED_TIMES.items()})

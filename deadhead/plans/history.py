@@ -1,6 +1,9 @@
-"""Legs and reports of all weeks, stored so that one week can be read or rebuilt alone."""
+"""Legs and reports of all weeks, stored so that one week can be read or rebuilt alone.
+
+Each job keeps an `Inventory` of its input, and commits every week's stamp together with its results. A rerun therefore
+reads only the files that are new and the weeks that they may affect, and no legs at all if nothing has changed.
+"""
 
-from collections.abc import Iterable, Mapping
 from dataclasses import replace
 from datetime import date
 from itertools import batched
@@ -8,46 +11,46 @@ from itertools import batched
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deadhead.functions.calendar import midnight, week_of
+from deadhead.functions.calendar import NO_WEEK, is_among, midnight, week_of
 from deadhead.functions.numbers import total
 from deadhead.operators.audit import Audit
-from deadhead.operators.layout import DETAIL_COLUMNS, GAP_COLUMNS, SUMMARY_COLUMNS, report_schema
-from deadhead.operators.lookups import with_known_order
+from deadhead.operators.layout import DETAIL_COLUMNS, GAP_COLUMNS, SUMMARY_COLUMNS
 from deadhead.operators.scope import ALL_WEEKS, COMPLETED, Scope
 from deadhead.operators.versions import apply_changes
-from deadhead.plans.delivery import Report
-from deadhead.sources.files import replace_checked
-from deadhead.sources.stamps import week_stamps
+from deadhead.plans.delivery import DATABASE_TABLES, Report
+from deadhead.schemas import LEG_COLUMNS, TABLES
+from deadhead.sources.editions import Edition
+from deadhead.sources.files import refuse_overlap
+from deadhead.sources.inventory import Inventory, dated, outdated_weeks
+from deadhead.sources.landing import LEGS, buckets_for, read_landed, write_landed
 from deadhead.sources.tables import DispatchTables, Source, open_tables
-from deadhead.sources.weekly import WeeklyTable
 from deadhead.workspace import new_folder
 
-_REPORT_LOOKUPS = ("orderheader", "tractorprofile", "manpowerprofile", "city", "lane_miles")
-# All that the reported gaps take from the audited legs. An edit of anything else leaves a week as it is.
-_DECIDING_COLUMNS = ("week_start", "leg_number", "driver_name", "start_time", "start_city", "end_city", "order_number")
+_REPORT_INPUT = {name: TABLES[name].names for name in (*DATABASE_TABLES, "lane_miles")}
+# All that decides a reported gap. An edit of anything else leaves a week's stamp as it is.
+_GAP_INPUT = {
+    **{name: DATABASE_TABLES[name] for name in ("legheader", "orderheader", "tractorprofile", "city")},
+    "leg_changes": ("change_id", "change_op", *DATABASE_TABLES["legheader"]),
+}
+_STORED_GAP = ("week_start", "leg_number", "driver_name", *GAP_COLUMNS)
 
 
 class ReconciliationError(RuntimeError):
     """A stored copy doesn't hold as many rows as its source."""
 
 
-def land_legs_by_week(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+def land_legs_by_week(
+    spark: SparkSession, source: Source, output: str | None = None, buckets: int | None = None
+) -> DataFrame:
     """Copy legheader into one folder per week, check the copy's size, and return totals per week.
 
-    The copy, ``<output>/legheader.parquet``, can stand in for legheader; a daily run then opens one
-    week's files. Nothing is shuffled: legs lie in order of entry, so each task meets only a few weeks.
+    The copy, ``<output>/legheader.parquet``, can stand in for legheader. A daily run then opens one week's files, and
+    finds each driver's legs already together. A rerun lands only the weeks that have changed, and readers keep seeing
+    the old copy until the new one has passed the check. ``buckets`` is the number of files in a week; by default it
+    is chosen on the first run, and giving another lands all weeks again.
     """
-    output = output or new_folder(spark, "landed-legs")
-    legs = open_tables(spark, source)["legheader"]
-
-    def reconcile(copy: DataFrame) -> None:
-        source_rows, stored_rows = legs.count(), copy.count()
-        if stored_rows != source_rows:
-            raise ReconciliationError(f"legheader has {source_rows} rows, but {stored_rows} were stored")
-
-    by_week = legs.withColumn("week_start", week_of("lgh_startdate"))
-    stored = replace_checked(by_week, f"{output}/legheader.parquet", reconcile, "week_start")
-    return stored.groupBy("week_start").agg(
+    landed = _land(open_tables(spark, source), output or new_folder(spark, "landed-legs"), buckets)
+    return landed.read(LEGS).groupBy("week_start").agg(
         F.count("*").alias("leg_count"),
         F.count_if(F.col("lgh_outstatus") == COMPLETED).alias("completed_count"),
         total("lgh_miles").alias("total_miles"),
@@ -56,6 +59,16 @@ def land_legs_by_week(spark: SparkSession, source: Source, output: str | None =
     )
 
 
+def gaps_of_landed_legs(
+    spark: SparkSession, source: Source, output: str | None = None, scope: Scope = ALL_WEEKS
+) -> DataFrame:
+    """Bring the landed copy in ``output`` up to date, and find the reported gaps from it without shuffling legs."""
+    tables = open_tables(spark, source)
+    landed = _land(tables, output or new_folder(spark, "landed-legs"), buckets=None)
+    gaps = Audit(tables.replacing(legheader=read_landed(landed)), scope).reported_gaps
+    return gaps.select(*_STORED_GAP, "next_leg_number")
+
+
 def report_backfill(
     spark: SparkSession,
     source: Source,
@@ -65,21 +78,24 @@ def report_backfill(
 ) -> DataFrame:
     """Store the summary and the detail of every week, and return the stored summaries.
 
-    A week is skipped only if it was stored in full from the very same legs, lookup tables and tests. So a
-    restart loses at most one pass, and a week that has changed since is rebuilt, as are those that ``scope`` names.
+    A week is audited again if ``scope`` names it, or if its legs, the tests, or lookup rows near those that it uses
+    have changed. It is rewritten only if its rows then differ. Each pass commits both tables together, so a restart
+    loses at most one pass.
     """
     output = output or new_folder(spark, "report-backfill")
-    tables = open_tables(spark, source)
-    summary_schema = report_schema("week_start", "leg_number", *SUMMARY_COLUMNS)
-    summary = WeeklyTable(spark, f"{output}/summary", summary_schema)
-    detail = WeeklyTable(spark, f"{output}/detail", report_schema("week_start", *DETAIL_COLUMNS))
-    stamps = week_stamps(tables.legs, [tables[name] for name in _REPORT_LOOKUPS], scope)
-    due = _outdated_weeks(stamps, summary, detail) if scope.weeks is None else map(str, scope.weeks)
-    for weeks in batched(due, weeks_per_pass):
-        report = Report.of(Audit(tables, replace(scope, weeks=weeks)))
-        detail.replace_weeks(report.detail, _stamped(weeks, stamps))
-        summary.replace_weeks(report.summary, _stamped(weeks, stamps))
-    return summary.read()
+    inventory = Inventory.take(open_tables(spark, source), f"{output}/inventory", _REPORT_INPUT)
+    stored = Edition.open(spark, output)
+    stamps = {week: f"{stamp} {scope.describe_tests()}" for week, stamp in inventory.stamps().items()}
+    due = dated(outdated_weeks(_stamps_of(stored), stamps)) if scope.weeks is None else list(map(str, scope.weeks))
+    for weeks in batched(due, weeks_per_pass) if due or stored.number else [()]:
+        report = Report.of(Audit(inventory.tables_for(weeks), replace(scope, weeks=weeks)))
+        others = {week: stamp for week, stamp in _stamps_of(stored).items() if week not in weeks}
+        with stored.revise() as draft:
+            draft.update_weeks("detail", report.detail.select("week_start", *DETAIL_COLUMNS), weeks)
+            draft.update_weeks("summary", report.summary.select("week_start", "leg_number", *SUMMARY_COLUMNS), weeks)
+            draft.note(stamps=others | {week: stamps[week] for week in weeks if week in stamps})
+        stored = draft.edition
+    return stored.read("summary")
 
 
 def refresh_changed_weeks(
@@ -87,33 +103,55 @@ def refresh_changed_weeks(
 ) -> DataFrame:
     """Bring the stored table of reported gaps up to the changes made before ``until``, by default today.
 
-    A new table is first filled from legheader. After that, a week is audited again only if its audited legs, or the
-    cities, differ from those that it was stored from. That is noted with each week once it is written, so a run may
-    stop anywhere, and a change may arrive however late.
+    A new table is first filled from legheader. After that, only the weeks that a changed leg, or one numbered near it,
+    was in or is now in are audited again, and only those whose gaps differ are rewritten. The position in the feed is
+    committed with them, so a run may stop anywhere, and a change may arrive however late.
     """
     output = output or new_folder(spark, "weekly-gaps")
-    tables = open_tables(spark, source)
-    schema = report_schema("week_start", "leg_number", "driver_name", *GAP_COLUMNS)
-    stored = WeeklyTable(spark, f"{output}/gaps", schema)
-    if not stored.weeks():
-        _refresh(stored, tables)
-    changes = tables["leg_changes"].where(F.col("changed_at") < midnight(until or date.today()))
-    _refresh(stored, tables.replacing(legheader=apply_changes(tables["legheader"], changes)))
-    return stored.read()
-
-
-def _refresh(stored: WeeklyTable, tables: DispatchTables) -> None:
-    legs = with_known_order(tables.legs, tables["orderheader"], "leg_order", "order_number")
-    legs = ALL_WEEKS.select(legs, tables["tractorprofile"]).select(*_DECIDING_COLUMNS)
-    stamps = week_stamps(legs, [tables["city"]], ALL_WEEKS)
-    if weeks := _outdated_weeks(stamps, stored):
-        stored.replace_weeks(Audit(tables, Scope(weeks)).reported_gaps, _stamped(weeks, stamps))
-
-
-def _outdated_weeks(stamps: Mapping[str, str], *stored: WeeklyTable) -> list[str]:
-    wanted = _stamped(set(stamps).union(*(table.weeks() for table in stored)), stamps)
-    return sorted(week for week, stamp in wanted.items() if any(table.stamp(week) != stamp for table in stored))
+    inventory = Inventory.take(open_tables(spark, source), f"{output}/inventory", _GAP_INPUT)
+    stored = Edition.open(spark, output)
+    if not stored.number:
+        stored = _refresh(stored, inventory, until=None)
+    return _refresh(stored, inventory, until or date.today()).read("gaps")
+
+
+def _refresh(stored: Edition, inventory: Inventory, until: date | None) -> Edition:
+    position = {"inventory": inventory.version, "until": until and until.isoformat()}
+    if stored.notes.get("position") == position:
+        return stored
+    stamps = inventory.stamps(until)
+    weeks = dated(outdated_weeks(_stamps_of(stored), stamps))
+    with stored.revise() as draft:
+        if weeks or not stored.number:
+            tables = inventory.tables_for(weeks, until)
+            if until:
+                changes = tables["leg_changes"].where(F.col("changed_at") < midnight(until))
+                tables = tables.replacing(legheader=apply_changes(tables["legheader"], changes))
+            draft.update_weeks("gaps", Audit(tables, Scope(weeks)).reported_gaps.select(*_STORED_GAP), weeks)
+        draft.note(stamps=stamps, position=position)
+    return draft.edition
+
+
+def _land(tables: DispatchTables, output: str, buckets: int | None) -> Edition:
+    source, path = tables["legheader"], f"{output}/legheader.parquet"
+    refuse_overlap(source, path)
+    inventory = Inventory.take(tables, f"{output}/inventory", {"legheader": LEG_COLUMNS})
+    landed = Edition.open(source.sparkSession, path)
+    buckets = buckets or landed.notes.get("buckets") or buckets_for(tables.legs)
+    stamps = {week: f"{stamp} in {buckets} buckets" for week, stamp in inventory.stamps().items()}
+    weeks = outdated_weeks(_stamps_of(landed), stamps)
+    if landed.number and not weeks:
+        return landed
+    legs = inventory.tables_for(weeks)["legheader"].withColumn("week_start", week_of("lgh_startdate"))
+    legs = legs.where(is_among("week_start", dated(weeks)) | (F.isnull("week_start") & F.lit(NO_WEEK in weeks)))
+    with landed.revise() as draft:
+        write_landed(draft, legs, weeks, buckets)
+        source_rows, stored_rows = source.count(), draft.edition.read(LEGS).count()
+        if stored_rows != source_rows:
+            raise ReconciliationError(f"legheader has {source_rows} rows, but {stored_rows} were stored")
+        draft.note(stamps=stamps)
+    return draft.edition
 
 
-def _stamped(weeks: Iterable[str], stamps: Mapping[str, str]) -> dict[str, str]:
-    return {week: stamps.get(week, "no legs") for week in weeks}
+def _stamps_of(stored: Edition) -> dict[str, str]:
+    return stored.notes.get("stamps", {})

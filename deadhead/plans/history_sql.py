@@ -10,6 +10,10 @@ SELECT week_start, count(*) AS leg_count, count(*) FILTER (lgh_outstatus = 'CMP'
     min(lgh_startdate) AS first_start, max(lgh_startdate) AS last_start
 FROM legs GROUP BY ALL"""
 
+GAPS_OF_LANDED_LEGS = f"""
+WITH {audit()}
+SELECT week_start, leg_number, driver_name, {GAP_FIELDS}, nxt.leg_number AS next_leg_number FROM reported"""
+
 REPORT_BACKFILL = f"WITH {audit()} SELECT week_start, leg_number, {SUMMARY_FIELDS} FROM reported"
 
 REFRESH_CHANGED_WEEKS = f"""

@@ -1,11 +1,6 @@
-"""What a stored result was made from, so that a rerun can tell whether it still holds."""
+"""Tying an output to the tests that its results were made with."""
 
-import hashlib
-from collections.abc import Sequence
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
 from deadhead.operators.scope import Scope
 from deadhead.workspace import read_note, write_note
@@ -25,21 +20,3 @@ def claim_output(spark: SparkSession, output: str, scope: Scope) -> None:
         write_note(spark, f"{output}/_scope", scope.describe_tests())
     elif claimed != scope.describe_tests():
         raise ScopeMismatchError(f"{output} is kept for {claimed}; use another output for {scope.describe_tests()}")
-
-
-def week_stamps(legs: DataFrame, lookups: Sequence[DataFrame], scope: Scope) -> dict[str, str]:
-    """For each week of ``scope`` that has ``legs``, a text that changes with them, the ``lookups`` or the tests.
-
-    It takes one scan and shuffles only sums. Neither the order of rows nor their files matter.
-    """
-    parts = [legs.where(scope.in_weeks()).select(F.col("week_start").cast("string"), _row_hash(legs))]
-    parts += [table.select(F.lit(None), _row_hash(table)) for table in lookups]
-    hashes = reduce(DataFrame.union, parts)
-    sums = dict(hashes.groupBy("week_start").sum("hash").collect())
-    shared = f"{sums.pop(None, 0)} {scope.describe_tests()}"
-    return {week: hashlib.sha256(f"{total} {shared}".encode()).hexdigest() for week, total in sorted(sums.items())}
-
-
-def _row_hash(rows: DataFrame) -> Column:
-    # The hash skips nulls, so it is also told where they stand.
-    return F.xxhash64(*rows.columns, *map(F.isnull, rows.columns)).cast("decimal(28, 0)").alias("hash")

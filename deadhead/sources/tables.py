@@ -3,13 +3,18 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Collection, Iterable, Mapping
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from deadhead.functions.calendar import week_of
-from deadhead.schemas import LEG_COLUMNS, conform
+from deadhead.operators.gaps import WEEK_SLICE
+from deadhead.schemas import LEG_COLUMNS, TABLES, conform
+from deadhead.sources.editions import Edition
+from deadhead.sources.landing import read_landed
+from deadhead.sources.manifest import FILE_ID, Manifest, in_files, list_files
 
 # What the library calls each column of legheader. ``leg_order`` is the order as the leg names it;
 # the report's ``order_number`` is filled only if that order exists.
@@ -48,17 +53,26 @@ class DispatchTables:
     """The tables of a dispatch system by name, as in ``tables["city"]``.
 
     A table is opened and checked against its declared schema on first use, so a job needs only the
-    tables that it reads.
+    tables that it reads. Those named as ``plain`` are scans of files and nothing more, so that
+    unchanged files mean unchanged rows.
     """
 
-    def __init__(self, open_table: Callable[[str], DataFrame]):
+    def __init__(self, open_table: Callable[[str], DataFrame], plain: Iterable[str] = ()):
+        self._plain = frozenset(plain)
         self._stored = cache(open_table)
         self._declared = cache(lambda name: conform(self._stored(name), name))
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str | os.PathLike) -> DispatchTables:
-        """Tables stored as ``<folder>/<name>.parquet``, each a file or a folder of files."""
-        return cls(lambda name: spark.read.parquet(f"{os.fspath(folder)}/{name}.parquet"))
+        """Tables stored as ``<folder>/<name>.parquet``, each a file, a folder of files, or a landed copy of legs."""
+
+        def open_table(name: str) -> DataFrame:
+            path = f"{os.fspath(folder)}/{name}.parquet"
+            if name == "legheader" and (landed := Edition.open(spark, path)).number:
+                return read_landed(landed)
+            return spark.read.parquet(path)
+
+        return cls(open_table, plain=TABLES)
 
     @classmethod
     def from_catalog(cls, spark: SparkSession, database: str) -> DispatchTables:
@@ -72,7 +86,22 @@ class DispatchTables:
 
     def replacing(self, **frames: DataFrame) -> DispatchTables:
         """The same tables, but for those given."""
-        return DispatchTables(lambda name: frames[name] if name in frames else self._stored(name))
+        plain = self._plain.difference(frames)
+        return DispatchTables(lambda name: frames[name] if name in frames else self._stored(name), plain)
+
+    def manifests(self, names: Iterable[str]) -> dict[str, Manifest]:
+        """The manifest of each named table that is plain."""
+        return list_files({name: self[name] for name in names if name in self._plain})
+
+    def narrowed(self, files: Mapping[str, Collection[str]]) -> DispatchTables:
+        """The same tables, but of each plain one that is named only the given ``files`` are ever opened."""
+        return self.replacing(**{name: self._stored(name).where(in_files(own)) for name, own in files.items()})
+
+    def by_file(self, name: str, files: Collection[str] | None = None) -> DataFrame:
+        """A table, or some ``files`` of a plain one, with each row's ``file``. That is null unless it is plain."""
+        file = F.expr(FILE_ID) if name in self._plain else F.lit(None).cast("long")
+        rows = self._stored(name) if files is None else self._stored(name).where(in_files(files))
+        return rows.select(*self[name].columns, file.alias("file"))
 
     def __getitem__(self, name: str) -> DataFrame:
         return self._declared(name)
@@ -82,7 +111,7 @@ class DispatchTables:
         """Legheader as `name_legs` gives it. If it is stored by week, filters on the week skip folders."""
         declared, stored = self["legheader"], self._stored("legheader")
         if ("week_start", "date") in stored.dtypes:
-            return name_legs(stored.select(*LEG_COLUMNS, "week_start"))
+            return name_legs(stored.select(*LEG_COLUMNS, "week_start", *{WEEK_SLICE}.intersection(stored.columns)))
         return name_legs(declared)
 
 

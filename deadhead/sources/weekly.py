@@ -1,6 +1,6 @@
 """Parquet tables with one folder per week, so that single weeks can be read or replaced."""
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from deadhead.functions.calendar import Day
 from deadhead.schemas import as_struct
 from deadhead.sources.files import empty_table, replace_table
-from deadhead.workspace import hadoop_path, read_note, write_note
+from deadhead.workspace import hadoop_path
 
 
 def distinct_days(rows: DataFrame, column: str) -> list[str]:
@@ -42,20 +42,12 @@ class WeeklyTable:
         file_system, folders = hadoop_path(self.spark, self._folder("*"))
         return {folder.getPath().getName().partition("=")[2] for folder in file_system.globStatus(folders) or ()}
 
-    def stamp(self, week: Day) -> str | None:
-        """What `replace_weeks` noted once it had written ``week`` in full; None if it never got that far."""
-        return read_note(self.spark, f"{self._folder(week)}/_SUCCESS")
-
-    def replace_weeks(self, rows: DataFrame, weeks: Collection[Day] | Mapping[Day, str] | None) -> None:
-        """Make ``rows`` the content of ``weeks``, emptying those without rows and leaving all others.
-
-        None means every week. A mapping gives each week its `stamp`.
-        """
+    def replace_weeks(self, rows: DataFrame, weeks: Collection[Day] | None) -> None:
+        """Make ``rows`` the content of ``weeks``, or of all, emptying those without rows and leaving the others."""
         stored, written = self.weeks(), self._overwrite_folders(rows)
         for week in stored | written if weeks is None else weeks:
             if str(week) in stored - written:
                 replace_table(empty_table(self.spark, self.schema).drop("week_start"), self._folder(week))
-            write_note(self.spark, f"{self._folder(week)}/_SUCCESS", weeks[week] if isinstance(weeks, Mapping) else "")
 
     def _overwrite_folders(self, rows: DataFrame) -> set[str]:
         # Rebalancing gathers a small week in one file and spreads a large one over many tasks.

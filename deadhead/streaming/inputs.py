@@ -5,6 +5,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 from deadhead.schemas import TABLES
+from deadhead.sources.editions import Edition
 from deadhead.sources.incremental import BatchLog
 from deadhead.sources.tables import DispatchTables
 
@@ -25,17 +26,35 @@ def replay(tables: DispatchTables, table: str, folder: str, batches: int = 3) ->
     """A stored table as a stream, in which the rows that are new since the last call take about ``batches``.
 
     A stream takes whole files that never change, so the new rows are copied, unchanged, into further files in
-    ``folder``. They are found by comparing rows, so the table may be rewritten in any way as long as it only
-    grows. Otherwise this raises `SourceChangedError`. A table that only gains files needs no copy: use `read_stream`.
+    ``folder``. A manifest says which of the table's files have been copied, so only the others are opened. If one of
+    those is gone or rewritten, the new rows are found by comparing rows instead. So the table may be rewritten in any
+    way as long as it only grows; otherwise this raises `SourceChangedError`.
     """
-    rows = tables[table]
-    copy = BatchLog(rows.sparkSession, folder, TABLES[table])
-    earlier = copy.batches()
-    new = rows.exceptAll(copy.read()) if earlier else rows
+    spark = tables[table].sparkSession
+    copy, position = BatchLog(spark, folder, TABLES[table]), Edition.open(spark, f"{folder}/position")
+    n_copies, manifest = len(copy.batches()), tables.manifests([table]).get(table)
+    # After a stop between a copy and its manifest, the manifest is behind and can't be trusted.
+    copied = position.notes["manifest"] if position.notes.get("copies") == n_copies else None
+    if manifest is None or manifest != copied:
+        if None not in (manifest, copied) and copied.items() <= manifest.items():
+            new = tables.narrowed({table: manifest.keys() - copied})[table]
+            n_new = new.count()
+        else:
+            new, n_new = _rows_gained(tables[table], copy, table)
+        if n_new or not n_copies:
+            copy.write(new, n_copies, rows_per_file=math.ceil(n_new / batches))
+        if manifest is not None:
+            with position.revise() as draft:
+                draft.note(manifest=manifest, copies=len(copy.batches()))
+    files = len(copy.read(copy.batches()[-1:]).inputFiles())
+    return read_stream(spark, f"{folder}/batch=*", table, max(1, math.ceil(files / batches)))
+
+
+def _rows_gained(rows: DataFrame, copy: BatchLog, table: str) -> tuple[DataFrame, int]:
+    if not copy.batches():
+        return rows, rows.count()
+    new = rows.exceptAll(copy.read())
     n_new = new.count()
-    if earlier and (n_gone := copy.read().count() + n_new - rows.count()):
+    if n_gone := copy.read().count() + n_new - rows.count():
         raise SourceChangedError(f"{n_gone} streamed rows of {table} have since changed or gone; use a new output")
-    if n_new or not earlier:
-        copy.write(new, len(earlier), rows_per_file=math.ceil(n_new / batches))
-    files = len(copy.read(copy.batches()[-1:]).inputFiles())
-    return read_stream(rows.sparkSession, f"{folder}/batch=*", table, max(1, math.ceil(files / batches)))
+    return new, n_new

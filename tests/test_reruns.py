@@ -6,14 +6,27 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from deadhead import Scope
+from deadhead import Edition, Scope
 from deadhead.operators.layout import DETAIL_COLUMNS, SUMMARY_COLUMNS
 from deadhead.plans import corrections, delivery, history, ingest, mileage, report_sql
 from deadhead.sources import files
+from deadhead.sources.editions import Draft
 from deadhead.sources.incremental import KeyedTable
 from deadhead.sources.tables import DispatchTables
-from deadhead.sources.weekly import WeeklyTable
-from tests.builders import ALTON, BEXLEY, CORBY, THREE_WEEKS, WEEKS, change, data_files, leg, values, write_tables
+from tests.builders import (
+    ALTON,
+    BEXLEY,
+    CORBY,
+    THREE_WEEKS,
+    WEEKS,
+    change,
+    data_files,
+    leg,
+    published_folder,
+    rewritten_weeks,
+    values,
+    write_tables,
+)
 from tests.comparison import assert_same_rows, run_sql
 
 
@@ -25,13 +38,16 @@ def test_the_daily_report_is_stored_in_order_and_replaced_by_an_empty_week(spark
     configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
     delivery.run_daily_report(spark, awkward_tables, str(tmp_path), date(2024, 1, 17))
     expected = run_sql(f"{report_sql.GAP_SUMMARY} ORDER BY row_no", awkward_tables).drop_columns("row_no")
-    assert len(data_files(tmp_path / "summary")) > 1
-    assert in_file_order(tmp_path / "summary").to_pylist() == expected.to_pylist()
+    summary = published_folder(spark, tmp_path, "summary")
+    assert len(data_files(summary)) > 1
+    assert in_file_order(summary).to_pylist() == expected.to_pylist()
 
-    (tmp_path / "detail" / "part-of-a-stopped-run.parquet").write_text("half a file, made up for the test")
+    stopped = tmp_path / "run-000002-stopped" / "detail"
+    stopped.mkdir(parents=True)
+    (stopped / "part-of-a-stopped-run.parquet").write_text("half a file, made up for the test")
     delivery.run_daily_report(spark, awkward_tables, str(tmp_path), date(2023, 6, 7))
     for dataset, columns in (("summary", SUMMARY_COLUMNS), ("detail", DETAIL_COLUMNS)):
-        stored = in_file_order(tmp_path / dataset)
+        stored = in_file_order(published_folder(spark, tmp_path, dataset))
         assert (stored.num_rows, tuple(stored.column_names)) == (0, columns)
 
 
@@ -62,24 +78,26 @@ def test_a_backfill_copes_with_legs_at_both_ends_of_the_calendar(spark, tmp_path
 
 def test_a_backfill_resumes_after_a_stop_and_can_redo_one_week(spark, tmp_path, monkeypatch):
     tables, output = write_tables(tmp_path / "in", legheader=THREE_WEEKS), tmp_path / "out"
-    replace_weeks = WeeklyTable.replace_weeks
+    write_weeks = Draft.write_weeks
 
-    def stop_before_the_last_summary(table, rows, weeks):
-        if str(WEEKS[2]) in weeks and table.path.endswith("summary"):
+    def stop_before_the_last_summary(draft, table, rows, weeks):
+        if str(WEEKS[2]) in weeks and table == "summary":
             raise InterruptedError
-        replace_weeks(table, rows, weeks)
+        write_weeks(draft, table, rows, weeks)
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(WeeklyTable, "replace_weeks", stop_before_the_last_summary)
+        patch.setattr(Draft, "write_weeks", stop_before_the_last_summary)
         history.report_backfill(spark, tables, str(output), weeks_per_pass=2)
-    first_week = {path for path in data_files(output) if str(WEEKS[0]) in path.parent.name}
+    stopped = Edition.open(spark, output)
+    assert stopped.parts("summary") == stopped.parts("detail") == [str(week) for week in WEEKS[:2]]
     assert values(history.report_backfill(spark, tables, str(output)), "leg_number") == [(1,), (3,), (5,)]
+    assert rewritten_weeks(spark, output, "summary") == rewritten_weeks(spark, output, "detail") == [WEEKS[2]]
 
     corrected = write_tables(tmp_path / "corrected", legheader=THREE_WEEKS[2:3])
     redone = history.report_backfill(spark, corrected, str(output), Scope([WEEKS[1]]))
     assert values(redone, "leg_number") == [(1,), (5,)]
-    assert values(spark.read.parquet(str(output / "detail")), "leg_number") == [(1,), (2,), (5,), (6,)]
-    assert len(first_week) == 2 and first_week <= data_files(output)
+    assert values(Edition.open(spark, output).read("detail"), "leg_number") == [(1,), (2,), (5,), (6,)]
+    assert rewritten_weeks(spark, output, "summary") == rewritten_weeks(spark, output, "detail") == [WEEKS[1]]
 
 
 def test_a_backfill_rebuilds_the_weeks_whose_legs_lookups_or_branches_have_changed(spark, tmp_path):
@@ -89,24 +107,25 @@ def test_a_backfill_rebuilds_the_weeks_whose_legs_lookups_or_branches_have_chang
 
     assert backfill("one branch", Scope(branches=["581"]), legheader=THREE_WEEKS[:5]) == []
     assert backfill("all branches", legheader=THREE_WEEKS[:5]) == [(1, "M1"), (3, "M1")]
-    unchanged = data_files(tmp_path / "out" / "summary" / f"week_start={WEEKS[1]}")
     assert backfill("one week grows, one goes", legheader=THREE_WEEKS[2:]) == [(3, "M1"), (5, "M2")]
-    assert unchanged and unchanged <= data_files(tmp_path / "out")
+    assert rewritten_weeks(spark, tmp_path / "out", "summary") == [WEEKS[0], WEEKS[2]]
     assert backfill("new manager", legheader=THREE_WEEKS[2:], manpowerprofile=[("A", "M9")]) == [(3, "M9"), (5, None)]
 
 
 def test_a_refresh_that_stops_between_its_two_writes_loses_no_edit(spark, tmp_path, monkeypatch):
     changes = [change(1, "D", "2024-01-17", {"lgh_number": 4})]
     tables, output = write_tables(tmp_path, legheader=THREE_WEEKS, leg_changes=changes), str(tmp_path / "out")
-    replace_weeks = WeeklyTable.replace_weeks
+    write_weeks = Draft.write_weeks
 
-    def stop_after_writing(*arguments):
-        replace_weeks(*arguments)
-        raise InterruptedError
+    def stop_after_writing_the_edit(draft, *arguments):
+        write_weeks(draft, *arguments)
+        if draft.edition.number == 2:
+            raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(WeeklyTable, "replace_weeks", stop_after_writing)
+        patch.setattr(Draft, "write_weeks", stop_after_writing_the_edit)
         history.refresh_changed_weeks(spark, tables, output)
+    assert values(Edition.open(spark, output).read("gaps"), "leg_number") == [(1,), (3,), (5,)]
     assert values(history.refresh_changed_weeks(spark, tables, output), "leg_number") == [(1,), (5,)]
 
 
@@ -122,11 +141,11 @@ def test_a_refresh_rewrites_only_the_weeks_that_a_leg_left_or_joined(spark, tmp_
         return [number for (number,) in values(stored, "leg_number")]
 
     assert refresh(until=date(2024, 1, 1)) == [1, 3, 5]
-    untouched = data_files(output / "gaps" / f"week_start={WEEKS[0]}")
     assert refresh(until=date(2024, 1, 24)) == [1, 4, 5]
     assert refresh(until=date(2024, 1, 24)) == [1, 4, 5]
+    assert rewritten_weeks(spark, output, "gaps") == WEEKS[1:]
     assert refresh(until=date(2024, 1, 25)) == [1, 3, 5]
-    assert untouched and untouched <= data_files(output)
+    assert rewritten_weeks(spark, output, "gaps") == WEEKS[1:]
 
 
 def test_landing_twice_doubles_nothing_and_a_short_copy_fails(spark, awkward_tables, tmp_path, monkeypatch):
@@ -135,12 +154,11 @@ def test_landing_twice_doubles_nothing_and_a_short_copy_fails(spark, awkward_tab
     landed, source = (DispatchTables.from_folder(spark, folder) for folder in (tmp_path, awkward_tables))
     assert_same_rows(landed["legheader"], source["legheader"])
 
-    good_copy = data_files(tmp_path)
-    monkeypatch.setattr(files, "replace_table", lambda rows, *_: rows.dropna(subset="week_start"))
+    good_copy, write = set(tmp_path.rglob("*")), history.write_landed
+    monkeypatch.setattr(history, "write_landed", lambda draft, legs, *rest: write(draft, legs.limit(9), *rest))
     with pytest.raises(history.ReconciliationError):
-        history.land_legs_by_week(spark, awkward_tables, str(tmp_path))
-    assert data_files(tmp_path) == good_copy
-    assert [path.name for path in tmp_path.iterdir()] == ["legheader.parquet"]
+        history.land_legs_by_week(spark, awkward_tables, str(tmp_path), buckets=2)
+    assert set(tmp_path.rglob("*")) == good_copy
 
 
 def test_landing_never_replaces_its_own_source_under_any_name(spark, tmp_path):
