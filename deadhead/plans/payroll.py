@@ -1,29 +1,32 @@
 """Paying drivers for their unrecorded drives."""
 
-from dataclasses import replace
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deadhead.functions.calendar import is_among
+from deadhead.functions.calendar import Day, is_among
 from deadhead.functions.numbers import is_finite, total
 from deadhead.operators.audit import Audit
 from deadhead.operators.lookups import with_fleet_manager
-from deadhead.operators.scope import ALL_WEEKS, Scope
-from deadhead.operators.versions import latest
+from deadhead.operators.scope import ALL_WEEKS, BRANCHES, Scope
+from deadhead.operators.versions import apply_changes, latest
 from deadhead.plans.triage import TOP_MPH, triaged_gaps
+from deadhead.schemas import TABLES
+from deadhead.sources.editions import Edition
+from deadhead.sources.inventory import END_OF_FEED, Inventory, dated, outdated_weeks
+from deadhead.sources.pay_ledger import PayLedger
 from deadhead.sources.stamps import claim_output
-from deadhead.sources.tables import DispatchTables, Source, open_tables
-from deadhead.sources.weekly import WeeklyTable, distinct_weeks
+from deadhead.sources.tables import Source, open_tables
+from deadhead.sources.weekly import distinct_weeks
 from deadhead.workspace import materialize, new_folder
 
-_GAP = "week_start date, leg_number bigint, driver_name string, missing_start string, missing_end string, miles double"
-_PAYMENTS = f"{_GAP}, miles_source string, rate_id bigint, rate_per_mile double, amount double"
-_HOLDS = f"{_GAP}, reason string, cause string, rate_id bigint, rate_per_mile double"
-_STATEMENTS = """
-    week_start date, driver_name string, fleet_manager string, gap_count bigint, doubtful_gaps bigint,
-    unmeasured_gaps bigint, unrated_gaps bigint, paid_gaps bigint, paid_miles double, back_pay double
-"""
+_STATEMENT_KEY = ["week_start", "driver_name"]
+_GAP = ("week_start", "leg_number", "driver_name", "missing_start", "missing_end", "miles")
+_PAYMENT = (*_GAP, "miles_source", "rate_id", "rate_per_mile", "amount")
+_HOLD = (*_GAP, "reason", "cause", "rate_id", "rate_per_mile")
+_REASONS = ("doubtful", "unmeasured", "unrated")
+_PAY_INPUT = ("legheader", "leg_changes", "tractorprofile", "city", "lane_miles", "pay_rates")
 
 
 def driver_back_pay(
@@ -32,40 +35,76 @@ def driver_back_pay(
     """The payroll run: pay each real unrecorded drive at the driver's rate of the time, and hold back the rest.
 
     Causes and miles are those of `gap_triage`. A gap is held as ``doubtful`` if something explains it, else as
-    ``unmeasured`` or ``unrated`` if its miles or its rate are unknown, negative or not finite. ``payments/`` gets a
-    line for each paid gap, ``holds/`` one for each other gap, and ``statements/``, which is returned, the unrounded
-    totals per week and driver.
+    ``unmeasured`` or ``unrated`` if its miles or its rate are unknown, negative or not finite. ``payments`` gets a
+    line for each paid gap, ``holds`` one for each other gap, and ``statements``, which is returned, the unrounded
+    totals per week and driver. The three are committed as one `Edition`, so they always agree.
 
-    A run replaces the weeks of its ``scope``. If one of their legs was paid for under another week and has moved since,
-    that week is redone too, so no gap is ever paid twice.
+    A run replaces the weeks of its ``scope``. If one of their legs has a line under another week and has moved since,
+    just that line is taken out of the other week. So no gap is ever paid twice, and nothing else is priced again.
     """
     output = output or new_folder(spark, "back-pay")
     claim_output(spark, output, scope)
-    tables = open_tables(spark, source)
-    payments = WeeklyTable(spark, f"{output}/payments", _PAYMENTS)
-    scope = _with_weeks_left_behind(scope, tables, payments)
-    gaps = materialize(triaged_gaps(Audit(tables, scope), top_mph))
-    reasons = {
-        "doubtful": F.col("cause") != "unpaid_drive",
-        "unmeasured": ~_is_usable("miles"),
-        "unrated": ~_is_usable("rate_per_mile"),
-    }
-    reason = F.coalesce(*(F.when(applies, name) for name, applies in reasons.items()))
-    gaps = materialize(with_rate(gaps, tables["pay_rates"]).withColumn("reason", reason))
-    is_paid = F.isnull("reason")
-    gaps = gaps.withColumn("amount", F.when(is_paid, F.col("miles") * F.col("rate_per_mile")))
-    totals = gaps.groupBy("week_start", "driver_name").agg(
-        F.count("*").alias("gap_count"),
-        *(F.count_if(F.col("reason") == name).alias(f"{name}_gaps") for name in reasons),
-        F.count_if(is_paid).alias("paid_gaps"),
-        total(F.when(is_paid, F.col("miles"))).alias("paid_miles"),
-        total("amount").alias("back_pay"),
-    )
-    payments.replace_weeks(gaps.where(is_paid), scope.weeks)
-    WeeklyTable(spark, f"{output}/holds", _HOLDS).replace_weeks(gaps.where(~is_paid), scope.weeks)
-    statements = WeeklyTable(spark, f"{output}/statements", _STATEMENTS)
-    statements.replace_weeks(with_fleet_manager(totals, tables["manpowerprofile"]), scope.weeks)
-    return statements.read()
+    tables, stored, weeks = open_tables(spark, source), Edition.open(spark, output), scope.weeks
+    lines = priced_gaps(Audit(tables, scope), top_mph)
+    statements = with_fleet_manager(_totals(lines), tables["manpowerprofile"])
+    if stored.number and weeks is not None:
+        booked = stored.read("payments").unionByName(stored.read("holds"), allowMissingColumns=True)
+        elsewhere = booked.where(~is_among("week_start", weeks)).select("week_start", "leg_number")
+        moved = materialize(elsewhere.join(tables.legs.where(scope.in_weeks()), "leg_number", "semi"))
+        if left := distinct_weeks(moved):
+            rest = booked.where(is_among("week_start", left)).join(moved, moved.columns, "anti")
+            managers = stored.read("statements", left).select(*_STATEMENT_KEY, "fleet_manager")
+            statements = statements.unionByName(_totals(rest).join(managers, _STATEMENT_KEY))
+            lines, weeks = lines.unionByName(rest), [*weeks, *left]
+    with stored.revise() as draft:
+        draft.write_weeks("payments", lines.where(F.isnull("reason")).select(*_PAYMENT), weeks)
+        draft.write_weeks("holds", lines.where(F.isnotnull("reason")).select(*_HOLD), weeks)
+        draft.write_weeks("statements", statements.select(*_STATEMENT_KEY, "fleet_manager", *_sums()), weeks)
+    return draft.edition.read("statements")
+
+
+def back_pay_adjustments(
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    branches: Sequence[str] = BRANCHES,
+    top_mph: float = TOP_MPH,
+) -> DataFrame:
+    """Settle back pay after the staff's edits by further lines in a ledger, leaving what was paid as it was booked.
+
+    A new `PayLedger` opens with what `driver_back_pay` pays for legheader as it is. Each run then prices the gaps as
+    the feed of changes leaves them, in just the weeks whose input has changed, and books the differences: a payment is
+    ``new``, ``reversed`` or ``repriced``. Returns how each payment now differs from its opening.
+    """
+    output = output or new_folder(spark, "pay-ledger")
+    claim_output(spark, output, Scope(branches=branches))
+    watched = {name: TABLES[name].names for name in _PAY_INPUT}
+    inventory = Inventory.take(open_tables(spark, source), f"{output}/inventory", watched)
+
+    def stamps(until: Day | None) -> dict[str, str]:
+        return {week: f"{stamp} at {top_mph} mph" for week, stamp in inventory.stamps(until).items()}
+
+    def payments(audit: Audit) -> DataFrame:
+        return priced_gaps(audit, top_mph).where(F.isnull("reason"))
+
+    ledger = PayLedger(Edition.open(spark, output))
+    if ledger.is_new():
+        ledger = ledger.opened(payments(Audit(inventory.tables, Scope(branches=branches))), stamps(until=None))
+    current = stamps(until=END_OF_FEED)
+    if weeks := dated(outdated_weeks(ledger.stamps, current)):
+        tables = inventory.tables_for(weeks, until=END_OF_FEED)
+        edited = tables.replacing(legheader=apply_changes(tables["legheader"], tables["leg_changes"]))
+        ledger = ledger.settled(payments(Audit(edited, Scope(weeks, branches))), weeks, current)
+    return ledger.adjustments()
+
+
+def priced_gaps(audit: Audit, top_mph: float) -> DataFrame:
+    """A stored table of all gaps, each with its rate and either its ``amount`` or the ``reason`` to hold it."""
+    tests = (F.col("cause") != "unpaid_drive", ~_is_usable("miles"), ~_is_usable("rate_per_mile"))
+    reason = F.coalesce(*map(F.when, tests, _REASONS))
+    amount = F.when(F.isnull(reason), F.col("miles") * F.col("rate_per_mile"))
+    gaps = with_rate(materialize(triaged_gaps(audit, top_mph)), audit.tables["pay_rates"]).drop("next_start_time")
+    return materialize(gaps.withColumns({"reason": reason, "amount": amount}))
 
 
 def with_rate(gaps: DataFrame, rates: DataFrame) -> DataFrame:
@@ -91,12 +130,16 @@ def _is_usable(number: str) -> Column:
     return (is_finite(number) & (F.col(number) >= 0)).eqNullSafe(True)
 
 
-def _with_weeks_left_behind(scope: Scope, tables: DispatchTables, payments: WeeklyTable) -> Scope:
-    """``scope``, widened until no other week holds a payment for one of its legs."""
-    while scope.weeks is not None:
-        elsewhere = payments.read().where(~is_among("week_start", scope.weeks))
-        left_behind = distinct_weeks(elsewhere.join(tables.legs.where(scope.in_weeks()), "leg_number", "semi"))
-        if not left_behind:
-            break
-        scope = replace(scope, weeks=[*map(str, scope.weeks), *left_behind])
-    return scope
+def _totals(lines: DataFrame) -> DataFrame:
+    return lines.groupBy(*_STATEMENT_KEY).agg(*(value.alias(name) for name, value in _sums().items()))
+
+
+def _sums() -> dict[str, Column]:
+    is_paid = F.isnull("reason")
+    return {
+        "gap_count": F.count("*"),
+        **{f"{reason}_gaps": F.count_if(F.col("reason") == reason) for reason in _REASONS},
+        "paid_gaps": F.count_if(is_paid),
+        "paid_miles": total(F.when(is_paid, F.col("miles"))),
+        "back_pay": total("amount"),
+    }

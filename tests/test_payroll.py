@@ -4,10 +4,12 @@ from datetime import date, datetime
 
 import pytest
 
-from deadhead import Scope
-from deadhead.plans.payroll import driver_back_pay
+from deadhead import Edition, Scope
+from deadhead.plans.payroll import back_pay_adjustments, driver_back_pay
+from deadhead.sources.editions import Draft
+from deadhead.sources.pay_ledger import PayLedger
 from deadhead.sources.stamps import ScopeMismatchError
-from tests.builders import ALTON, BEXLEY, CORBY, data_files, leg, values, write_tables
+from tests.builders import ALTON, BEXLEY, CORBY, change, data_files, leg, rewritten_weeks, values, write_tables
 
 WEEKS = [date(2024, 1, 7), date(2024, 1, 14), date(2024, 1, 21)]
 NOON = datetime(2024, 1, 16, 12)
@@ -37,7 +39,7 @@ def test_gaps_are_paid_or_held_once_even_after_their_legs_move_to_another_week(s
     output = tmp_path / "out"
 
     def stored(table, *columns):
-        return values(spark.read.parquet(str(output / table)), "leg_number", *columns)
+        return values(Edition.open(spark, output).read(table), "leg_number", *columns)
 
     middle_week = [(WEEKS[1], "A", "M1", 3, 0, 1, 0, 2, 480.0, 360.0), (WEEKS[1], "B", "M2", 2, 1, 0, 1, 0, 0.0, 0.0)]
     tables = write_tables(tmp_path / "in", legheader=LEGS, pay_rates=RATES)
@@ -46,12 +48,85 @@ def test_gaps_are_paid_or_held_once_even_after_their_legs_move_to_another_week(s
     assert stored("payments", "rate_id", "amount") == [(1, 1, 120.0), (3, 2, 240.0), (4, 1, 120.0)]
     assert stored("holds", "reason") == [(5, "unmeasured"), (7, "doubtful"), (8, "unrated")]
 
-    untouched = {path for path in data_files(output) if str(WEEKS[1]) in path.parent.name}
     moved = [leg(1, "A", "2024-01-22 08:00", ALTON, CORBY), leg(2, "A", "2024-01-23 08:00", ALTON, CORBY)]
     tables = write_tables(tmp_path / "moved", legheader=moved + LEGS[2:], pay_rates=RATES)
     statements = driver_back_pay(spark, tables, str(output), Scope([WEEKS[2]]))
     assert values(statements) == [*middle_week, (WEEKS[2], "A", "M1", 1, 0, 0, 0, 1, 240.0, 120.0)]
     assert stored("payments", "week_start") == [(1, WEEKS[2]), (3, WEEKS[1]), (4, WEEKS[1])]
-    assert untouched and untouched <= data_files(output)
+    assert rewritten_weeks(spark, output, "payments") == rewritten_weeks(spark, output, "statements") == WEEKS[::2]
+    assert rewritten_weeks(spark, output, "holds") == []
     with pytest.raises(ScopeMismatchError):
         driver_back_pay(spark, tables, str(output), Scope(drivers=["A"]))
+
+
+def gap(number, driver, day):
+    """Two legs of January with the 240 miles from Corby to Alton missing between them."""
+    return [leg(number + step, driver, f"2024-01-{day + step:02} 08:00", ALTON, CORBY) for step in (0, 1)]
+
+
+FLAT_RATES = [(1, "A", None, None, 0.5), (2, "B", None, None, 0.5)]
+
+
+def test_a_stopped_run_pays_no_gap_twice_and_a_moved_gap_reprices_nobody_else(spark, tmp_path, monkeypatch):
+    output, write_weeks = str(tmp_path / "out"), Draft.write_weeks
+
+    def paid():
+        edition = Edition.open(spark, output)
+        statements = values(edition.read("statements"), "week_start", "driver_name", "back_pay")
+        assert values(edition.read("payments"), "week_start", "driver_name", "amount") == statements
+        return statements
+
+    def stop_before_the_statements(draft, table, *arguments):
+        if table == "statements":
+            raise InterruptedError
+        write_weeks(draft, table, *arguments)
+
+    before = write_tables(tmp_path / "before", legheader=gap(1, "A", 8) + gap(3, "B", 11), pay_rates=FLAT_RATES)
+    driver_back_pay(spark, before, output)
+    rates = [*FLAT_RATES, (3, "B", None, None, 0.1)]
+    after = write_tables(tmp_path / "after", legheader=gap(1, "A", 22) + gap(3, "B", 11), pay_rates=rates)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Draft, "write_weeks", stop_before_the_statements)
+        driver_back_pay(spark, after, output, Scope([WEEKS[2]]))
+    assert paid() == [(WEEKS[0], "A", 120.0), (WEEKS[0], "B", 120.0)]
+    driver_back_pay(spark, after, output, Scope([WEEKS[2]]))
+    assert paid() == [(WEEKS[0], "B", 120.0), (WEEKS[2], "A", 120.0)]
+
+
+def test_the_ledger_only_gains_lines_and_books_each_difference_once(spark, tmp_path, monkeypatch):
+    output, write = tmp_path / "out", Draft.write
+    legs = gap(1, "A", 8) + gap(3, "B", 11) + gap(5, "A", 15) + gap(7, "B", 18) + gap(9001, "A", 1)
+    rates = [*FLAT_RATES, (3, "B", datetime(2024, 1, 13), datetime(2024, 1, 14), 1.0)]
+    # The first gap is closed, the second ends under a better rate, the third changes week, and the fourth driver.
+    edited = [leg(2, "A", "2024-01-09 08:00", CORBY, CORBY), gap(3, "B", 12)[1], *gap(5, "A", 22), *gap(7, "A", 18)]
+    changes = [change(number, "U", "2024-02-01", row) for number, row in enumerate(edited, 10)]
+    expected = [
+        ("A", 1, "reversed", WEEKS[0], None, 120.0, 0.0, -120.0),
+        ("A", 7, "new", None, WEEKS[1], 0.0, 120.0, 120.0),
+        ("B", 3, "repriced", WEEKS[0], WEEKS[0], 120.0, 240.0, 120.0),
+        ("B", 7, "reversed", WEEKS[1], None, 120.0, 0.0, -120.0),
+    ]
+
+    def balances():
+        return values(PayLedger(Edition.open(spark, output)).lines().groupBy("driver_name").sum("adjustment"))
+
+    def stop_after_writing_adjustments(draft, *arguments, **options):
+        write(draft, *arguments, **options)
+        if draft.edition.number == 2:
+            raise InterruptedError
+
+    tables = write_tables(tmp_path / "in", legheader=legs, leg_changes=changes, pay_rates=rates)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Draft, "write", stop_after_writing_adjustments)
+        back_pay_adjustments(spark, tables, str(output))
+    assert balances() == [("A", 360.0), ("B", 240.0)]
+    assert values(back_pay_adjustments(spark, tables, str(output))) == expected
+    booked = {path: path.read_bytes() for path in data_files(output)}
+    assert values(back_pay_adjustments(spark, tables, str(output))) == expected
+    assert data_files(output) == booked.keys()
+
+    reopened = [*changes, change(20, "U", "2024-02-02", legs[1])]
+    tables = write_tables(tmp_path / "later", legheader=legs, leg_changes=reopened, pay_rates=rates)
+    assert values(back_pay_adjustments(spark, tables, str(output))) == expected[1:]
+    assert balances() == [("A", 480.0), ("B", 240.0)]
+    assert all(path.read_bytes() == content for path, content in booked.items())
