@@ -3,32 +3,32 @@
 For each length in turn, the stored `Occurrences` are merge-joined into candidates, the candidates are counted over
 the whole corpus, and only occurrences of the frequent ones are stored for the next length.
 
-Counting and semi-join share one shuffle. Each run sends a row for each of its *distinct* candidates, and gets back the
-rows of those that are frequent. So the most common phrase weighs one row a run, and no list of phrases is broadcast.
+Counting and semi-join go through `tallies`: each run sends out its *distinct* candidates, and is told which of them
+are frequent. So the most common phrase weighs one entry a run, and no list of phrases is broadcast.
 """
 
 from collections.abc import Callable
+from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import zip_longest
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deadhead.llm.batches import map_tasks
 from deadhead.llm.documents import text_or_empty
-from deadhead.llm.occurrences import ID_BYTES, Occurrences
-from deadhead.llm.shuffles import attach, shuffle_partitions
+from deadhead.llm.occurrences import Occurrences
+from deadhead.llm.shuffles import attach
 from deadhead.llm.storage import scratch_files
+from deadhead.llm.tallies import BUNDLES, COUNTED, count_bucket
+from deadhead.operators.numbering import number_rows
 from deadhead.workspace import materialize, scratch_tables
 
 UNKNOWN_LANGUAGE = "und"
 FULL_SCORE = 1_000_000
 RUN_BYTES = 16 << 20
 
-_SHARES_PER_MERGE = 64
-
 Keep = Callable[[DataFrame], DataFrame]
 
 
@@ -62,16 +62,13 @@ def find_collocations(
     text, or one whole text if that is longer. An empty table gives an empty result, and other columns are ignored.
     """
     lang = F.coalesce(F.col("lang").cast("string"), F.lit(UNKNOWN_LANGUAGE)).alias("lang")
-    with scratch_tables() as keep, scratch_files(docs.sparkSession) as folder:
-        occurrences = Occurrences(folder)
-        write_words = partial(occurrences.write_words, run_bytes=run_bytes)
-        sizes = keep(map_tasks(docs.select(lang, text_or_empty()), write_words, "run long, lang string, n long"))
-        runs, levels = keep(sizes.select("run").distinct()), []
-        for length in range(1, rules.max_words + 1):
-            frequent = _count_frequent(occurrences, runs, length, rules, keep)
-            levels.append(keep(_with_parts(frequent, levels[-1], keep) if levels else _as_words(frequent)))
+    with scratch_tables() as keep:
+        sizes, (words, *phrases) = _mine(docs.select(lang, text_or_empty()), rules, run_bytes, keep)
+        levels = [_as_words(words)]
+        for frequent in phrases:
+            levels.append(keep(_with_parts(frequent, levels[-1], keep)))
         whole = (_without_fragments(level, longer, rules) for level, longer in zip_longest(levels[1:], levels[2:]))
-        scored = reduce(DataFrame.union, whole).select("lang", "phrase", "a", _weakest_cut().alias("cut"))
+        scored = reduce(DataFrame.union, whole).select("id", "lang", "phrase", "a", _weakest_cut().alias("cut"))
         totals = sizes.groupBy("lang").agg(F.sum("n").alias("n"))
         scored = _look_up(keep(scored), "lang", totals.withColumnRenamed("lang", "key"), "total", keep)
         return materialize(scored.select("lang", "phrase", "a", "cut.l", "cut.r", "total.n", "cut.score"))
@@ -80,50 +77,45 @@ def find_collocations(
 def top_collocations(collocations: DataFrame, limit: int) -> DataFrame:
     """Each language's first ``limit`` by falling score, falling count and phrase, with their ``rank`` from 1.
 
-    A language is cut down in as many shares as there are tasks, then in ever fewer, so it never meets in one task.
+    All rows are sorted by ranges and numbered through, so even a large language never meets in one task.
     """
-    n_shares = shuffle_partitions(collocations.sparkSession)
-    while True:
-        share = Window.partitionBy("lang", F.pmod(F.xxhash64("phrase"), F.lit(n_shares)))
-        rank = F.row_number().over(share.orderBy(F.desc("score"), F.desc("a"), "phrase"))
-        collocations = collocations.withColumn("rank", rank).where(F.col("rank") <= limit)
-        if n_shares == 1:
-            return collocations.withColumn("rank", F.col("rank").cast("long"))
-        n_shares = -(-n_shares // _SHARES_PER_MERGE)
-
-
-def _count_frequent(
-    occurrences: Occurrences, runs: DataFrame, length: int, rules: CollocationRules, keep: Keep
-) -> DataFrame:
-    """Each frequent ``phrase`` with its ``id`` and count ``a``. Unless they are the longest, their runs are stored."""
-    n_runs = max(runs.count(), 1)
-    tally = partial(occurrences.tally, length=length)
-    tallies = map_tasks(runs.repartitionByRange(n_runs, "run"), tally, "run long, n long, phrase binary")
-    # A task gets about a run's worth of rows. The hash spares its sort from comparing phrases that begin alike.
-    spread = tallies.repartition(max(n_runs, shuffle_partitions(runs.sparkSession)), "phrase")
-    same_phrase = Window.partitionBy("hash", "phrase")
-    counted = spread.withColumn("hash", F.xxhash64("phrase")).withColumn("a", F.sum("n").over(same_phrase))
-    frequent = counted.where(F.col("a") >= rules.min_count).withColumn("row", F.monotonically_increasing_id())
-    frequent = frequent.withColumn("first", F.min("row").over(same_phrase))
-    frequent = frequent.withColumn("id", F.unhex(F.lpad(F.hex("first"), 2 * ID_BYTES, "0")))
-    frequent = frequent.select("run", "phrase", "id", F.when(F.col("row") == F.col("first"), F.col("a")).alias("a"))
-
-    def store_run(key: tuple[pa.Scalar], own: pa.Table) -> pa.Table:
-        occurrences.keep_frequent(key[0].as_py(), length, own.drop_null())
-        return own.select(["run"]).slice(0, 1)
-
-    with scratch_tables() as briefly:
-        if length < rules.max_words:
-            frequent = briefly(frequent)
-            # A row of its own makes sure that a run without any frequent phrase is stored too.
-            answers = frequent.drop("a").unionByName(runs, allowMissingColumns=True).repartition(n_runs, "run")
-            briefly(answers.groupBy("run").applyInArrow(store_run, "run long"))
-        return keep(frequent.dropna(subset="a").drop("run"))
+    numbered = number_rows(collocations, ["lang", F.desc("score"), F.desc("a"), "phrase"])
+    languages = numbered.groupBy(F.col("lang").alias("key"))
+    firsts = languages.agg(F.min("row_no").alias("row"), F.count("*").alias("n_rows"))
+    ranked = attach(numbered, F.col("lang"), materialize(firsts), "first", F.col("row_no"))
+    ranked = ranked.select(*collocations.columns, (F.col("row_no") - F.col("first.row") + 1).alias("rank"))
+    return ranked.where(F.col("rank") <= limit)
+
+
+def _mine(texts: DataFrame, rules: CollocationRules, run_bytes: int, keep: Keep) -> tuple[DataFrame, list[DataFrame]]:
+    """The runs' numbers of words by language, and the frequent phrases of each length with their ``id`` and count."""
+    with ExitStack() as cleanup:
+        # Each relation has a folder of its own, which goes as soon as the next relation is stored.
+        lives = [cleanup.enter_context(ExitStack()) for _ in range(rules.max_words)]
+        relations = [Occurrences(life.enter_context(scratch_files(texts.sparkSession))) for life in lives]
+        write_words = partial(relations[0].write_words, run_bytes=run_bytes)
+        sizes = keep(map_tasks(texts, write_words, "run long, lang string, n long"))
+        runs, frequent = sizes.select("run").distinct(), []
+        for life, relation, longer in zip_longest(lives, relations, relations[1:]):
+            with life, scratch_tables() as briefly:
+                # With as many buckets as runs, every task has about a run's worth of work.
+                n_runs = max(runs.count(), 1)
+                places = number_rows(runs, ["run"]).select("run", (F.col("row_no") - 1).cast("int").alias("place"))
+                tally = partial(relation.tally, n_buckets=n_runs)
+                bundles = map_tasks(places.repartitionById(n_runs, "place"), tally, BUNDLES)
+                add_up = partial(count_bucket, of_words=not frequent, n_buckets=n_runs, min_count=rules.min_count)
+                counted = briefly(map_tasks(bundles.repartitionById(n_runs, "bucket"), add_up, COUNTED))
+                frequent.append(keep(counted.dropna(subset="id").select("id", "a", "word", "head", "tail")))
+                if longer:
+                    answers = counted.select("run", "place", "bucket", "ids").dropna().repartitionById(n_runs, "place")
+                    extend = partial(relation.extend, n_buckets=n_runs, longer=longer)
+                    runs = keep(map_tasks(answers, extend, "run long"))
+        return sizes, frequent
 
 
 def _as_words(frequent: DataFrame) -> DataFrame:
     """``starts`` and ``ends`` count a phrase's first words, from one on, and its last words, down to one."""
-    key = F.col("phrase").cast("string")
+    key = F.col("word").cast("string")
     word, counts = F.substring_index(key, " ", -1), F.array("a")
     lang = F.left(key, F.length(key) - F.length(word) - 1)
     return frequent.withColumns({"lang": lang, "phrase": word, "starts": counts, "ends": counts})
@@ -131,30 +123,28 @@ def _as_words(frequent: DataFrame) -> DataFrame:
 
 def _with_parts(frequent: DataFrame, shorter: DataFrame, keep: Keep) -> DataFrame:
     """Spell out each phrase, and count its parts, from the two ``shorter`` ones that it starts and ends with."""
-    ids = {"head_id": F.substring("phrase", 1, ID_BYTES), "tail_id": F.substring("phrase", ID_BYTES + 1, ID_BYTES)}
-    parts = shorter.select(F.col("id").alias("key"), "lang", "phrase", "starts", "ends")
-    phrases = _look_up(frequent.withColumns(ids), "head_id", parts, "head", keep)
-    phrases = _look_up(keep(phrases), "tail_id", parts, "tail", keep)
-    described = {
-        "lang": F.col("head.lang"),
-        "phrase": F.concat_ws(" ", "head.phrase", F.substring_index("tail.phrase", " ", -1)),
-        "starts": F.array_append("head.starts", F.col("a")),
-        "ends": F.array_prepend("tail.ends", F.col("a")),
-    }
-    return phrases.withColumns(described).drop("head", "tail")
+    key, last_word = F.col("id").alias("key"), F.substring_index("phrase", " ", -1).alias("word")
+    phrases = _look_up(frequent, "tail", shorter.select(key, last_word, "ends"), "last", keep)
+    phrases = _look_up(keep(phrases), "head", shorter.select(key, "lang", "phrase", "starts"), "first", keep)
+    return phrases.select(
+        *("id", "a", "head", "tail", "first.lang"),
+        F.concat_ws(" ", "first.phrase", "last.word").alias("phrase"),
+        F.array_append("first.starts", F.col("a")).alias("starts"),
+        F.array_prepend("last.ends", F.col("a")).alias("ends"),
+    )
 
 
 def _look_up(phrases: DataFrame, key: str, table: DataFrame, name: str, keep: Keep) -> DataFrame:
     """A salted join, since one word may start, and one language hold, a large share of all phrases."""
     uses = phrases.groupBy(F.col(key).alias("key")).agg(F.count("*").alias("n_rows"))
-    return attach(phrases, F.col(key), keep(table.join(uses, "key")), name, F.col("phrase"))
+    return attach(phrases, F.col(key), keep(table.join(uses, "key")), name, F.col("id"))
 
 
 def _without_fragments(level: DataFrame, longer: DataFrame | None, rules: CollocationRules) -> DataFrame:
     """No phrase is more frequent than its parts, so the most frequent one around a phrase is just one word longer."""
     if longer is None:
         return level
-    covers = longer.select(F.explode(F.array("head_id", "tail_id")).alias("part"), "a")
+    covers = longer.select(F.explode(F.array("head", "tail")).alias("part"), "a")
     covers = covers.groupBy("part").agg(F.max("a").alias("cover"))
     is_fragment = 100 * F.col("cover") >= rules.fragment_percent * F.col("a")
     return level.join(covers, (F.col("id") == F.col("part")) & is_fragment, "anti")

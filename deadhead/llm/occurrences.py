@@ -1,15 +1,16 @@
 """The occurrence relations of set-oriented mining (SETM; Houtsma and Swami, ICDE 1995).
 
-The relation of length k has a row ``(piece, position, phrase)`` for each place where a frequent phrase of k words
+The relation of length k has a row ``(piece, position, id)`` for each place where a frequent phrase of k words
 starts. It is kept in *runs*: Parquet files of whole pieces, sorted by piece and position. A phrase never leaves its
 piece, so each run is joined with itself where it lies, and no occurrence is ever shuffled.
 
-A phrase is a key of bytes. A word is its language, a space and its spelling; a frequent phrase is an id of `ID_BYTES`;
-and a candidate is the ids of the two frequent phrases that it starts and ends with, each one word shorter.
+A frequent phrase is known by an ``id``. A candidate is the ``head`` and the ``tail`` that it starts and ends with: two
+frequent phrases, each one word shorter. At length 1 it is a ``word``: its language, a space and its spelling.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -19,18 +20,19 @@ from pyspark import TaskContext
 
 from deadhead.llm.batches import Batches, Columns, blocks, text_slices
 from deadhead.llm.storage import Folder
+from deadhead.llm.tallies import INFREQUENT, Tally
 
-ID_BYTES = 8
 # What ends a piece, and what else ends a word.
 PIECE_ENDS = b".,;:!?\n\v\f\r"
 BLANKS = b" \t"
 
-_RELATION = pa.schema({"piece": pa.int64(), "position": pa.int32(), "phrase": pa.binary()})
+_PLACE = ["piece", "position"]
+_WORDS = pa.schema({"piece": pa.int64(), "position": pa.int32(), "word": pa.binary()})
 _FILE_OPTIONS = {
     "compression": "zstd",
-    "use_dictionary": ["phrase"],
+    "use_dictionary": ["word"],
     "dictionary_pagesize_limit": 16 << 20,
-    "column_encoding": {"piece": "DELTA_BINARY_PACKED", "position": "BYTE_STREAM_SPLIT"},
+    "column_encoding": {"piece": "DELTA_BINARY_PACKED", "position": "BYTE_STREAM_SPLIT", "id": "BYTE_STREAM_SPLIT"},
     "write_statistics": False,
 }
 _RUNS_PER_TASK = 1 << 24
@@ -38,7 +40,7 @@ _RUNS_PER_TASK = 1 << 24
 
 @dataclass(frozen=True)
 class Occurrences:
-    """The runs in a shared folder. Length 0 stands for all words, frequent or not."""
+    """One relation, as runs in a shared folder. The first holds all words, frequent or not."""
 
     folder: Folder
 
@@ -55,27 +57,32 @@ class Occurrences:
                 languages = batch["lang"].dictionary_encode()
                 sums = np.bincount(languages.indices.to_numpy(), n_words).astype(np.int64)
                 yield {"run": np.full(len(sums), run), "lang": languages.dictionary, "n": sums}
-            self._write(run, 0, pa.concat_tables(parts))
-
-    def tally(self, runs: Batches, length: int) -> Iterator[Columns]:
-        """Each distinct candidate ``phrase`` of each ``run``, with its number ``n`` of occurrences there."""
-        for run in (number for batch in runs for number in batch["run"].to_pylist()):
-            phrases, counts = pc.value_counts(self._candidates(run, length)["phrase"]).flatten()
-            yield {"run": np.full(len(counts), run), "phrase": phrases, "n": counts}
-
-    def keep_frequent(self, run: int, length: int, frequent: pa.Table) -> None:
-        """Semi-join a run's candidates with the ``frequent`` ones, and store those under their ``id``, still sorted."""
-        candidates = self._candidates(run, length)
-        ids = frequent["id"].take(pc.index_in(candidates["phrase"], frequent["phrase"]))
-        self._write(run, length, candidates.drop_columns("phrase").append_column("phrase", ids).drop_null())
-
-    def _candidates(self, run: int, length: int) -> pa.Table:
-        with self.folder.open(_file_name(run, length - 1)) as stream:
-            shorter = pq.ParquetFile(stream).read(use_threads=False)
-        return shorter if length == 1 else merge_adjacent(shorter)
-
-    def _write(self, run: int, length: int, relation: pa.Table) -> None:
-        with self.folder.create(_file_name(run, length)) as stream:
+            self._write(run, pa.concat_tables(parts))
+
+    def tally(self, runs: Batches, n_buckets: int) -> Iterator[Columns]:
+        """The bundles of each ``run``'s candidates for the next length."""
+        for run in (row for batch in runs for row in batch.to_pylist()):
+            bundles = Tally.of(self._candidates(run["run"]).drop_columns(_PLACE), n_buckets).bundles()
+            yield bundles | {name: np.full(len(bundles["bucket"]), value) for name, value in run.items()}
+
+    def extend(self, answers: Batches, n_buckets: int, longer: Self) -> Iterator[Columns]:
+        """Semi-join one run's candidates with those that its ``answers`` call frequent, and store them in order."""
+        if answers := list(answers):
+            run = answers[0]["run"][0].as_py()
+            candidates = self._candidates(run)
+            ids = Tally.of(candidates.drop_columns(_PLACE), n_buckets).ids(pa.Table.from_batches(answers))
+            frequent = candidates.select(_PLACE).append_column("id", [ids]).filter(ids != INFREQUENT)
+            if len(frequent):
+                longer._write(run, frequent)
+                yield {"run": [run]}
+
+    def _candidates(self, run: int) -> pa.Table:
+        with self.folder.open(_file_name(run)) as stream:
+            relation = pq.read_table(stream, read_dictionary=["word"], use_threads=False)
+        return relation if "word" in relation.column_names else merge_adjacent(relation)
+
+    def _write(self, run: int, relation: pa.Table) -> None:
+        with self.folder.create(_file_name(run)) as stream:
             pq.write_table(relation, stream, row_group_size=max(len(relation), 1), **_FILE_OPTIONS)
 
 
@@ -96,9 +103,9 @@ def split_pieces(texts: pa.Array, langs: pa.Array, first_piece: int) -> tuple[pa
     relation = {
         "piece": np.repeat(first_piece + np.arange(len(per_piece)), per_piece),
         "position": np.arange(len(starts)) - np.repeat(words_to_end - per_piece, per_piece),
-        "phrase": pc.binary_join_element_wise(languages, words, b" "),
+        "word": pc.binary_join_element_wise(languages, words, b" "),
     }
-    return pa.table(relation, _RELATION), per_text, first_piece + len(per_piece)
+    return pa.table(relation, _WORDS), per_text, first_piece + len(per_piece)
 
 
 def merge_adjacent(relation: pa.Table) -> pa.Table:
@@ -109,13 +116,12 @@ def merge_adjacent(relation: pa.Table) -> pa.Table:
     left, right = relation.slice(0, max(len(relation) - 1, 0)), relation.slice(1)
     same_piece = pc.equal(left["piece"], right["piece"])
     adjacent = pc.and_(same_piece, pc.equal(pc.add(left["position"], 1), right["position"]))
-    left, ends = left.filter(adjacent), right["phrase"].filter(adjacent)
-    return left.drop_columns("phrase").append_column("phrase", pc.binary_join_element_wise(left["phrase"], ends, b""))
+    return left.rename_columns({"id": "head"}).append_column("tail", right["id"]).filter(adjacent)
 
 
 def _is_among(content: np.ndarray, members: bytes) -> np.ndarray:
     return np.frombuffer(content.tobytes().translate(bytes(byte in members for byte in range(256))), bool)
 
 
-def _file_name(run: int, length: int) -> str:
-    return f"length-{length}-run-{run}.parquet"
+def _file_name(run: int) -> str:
+    return f"run-{run}.parquet"

@@ -2,12 +2,16 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from deadhead.llm import collocations, queries, queries_sql
 from deadhead.llm.collocations import CollocationRules, find_collocations, top_collocations
 from deadhead.llm.occurrences import merge_adjacent, split_pieces
+from deadhead.llm.tallies import pack_numbers, unpack_numbers
 from tests.builders import values
 from tests.comparison import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, corpus_sql, odd_rows, prose, table, with_clashes
@@ -86,8 +90,18 @@ def test_scores_are_exact_where_products_pass_64_bits_and_ties_go_to_the_first_c
 
 def test_the_merge_joins_only_neighbours_within_a_piece():
     words, _, _ = split_pieces(pa.array(["a b c d. e f g h i", "j"]), pa.array(["x", "x"]), 0)
-    joined = merge_adjacent(words.take([0, 2, 3, 8, 9]))
-    assert joined.to_pylist() == [{"piece": 0, "position": 2, "phrase": b"x cx d"}]
+    numbered = words.drop_columns("word").append_column("id", [range(10)])
+    joined = merge_adjacent(numbered.take([0, 2, 3, 8, 9]))
+    assert joined.to_pylist() == [{"piece": 0, "position": 2, "head": 2, "tail": 3}]
+
+
+@settings(database=None, deadline=None, derandomize=True)
+@given(st.lists(st.lists(st.integers(0, 2**63 - 1) | st.integers(126, 129), max_size=5), max_size=5))
+def test_numbers_of_any_size_survive_packing_bundle_by_bundle(bundles):
+    numbers = [number for bundle in bundles for number in bundle]
+    packed = pack_numbers(np.array(numbers, np.int64), np.array(list(map(len, bundles)), np.int64))
+    assert unpack_numbers(pa.chunked_array([packed])).tolist() == numbers
+    assert [unpack_numbers(pa.chunked_array([packed[n : n + 1]])).tolist() for n in range(len(bundles))] == bundles
 
 
 def test_the_sample_corpus_gives_what_sql_gives(spark, sample_tables):
