@@ -34,6 +34,7 @@ def score_documents(
     head_words: int = 1 << 18,
     syncs: int = 3,
     seed: int = 0,
+    shard_tokens: int = 1 << 22,
 ) -> DataFrame:
     """Learn from all of ``docs`` (``doc_id``, ``text``) that are not ``held_out``, and score every row.
 
@@ -46,11 +47,12 @@ def score_documents(
 
     Counts are exact for the whole vocabulary: up to ``head_words`` frequent words are looked up inside the tasks, and
     all others by a join, in which no key has more than one in ``head_words`` of the training tokens. The model sees
-    each training token once. Tasks train copies of it, which are averaged ``syncs`` times, so ``score``, unlike the
-    other columns, varies a little with the partitioning.
+    each training token once. Texts are dealt by hash to shards of about ``shard_tokens``, at least two, whose copies of
+    the model are averaged ``syncs`` times. So no column depends on how ``docs`` is partitioned.
 
-    A null text is empty and has only the end token. A null ``held_out`` is false. Ids may be null or repeat, each row
-    counts and is scored, and other columns are ignored. Without training rows both scores are 0.
+    A null text is empty and has only the end token, and a long one is scored whole. A null ``held_out`` is false. Ids
+    may be null or repeat, each row counts and is scored, and other columns are ignored. Without training rows both
+    scores are 0, and an empty table gives an empty result.
     """
     if not _FIRST_WORD_UNIT <= shape.far_units <= shape.units < shape.units + shape.classes <= 1 << 16:
         raise ValueError("A model needs 2 <= far_units <= units, a class, and at most 65,536 units and classes in all")
@@ -67,7 +69,8 @@ def score_documents(
 
     encoded = map_slices(texts, partial(_encode, head=head, n_ends=n_ends, shape=shape), _ENCODED)
     encoded = materialize(encoded.withColumn("row", F.monotonically_increasing_id()))
-    weights = _train(encoded.where("NOT held_out"), unigram, shape, syncs, seed)
+    n_shards = max(-(-n_tokens // shard_tokens), 2)
+    weights = _train(encoded.where("NOT held_out"), unigram, shape, n_shards, syncs, seed)
 
     tail = encoded.select("row", F.explode("tail").alias("token")).join(counts, "token")
     tail = tail.select("row", F.lit(1).alias("n_known"), F.log10(F.col("n") + 1).alias("log_counts"))
@@ -160,24 +163,27 @@ def _units(texts: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(texts.to_pylist()), "<u2")
 
 
-def _train(encoded: DataFrame, unigram: np.ndarray, shape: Shape, syncs: int, seed: int) -> np.ndarray:
-    """One epoch in ``syncs`` parts. After each, the tasks' weights are averaged by the tokens that they saw."""
+def _train(encoded: DataFrame, unigram: np.ndarray, shape: Shape, n_shards: int, syncs: int, seed: int) -> np.ndarray:
+    """One epoch in ``syncs`` parts. After each, the shards' weights and Adagrad sums are averaged by tokens seen."""
 
-    def train_copy(batches: Batches, weights: np.ndarray, part: int) -> np.ndarray:
-        model, seen = LogBilinear(unigram, shape, weights), 0
+    def train_copy(batches: Batches, state: np.ndarray, part: int) -> np.ndarray:
+        model, seen = LogBilinear(unigram, shape, state[0]), 0
+        model.squares[:] = state[1]
         random = np.random.default_rng([seed, part, TaskContext.get().partitionId()])
         for batch in text_slices(batches, "units"):
             model.train(units := _units(batch["units"]), random)
             seen += len(units)
-        return np.append(model.weights, 1) * seen
+        return np.append([model.weights, model.squares], 1) * seen
 
-    weights = LogBilinear(unigram, shape, seed=seed).weights
+    untrained, draw = LogBilinear(unigram, shape, seed=seed), F.xxhash64("doc_id", "units")
+    state = np.array([untrained.weights, untrained.squares])
+    zero = np.zeros(state.size + 1, np.float32)
     for part in range(syncs):
-        texts = encoded.where(F.pmod(F.xxhash64("doc_id"), syncs) == part).select("units")
-        zero = np.zeros(len(weights) + 1, np.float32)
-        total = sum_over_tasks(texts, partial(train_copy, weights=weights, part=part), zero)
-        weights = total[:-1] / total[-1] if total[-1] else weights
-    return weights
+        texts = encoded.select("units", draw.alias("draw")).where(F.pmod(F.shiftright("draw", 40), syncs) == part)
+        shards = texts.repartitionById(n_shards, F.pmod("draw", n_shards).cast("int")).sortWithinPartitions("draw")
+        total = sum_over_tasks(shards, partial(train_copy, state=state, part=part), zero)
+        state = total[:-1].reshape(state.shape) / total[-1] if total[-1] else state
+    return state[0]
 
 
 def _gain(unigram: np.ndarray, shape: Shape, weights: np.ndarray) -> Column:

@@ -50,7 +50,7 @@ class LogBilinear:
             self._near[:] = self._far[:] = np.eye(dimension)
         else:
             self.weights[:] = weights
-        self._squares = np.full_like(self.weights, 10.0)
+        self.squares = np.full_like(self.weights, 10.0)
 
     def train(self, units: np.ndarray, random: np.random.Generator) -> None:
         """Take Adagrad steps over ``units``, which are whole texts end to end, seeing each position once.
@@ -62,8 +62,8 @@ class LogBilinear:
             gradient = self.gradient(examples[:, start : start + _STEP_TOKENS], random)
             for table in self._by_unit(gradient):
                 table[RARE] += table[self._classes].sum(axis=0)
-            self._squares += gradient * gradient
-            step = _LEARNING_RATE * gradient / np.sqrt(self._squares)
+            self.squares += gradient * gradient
+            step = _LEARNING_RATE * gradient / np.sqrt(self.squares)
             for table in self._by_unit(step):
                 table[self._classes] += table[RARE]
             self.weights += step

@@ -39,6 +39,25 @@ def test_base_scores_are_exact_for_words_looked_up_in_tasks_and_by_the_join(spar
         assert -math.inf < got[6] < 0
 
 
+def test_scores_do_not_depend_on_the_partitioning(spark):
+    docs = table(spark, [(n, prose(n, 300)) for n in range(100)], partitions=1)
+    whole, split = (values(score_documents(rows, F.col("doc_id") < 9, SMALL)) for rows in (docs, docs.repartition(7)))
+    assert np.array(whole, float) == pytest.approx(np.array(split, float), rel=1e-6)
+
+
+def test_probabilities_equal_a_plain_softmax():
+    generator, shape = np.random.default_rng(1), Shape(units=30, far_units=30, dimension=4)
+    unigram, weights = generator.dirichlet(np.ones(30)), generator.normal(0, 0.5, 2 * 30 * 4 + 2 * 4 * 4 + 30)
+    context, target, near, far = (part.reshape(-1, 4) for part in np.split(weights[:-30], [120, 240, 256]))
+    text, expected = [*generator.integers(1, 30, 50), END], []
+    for two_back, one_back, unit in zip([END, END, *text], [END, *text], text):
+        odds = unigram * np.exp(target @ (context[one_back] @ near + context[two_back] @ far) + weights[-30:])
+        expected.append(math.log(odds[unit] / odds.sum()))
+    model = LogBilinear(unigram, shape, weights)
+    found = model.log_ratios(np.array(text), model.log_normalisers()) + np.log(unigram[text])
+    assert found == pytest.approx(expected, abs=1e-4)
+
+
 def test_a_frequent_long_word_is_modelled_like_a_short_one(spark):
     def scores(word):
         rows = [(n, f"{word} follows {prose(n, 10)} " * 20) for n in range(30)]
