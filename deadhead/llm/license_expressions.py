@@ -1,22 +1,26 @@
 """Licence expressions as SPDX tags write them: identifiers joined by WITH, AND and OR, with brackets."""
 
 import re
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 
 _PRECEDENCE = {"with": 3, "and": 2, "or": 1}
 _TOKEN = re.compile(r"[ \t]*([()]|[A-Za-z0-9]+(?:[.:-][A-Za-z0-9]+)*\+?)")
 
 
-def parse_expression(text: str, start: int = 0) -> list[str]:
+def parse_expression(text: str, start: int = 0, is_prose: Callable[[str], object] = lambda _: False) -> list[str]:
     """The expression at ``start``, in lower case and postfix order, by the shunting-yard algorithm.
 
     It ends where the text stops continuing it, as at the end of a line or comment. If it is unfinished there, or
-    WITH does not stand between a licence and an exception, the result is empty.
+    WITH does not stand between a licence and an exception, the result is empty. A word that ``is_prose`` neither
+    starts an expression nor follows an operator in lower case, which is then prose too.
     """
     output, waiting = [], []
     operand_due, after_license, depth = True, False, 0
     while match := _TOKEN.match(text, start):
         token, start = match[1].lower(), match.end()
+        word = _TOKEN.match(text, start) if match[1] in _PRECEDENCE else None if output else match
+        if word and is_prose(word[1].lower()):
+            break
         if operand_due and token == "(" and waiting[-1:] != ["with"]:
             waiting.append(token)
             depth += 1

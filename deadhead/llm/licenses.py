@@ -56,6 +56,14 @@ PERMISSIVE = frozenset(
     "0bsd apache apache-2.0 bsd bsd-2-clause bsd-3-clause cc-by cc-by-4.0 cc0-1.0 isc mit unlicense zlib".split()
 )
 
+# The common identifiers that are a bare word. All others have a digit or a hyphen, which sets them apart from prose.
+BARE_IDENTIFIERS = frozenset(
+    """agpl apache beerware bsd curl fair ftl gpl hpnd icu ijg isc json lgpl libpng mit mpl ncsa none noassertion ntp
+    openssl postgresql proprietary ruby unlicense unlicensed vim wtfpl zlib""".split()
+)
+
+_RESERVED = "all-rights-reserved"
+_FAMILY = re.compile(r"[a-z]+(?:-[a-z]+)*|.*")
 _TAG = "spdx license identifier"
 _WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 _AFTER_TAG = re.compile(r"""["']?[ \t]*[:=][ \t]*["']?""")
@@ -76,10 +84,12 @@ def scan_licenses(
     - ``n_words``, and ``notices``: every place where a phrase stands, by its first word, counted from 0.
     - ``labels``: those of the notices and the licences in ``SPDX-License-Identifier`` tags, sorted and distinct.
     - ``score``: the strength of the best evidence: 1 for a tag, 1 - 2 ** -words for a phrase, 0 for none.
-    - ``permitted``: whether all tags can be met with ``allowed`` licences. Without a tag, whether all notices are
-      allowed, taking the longest phrase at each place. Null if the text has neither.
+    - ``permitted``: whether all tags can be met with ``allowed`` licences, and all notices are allowed, taking the
+      longest phrase at each place. A notice doesn't count if a tag names its family of licences, nor does "all rights
+      reserved" beside any licence. Null if the text has neither tag nor notice.
 
-    A null text is empty, a malformed tag is ignored, and every row, repeated or not, gets one result.
+    A null text is empty, a long one is scanned whole, and a malformed tag is ignored. Every row, repeated or not, gets
+    one result, and an empty table gives an empty result.
     """
     automaton = ahocorasick.Automaton()
     for phrase, label in {**notices, _TAG: None}.items():
@@ -110,8 +120,10 @@ def _scan(text: str, automaton: ahocorasick.Automaton, allowed: frozenset[str])
     notices = [(word, length, phrase, label) for word, length, phrase, label in places if label]
     tag_ends = [word + length - 1 for word, length, _, label in places if not label]
     tags = [postfix for postfix in _expressions(text, tag_ends) if postfix]
-    longest_at = {word: [label] for word, _, _, label in notices}
-    terms = tags or list(longest_at.values())
+    stated = set({word: label for word, _, _, label in notices}.values())
+    tagged = {_FAMILY.match(name)[0] for postfix in tags for name in licenses_in(postfix)}
+    granted = [[label] for label in stated - {_RESERVED} if _FAMILY.match(label)[0] not in tagged]
+    terms = tags + granted or [[label] for label in stated]
     return {
         "n_words": len(words),
         "notices": [(word, phrase, label) for word, _, phrase, label in notices],
@@ -137,4 +149,4 @@ def _expressions(text: str, last_words: list[int]) -> Iterator[list[str]]:
         tag = next(islice(words, last_word - passed, None))
         passed = last_word + 1
         if colon := _AFTER_TAG.match(text, tag.end()):
-            yield parse_expression(text, colon.end())
+            yield parse_expression(text, colon.end(), lambda word: word.isalpha() and word not in BARE_IDENTIFIERS)

@@ -49,6 +49,13 @@ def test_tags_and_the_longest_notices_decide_what_is_permitted(spark):
         (f"{TAG} (MIT OR", [], 0.0, None),
         ("Licensed under CC BY 4.0.", ["cc-by"], 0.75, True),
         ("Licensed under CC BY-NC 4.0.", ["cc-by", "cc-by-nc"], 0.875, False),
+        ("All rights reserved. BSD License", ["all-rights-reserved", "bsd"], 0.875, True),
+        ("All rights reserved.", ["all-rights-reserved"], 0.875, False),
+        (f"{TAG} MIT\nGNU General Public License", ["gpl", "mit"], 1.0, False),
+        (f"{TAG} MIT or GPL-2.0\nGNU General Public License", ["gpl", "gpl-2.0", "mit"], 1.0, True),
+        (f"{TAG} MIT and see the notes", ["mit"], 1.0, True),
+        (f"{TAG} MIT AND Homegrown", ["homegrown", "mit"], 1.0, False),
+        (f"{TAG} see the notes", [], 0.0, None),
         (None, [], 0.0, None),
     ]
     docs = with_clashes(table(spark, [(n, case[0]) for n, case in enumerate(cases)]), "labels", "fields")
