@@ -13,8 +13,9 @@ from deadhead.llm.batches import Columns, map_slices
 from deadhead.llm.documents import text_or_empty
 from deadhead.llm.secret_rules import RULES, SecretRule
 from deadhead.llm.shuffles import attach
+from deadhead.operators.key_filter import KeyFilter
 from deadhead.sources.files import empty_table
-from deadhead.workspace import complete_folders, materialize, materialize_counted
+from deadhead.workspace import complete_folders, materialize, materialize_counted, read_note, write_note
 
 _ENTRIES = "blob binary, rules array<string>, findings array<struct<rule: string, start: long, end: long>>"
 
@@ -23,7 +24,8 @@ _ENTRIES = "blob binary, rules array<string>, findings array<struct<rule: string
 class BlobLedger:
     """Which rule versions have scanned which texts, by SHA-256, and where they matched. It holds no secret itself.
 
-    Each scan adds a batch, which counts only once it is written in full. Nothing is ever rewritten.
+    Each scan adds a batch, which counts only once it is written in full. Nothing is ever rewritten, but `compact` adds
+    a batch that takes the place of all before it.
     """
 
     spark: SparkSession
@@ -31,16 +33,30 @@ class BlobLedger:
 
     def entries(self) -> DataFrame:
         """One row for each scan of a ``blob``, with the ``rules`` applied then and their ``findings``."""
-        batches = [f"{self.folder}/batch={batch}" for batch in complete_folders(self.spark, self.folder, "batch")]
-        return self.spark.read.schema(_ENTRIES).parquet(*batches) if batches else empty_table(self.spark, _ENTRIES)
+        batches = complete_folders(self.spark, self.folder, "batch")
+        notes = (read_note(self.spark, f"{self.folder}/superseded/{batch}") or "" for batch in batches)
+        live = [f"{self.folder}/batch={batch}" for batch in set(batches).difference(*map(str.split, notes))]
+        return self.spark.read.schema(_ENTRIES).parquet(*live) if live else empty_table(self.spark, _ENTRIES)
 
-    def known(self, column: str) -> DataFrame:
-        """One row per blob, with the ``rules`` or the ``findings`` of all its scans."""
-        return self.entries().groupBy("blob").agg(F.array_distinct(F.flatten(F.collect_list(column))).alias(column))
+    def known(self, column: str, among: KeyFilter) -> DataFrame:
+        """The ``rules`` or the ``findings`` of all scans of each blob that has any, and whose hash is ``among`` some.
 
-    def append(self, entries: DataFrame) -> None:
-        """Store ``entries`` as a new batch."""
-        entries.write.parquet(f"{self.folder}/batch={uuid.uuid4().hex}")
+        Both tests come before the shuffle, so that follows the blobs asked about and not the ledger.
+        """
+        entries = self.entries().where((F.size(column) > 0) & among.admits(F.xxhash64("blob")))
+        return entries.groupBy("blob").agg(_united(column))
+
+    def append(self, entries: DataFrame, superseding: Sequence[str] = ()) -> None:
+        """Store ``entries`` as a new batch, in place of the batches that it is ``superseding``."""
+        batch = uuid.uuid4().hex
+        if superseding:
+            write_note(self.spark, f"{self.folder}/superseded/{batch}", " ".join(superseding))
+        entries.write.parquet(f"{self.folder}/batch={batch}")
+
+    def compact(self) -> None:
+        """Merge all batches into one with a row for each blob. The others' folders are no longer read."""
+        batches = complete_folders(self.spark, self.folder, "batch")
+        self.append(self.entries().groupBy("blob").agg(_united("rules"), _united("findings")), batches)
 
 
 def scan_history(
@@ -53,31 +69,36 @@ def scan_history(
     exclusive ``end`` in code points, and come by start, then in the order of ``rules``. What rules that have since
     changed once found is left out.
 
-    A null text is the empty blob and has no findings. Paths may be null or repeat, an empty table gives an empty
-    result and leaves the ledger alone, and other columns are ignored.
+    A null text is the empty blob and has no findings, and a long one is scanned whole. Paths may be null or repeat,
+    an empty table gives an empty result and leaves the ledger alone, and other columns are ignored.
     """
     blob = F.unhex(F.sha2(text_or_empty(), 256))
     addressed = versions.select(F.struct(*path).alias("path"), blob.alias("blob"), text_or_empty())
     addressed = addressed.withColumn("place", F.xxhash64("path"))
     paths = materialize(addressed.select("path", "blob"))
     blobs = paths.groupBy("blob").agg(F.min(F.xxhash64("path")).alias("place"), F.count("*").alias("n_rows"))
+    asked = KeyFilter.of(paths.select(F.xxhash64("blob")))
 
     wanted = F.lit([rule.version for rule in rules]).cast("array<string>")
     unseen = F.array_except(wanted, F.coalesce("rules", F.array())).alias("rules")
-    due = blobs.join(ledger.known("rules"), "blob", "left").select("blob", "place", unseen)
+    due = blobs.join(ledger.known("rules", asked), "blob", "left").select("blob", "place", unseen)
     due, n_due = materialize_counted(due.where(F.size("rules") > 0))
     if n_due:
         # Joining on one chosen place as well spreads the copies of a text over all tasks.
         texts = addressed.join(due, ["blob", "place"]).select("blob", "rules", "text")
         ledger.append(map_slices(texts, partial(_scan, rules={rule.version: rule for rule in rules}), _ENTRIES))
 
-    findings = ledger.known("findings").withColumn("findings", _current(F.col("findings"), wanted, rules))
+    findings = ledger.known("findings", asked).withColumn("findings", _current(F.col("findings"), wanted, rules))
     found = blobs.join(findings.where(F.size("findings") > 0), "blob").withColumnRenamed("blob", "key")
     joined = attach(paths, F.col("blob"), materialize(found), "found", F.col("path"))
     findings = F.coalesce("found.findings", F.array())
     return joined.select("path", F.lower(F.hex("blob")).alias("blob"), findings.alias("findings"))
 
 
+def _united(column: str) -> Column:
+    return F.array_distinct(F.flatten(F.collect_list(column))).alias(column)
+
+
 def _scan(batch: pa.RecordBatch, rules: dict[str, SecretRule]) -> Columns:
     findings = []
     for text, due in zip(batch["text"].to_pylist(), batch["rules"].to_pylist()):
