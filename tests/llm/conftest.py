@@ -5,3 +5,9 @@ import pytest
 def small_batches(configure) -> None:
     """Give each task several Arrow batches, so that what is carried from one to the next is tested too."""
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 16, "spark.sql.shuffle.partitions": 3})
+
+
+@pytest.fixture(autouse=True)
+def workers_without_the_package(spark, monkeypatch) -> None:
+    """Keep the working folder off the workers' path, as on executors where this package is not installed."""
+    monkeypatch.setitem(spark.sparkContext.environment, "PYTHONSAFEPATH", "1")
