@@ -24,6 +24,7 @@ from typing import Any, NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from deadhead.functions.calendar import Day, is_among
+from deadhead.schemas import as_struct
 from deadhead.sources.files import empty_table, read_csv, replace_csv
 from deadhead.sources.fingerprints import differing_weeks
 from deadhead.workspace import hadoop_path, list_paths, read_note, scratch_tables, write_note
@@ -88,7 +89,7 @@ class Edition:
             return read_csv(self.spark, self.folder(table), schema, headers)
         # The second option lets the folders of the weeks lie below different runs.
         reader = self.spark.read.schema(schema).options(basePath=self.path, ignoreInvalidPartitionPaths=True)
-        return reader.parquet(*folders).select(*empty_table(self.spark, schema).columns)
+        return reader.parquet(*folders).to(as_struct(schema))
 
     @contextmanager
     def revise(self) -> Iterator[Draft]:

@@ -21,13 +21,16 @@ class LegReplica:
     """Legs with ``last_change_id``, the change that decided each; null if there has been none.
 
     A deleted leg stays in storage as a marker, so that an older update which arrives late can't
-    bring it back.
+    bring it back. Legs are stored by week and, given ``n_buckets``, by `driver_bucket`.
     """
 
-    def __init__(self, legheader: DataFrame, path: str):
-        initial = _as_stored(legheader, change_id=F.lit(None).cast("long"), deleted=F.lit(False))
+    def __init__(self, legheader: DataFrame, path: str, n_buckets: int = 1):
+        self._folders = {"week_start": week_of("lgh_startdate")}
+        if n_buckets > 1:
+            self._folders["driver_bucket"] = driver_bucket("lgh_driver1", n_buckets)
+        initial = self._as_stored(legheader, change_id=F.lit(None).cast("long"), deleted=F.lit(False))
         self._table = KeyedTable(
-            legheader.sparkSession, path, initial.schema, ["lgh_number"], initial, folders_by=["week_start"]
+            legheader.sparkSession, path, initial.schema, ["lgh_number"], initial, list(self._folders)
         )
 
     def apply(self, changes: DataFrame, batch: int | None = None) -> DataFrame:
@@ -35,13 +38,25 @@ class LegReplica:
 
         Of a deleted leg, only the number and ``last_change_id`` are left.
         """
-        return self._table.upsert(_newer(changes, self._table.read(before=batch)), batch).select(*_COLUMNS)
+        return self._table.upsert(self._newer(changes, self._table.read(before=batch)), batch).select(*_COLUMNS)
 
-    def read(self, before: int | None = None, weeks: Sequence[Day] | None = None) -> DataFrame:
-        """The legs that exist now, or existed before batch number ``before``; optionally of some ``weeks`` only."""
+    def read(
+        self, before: int | None = None, weeks: Sequence[Day] | None = None, buckets: Sequence[int] | None = None
+    ) -> DataFrame:
+        """The legs that exist now, or did before batch ``before``; optionally of some ``weeks`` or ``buckets``."""
         legs = self._table.read(before).where(~F.col("deleted"))
+        if buckets is not None and "driver_bucket" in self._folders:
+            legs = legs.where(F.col("driver_bucket").isin(buckets))
         return (legs if weeks is None else legs.where(is_among("week_start", weeks))).select(*_COLUMNS)
 
+    def _newer(self, changes: DataFrame, held: DataFrame) -> DataFrame:
+        offered = self._as_stored(deciding_changes(changes), F.col("change_id"), F.col("change_op") == DELETE)
+        held = held.select("lgh_number", F.col("last_change_id").alias("held")).dropna()
+        return offered.join(held, "lgh_number", "left").where("held IS NULL OR last_change_id > held")
+
+    def _as_stored(self, legs: DataFrame, change_id: Column, deleted: Column) -> DataFrame:
+        return legs.withColumns({"last_change_id": change_id, "deleted": deleted, **self._folders})
+
 
 class IndexedLegReplica(LegReplica):
     """A replica for streams, whose micro-batches must not search all legs for the few that they change.
@@ -50,14 +65,14 @@ class IndexedLegReplica(LegReplica):
     driver's week is kept in folders by number, and a batch opens only the folders of its own legs.
     """
 
-    def __init__(self, legheader: DataFrame, path: str):
-        super().__init__(legheader, path)
+    def __init__(self, legheader: DataFrame, path: str, n_buckets: int = 1):
+        super().__init__(legheader, path, n_buckets)
         initial = _index_entries(legheader.withColumn("last_change_id", F.lit(None).cast("long")))
         keys = ["leg_range", "lgh_number"]
         self._index = KeyedTable(legheader.sparkSession, f"{path}/index", initial.schema, keys, initial, ["leg_range"])
 
     def apply(self, changes: DataFrame, batch: int | None = None) -> DataFrame:
-        changed = self._table.upsert(_newer(changes, self.places(changes, before=batch)), batch)
+        changed = self._table.upsert(self._newer(changes, self.places(changes, before=batch)), batch)
         self._index.upsert(_index_entries(changed), batch)
         return changed.select(*_COLUMNS)
 
@@ -68,10 +83,9 @@ class IndexedLegReplica(LegReplica):
         return entries.join(legs.select("lgh_number").distinct(), "lgh_number", "semi").drop("leg_range")
 
 
-def _newer(changes: DataFrame, held: DataFrame) -> DataFrame:
-    offered = _as_stored(deciding_changes(changes), F.col("change_id"), F.col("change_op") == DELETE)
-    held = held.select("lgh_number", F.col("last_change_id").alias("held")).dropna()
-    return offered.join(held, "lgh_number", "left").where("held IS NULL OR last_change_id > held")
+def driver_bucket(driver: str, n_buckets: int) -> Column:
+    """Which of ``n_buckets`` folders holds a ``driver``'s legs."""
+    return F.pmod(F.hash(driver), n_buckets)
 
 
 def _leg_range() -> Column:
@@ -80,7 +94,3 @@ def _leg_range() -> Column:
 
 def _index_entries(legs: DataFrame) -> DataFrame:
     return legs.select(_leg_range(), "lgh_number", "last_change_id", "lgh_driver1", "lgh_startdate")
-
-
-def _as_stored(legs: DataFrame, change_id: Column, deleted: Column) -> DataFrame:
-    return legs.withColumns({"last_change_id": change_id, "deleted": deleted, "week_start": week_of("lgh_startdate")})

@@ -1,10 +1,12 @@
 """The audit as a stream: gaps are raised as legs arrive, and withdrawn when they are filled.
 
 A leg can only affect the gap before it and its own. So each micro-batch pairs again just the stretch of each
-driver's week that it touches, with the batch operators. A driver's legs lie in tables stored by week and
-not in per-key state, where the legs of a shared driver id would all meet in one task.
+driver's week that it touches, with the batch operators. A driver's legs lie in tables and not in per-key
+state, where the legs of a shared driver id would all meet in one task. The tables have a folder for each
+week and *bucket* of drivers. Buckets have a fixed size, so what a batch opens doesn't grow with the fleet.
 """
 
+import math
 from collections.abc import Sequence
 from functools import cached_property
 
@@ -19,17 +21,15 @@ from deadhead.operators.joins import per_key
 from deadhead.operators.lookups import orders_of
 from deadhead.operators.scope import ALL_WEEKS, Scope
 from deadhead.sources.incremental import KeyedTable
-from deadhead.sources.replica import IndexedLegReplica
+from deadhead.sources.replica import IndexedLegReplica, driver_bucket
 from deadhead.sources.tables import Source, name_legs
-from deadhead.sources.weekly import distinct_weeks
 from deadhead.streaming.job import StreamJob
-from deadhead.workspace import scratch_tables
+from deadhead.workspace import read_note, scratch_tables, write_note
 
 WITHDRAWN = "withdrawn"
 
 # Spark numbers micro-batches from 0, which leaves this number for what is stored ahead of them.
 _BEFORE_THE_FEED = -1
-_DRIVER_BUCKETS = 16
 
 _ALERT_SCHEMA = (
     "week_start date, leg_number bigint, driver_name string, tractor_branch string, next_leg_number bigint, "
@@ -44,12 +44,25 @@ _LEG_SCHEMA = (
 class _AuditStream(StreamJob):
     """A stream that keeps a table of alerts: per leg, whether its gap was raised, amended or withdrawn."""
 
+    tractors_per_bucket = 2048
+
     def __init__(self, spark: SparkSession, source: Source, output: str | None = None, scope: Scope = ALL_WEEKS):
         super().__init__(spark, source, output)
         self.scope = scope
         path = f"{self.output}/alerts"
         self.alerts = KeyedTable(spark, path, _ALERT_SCHEMA, ["leg_number"], folders_by=["week_start"])
 
+    @cached_property
+    def n_buckets(self) -> int:
+        """The number of buckets, which is chosen by the size of the fleet when the output is new, and then kept."""
+        path = f"{self.output}/_driver_buckets"
+        if not read_note(self.spark, path):
+            if not self.alerts.is_new():
+                raise FileNotFoundError(f"The stored legs can't be found without {path}; use a new output")
+            buckets = math.ceil(self.tables["tractorprofile"].count() / self.tractors_per_bucket)
+            write_note(self.spark, path, str(max(buckets, 1)))
+        return int(read_note(self.spark, path))
+
     def standing_alerts(self, weeks: Sequence[Day] | None = None, before: int | None = None) -> DataFrame:
         """The alerts that have not been withdrawn; optionally of some ``weeks``, or as of before a micro-batch."""
         standing = self.alerts.read(before).where(F.col("event") != WITHDRAWN).drop("event")
@@ -59,6 +72,11 @@ class _AuditStream(StreamJob):
         legs = self.scope.select(name_legs(legheader), self.tables["tractorprofile"])
         return legs.dropna(subset="driver_name").select(*StructType.fromDDL(_LEG_SCHEMA).names)
 
+    def _folders_of(self, places: DataFrame) -> tuple[list[str], list[int]]:
+        """The weeks and the buckets of ``places``. The calendar and `n_buckets` bound their numbers."""
+        bucket = driver_bucket("driver_name", self.n_buckets)
+        return places.agg(F.collect_set(F.col("week_start").cast("string")), F.collect_set(bucket)).first()
+
     def _audit_around(self, places: DataFrame, legs: DataFrame, weeks: Sequence[Day], batch: int) -> None:
         """Update the alerts around the ``places`` that legs took or left. ``legs`` hold those drivers' ``weeks``."""
         with scratch_tables() as keep:
@@ -92,13 +110,13 @@ class GapAlertsStream(_AuditStream):
         return KeyedTable(self.spark, f"{self.output}/legs", schema, [*folders_by, "leg_number"], folders_by=folders_by)
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        bucket = F.pmod(F.hash("driver_name"), _DRIVER_BUCKETS)
+        bucket = driver_bucket("driver_name", self.n_buckets)
         new = self.legs.upsert(self._audited(rows).withColumn("driver_bucket", bucket), batch)
         if batch == 0:
             # The first legs, often a large backlog, have no stored neighbours to look for.
             self._audit_again(new, self.standing_alerts(before=batch), batch)
             return
-        weeks, buckets = new.agg(F.collect_set(new.week_start.cast("string")), F.collect_set("driver_bucket")).first()
+        weeks, buckets = self._folders_of(new)
         if weeks:
             legs = self.legs.read().where(is_among("week_start", weeks) & F.col("driver_bucket").isin(buckets))
             self._audit_around(new, legs, weeks, batch)
@@ -113,9 +131,9 @@ class OpenGapsStream(_AuditStream):
     streamed_table = "leg_changes"
     _keys = ("week_start", "tractor_branch")
 
-    @cached_property
-    def replica(self) -> IndexedLegReplica:
-        return IndexedLegReplica(self.tables["legheader"], f"{self.output}/legs")
+    def __init__(self, spark: SparkSession, source: Source, output: str | None = None, scope: Scope = ALL_WEEKS):
+        super().__init__(spark, source, output, scope)
+        self.replica = IndexedLegReplica(self.tables["legheader"], f"{self.output}/legs", self.n_buckets)
 
     @cached_property
     def counts(self) -> KeyedTable:
@@ -136,8 +154,8 @@ class OpenGapsStream(_AuditStream):
         left = self.replica.places(changed, before=batch)
         with scratch_tables() as keep:
             places = keep(name_legs(left.union(changed.select(*left.columns))))
-            weeks = distinct_weeks(places)
-            self._audit_around(places, self._audited(self.replica.read(weeks=weeks)), weeks, batch)
+            weeks, buckets = self._folders_of(places)
+            self._audit_around(places, self._audited(self.replica.read(weeks=weeks, buckets=buckets)), weeks, batch)
         # The join with the earlier rows brings a branch that lost its last gap down to zero.
         earlier = self.counts.read(before=batch).where(is_among("week_start", weeks)).select(*self._keys)
         counts = self._count(self.standing_alerts(weeks))

@@ -9,7 +9,19 @@ from deadhead import DispatchTables
 from deadhead.sources.incremental import KeyedTable
 from deadhead.streaming import alerts, feeds, monitors
 from deadhead.streaming.inputs import SourceChangedError, read_stream, replay
-from tests.builders import ALTON, BEXLEY, CORBY, change, data_files, leg, read_table, values, write_table, write_tables
+from tests.builders import (
+    ALTON,
+    BEXLEY,
+    CORBY,
+    change,
+    data_files,
+    leg,
+    read_table,
+    unreadable,
+    values,
+    write_table,
+    write_tables,
+)
 from tests.comparison import assert_matches_sql
 
 STREAMS = {
@@ -139,3 +151,19 @@ def test_a_micro_batch_opens_no_files_of_other_weeks_days_or_leg_numbers(spark,
     for path, content in unrelated.items():
         path.write_bytes(content)
     assert unrelated and job.result().count() == result_rows
+
+
+@pytest.mark.parametrize("kind", [alerts.GapAlertsStream, alerts.OpenGapsStream], ids=lambda kind: kind.__name__)
+def test_a_micro_batch_opens_only_its_own_drivers_part_of_a_large_fleets_week(spark, tmp_path, monkeypatch, kind):
+    monkeypatch.setattr(kind, "tractors_per_bucket", 2)
+    legs = [RECENT_LEGS[0], *(leg(20 + number, f"D{number}", "2024-01-15 08:00", ALTON, ALTON) for number in range(12))]
+    tables = write_tables(tmp_path, legheader=legs, tractorprofile=[(f"T{number}", "570") for number in range(200)])
+    job, (_, row, _) = kind(spark, tables, str(tmp_path / "out")), ONE_ROW_BATCHES[kind]
+    with monkeypatch.context() as patch:
+        patch.setattr(KeyedTable, "_is_snapshot_due", lambda *_: True)
+        deliver(job, tmp_path / "landing", legs if kind is alerts.GapAlertsStream else [OLD_CHANGE])
+    stored = [path for path in data_files(tmp_path) if "driver_bucket=" in str(path)]
+    own = f"driver_bucket={spark.sql("SELECT pmod(hash('A'), 100)").first()[0]}"
+    assert job.n_buckets == 100 and len(stored) > 10
+    with unreadable(path for path in stored if path.parent.name != own):
+        assert values(deliver(job, tmp_path / "landing", [row]), "tractor_branch") == [("570",)]
