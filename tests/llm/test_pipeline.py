@@ -34,6 +34,8 @@ LEADING_COLUMNS = {
     queries.token_shards: "slot:bigint,sequence_id:bigint,file:string",
     queries.repeated_passages: "doc_id:bigint,text:string,removed:array",
     queries.benchmark_leaks: "doc_id:bigint,contaminated:boolean,overlap:double",
+    queries.top_phrases: "lang:string,rank:bigint,phrase:string,a:bigint,l:bigint,r:bigint,n:bigint,score:bigint",
+    queries.exact_copies: "doc_id:bigint,keep_id:bigint,group_size:bigint,kept:boolean,text_sha256:string",
     corpus_pipeline.run: "slot:bigint,sequence_id:bigint,file:string",
 }
 
@@ -60,6 +62,50 @@ def test_each_stage_removes_its_own_cases_and_the_rest_reach_the_shards(spark, t
     assert {doc_id for sequence in sequences for doc_id in sequence.doc_ids} == set(ids[4])
 
 
+def test_the_later_stages_cope_with_odd_rows_that_no_stage_before_them_removed(spark, tmp_path):
+    table(spark, [(1, prose(953))], BENCHMARK).write.parquet(str(tmp_path / "benchmark.parquet"))
+    docs, given = table(spark, odd_rows()), Counter(row[0] for row in odd_rows())
+
+    def ids(stage):
+        return Counter(doc_id for (doc_id,) in values(stage(spark, docs, str(tmp_path)), "doc_id"))
+
+    assert sorted(given - ids(corpus_pipeline.deduplicate)) == [901, 902, 951]
+    assert given - ids(corpus_pipeline.decontaminate) == {951: 1}
+    assert Counter() < ids(corpus_pipeline.mix) <= given + given
+    sequences = corpus_pipeline.tokenize(spark, docs, str(tmp_path)).collect()
+    assert {doc_id for sequence in sequences for doc_id in sequence.doc_ids} == set(given)
+
+
+def test_a_run_checks_its_settings_first_and_repeats_no_finished_stage(spark, tmp_path, monkeypatch):
+    folder, output, calls = str(tmp_path), str(tmp_path / "shards"), []
+
+    def select(spark, docs, sf_dir):
+        calls.append(docs.count())
+        return docs.where(docs.doc_id >= len(calls))
+
+    def stop(*_):
+        raise InterruptedError
+
+    def run_ending_with(last_stage):
+        monkeypatch.setattr(corpus_pipeline, "STAGES", [("one", select), ("two", select), ("last", last_stage)])
+        return corpus_pipeline.run(spark, folder, output)
+
+    with monkeypatch.context() as patch, pytest.raises(ValueError, match="TOKENIZER_DIR"):
+        patch.delenv("TOKENIZER_DIR")
+        run_ending_with(stop)
+    table(spark, [], BENCHMARK).write.parquet(f"{folder}/benchmark.parquet")
+    for size in (5, 9):
+        rows = with_clashes(table(spark, [(n, prose(n)) for n in range(size)]), "a.b c")
+        rows.write.parquet(f"{folder}/documents.parquet", "overwrite")
+        with pytest.raises(InterruptedError):
+            run_ending_with(stop)
+    sequences = run_ending_with(corpus_pipeline.tokenize).collect()
+    assert {doc_id for sequence in sequences for doc_id in sequence.doc_ids} == set(range(4, 9))
+    with pytest.raises(FileExistsError):
+        run_ending_with(stop)
+    assert calls == [5, 4, 9, 6]
+
+
 @pytest.fixture(scope="module")
 def empty_corpus(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("empty-corpus")
