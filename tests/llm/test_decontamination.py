@@ -67,6 +67,38 @@ def test_a_long_quotation_is_a_leak_but_a_short_one_is_not(spark):
     assert values(leaks, "document.doc_id", "item_id") == [(n, n) for n, _ in ITEMS[25:]]
 
 
+def test_short_and_unspaced_items_are_found_word_for_word(spark):
+    short = [(n, " ".join(word for word in prose(8000 + n, 30).split() if len(word) > 5)) for n in range(30)]
+    short = [(n, " ".join(text.split()[: 4 + n % 3])) for n, text in short]
+    # A Chinese question, made up for the test.
+    question = "一列火车每小时行驶八十公里，三小时能走多远？"
+    items = [*short, (30, question), (31, "Of the?"), (32, "the")]
+    rows = [(n, planted(text, 3 * n)) for n, text in short]
+    rows += [(30, f"今天的练习题是{question}请回答。"), (31, f"{prose(1)}\nof the\n{prose(2)}"), (32, "The")]
+    leaks = find_leaks(table(spark, rows + CLEAN), table(spark, items, BENCHMARK))
+    assert values(leaks, "document.doc_id", "item_id", "overlap") == [(n, n, 1.0) for n in range(33)]
+
+
+def test_the_index_finds_what_a_subsequence_search_of_all_pairs_finds(spark):
+    draw = random.Random(1)
+    items = [(n, f"Which of the following is true? {prose(9000 + n, 24 + n % 30)}") for n in range(2000)]
+
+    def edited(text):
+        return " ".join(word if draw.random() < 0.75 else "other" for word in text.split())
+
+    rows = [(n, f"{prose(n, n % 9)} {edited(text)} {prose(n, 5)}") for n, text in items[:150]]
+    spelled = [(n, plain_words(text)) for n, text in items]
+    expected = {
+        (doc_id, item_id)
+        for doc_id, words in ((n, plain_words(text)) for n, text in rows)
+        for item_id, item in spelled
+        if common_subsequence(item, words) >= 0.7 * len(item)
+    }
+    leaks = find_leaks(table(spark, rows + CLEAN), table(spark, items, BENCHMARK), LeakRules(min_overlap_with_answer=1))
+    found = set(values(leaks, "document.doc_id", "item_id"))
+    assert found <= expected and len(found) >= 0.97 * len(expected) > 100
+
+
 def test_the_sample_corpus_is_flagged_just_where_a_search_for_every_item_finds_one(spark, sample_tables):
     def spelled(name):
         rows = read_table(spark, sample_tables / "sf0.01", name).collect()
