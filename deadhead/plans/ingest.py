@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from deadhead.operators.sequences import Running, Sequences
 from deadhead.operators.versions import DELETE
 from deadhead.sources.extract import newest_legs, parse_lines, rejected_lines
+from deadhead.sources.feed import consume_unseen
 from deadhead.sources.files import replace_table
 from deadhead.sources.incremental import KeyedTable
 from deadhead.sources.replica import LegReplica
@@ -58,11 +59,14 @@ def upsert_leg_extract(spark: SparkSession, source: Source, output: str | None =
 
 
 def merge_leg_changes(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Apply the feed's inserts, updates and deletes to the stored replica of legheader."""
+    """Apply the feed's inserts, updates and deletes to the stored replica of legheader.
+
+    A rerun opens only the feed's files that it has not applied yet.
+    """
     output = output or new_folder(spark, "leg-replica")
     tables = open_tables(spark, source)
     replica = LegReplica(tables["legheader"], f"{output}/legs")
-    replica.apply(tables["leg_changes"])
+    consume_unseen(tables, "leg_changes", f"{output}/legs/position", replica.apply)
     return replica.read()
 
 

@@ -184,7 +184,10 @@ def _marker_folder(path: str, number: int) -> str:
 
 
 def _committed_numbers(spark: SparkSession, path: str) -> list[int]:
-    return [int(marker.split("/")[-2]) for marker in list_paths(spark, f"{path}/_editions/*/{_MARKER}")]
+    # HDFS refuses to look below a path that is a file.
+    file_system, location = hadoop_path(spark, str(path))
+    markers = list_paths(spark, f"{path}/_editions/*/{_MARKER}") if file_system.isDirectory(location) else []
+    return [int(marker.split("/")[-2]) for marker in markers]
 
 
 def _commit(edition: Edition) -> bool:

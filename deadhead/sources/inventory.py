@@ -45,6 +45,9 @@ _REFERENCES = {
 }
 _CELL_BITS = 8
 _CELL_CHARACTERS = 2
+_ENTRIES = "entries"
+# The entries of new files are added as a part of their own, until so many parts are merged into one.
+_MAX_PARTS = 32
 
 
 @dataclass(frozen=True)
@@ -65,17 +68,25 @@ class Inventory:
         earlier = stored.notes["manifests"] if stored.notes.get("watched") == watched else {}
         if earlier == manifests and manifests.keys() == watched.keys():
             return cls(tables, stored)
-        entries = []
+        added, is_lost = [], F.isnull("file")
         for name in watched:
             known = unchanged_files(earlier.get(name, {}), manifests.get(name, {}))
             rows = tables.by_file(name, manifests[name].keys() - known if known else None)
-            entries.append(_entries(rows, name, watched))
-            if known:
-                lost = in_files(earlier[name].keys() - known, "file")
-                entries.append(stored.read("entries").where((F.col("source") == name) & ~lost))
+            added.append(_entries(rows, name, watched))
+            is_lost |= in_files(earlier.get(name, {}).keys() - known, "file")
+        only_grew = earlier.keys() == manifests.keys() == watched.keys() and all(
+            earlier[name].items() <= manifests[name].items() for name in watched
+        )
         with stored.revise() as draft:
-            draft.write("entries", reduce(DataFrame.unionByName, entries))
-            draft.note(watched=watched, manifests=manifests)
+            if only_grew and len(stored.parts(_ENTRIES)) < _MAX_PARTS:
+                draft.write(_ENTRIES, reduce(DataFrame.union, added), part=draft.edition.run)
+            else:
+                kept = [stored.read(_ENTRIES).where(~is_lost)] if earlier else []
+                draft.write(_ENTRIES, reduce(DataFrame.union, added + kept))
+            draft.note(watched=watched, manifests=manifests, stamps=None)
+            # Without a feed there is only one moment to stamp, so an idle run needn't even read the entries.
+            if "leg_changes" not in watched:
+                draft.note(stamps=cls(tables, draft.edition).stamps())
         return cls(tables, draft.edition)
 
     @property
@@ -85,6 +96,8 @@ class Inventory:
 
     def stamps(self, until: Day | None = None) -> dict[str, str]:
         """The stamp of each week that has legs, after the changes made before ``until``; if None, after none."""
+        if self._stored.notes["stamps"] is not None:
+            return self._stored.notes["stamps"]
         entries = self._entries(until)
         cells = entries.dropna(subset=["cell", "hash"]).groupBy("cell").agg(F.sum("hash").alias("hash"))
         named = entries.select("week", "cell").dropna().distinct().join(cells, "cell")
@@ -106,7 +119,7 @@ class Inventory:
 
     def _entries(self, until: Day | None) -> DataFrame:
         is_due = F.col("day") < F.to_date(F.lit(str(until))) if until else F.lit(False)
-        return self._stored.read("entries").where((F.col("source") != "leg_changes") | is_due)
+        return self._stored.read(_ENTRIES).where((F.col("source") != "leg_changes") | is_due)
 
 
 def outdated_weeks(stored: Mapping[str, str], stamps: Mapping[str, str]) -> list[str]:

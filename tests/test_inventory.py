@@ -7,7 +7,7 @@ import pytest
 
 from deadhead import Audit, DispatchTables, Edition
 from deadhead.operators.versions import apply_changes
-from deadhead.plans import history
+from deadhead.plans import history, ingest
 from deadhead.sources.editions import Draft
 from deadhead.streaming import monitors
 from tests.builders import (
@@ -145,6 +145,19 @@ def test_after_random_edits_of_any_table_a_refresh_equals_a_full_audit(spark, di
         assert_same_rows(refreshed, audit.reported_gaps.select(*refreshed.columns))
 
 
+def test_the_replica_takes_only_the_feeds_new_files_however_old_their_changes(spark, dispatch, tmp_path):
+    def merged():
+        return ingest.merge_leg_changes(spark, dispatch.folder, str(tmp_path / "out")).count()
+
+    dispatch.put("leg_changes", "new", [change(50, "D", "2024-01-25", {"lgh_number": 3001})])
+    assert merged() == 5
+    written = data_files(tmp_path / "out")
+    with unreadable(dispatch.files()):
+        assert merged() == 5 and data_files(tmp_path / "out") == written
+        dispatch.put("leg_changes", "late", [change(7, "D", "2024-01-16", {"lgh_number": 2001})])
+        assert merged() == 4
+
+
 def test_a_stream_opens_only_new_files_and_doubles_nothing_if_it_stops_before_its_manifest(
     spark, dispatch, tmp_path, monkeypatch
 ):
