@@ -13,6 +13,7 @@ from deadhead.catalog import JOBS, Job
 from deadhead.operators.scope import BRANCHES, COMPLETED, Scope
 from deadhead.session import build_session
 from deadhead.sources.database import Database
+from deadhead.sources.editions import Edition
 from deadhead.sources.files import replace_csv, replace_table
 from deadhead.sources.tables import DispatchTables, Source
 
@@ -36,6 +37,9 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     """Run the job that ``arguments`` name, and store its result or show the first rows."""
     options = _parser().parse_args(arguments)
     spark = spark or build_session()
+    if options.job == "published":
+        _list_edition(Edition.open(spark, options.output, options.edition), options.keep)
+        return
     job = JOBS[options.job]
     parameters = {
         name: _scope(options) if name == "scope" else getattr(options, name) for name in _own_parameters(job)
@@ -47,9 +51,22 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         result.show(truncate=False)
 
 
+def _list_edition(edition: Edition, keep: int | None) -> None:
+    for table in edition.tables:
+        for part in edition.parts(table):
+            print(table, edition.folder(table, part), sep="\t")
+    for folder in edition.expirable(keep) if keep else ():
+        print("expirable", folder, sep="\t")
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="deadhead", description="Audit truck legs for unrecorded drives.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
+    listing = commands.add_parser("published", help="List the folders of the tables that a job has committed.")
+    listing.add_argument("--output", required=True, help="the job's output folder")
+    which = listing.add_mutually_exclusive_group()
+    which.add_argument("--edition", type=int, help="default: the latest")
+    which.add_argument("--keep", type=int, help="also list the folders that the last KEEP editions don't need")
     for name, job in JOBS.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(

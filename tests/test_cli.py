@@ -6,7 +6,7 @@ from deadhead import DispatchTables, cli
 from deadhead.catalog import JOBS
 from deadhead.functions.calendar import week_reported_on
 from deadhead.sources.database import staged_database
-from tests.builders import ALTON, BEXLEY, leg, published_folder, values, write_tables
+from tests.builders import ALTON, BEXLEY, leg, values, write_tables
 
 
 def test_help_lists_every_job(capsys):
@@ -15,13 +15,16 @@ def test_help_lists_every_job(capsys):
     assert set(JOBS) <= set(capsys.readouterr().out.split())
 
 
-def test_the_daily_report_covers_todays_week_unless_told_otherwise(spark, tmp_path):
+def test_the_daily_report_covers_todays_week_unless_told_otherwise(spark, tmp_path, capsys):
     monday = week_reported_on(date.today()) + timedelta(days=1)
     legs = [leg(number, "A", f"{monday} 0{number}:00", ALTON, BEXLEY, lgh_tractor="T9") for number in (1, 2)]
     tables, output = write_tables(tmp_path / "in", legheader=legs), tmp_path / "out"
     cli.main(["daily_report", "--input", str(tables), "--output", str(output), "--branches", "999"], spark)
-    summary = spark.read.parquet(str(published_folder(spark, output, "summary")))
-    assert values(summary, "order_number", "missing_order") == [(101, 102)]
+    capsys.readouterr()
+    cli.main(["published", "--output", str(output), "--keep", "1"], spark)
+    folders = dict(line.split("\t") for line in capsys.readouterr().out.splitlines())
+    assert folders.keys() == {"summary", "detail"}
+    assert values(spark.read.parquet(folders["summary"]), "order_number", "missing_order") == [(101, 102)]
 
 
 def test_options_narrow_the_scope_and_the_result_can_be_stored(spark, tmp_path):
