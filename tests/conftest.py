@@ -1,13 +1,43 @@
+import inspect
 import os
 from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
+from pyspark.java_gateway import ensure_callback_server_started
 from pyspark.sql import DataFrame, SparkSession
 
 from deadhead.operators.sequences import MAX_SLICES_SETTING, MIN_SLICE_ROWS_SETTING
+from deadhead.workspace import shared_folder
 from tests.awkward import write_awkward_tables
 
+_OUTCOME = pytest.StashKey[Future]()
+
+
+@pytest.hookimpl(tryfirst=True)
+def pytest_pyfunc_call(pyfuncitem: pytest.Function) -> bool | None:
+    """Run all chosen cases of a test marked ``together`` at once, since each tiny job leaves most cores idle.
+
+    They share the first case's fixtures, but for ``tmp_path``, and each then reports its own outcome.
+    """
+    if not pyfuncitem.get_closest_marker("together"):
+        return None
+    if _OUTCOME not in pyfuncitem.stash:
+        test, fixtures = pyfuncitem.function, pyfuncitem.funcargs
+        # Both are set up on first use, which two threads must not do at the same time.
+        shared_folder(fixtures["spark"])
+        ensure_callback_server_started(fixtures["spark"].sparkContext._gateway)
+        with ThreadPoolExecutor(min(os.cpu_count(), 6)) as pool:
+            for number, case in enumerate(item for item in pyfuncitem.session.items if item.function is test):
+                arguments = {name: fixtures[name] for name in inspect.signature(test).parameters} | case.callspec.params
+                if "tmp_path" in arguments:
+                    arguments["tmp_path"] /= str(number)
+                    arguments["tmp_path"].mkdir()
+                case.stash[_OUTCOME] = pool.submit(test, **arguments)
+    pyfuncitem.stash[_OUTCOME].result()
+    return True
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:

@@ -67,6 +67,7 @@ def test_routes_follow_only_usable_lanes_in_their_own_direction(spark):
     assert values(routes, "origin", "destination", "route_miles") == expected
 
 
+@pytest.mark.together
 @pytest.mark.parametrize("which", ["sample", "awkward"])
 def test_gap_routes_match_dijkstra(spark, sample_tables, awkward_tables, which):
     folder = sample_tables / "sf0.001" if which == "sample" else awkward_tables

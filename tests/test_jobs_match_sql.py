@@ -1,7 +1,5 @@
 """Every job against its statement in SQL: on the sample tables, on awkward ones and on empty ones."""
 
-import inspect
-
 import pytest
 
 from deadhead.catalog import JOBS
@@ -15,30 +13,23 @@ def empty_tables(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), **{name: [] for name in TABLES})
 
 
+@pytest.mark.together
 @pytest.mark.parametrize("name", JOBS_WITH_SQL)
 def test_sample_tables(spark, sample_tables, name):
     folder = sample_tables / "sf0.001"
     assert_matches_sql(run_job(name, spark, folder), JOBS[name], folder)
 
 
-# The streams' own tests already take them through the awkward tables, though without forced slicing.
-@pytest.mark.parametrize(
-    "name",
-    [pytest.param(name, marks=[pytest.mark.exhaustive] if "stream" in name else []) for name in JOBS_WITH_SQL],
-)
+@pytest.mark.together
+@pytest.mark.parametrize("name", JOBS_WITH_SQL)
 def test_awkward_tables_with_every_key_hot(spark, awkward_tables, tiny_slices, name):
     result = run_job(name, spark, awkward_tables).toArrow()
     assert result.num_rows > 0
     assert_matches_sql(result, JOBS[name], awkward_tables)
 
 
-def _writes(name):
-    return "output" in inspect.signature(JOBS[name]).parameters
-
-
-@pytest.mark.parametrize(
-    "name", [pytest.param(name, marks=[] if _writes(name) else [pytest.mark.exhaustive]) for name in JOBS]
-)
+@pytest.mark.together
+@pytest.mark.parametrize("name", JOBS)
 def test_empty_tables(spark, empty_tables, name):
     result = run_job(name, spark, empty_tables)
     if sql_of(JOBS[name]):

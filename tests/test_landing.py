@@ -32,6 +32,7 @@ def landed_tables(spark, awkward_tables, tmp_path_factory):
     return folder
 
 
+@pytest.mark.together
 @pytest.mark.parametrize(
     "name",
     [pytest.param(name, marks=[] if name in USERS_OF_SLICES else [pytest.mark.exhaustive]) for name in JOBS_WITH_SQL],

@@ -89,6 +89,7 @@ def test_a_steady_history_is_forecast_to_go_on_whatever_the_week_itself_brings(s
     ]
 
 
+@pytest.mark.together
 @pytest.mark.parametrize("which", ["sample", "awkward"])
 def test_hotspots_are_tight_and_settled(spark, sample, awkward_tables, which):
     tables = sample if which == "sample" else awkward_tables

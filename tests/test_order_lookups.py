@@ -50,6 +50,7 @@ def test_legs_with_order_0_or_none_are_spread_without_adaptive_execution(spark,
     assert max(values(found.groupBy("task").agg(F.count(F.struct("bill_to")).alias("legs")), "legs")) < (1400,)
 
 
+@pytest.mark.together
 @pytest.mark.parametrize("name", ["gap_summary", "gap_detail", "flag_gaps", "operations_report", "branch_scorecard"])
 def test_the_rows_are_the_same(spark, awkward_tables, no_broadcasts, name):
     assert_matches_sql(run_job(name, spark, awkward_tables), JOBS[name], awkward_tables)

@@ -42,6 +42,7 @@ def deliver(job, landing, *files):
     return job.catch_up(read_stream(job.spark, str(landing), job.streamed_table, files_per_batch=1))
 
 
+@pytest.mark.together
 @pytest.mark.parametrize("kind", STREAMS, ids=lambda kind: kind.__name__)
 def test_a_stop_between_storing_and_committing_a_batch_doubles_nothing(spark, awkward_tables, tmp_path, kind):
     class Stopping(kind):
@@ -101,6 +102,7 @@ def test_a_replay_takes_several_batches_and_sends_each_line_to_one_place_once(sp
     assert data_files(tmp_path) == files
 
 
+@pytest.mark.together
 @pytest.mark.parametrize("kind", STREAMS, ids=lambda kind: kind.__name__)
 def test_a_rerun_picks_up_the_rows_that_its_table_has_gained(spark, awkward_tables, tmp_path, kind):
     name, output = kind.streamed_table, str(tmp_path / "out")
