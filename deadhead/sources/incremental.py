@@ -18,6 +18,8 @@ from deadhead.schemas import as_struct
 from deadhead.sources.files import empty_table
 from deadhead.workspace import complete_folders, hadoop_path
 
+_BACKLOG_BYTES = 256 << 20
+
 
 @dataclass(frozen=True)
 class BatchLog:
@@ -77,7 +79,8 @@ class KeyedTable:
     ``snapshot_after`` batches, and only once rereading the changes has come to cost as much as the
     rewrite, so a very large table is seldom rewritten. ``initial`` holds the rows that the table starts
     with; they are copied, merged with the first batch, into the first snapshot. Snapshots are divided by
-    ``folders_by``, so a filter on those columns opens only part of one.
+    ``folders_by``, so a filter on those columns opens only part of one. Changes are not, so a large
+    backlog of them doesn't wait for ``snapshot_after`` batches.
     """
 
     def __init__(
@@ -140,9 +143,11 @@ class KeyedTable:
     def _is_snapshot_due(self, snapshot: list[int], pending: list[int]) -> bool:
         if not snapshot and self._initial is not None:
             return True
-        if len(pending) < self._snapshot_after:
+        size = self._changes.size(pending)
+        is_backlog = bool(self._snapshots.folders_by) and size >= _BACKLOG_BYTES
+        if len(pending) < self._snapshot_after and not is_backlog:
             return False
-        return len(pending) * self._changes.size(pending) >= self._snapshots.size(snapshot)
+        return len(pending) * size >= self._snapshots.size(snapshot)
 
     def _merge(self, snapshot: list[int], pending: list[int]) -> DataFrame:
         base = self._snapshots.read(snapshot) if snapshot else self._initial

@@ -9,8 +9,9 @@ week and *bucket* of drivers. Buckets have a fixed size, so what a batch opens d
 import math
 from collections.abc import Sequence
 from functools import cached_property
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -30,10 +31,12 @@ WITHDRAWN = "withdrawn"
 
 # Spark numbers micro-batches from 0, which leaves this number for what is stored ahead of them.
 _BEFORE_THE_FEED = -1
+_FOLDERS = ("week_start", "driver_bucket")
+_MAX_BROADCAST_PLACES = 100_000
 
 _ALERT_SCHEMA = (
     "week_start date, leg_number bigint, driver_name string, tractor_branch string, next_leg_number bigint, "
-    "missing_order bigint, missing_start string, missing_end string, event string"
+    "missing_order bigint, missing_start string, missing_end string, event string, driver_bucket int"
 )
 _LEG_SCHEMA = (
     "week_start date, driver_name string, start_time timestamp_ntz, leg_number bigint, "
@@ -41,6 +44,17 @@ _LEG_SCHEMA = (
 )
 
 
+class _Reach(NamedTuple):
+    """What a micro-batch touches. The calendar and the number of buckets bound the two lists."""
+
+    weeks: Sequence[Day]
+    buckets: Sequence[int]
+    n_places: int
+
+    def covers(self) -> Column:
+        return is_among("week_start", self.weeks) & F.col("driver_bucket").isin(self.buckets)
+
+
 class _AuditStream(StreamJob):
     """A stream that keeps a table of alerts: per leg, whether its gap was raised, amended or withdrawn."""
 
@@ -50,7 +64,7 @@ class _AuditStream(StreamJob):
         super().__init__(spark, source, output)
         self.scope = scope
         path = f"{self.output}/alerts"
-        self.alerts = KeyedTable(spark, path, _ALERT_SCHEMA, ["leg_number"], folders_by=["week_start"])
+        self.alerts = KeyedTable(spark, path, _ALERT_SCHEMA, ["leg_number"], folders_by=_FOLDERS)
 
     @cached_property
     def n_buckets(self) -> int:
@@ -63,27 +77,33 @@ class _AuditStream(StreamJob):
             write_note(self.spark, path, str(max(buckets, 1)))
         return int(read_note(self.spark, path))
 
-    def standing_alerts(self, weeks: Sequence[Day] | None = None, before: int | None = None) -> DataFrame:
-        """The alerts that have not been withdrawn; optionally of some ``weeks``, or as of before a micro-batch."""
-        standing = self.alerts.read(before).where(F.col("event") != WITHDRAWN).drop("event")
-        return standing if weeks is None else standing.where(is_among("week_start", weeks))
+    def standing_alerts(self, reach: _Reach | None = None, before: int | None = None) -> DataFrame:
+        """The alerts that have not been withdrawn; optionally within a ``reach``, or as of before a micro-batch."""
+        standing = self.alerts.read(before).where(F.col("event") != WITHDRAWN)
+        return (standing.where(reach.covers()) if reach else standing).drop("event", "driver_bucket")
 
     def _audited(self, legheader: DataFrame) -> DataFrame:
         legs = self.scope.select(name_legs(legheader), self.tables["tractorprofile"])
         return legs.dropna(subset="driver_name").select(*StructType.fromDDL(_LEG_SCHEMA).names)
 
-    def _folders_of(self, places: DataFrame) -> tuple[list[str], list[int]]:
-        """The weeks and the buckets of ``places``. The calendar and `n_buckets` bound their numbers."""
-        bucket = driver_bucket("driver_name", self.n_buckets)
-        return places.agg(F.collect_set(F.col("week_start").cast("string")), F.collect_set(bucket)).first()
+    def _with_bucket(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("driver_bucket", driver_bucket("driver_name", self.n_buckets))
+
+    def _reach_of(self, places: DataFrame) -> _Reach:
+        weeks = F.collect_set(F.col("week_start").cast("string"))
+        return _Reach(*self._with_bucket(places).agg(weeks, F.collect_set("driver_bucket"), F.count("*")).first())
 
-    def _audit_around(self, places: DataFrame, legs: DataFrame, weeks: Sequence[Day], batch: int) -> None:
-        """Update the alerts around the ``places`` that legs took or left. ``legs`` hold those drivers' ``weeks``."""
+    def _audit_around(self, places: DataFrame, legs: DataFrame, reach: _Reach, batch: int) -> None:
+        """Update the alerts around the ``places`` that legs took or left. ``legs`` are all within their ``reach``."""
+        standing = self.standing_alerts(reach, before=batch)
+        if reach.n_places > min(self.tractors_per_bucket * len(reach.buckets), _MAX_BROADCAST_PLACES):
+            # So many places touch most drivers of their buckets anyway, or are too many to broadcast.
+            self._audit_again(legs, standing, batch)
+            return
         with scratch_tables() as keep:
             stretches = keep(_stretches(legs, places))
             affected = stretches.where("NOT closes_stretch").select("leg_number").union(places.select("leg_number"))
-            standing = self.standing_alerts(weeks, before=batch).join(affected, "leg_number", "semi")
-            self._audit_again(stretches, standing, batch)
+            self._audit_again(stretches, standing.join(affected, "leg_number", "semi"), batch)
 
     def _audit_again(self, legs: DataFrame, standing: DataFrame, batch: int) -> DataFrame:
         """Store and return how the gaps among consecutive ``legs`` differ from their ``standing`` alerts."""
@@ -95,7 +115,7 @@ class _AuditStream(StreamJob):
         event = F.when(F.isnull("new"), WITHDRAWN).when(F.isnull("old"), "raised").otherwise("amended")
         differing = both.where(~F.col("old").eqNullSafe(F.col("new")))
         events = differing.select(F.coalesce("new", "old").alias("alert"), event.alias("event"))
-        return self.alerts.upsert(events.select("alert.*", "event"), batch)
+        return self.alerts.upsert(self._with_bucket(events.select("alert.*", "event")), batch)
 
 
 class GapAlertsStream(_AuditStream):
@@ -106,20 +126,18 @@ class GapAlertsStream(_AuditStream):
     @cached_property
     def legs(self) -> KeyedTable:
         """The audited legs so far. Snapshots compact them into folders by week and by a hash of the driver."""
-        folders_by, schema = ["week_start", "driver_bucket"], f"{_LEG_SCHEMA}, driver_bucket int"
-        return KeyedTable(self.spark, f"{self.output}/legs", schema, [*folders_by, "leg_number"], folders_by=folders_by)
+        schema = f"{_LEG_SCHEMA}, driver_bucket int"
+        return KeyedTable(self.spark, f"{self.output}/legs", schema, [*_FOLDERS, "leg_number"], folders_by=_FOLDERS)
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        bucket = driver_bucket("driver_name", self.n_buckets)
-        new = self.legs.upsert(self._audited(rows).withColumn("driver_bucket", bucket), batch)
+        new = self.legs.upsert(self._with_bucket(self._audited(rows)), batch)
         if batch == 0:
             # The first legs, often a large backlog, have no stored neighbours to look for.
             self._audit_again(new, self.standing_alerts(before=batch), batch)
             return
-        weeks, buckets = self._folders_of(new)
-        if weeks:
-            legs = self.legs.read().where(is_among("week_start", weeks) & F.col("driver_bucket").isin(buckets))
-            self._audit_around(new, legs, weeks, batch)
+        reach = self._reach_of(new)
+        if reach.weeks:
+            self._audit_around(new, self.legs.read().where(reach.covers()), reach, batch)
 
     def result(self) -> DataFrame:
         return self.standing_alerts()
@@ -129,7 +147,7 @@ class OpenGapsStream(_AuditStream):
     """Counts the reported gaps per week and branch while the feed inserts, edits and deletes legs."""
 
     streamed_table = "leg_changes"
-    _keys = ("week_start", "tractor_branch")
+    _keys = ("week_start", "tractor_branch", "driver_bucket")
 
     def __init__(self, spark: SparkSession, source: Source, output: str | None = None, scope: Scope = ALL_WEEKS):
         super().__init__(spark, source, output, scope)
@@ -137,7 +155,8 @@ class OpenGapsStream(_AuditStream):
 
     @cached_property
     def counts(self) -> KeyedTable:
-        schema = "week_start date, tractor_branch string, gap_count bigint, driver_count bigint"
+        """The counts of each bucket. They add up, since no driver is in two, so a batch recounts only its own."""
+        schema = "week_start date, tractor_branch string, driver_bucket int, gap_count bigint, driver_count bigint"
         return KeyedTable(self.spark, f"{self.output}/counts", schema, self._keys)
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -154,36 +173,39 @@ class OpenGapsStream(_AuditStream):
         left = self.replica.places(changed, before=batch)
         with scratch_tables() as keep:
             places = keep(name_legs(left.union(changed.select(*left.columns))))
-            weeks, buckets = self._folders_of(places)
-            self._audit_around(places, self._audited(self.replica.read(weeks=weeks, buckets=buckets)), weeks, batch)
+            reach = self._reach_of(places)
+            legs = self.replica.read(weeks=reach.weeks, buckets=reach.buckets)
+            self._audit_around(places, self._audited(legs), reach, batch)
         # The join with the earlier rows brings a branch that lost its last gap down to zero.
-        earlier = self.counts.read(before=batch).where(is_among("week_start", weeks)).select(*self._keys)
-        counts = self._count(self.standing_alerts(weeks))
+        earlier = self.counts.read(before=batch).where(reach.covers()).select(*self._keys)
+        counts = self._count(self.standing_alerts(reach))
         self.counts.upsert(counts.join(earlier, list(self._keys), "full").fillna(0), batch)
 
     def result(self) -> DataFrame:
-        return self.counts.read().where(F.col("gap_count") > 0)
+        sums = (F.sum(count).alias(count) for count in ("gap_count", "driver_count"))
+        return self.counts.read().where(F.col("gap_count") > 0).groupBy("week_start", "tractor_branch").agg(*sums)
 
     def _count(self, alerts: DataFrame) -> DataFrame:
-        return alerts.groupBy(*self._keys).agg(*gap_and_driver_counts())
+        return self._with_bucket(alerts).groupBy(*self._keys).agg(*gap_and_driver_counts())
 
 
 def _stretches(legs: DataFrame, places: DataFrame) -> DataFrame:
     """Per driver and week with ``places``, the ``legs`` from the one before the first to the one after the last.
 
-    That last leg ``closes_stretch``: it serves as a successor, but its own successor is not among the rows.
+    That last leg ``closes_stretch``: it serves as a successor, but its own successor is not among the rows. At most
+    a row for each of the ``places`` is broadcast, so the legs of a hot driver never meet in one task.
     """
     position = F.struct(*DRIVING_ORDER)
     spans = per_key(places, DRIVER_WEEK, F.min(position).alias("first"), F.max(position).alias("last"))
     neighbours = per_key(
-        legs.join(spans, list(DRIVER_WEEK)),
+        legs.join(F.broadcast(spans), list(DRIVER_WEEK)),
         DRIVER_WEEK,
         F.max(F.when(position < F.col("first"), position)).alias("before"),
         F.min(F.when(position > F.col("last"), position)).alias("after"),
     )
     inside = position.between(F.coalesce("before", position), F.coalesce("after", position))
     closes = position.eqNullSafe(F.col("after")).alias("closes_stretch")
-    return legs.join(neighbours, list(DRIVER_WEEK)).where(inside).select(*legs.columns, closes)
+    return legs.join(F.broadcast(neighbours), list(DRIVER_WEEK)).where(inside).select(*legs.columns, closes)
 
 
 def stream_gap_alerts(

@@ -226,6 +226,17 @@ def test_a_keyed_table_reads_the_same_across_snapshots_repeats_and_unfinished_ba
     assert values(table.read(before=0)) == values(initial)
 
 
+def test_a_backlog_is_divided_into_folders_at_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("deadhead.sources.incremental._BACKLOG_BYTES", 20_000)
+    table = KeyedTable(spark, str(tmp_path), "id bigint, half bigint", ["id"], folders_by=["half"])
+    for size in (5, 20_000):
+        table.upsert(spark.range(size, numPartitions=1).selectExpr("id", "id % 2 AS half"))
+    assert sorted(path.relative_to(tmp_path).parts[1:] for path in tmp_path.glob("snapshots/*/half=*")) == [
+        ("batch=1", "half=0"),
+        ("batch=1", "half=1"),
+    ]
+
+
 def test_a_long_run_keeps_few_folders_but_removes_none_of_another_run(spark, tmp_path):
     def opened():
         return KeyedTable(spark, str(tmp_path), "id bigint, amount bigint", ["id"], snapshot_after=2)

@@ -60,6 +60,15 @@ def test_a_stop_between_storing_and_committing_a_batch_doubles_nothing(spark, aw
     assert_matches_sql(result, STREAMS[kind], awkward_tables)
 
 
+@pytest.mark.together
+@pytest.mark.parametrize("kind", [alerts.GapAlertsStream, alerts.OpenGapsStream], ids=lambda kind: kind.__name__)
+def test_batches_that_touch_most_drivers_of_several_buckets_give_the_same_result(spark, awkward_tables, tmp_path, kind):
+    class Crowded(kind):
+        tractors_per_bucket = 2
+
+    assert_matches_sql(Crowded(spark, awkward_tables, str(tmp_path)).catch_up(), STREAMS[kind], awkward_tables)
+
+
 def test_an_alert_is_raised_amended_and_withdrawn_as_late_legs_fill_its_gap(spark, tmp_path):
     job = alerts.GapAlertsStream(spark, write_tables(tmp_path / "in"), str(tmp_path / "out"))
 
