@@ -10,14 +10,14 @@ from typing import Self
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deadhead.llm.batches import Columns, text_function
 from deadhead.llm.digest_index import SLOTS_PER_SHARD, DigestIndex
-from deadhead.llm.documents import document_key, text_or_empty, unused_name
+from deadhead.llm.documents import document_key, text_or_empty
+from deadhead.llm.selection import keep_marked, may_be_among
 from deadhead.llm.shuffles import attach
-from deadhead.operators.key_filter import KeyFilter
 from deadhead.workspace import materialize, scratch_tables
 
 
@@ -76,12 +76,7 @@ def mark_copies(docs: DataFrame, archive: Archive) -> DataFrame:
 
 def drop_copies(docs: DataFrame, archive: Archive) -> DataFrame:
     """The rows that `mark_copies` keeps, with their columns unchanged. Those without a copy aren't shuffled."""
-    verdicts = F.bool_or("kept").alias("one_kept"), F.bool_and("kept").alias("all_kept")
-    contested = materialize(mark_copies(docs, archive).groupBy("document").agg(*verdicts).where("NOT all_kept"))
-    may_go, key = _may_be_among(contested), unused_name(docs, "document")
-    losers = contested.where("NOT one_kept").select(F.col("document").alias(key))
-    spared = docs.where(may_go).withColumn(key, document_key()).join(losers, key, "anti").dropDuplicates([key])
-    return docs.where(~may_go).union(spared.drop(key))
+    return keep_marked(docs, mark_copies(docs, archive))
 
 
 def _confirmed(hits: DataFrame, docs: DataFrame, archived: DataFrame) -> DataFrame:
@@ -100,15 +95,10 @@ def _confirmed(hits: DataFrame, docs: DataFrame, archived: DataFrame) -> DataFra
 def _texts_of(docs: DataFrame, wanted: DataFrame, *columns: str) -> DataFrame:
     """The ``digest`` and lower-cased ``text`` of the ``wanted`` documents, and of a few others."""
     describe = text_function(_with_text, "digest binary, text string")
-    described = docs.where(_may_be_among(wanted)).select(document_key().alias("document"), describe(text_or_empty()))
+    described = docs.where(may_be_among(wanted)).select(document_key().alias("document"), describe(text_or_empty()))
     return described.toDF("document", "content").select(*columns, "content.*")
 
 
-def _may_be_among(wanted: DataFrame) -> Column:
-    # Ids are hashed first, so that null is an id like any other.
-    return KeyFilter.of(wanted.select(F.xxhash64("document.doc_id"))).admits(F.xxhash64(document_key().doc_id))
-
-
 def _with_group(rows: DataFrame, groups: DataFrame) -> DataFrame:
     return attach(rows, F.col("digest"), groups, "group", F.col("row"))
 

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from deadhead.llm.batches import Columns, map_slices
-from deadhead.llm.documents import DOCUMENT_KEY_TYPE, document_key, text_or_empty, unused_name
+from deadhead.llm.documents import DOCUMENT_KEY_TYPE, document_key, text_or_empty
 from deadhead.llm.pivots import PivotTable, components_of, link_fingerprints
+from deadhead.llm.selection import keep_marked
 from deadhead.llm.shuffles import attach
 from deadhead.workspace import materialize, scratch_tables
 
@@ -51,8 +52,9 @@ def cluster_near_duplicates(docs: DataFrame, settings: SimHash = SimHash()) -> D
     Fingerprints link if they differ in at most ``max_distance`` bits, and no link is missed. Equal fingerprints are
     merged before the search, so a large group of copies costs no more than one document.
 
-    A null text is empty, and all texts without words are copies of each other. A null id is the least, repeated rows
-    each get their result, an empty table gives an empty result, and other columns are ignored.
+    A null text is empty, all texts without words are copies of each other, and every shingle of a long text votes. A
+    null id is the least, repeated rows each get their result, an empty table gives an empty result, and other columns
+    are ignored.
     """
     leaders = _leaders(docs, settings)
     return leaders.select("document.doc_id", "fingerprint", F.col("leader.doc_id").alias("component_id"))
@@ -60,12 +62,7 @@ def cluster_near_duplicates(docs: DataFrame, settings: SimHash = SimHash()) -> D
 
 def drop_near_duplicates(docs: DataFrame, settings: SimHash = SimHash()) -> DataFrame:
     """Exactly one row, with the least id, from each group of `cluster_near_duplicates`. Columns are unchanged."""
-    key, follower = unused_name(docs, "document"), unused_name(docs, "follower")
-    followers = _leaders(docs, settings).where("document != leader").select(F.col("document").alias(follower))
-    # Under the stored key's very type, the join needs no cast, which would cost the texts a second shuffle.
-    once = docs.withColumn(key, document_key().cast(DOCUMENT_KEY_TYPE)).dropDuplicates([key])
-    # An outer join shares the shuffle of the step before it. Spark would move an anti join below, to one of its own.
-    return once.join(followers, F.col(key) == F.col(follower), "left").where(F.isnull(follower)).drop(key, follower)
+    return keep_marked(docs, _leaders(docs, settings).withColumn("kept", F.col("document") == F.col("leader")))
 
 
 def _leaders(docs: DataFrame, settings: SimHash) -> DataFrame:
