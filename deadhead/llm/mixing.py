@@ -44,9 +44,10 @@ class Mix:
     documents once for each whole epoch. For the fraction left, they line up by a hash of ``seed``, id and text,
     and the line is cut where the words come nearest to the target, which is so met within half a document.
 
-    A null text has no words, and the null source is a source like any other. A source without words or weight
-    gives nothing. Rows equal in id and text are drawn together. Ids may be null or repeat, an empty table gives an
-    empty mix, and other columns are neither read nor changed. The result does not depend on partitioning.
+    A null text has no words, a long one is counted and taken whole, and the null source is a source like any other. A
+    source without words or weight gives nothing. Rows equal in id and text are drawn together. Ids may be null or
+    repeat, an empty table gives an empty mix, and other columns are neither read nor changed. The result does not
+    depend on partitioning.
     """
 
     def __init__(self, docs: DataFrame, weigh: Weigh, budget: float, max_epochs: float, seed: int = 0):

@@ -77,7 +77,7 @@ def scan_history(
     addressed = addressed.withColumn("place", F.xxhash64("path"))
     paths = materialize(addressed.select("path", "blob"))
     blobs = paths.groupBy("blob").agg(F.min(F.xxhash64("path")).alias("place"), F.count("*").alias("n_rows"))
-    asked = KeyFilter.of(paths.select(F.xxhash64("blob")))
+    asked = KeyFilter.of(paths.select(F.xxhash64("blob")), max_ranges=1)
 
     wanted = F.lit([rule.version for rule in rules]).cast("array<string>")
     unseen = F.array_except(wanted, F.coalesce("rules", F.array())).alias("rules")
