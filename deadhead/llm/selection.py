@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deadhead.llm.documents import document_key, unused_name
+from deadhead.llm.documents import DOCUMENT_KEY_TYPE, document_key, unused_name
 from deadhead.operators.key_filter import KeyFilter
 from deadhead.workspace import materialize
 
@@ -22,7 +22,10 @@ def keep_marked(docs: DataFrame, marks: DataFrame) -> DataFrame:
     """
     verdicts = marks.groupBy("document").agg(F.bool_or("kept").alias("kept"), F.count("*").alias("n_rows"))
     contested = materialize(verdicts.where("NOT kept OR n_rows > 1"))
-    may_go, key = may_be_among(contested), unused_name(docs, "document")
-    losers = contested.where("NOT kept").select(F.col("document").alias(key))
-    spared = docs.where(may_go).withColumn(key, document_key()).join(losers, key, "anti").dropDuplicates([key])
-    return docs.where(~may_go).union(spared.drop(key))
+    may_go, key, loser = may_be_among(contested), unused_name(docs, "document"), unused_name(docs, "loser")
+    losers = contested.where("NOT kept").select(F.col("document").alias(loser))
+    # Under the stored key's very type, the join needs no cast, which would cost the texts a second shuffle.
+    once = docs.where(may_go).withColumn(key, document_key().cast(DOCUMENT_KEY_TYPE)).dropDuplicates([key])
+    # An outer join shares the shuffle of the step before it. Spark would move an anti join below, to one of its own.
+    spared = once.join(losers, F.col(key) == F.col(loser), "left").where(F.isnull(loser)).drop(key, loser)
+    return docs.where(~may_go).union(spared)
