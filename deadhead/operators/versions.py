@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from deadhead.functions.calendar import Day, is_among, week_of
 from deadhead.schemas import LEG_COLUMNS
 
 # The feed's operation that removes a leg. Every other one carries the whole leg after the change.
@@ -32,3 +33,9 @@ def apply_changes(legheader: DataFrame, changes: DataFrame) -> DataFrame:
     changed = deciding_changes(changes).where(F.col("change_op") != DELETE).select(*LEG_COLUMNS)
     untouched = legheader.join(changes.select("lgh_number").distinct(), "lgh_number", "anti")
     return untouched.unionByName(changed)
+
+
+def edited_weeks(legheader: DataFrame, changes: DataFrame, weeks: Sequence[Day]) -> DataFrame:
+    """The legs that start in ``weeks`` after `apply_changes`."""
+    legs = apply_changes(legheader, changes).withColumn("week_start", week_of("lgh_startdate"))
+    return legs.where(is_among("week_start", weeks)).drop("week_start")

@@ -16,7 +16,7 @@ from deadhead.functions.numbers import total
 from deadhead.operators.audit import Audit
 from deadhead.operators.layout import DETAIL_COLUMNS, GAP_COLUMNS, SUMMARY_COLUMNS
 from deadhead.operators.scope import ALL_WEEKS, COMPLETED, Scope
-from deadhead.operators.versions import apply_changes
+from deadhead.operators.versions import edited_weeks
 from deadhead.plans.delivery import DATABASE_TABLES, Report
 from deadhead.schemas import LEG_COLUMNS, TABLES
 from deadhead.sources.editions import Edition
@@ -24,7 +24,7 @@ from deadhead.sources.files import refuse_overlap
 from deadhead.sources.inventory import Inventory, dated, outdated_weeks
 from deadhead.sources.landing import LEGS, buckets_for, read_landed, write_landed
 from deadhead.sources.tables import DispatchTables, Source, open_tables
-from deadhead.workspace import new_folder
+from deadhead.workspace import new_folder, scratch_tables
 
 _REPORT_INPUT = {name: TABLES[name].names for name in (*DATABASE_TABLES, "lane_miles")}
 # All that decides a reported gap. An edit of anything else leaves a week's stamp as it is.
@@ -121,12 +121,13 @@ def _refresh(stored: Edition, inventory: Inventory, until: date | None) -> Editi
         return stored
     stamps = inventory.stamps(until)
     weeks = dated(outdated_weeks(_stamps_of(stored), stamps))
-    with stored.revise() as draft:
+    with stored.revise() as draft, scratch_tables() as keep:
         if weeks or not stored.number:
             tables = inventory.tables_for(weeks, until)
             if until:
                 changes = tables["leg_changes"].where(F.col("changed_at") < midnight(until))
-                tables = tables.replacing(legheader=apply_changes(tables["legheader"], changes))
+                legs = edited_weeks(tables["legheader"], changes, weeks).select(*_GAP_INPUT["legheader"])
+                tables = tables.replacing(legheader=keep(legs).to(TABLES["legheader"]))
             draft.update_weeks("gaps", Audit(tables, Scope(weeks)).reported_gaps.select(*_STORED_GAP), weeks)
         draft.note(stamps=stamps, position=position)
     return draft.edition

@@ -10,7 +10,7 @@ from deadhead.functions.numbers import is_finite, total
 from deadhead.operators.audit import Audit
 from deadhead.operators.lookups import with_fleet_manager
 from deadhead.operators.scope import ALL_WEEKS, BRANCHES, Scope
-from deadhead.operators.versions import apply_changes, latest
+from deadhead.operators.versions import edited_weeks, latest
 from deadhead.plans.triage import TOP_MPH, triaged_gaps
 from deadhead.schemas import TABLES
 from deadhead.sources.editions import Edition
@@ -93,7 +93,8 @@ def back_pay_adjustments(
     current = stamps(until=END_OF_FEED)
     if weeks := dated(outdated_weeks(ledger.stamps, current)):
         tables = inventory.tables_for(weeks, until=END_OF_FEED)
-        edited = tables.replacing(legheader=apply_changes(tables["legheader"], tables["leg_changes"]))
+        legs = materialize(edited_weeks(tables["legheader"], tables["leg_changes"], weeks))
+        edited = tables.replacing(legheader=legs)
         ledger = ledger.settled(payments(Audit(edited, Scope(weeks, branches))), weeks, current)
     return ledger.adjustments()
 
