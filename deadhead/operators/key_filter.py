@@ -31,6 +31,8 @@ _SPARSENESS = 6
 _USELESS_FILL = 0.9
 # Keys are gathered in cells this many times narrower than their own magnitude: under 360,000 cells for all longs.
 _CELL_FINENESS = 4096
+# A cell's least and greatest key are collected along with the words, as if they were words with these numbers.
+_LOW, _HIGH = -1, -2
 
 
 @dataclass(frozen=True)
@@ -47,13 +49,13 @@ class KeyFilter:
         key = F.col("key")
         cell = F.floor(F.signum(key) * F.log1p(F.abs(key.cast("double"))) * _CELL_FINENESS)
         placed = keys.toDF("key").dropna().withColumns({"word": _word(key, max_words), "cell": cell})
-        summary = (
-            placed.groupingSets([["word"], ["cell"]], "word", "cell")
-            .agg(F.bit_or(_bits(key)).alias("bits"), F.min(key).alias("low"), F.max(key).alias("high"))
-            .toArrow()
-        )
-        ranges = _merge_cells(summary.select(["cell", "low", "high"]).drop_null(), max_ranges)
-        words = _fold_words(summary.select(["word", "bits"]).drop_null(), max_words)
+        bits = F.create_map("word", F.bit_or(_bits(key)))
+        bounds = F.create_map(F.lit(_LOW), F.min(key).cast("long"), F.lit(_HIGH), F.max(key).cast("long"))
+        entries = F.when(F.isnull("word"), bounds).otherwise(bits).alias("entries")
+        summary = placed.groupingSets([["word"], ["cell"]], "word", "cell").agg(entries).select(F.explode("entries"))
+        places, values = (column.to_numpy() for column in summary.toArrow().columns)
+        ranges = _merge_cells(values[places == _LOW], values[places == _HIGH], max_ranges)
+        words = _fold_words(places[places >= 0], values[places >= 0].view(np.uint64), max_words)
         if not ranges or np.bitwise_count(words).mean() > 64 * _USELESS_FILL:
             return cls(ranges, 0, None)
         one_row = pa.table({"words": pa.ListArray.from_arrays([0, len(words)], words.view(np.int64))})
@@ -84,9 +86,9 @@ def _bits(key: Column) -> Column:
     )
 
 
-def _merge_cells(cells: pa.Table, max_ranges: int) -> tuple[tuple[int, int], ...]:
+def _merge_cells(lows: np.ndarray, highs: np.ndarray, max_ranges: int) -> tuple[tuple[int, int], ...]:
     """The ranges that are left when the span of all keys is cut at the widest holes between cells."""
-    bounds = sorted(zip(cells["low"].to_pylist(), cells["high"].to_pylist()))
+    bounds = list(zip(sorted(lows.tolist()), sorted(highs.tolist())))
     if not bounds:
         return ()
     by_hole = sorted(range(1, len(bounds)), key=lambda index: bounds[index - 1][1] - bounds[index][0])
@@ -94,10 +96,9 @@ def _merge_cells(cells: pa.Table, max_ranges: int) -> tuple[tuple[int, int], ...
     return tuple((bounds[first][0], bounds[end - 1][1]) for first, end in zip([0, *cuts], [*cuts, len(bounds)]))
 
 
-def _fold_words(filled: pa.Table, max_words: int) -> np.ndarray:
+def _fold_words(numbers: np.ndarray, bits: np.ndarray, max_words: int) -> np.ndarray:
     """The words laid over each other, by the low bits of their numbers, as far as that leaves them sparse."""
-    bits = filled["bits"].to_numpy().view(np.uint64)
     wanted = int(np.bitwise_count(bits).sum()) * _SPARSENESS // 64
     words = np.zeros(min(1 << wanted.bit_length(), max_words), np.uint64)
-    np.bitwise_or.at(words, filled["word"].to_numpy() & (len(words) - 1), bits)
+    np.bitwise_or.at(words, numbers & (len(words) - 1), bits)
     return words
