@@ -8,20 +8,27 @@ from pyspark.sql import functions as F
 
 
 def row_hash(*columns: str) -> Column:
-    """A 64-bit hash of ``columns``, in a type whose sums can't overflow."""
+    """A 64-bit hash of ``columns``."""
     # The hash skips nulls, so it is also told where they stand.
-    return F.xxhash64(*columns, *map(F.isnull, columns)).cast("decimal(28, 0)")
+    return F.expr(f"xxhash64({', '.join(f'`{column}`, isnull(`{column}`)' for column in columns)})")
+
+
+def hash_sum(hashes: Column) -> Column:
+    """A sum over ``hashes``. Their signed halves are added up apart, as longs, which is far cheaper than decimals."""
+    high, low = F.shiftright(hashes, 32), F.shiftright(F.shiftleft(hashes, 32), 32)
+    return F.sum(high).cast("decimal(19, 0)") * 2**32 + F.sum(low)
 
 
 def fingerprints(tables: Mapping[str, DataFrame]) -> dict[str, int]:
     """For each of the ``tables`` that has rows, a number that changes with them. All are read in one job."""
     hashes = (rows.select(F.lit(name), row_hash(*rows.columns)) for name, rows in tables.items())
-    sums = reduce(DataFrame.union, hashes).toDF("name", "hash").groupBy("name").sum("hash")
+    sums = reduce(DataFrame.union, hashes).toDF("name", "hash").groupBy("name").agg(hash_sum(F.col("hash")))
     return {name: int(total) for name, total in sums.collect()}
 
 
 def differing_weeks(rows: DataFrame, others: DataFrame) -> list[str]:
     """The values of ``week_start`` for which two tables with the same columns don't have the same rows."""
-    week, value = F.col("week_start").cast("string"), row_hash(*rows.columns)
-    signed = rows.select(week, value.alias("hash")).union(others.select(week, -value))
-    return sorted(week for week, balance in signed.groupBy("week_start").sum("hash").collect() if balance)
+    week, value, blank = F.col("week_start").cast("string"), row_hash(*rows.columns), F.lit(None)
+    both = rows.select(week, value, blank).union(others.select(week, blank, value)).toDF("week", "own", "other")
+    sums = both.groupBy("week").agg(hash_sum(F.col("own")), hash_sum(F.col("other")))
+    return sorted(week for week, own, other in sums.collect() if own != other)

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from deadhead.functions.calendar import NO_WEEK, Day, week_name, week_of
 from deadhead.schemas import LEGHEADER, TEXT
 from deadhead.sources.editions import Edition
-from deadhead.sources.fingerprints import row_hash
+from deadhead.sources.fingerprints import hash_sum, row_hash
 from deadhead.sources.manifest import in_files, unchanged_files
 from deadhead.sources.tables import DispatchTables
 
@@ -79,10 +79,10 @@ class Inventory:
         )
         with stored.revise() as draft:
             if only_grew and len(stored.parts(_ENTRIES)) < _MAX_PARTS:
-                draft.write(_ENTRIES, reduce(DataFrame.union, added), part=draft.edition.run)
+                draft.write(_ENTRIES, _summed(added), part=draft.edition.run)
             else:
                 kept = [stored.read(_ENTRIES).where(~is_lost)] if earlier else []
-                draft.write(_ENTRIES, reduce(DataFrame.union, added + kept))
+                draft.write(_ENTRIES, reduce(DataFrame.union, kept, _summed(added)))
             draft.note(watched=watched, manifests=manifests, stamps=None)
             # Without a feed there is only one moment to stamp, so an idle run needn't even read the entries.
             if "leg_changes" not in watched:
@@ -141,7 +141,7 @@ def _cell(table: str, key: str) -> Column:
 def _entries(rows: DataFrame, name: str, watched: Mapping[str, Sequence[str]]) -> DataFrame:
     def entry(week: Column | None = None, cell: Column | None = None, hashed: bool = False) -> Column:
         value = row_hash(*watched[name]) if hashed else None
-        return F.struct(*map(F.lit, (week, cell, value))).cast("struct<week: date, cell: long, hash: decimal(28, 0)>")
+        return F.struct(*map(F.lit, (week, cell, value))).cast("struct<week: date, cell: long, hash: long>")
 
     has_legs = name in ("legheader", "leg_changes")
     week = week_of("lgh_startdate") if has_legs else None
@@ -152,7 +152,10 @@ def _entries(rows: DataFrame, name: str, watched: Mapping[str, Sequence[str]]) -
     if has_legs:
         entries += [entry(week, _cell(table, _REFERENCES[table][1])) for table in watched if table in _REFERENCES]
     day = F.to_date("changed_at") if name == "leg_changes" else F.lit(None).cast("date")
-    sums = rows.select("file", day.alias("day"), F.inline(F.array(*entries))).groupBy("file", "day", "week", "cell")
-    of_a_week = F.isnull("hash") | F.lit(name == "legheader")
-    named = {"source": F.lit(name), "week": F.when(of_a_week, week_name("week"))}
-    return sums.agg(F.sum("hash").alias("hash")).withColumns(named)
+    return rows.select(F.lit(name).alias("source"), "file", day.alias("day"), F.inline(F.array(*entries)))
+
+
+def _summed(entries: Sequence[DataFrame]) -> DataFrame:
+    groups = reduce(DataFrame.union, entries).groupBy("source", "file", "day", "week", "cell")
+    of_a_week = F.isnull("hash") | (F.col("source") == "legheader")
+    return groups.agg(hash_sum(F.col("hash")).alias("hash")).withColumn("week", F.when(of_a_week, week_name("week")))
