@@ -13,7 +13,8 @@ change the week's results, but not when files are merely compacted, nor when lat
 Where keys are issued in sequence there is about one entry for a hundred legs.
 
 The position in the change feed is the set of its files that have been read, not a change id, so a change is noticed
-however late it comes. The feed's entries carry the day of their changes, so stamps can be had as of any day.
+however late it comes. The feed's entries carry the day of their changes, so stamps can be had as of any day. They
+also carry one of 64 *bits* by leg number, so that an old week isn't disturbed by changes near a leg entered late.
 """
 
 from __future__ import annotations
@@ -99,8 +100,9 @@ class Inventory:
         if self._stored.notes["stamps"] is not None:
             return self._stored.notes["stamps"]
         entries = self._entries(until)
-        cells = entries.dropna(subset=["cell", "hash"]).groupBy("cell").agg(F.sum("hash").alias("hash"))
-        named = entries.select("week", "cell").dropna().distinct().join(cells, "cell")
+        cells = entries.dropna(subset=["cell", "hash"]).groupBy("cell", "bits").agg(F.sum("hash").alias("hash"))
+        uses = entries.dropna(subset=["week", "cell"]).groupBy("week", "cell").agg(F.bit_or("bits").alias("used"))
+        named = uses.join(cells, "cell").where("(used & bits) != 0")
         terms = entries.where(F.isnull("cell")).select("week", "hash").union(named.select("week", "hash"))
         sums = {week: int(total) for week, total in terms.groupBy("week").sum("hash").collect()}
         shared = sums.pop(None, 0)
@@ -138,24 +140,26 @@ def _cell(table: str, key: str) -> Column:
     return F.xxhash64(F.lit(table), stem)
 
 
+def _bits(table: str) -> Column:
+    return F.expr("shiftleft(1L, int(lgh_number & 63))" if table == "leg_changes" else "-1L")
+
+
 def _entries(rows: DataFrame, name: str, watched: Mapping[str, Sequence[str]]) -> DataFrame:
-    def entry(week: Column | None = None, cell: Column | None = None, hashed: bool = False) -> Column:
-        value = row_hash(*watched[name]) if hashed else None
-        return F.struct(*map(F.lit, (week, cell, value))).cast("struct<week: date, cell: long, hash: long>")
-
-    has_legs = name in ("legheader", "leg_changes")
-    week = week_of("lgh_startdate") if has_legs else None
-    if name == "legheader":
-        entries = [entry(week, hashed=True)]
-    else:
-        entries = [entry(cell=_cell(name, _REFERENCES[name][0]) if name in _REFERENCES else None, hashed=True)]
-    if has_legs:
-        entries += [entry(week, _cell(table, _REFERENCES[table][1])) for table in watched if table in _REFERENCES]
+    def entry(week: Column | None, table: str, key: str | None, value: Column | None = None) -> Column:
+        fields = map(F.lit, (week, key and _cell(table, key), _bits(table), value))
+        return F.struct(*fields).cast("struct<week: date, cell: long, bits: long, hash: long>")
+
+    week, own_key = week_of("lgh_startdate"), _REFERENCES[name][0] if name in _REFERENCES else None
+    entries = [entry(week if name == "legheader" else None, name, own_key, row_hash(*watched[name]))]
+    if name in ("legheader", "leg_changes"):
+        entries += [entry(week, table, _REFERENCES[table][1]) for table in watched if table in _REFERENCES]
     day = F.to_date("changed_at") if name == "leg_changes" else F.lit(None).cast("date")
     return rows.select(F.lit(name).alias("source"), "file", day.alias("day"), F.inline(F.array(*entries)))
 
 
 def _summed(entries: Sequence[DataFrame]) -> DataFrame:
-    groups = reduce(DataFrame.union, entries).groupBy("source", "file", "day", "week", "cell")
+    own_bit = F.when(F.isnotnull("hash"), F.col("bits")).alias("own_bit")
+    groups = reduce(DataFrame.union, entries).groupBy("source", "file", "day", "week", "cell", own_bit)
+    sums = groups.agg(F.bit_or("bits").alias("bits"), hash_sum(F.col("hash")).alias("hash")).drop("own_bit")
     of_a_week = F.isnull("hash") | (F.col("source") == "legheader")
-    return groups.agg(hash_sum(F.col("hash")).alias("hash")).withColumn("week", F.when(of_a_week, week_name("week")))
+    return sums.withColumn("week", F.when(of_a_week, week_name("week")))

@@ -69,6 +69,7 @@ def test_a_refresh_reads_nothing_when_idle_and_one_week_for_a_late_change(spark,
         return [number for (number,) in values(gaps, "leg_number")]
 
     dispatch.put("leg_changes", "new", [change(50, "D", "2024-01-25", {"lgh_number": 3001})])
+    dispatch.put("legheader", "entered late", [leg(2002, "B", "2024-01-08 08:00", ALTON, ALTON)])
     assert refresh(1) == [1000, 2000]
     written = data_files(output)
     with unreadable(dispatch.files()):
