@@ -6,7 +6,7 @@ windows. It never holds more than those windows, however many keys an anchor has
 
 The search is exact, yet only keys that can matter are shuffled. Each task holds a block of rows and streams all
 anchors past it, twice: first for the block's best positives, then, the anchors' true positives being known, for its
-best negatives in each window. Vectors never pass through the driver, and no label, however large, meets in one task.
+best negatives in each window. No vector is ever collected, and no label, however large, meets in one task.
 """
 
 import struct
