@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from deadhead.llm.batches import Columns, map_slices, positions_within, text_function
 from deadhead.llm.documents import text_or_empty, unused_name, with_fields
-from deadhead.llm.shuffles import attach
+from deadhead.llm.shuffles import with_least
 from deadhead.llm.units import UNITS, Spans, Unit
 from deadhead.workspace import materialize, scratch_tables
 
@@ -55,13 +55,10 @@ def remove_repeats(
     settings = {"unit": UNITS[unit], "min_words": min_words, "min_line_words": min_line_words}
     owner, rank = F.xxhash64("doc_id", "text"), F.coalesce(rank, F.lit(_LAST_RANK)).cast("long")
     texts = docs.select(owner.alias("owner"), rank.alias("rank"), text_or_empty())
-    # Hashing the texts a second time is cheaper than storing a row for every unit.
-    units = map_slices(texts, partial(_hash_units, **settings), _HASHED)
     with scratch_tables() as keep:
-        groups = units.groupBy(F.col("digest").alias("key"))
-        repeated = keep(groups.agg(F.min("rank").alias("rank"), F.count("*").alias("n_rows")).where("n_rows > 1"))
-        ranked = attach(units, F.col("digest"), repeated, "first", F.struct("owner", "number"))
-        later = ranked.where("again OR rank > first.rank").groupBy("owner", "rank")
+        units = keep(map_slices(texts, partial(_hash_units, **settings), _HASHED))
+        ranked = with_least(units, "digest", "rank", "first_rank")
+        later = ranked.where("again OR rank > first_rank").groupBy("owner", "rank")
         marks = materialize(later.agg(F.sort_array(F.collect_set("number")).alias("numbers")))
 
     cut = unused_name(docs, "cut")

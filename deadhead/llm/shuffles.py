@@ -1,4 +1,4 @@
-"""A join and a running total that give no task more than its share of the rows."""
+"""A join, a minimum by key and a running total that give no task more than its share of the rows."""
 
 from collections.abc import Sequence
 from itertools import accumulate
@@ -11,6 +11,7 @@ from deadhead.workspace import materialize
 
 _SHARES_PER_TASK = 4
 _MIN_SHARE_ROWS = 32
+_SAMPLED_PER_SHARE = 64
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -26,8 +27,7 @@ def attach(rows: DataFrame, key: Column, lookup: DataFrame, name: str, spread_by
     fewer of them than shares: four for each shuffle partition.
     """
     total = lookup.agg(F.sum("n_rows")).first()[0] or 0
-    share = max(total // (_SHARES_PER_TASK * shuffle_partitions(rows.sparkSession)), _MIN_SHARE_ROWS)
-    salts = F.ceil(F.col("n_rows") / share)
+    salts = F.ceil(F.col("n_rows") / _share(rows.sparkSession, total))
     hot, slot = unused_name(rows, "hot"), unused_name(rows, "slot")
     hot_keys = lookup.where(salts > 1).select(F.struct("key", salts.alias("salts")).alias(hot))
     copies = lookup.select(F.struct("*").alias(name), F.explode(F.sequence(F.lit(0), salts - 1)).alias(slot))
@@ -36,6 +36,22 @@ def attach(rows: DataFrame, key: Column, lookup: DataFrame, name: str, spread_by
     return salted.join(copies, (key == F.col(name).key) & (salt == F.col(slot)), "left").drop(hot, slot)
 
 
+def with_least(rows: DataFrame, key: str, value: str, name: str) -> DataFrame:
+    """Add as ``name`` the least ``value`` among the rows with the same ``key``, shuffling no row more than once.
+
+    ``rows`` is a stored table, and ``key`` is never null. Keys with about a share of the rows or more are aggregated
+    where they lie and broadcast; there are about twice as many as shares at most. All others go through a window.
+    A sample tells the two kinds apart, so it decides only the way that a key takes, and never its result.
+    """
+    share = _share(rows.sparkSession, rows.count())
+    expected = min(_SAMPLED_PER_SHARE, share)
+    sampled = rows.sample(expected / share, seed=0).groupBy(key).count()
+    hot_keys = sampled.where(F.col("count") >= expected / 2).select(key)
+    hot = materialize(rows.join(F.broadcast(hot_keys), key, "semi").groupBy(key).agg(F.min(value).alias(name)))
+    others = rows.join(F.broadcast(hot), key, "anti").withColumn(name, F.min(value).over(Window.partitionBy(key)))
+    return others.unionByName(rows.join(F.broadcast(hot), key)).select(*rows.columns, name)
+
+
 def with_offsets(rows: DataFrame, order: Sequence[str | Column], size: str) -> tuple[DataFrame, int]:
     """Add ``offset``, the sum of ``size`` over all earlier rows in ``order``. Also returns the sum over all rows.
 
@@ -47,3 +63,8 @@ def with_offsets(rows: DataFrame, order: Sequence[str | Column], size: str) -> t
     starts = list(accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0) + 1)), initial=0))
     within = F.sum(size).over(Window.partitionBy("_range").orderBy("_place")) - F.col(size)
     return ranked.withColumn("offset", F.get(F.lit(starts), F.col("_range")) + within).drop(*places), starts[-1]
+
+
+def _share(spark: SparkSession, n_rows: int) -> int:
+    """How many of ``n_rows`` one key may bring to one task."""
+    return max(n_rows // (_SHARES_PER_TASK * shuffle_partitions(spark)), _MIN_SHARE_ROWS)

@@ -2,7 +2,7 @@ from itertools import accumulate
 
 from pyspark.sql import functions as F
 
-from deadhead.llm.shuffles import attach, with_offsets
+from deadhead.llm.shuffles import attach, with_least, with_offsets
 from tests.builders import values
 
 
@@ -22,3 +22,13 @@ def test_offsets_run_on_across_partitions(spark, configure):
     sizes = [number % 7 * 2**30 for number in range(200)]
     placed, total = with_offsets(spark.range(200).withColumn("size", F.col("id") % 7 * 2**30), ["id"], "size")
     assert [offset for _, offset in values(placed, "id", "offset")] + [total] == list(accumulate(sizes, initial=0))
+
+
+def test_every_row_gets_the_least_value_of_its_key_and_only_a_hot_key_is_broadcast(spark):
+    rows = [("hot" if number % 3 == 0 else f"key {number % 1000}", number * 7919 % 10_007) for number in range(6000)]
+    least = dict(sorted(rows, reverse=True))
+    table = spark.createDataFrame(rows, "key string, value long")
+    found = with_least(table, "key", "value", "least")
+    assert sorted(map(tuple, found.collect())) == sorted((key, value, least[key]) for key, value in rows)
+    assert [row.key for row in spark.read.parquet(*found.inputFiles()).collect()] == ["hot"]
+    assert with_least(table.limit(0), "key", "value", "least").isEmpty()
