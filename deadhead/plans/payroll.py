@@ -112,17 +112,21 @@ def with_rate(gaps: DataFrame, rates: DataFrame) -> DataFrame:
     """Add the ``rate_id`` and ``rate_per_mile`` entered last among the driver's rates valid at ``next_start_time``.
 
     Periods are first matched to the days on which a driver has gaps. A gap then meets only the rates of its own
-    day, however many periods and gaps a shared driver id has. ``gaps`` had best be a stored table.
+    day, however many periods a shared driver id has. A day's gaps are salted over all tasks, and its rates are copied
+    to just the salts that occur, so never more often than the day has gaps. ``gaps`` had best be a stored table.
     """
 
     def overlaps(start: Column, starts_in_time: Column) -> Column:
         return (F.isnull("valid_from") | starts_in_time) & (F.isnull("valid_to") | (F.col("valid_to") > start))
 
-    times = gaps.select("leg_number", "driver_name", "next_start_time", F.to_date("next_start_time").alias("day"))
-    days = times.select("driver_name", "day").distinct().join(rates, F.col("driver_name") == F.col("mpp_id"))
+    time, day_key = F.col("next_start_time"), ["driver_name", "day"]
+    salt = F.pmod(F.xxhash64("leg_number"), int(gaps.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    times = gaps.select("leg_number", "driver_name", time, F.to_date(time).alias("day"), salt.alias("salt"))
+    salts = times.select(*day_key, "salt").distinct().groupBy(*day_key).agg(F.collect_list("salt").alias("salts"))
+    days = salts.join(rates, F.col("driver_name") == F.col("mpp_id"))
     days = days.where(overlaps(F.col("day").cast("timestamp_ntz"), F.to_date("valid_from") <= F.col("day")))
-    time = F.col("next_start_time")
-    valid = times.join(days, ["driver_name", "day"]).where(overlaps(time, F.col("valid_from") <= time))
+    copies = days.withColumn("salt", F.explode("salts")).drop("salts")
+    valid = times.join(copies, [*day_key, "salt"]).where(overlaps(time, F.col("valid_from") <= time))
     chosen = latest(valid.select("leg_number", "rate_id", "rate_per_mile"), ["leg_number"], "rate_id")
     return gaps.join(chosen, "leg_number", "left")
 

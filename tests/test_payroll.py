@@ -1,11 +1,11 @@
 """Back pay: what is paid, what is held, and that reruns pay nothing twice."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import pytest
 
 from deadhead import Edition, Scope
-from deadhead.plans.payroll import back_pay_adjustments, driver_back_pay
+from deadhead.plans.payroll import back_pay_adjustments, driver_back_pay, with_rate
 from deadhead.sources.editions import Draft
 from deadhead.sources.pay_ledger import PayLedger
 from deadhead.sources.stamps import ScopeMismatchError
@@ -59,6 +59,21 @@ def test_gaps_are_paid_or_held_once_even_after_their_legs_move_to_another_week(s
         driver_back_pay(spark, tables, str(output), Scope(drivers=["A"]))
 
 
+def test_one_day_of_a_shared_driver_id_is_priced_in_many_tasks(spark, configure, plan_of):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    times = [(number, "POOL", NOON + timedelta(minutes=number - 300)) for number in range(600)]
+    times += [(600, "POOL", None), (601, "nobody", NOON)]
+    gaps = spark.createDataFrame(times, "leg_number long, driver_name string, next_start_time timestamp_ntz")
+    rates = spark.createDataFrame(
+        [(1, "POOL", None, None, 0.5), (2, "POOL", NOON, NOON + timedelta(hours=1), 1.0)],
+        "rate_id long, mpp_id string, valid_from timestamp_ntz, valid_to timestamp_ntz, rate_per_mile double",
+    )
+    rated = with_rate(gaps, rates)
+    expected = [(number, 2 if 300 <= number < 360 else 1) for number in range(600)]
+    assert values(rated, "leg_number", "rate_id") == [*expected, (600, None), (601, None)]
+    assert any("SortMergeJoin" in line and "salt" in line for line in plan_of(rated).splitlines())
+
+
 def gap(number, driver, day):
     """Two legs of January with the 240 miles from Corby to Alton missing between them."""
     return [leg(number + step, driver, f"2024-01-{day + step:02} 08:00", ALTON, CORBY) for step in (0, 1)]
