@@ -31,6 +31,10 @@ class BlobLedger:
     spark: SparkSession
     folder: str
 
+    def is_empty(self) -> bool:
+        """Whether no scan has been recorded yet."""
+        return not complete_folders(self.spark, self.folder, "batch")
+
     def entries(self) -> DataFrame:
         """One row for each scan of a ``blob``, with the ``rules`` applied then and their ``findings``."""
         batches = complete_folders(self.spark, self.folder, "batch")
@@ -38,12 +42,14 @@ class BlobLedger:
         live = [f"{self.folder}/batch={batch}" for batch in set(batches).difference(*map(str.split, notes))]
         return self.spark.read.schema(_ENTRIES).parquet(*live) if live else empty_table(self.spark, _ENTRIES)
 
-    def known(self, column: str, among: KeyFilter) -> DataFrame:
-        """The ``rules`` or the ``findings`` of all scans of each blob that has any, and whose hash is ``among`` some.
+    def known(self, column: str, among: KeyFilter | None = None) -> DataFrame:
+        """The ``rules`` or the ``findings`` of all scans of each blob that has any.
 
-        Both tests come before the shuffle, so that follows the blobs asked about and not the ledger.
+        With a filter, only blobs whose hash may be ``among`` its keys are shuffled, however large the ledger is.
         """
-        entries = self.entries().where((F.size(column) > 0) & among.admits(F.xxhash64("blob")))
+        entries = self.entries().where(F.size(column) > 0)
+        if among is not None:
+            entries = entries.where(among.admits(F.xxhash64("blob")))
         return entries.groupBy("blob").agg(_united(column))
 
     def append(self, entries: DataFrame, superseding: Sequence[str] = ()) -> None:
@@ -60,7 +66,11 @@ class BlobLedger:
 
 
 def scan_history(
-    versions: DataFrame, ledger: BlobLedger, path: Sequence[str] = ("doc_id",), rules: Sequence[SecretRule] = RULES
+    versions: DataFrame,
+    ledger: BlobLedger,
+    path: Sequence[str] = ("doc_id",),
+    rules: Sequence[SecretRule] = RULES,
+    max_broadcast: int = 20_000,
 ) -> DataFrame:
     """Find the secrets in the ``text`` of every row, scanning only what ``ledger`` has not seen under these ``rules``.
 
@@ -69,23 +79,30 @@ def scan_history(
     exclusive ``end`` in code points, and come by start, then in the order of ``rules``. What rules that have since
     changed once found is left out.
 
+    The digests of up to ``max_broadcast`` unseen blobs are sent to every task. Beyond that, bounded key filters keep
+    most texts out of the shuffle, unless the blobs to scan and the rows to skip both run to many tens of millions.
+
     A null text is the empty blob and has no findings, and a long one is scanned whole. Paths may be null or repeat,
     an empty table gives an empty result and leaves the ledger alone, and other columns are ignored.
     """
     blob = F.unhex(F.sha2(text_or_empty(), 256))
     addressed = versions.select(F.struct(*path).alias("path"), blob.alias("blob"), text_or_empty())
     addressed = addressed.withColumn("place", F.xxhash64("path"))
-    paths = materialize(addressed.select("path", "blob"))
-    blobs = paths.groupBy("blob").agg(F.min(F.xxhash64("path")).alias("place"), F.count("*").alias("n_rows"))
-    asked = KeyFilter.of(paths.select(F.xxhash64("blob")), max_ranges=1)
+    paths, n_paths = materialize_counted(addressed.drop("text"))
+    blobs = paths.groupBy("blob").agg(F.min("place").alias("place"), F.count("*").alias("n_rows"))
+    asked = None if ledger.is_empty() else KeyFilter.of(paths.select(F.xxhash64("blob")), max_ranges=1)
 
     wanted = F.lit([rule.version for rule in rules]).cast("array<string>")
     unseen = F.array_except(wanted, F.coalesce("rules", F.array())).alias("rules")
     due = blobs.join(ledger.known("rules", asked), "blob", "left").select("blob", "place", unseen)
     due, n_due = materialize_counted(due.where(F.size("rules") > 0))
     if n_due:
-        # Joining on one chosen place as well spreads the copies of a text over all tasks.
-        texts = addressed.join(due, ["blob", "place"]).select("blob", "rules", "text")
+        if n_due <= max_broadcast:
+            texts = _joined(addressed, F.broadcast(due))
+        elif 2 * n_due <= n_paths:
+            texts = _picked(addressed, due)
+        else:
+            texts = _all_but_exceptions(addressed, paths, due)
         ledger.append(map_slices(texts, partial(_scan, rules={rule.version: rule for rule in rules}), _ENTRIES))
 
     findings = ledger.known("findings", asked).withColumn("findings", _current(F.col("findings"), wanted, rules))
@@ -95,6 +112,33 @@ def scan_history(
     return joined.select("path", F.lower(F.hex("blob")).alias("blob"), findings.alias("findings"))
 
 
+def _joined(addressed: DataFrame, due: DataFrame) -> DataFrame:
+    """The ``text`` of each ``due`` blob, with the ``rules`` that it has yet to meet."""
+    # Joining on one chosen place as well spreads the copies of a text over all tasks.
+    return addressed.join(due, ["blob", "place"]).select("blob", "rules", "text")
+
+
+def _picked(addressed: DataFrame, due: DataFrame) -> DataFrame:
+    """`_joined`, after a filter that few texts pass but the due ones."""
+    return _joined(addressed.where(_may_be_at(due)), due)
+
+
+def _all_but_exceptions(addressed: DataFrame, paths: DataFrame, due: DataFrame) -> DataFrame:
+    """`_joined` where most rows are due under the same rules, as in a first scan or after a rule has changed.
+
+    A filter is made of all other rows. Every text that it rules out needs just those rules, and is not shuffled.
+    """
+    usual = F.lit(due.groupBy("rules").count().orderBy(F.desc("count"), "rules").first().rules)
+    exceptions = paths.join(due.where(F.col("rules") == usual), ["blob", "place"], "anti")
+    in_doubt = _may_be_at(exceptions)
+    certain = addressed.where(~in_doubt).select("blob", usual.alias("rules"), "text")
+    return certain.union(_picked(addressed, materialize(due.where(in_doubt))))
+
+
+def _may_be_at(rows: DataFrame) -> Column:
+    return KeyFilter.of(rows.select("place"), max_ranges=1).admits(F.col("place"))
+
+
 def _united(column: str) -> Column:
     return F.array_distinct(F.flatten(F.collect_list(column))).alias(column)
 
