@@ -5,6 +5,7 @@ import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -118,11 +119,11 @@ def _deal_spools(batches: Batches, spools: Folder, layout: _Layout) -> Iterator[
         for name, documents in zip(batch["spool"].to_pylist(), batch["documents"]):
             n_bytes = documents.values.field("n_tokens").sum().as_py() * layout.dtype.itemsize
             with spools.open(name) as file, zstandard.ZstdDecompressor().stream_reader(file) as packed:
-                yield from _bundles(np.frombuffer(packed.read(n_bytes), layout.dtype), documents.values, layout)
+                yield _bundles(np.frombuffer(packed.read(n_bytes), layout.dtype), documents.values, layout)
 
 
-def _bundles(tokens: np.ndarray, documents: pa.StructArray, layout: _Layout) -> Iterator[Columns]:
-    """Cut one spool file's documents at the borders of sequences, and bundle the pieces by shard."""
+def _bundles(tokens: np.ndarray, documents: pa.StructArray, layout: _Layout) -> Columns:
+    """Cut one spool file's documents at the borders of sequences, and give one batch with a bundle for each shard."""
     length = layout.sequence_length
     start, size, offset = (documents.field(name).to_numpy() for name in ("start", "n_tokens", "offset"))
     n_pieces = (offset + size - 1) // length - offset // length + 1
@@ -134,15 +135,15 @@ def _bundles(tokens: np.ndarray, documents: pa.StructArray, layout: _Layout) ->
     shards, rows = np.divmod(layout.order.forward(sequence), layout.shard_sequences)
     places = rows * length + first % length
     by_shard = np.argsort(shards)
-    for own in np.split(by_shard, np.flatnonzero(np.diff(shards[by_shard])) + 1):
-        pieces = [tokens[source : source + n] for source, n in zip(sources[own], lengths[own])]
-        yield {
-            "shard": shards[own[:1]],
-            "doc_ids": [documents.field("doc_id").take(owner[own]).to_pylist()],
-            "places": [places[own]],
-            "lengths": [lengths[own]],
-            "tokens": [zstandard.compress(np.concatenate(pieces).tobytes(), _ZSTD_LEVEL)],
-        }
+    pieces = [tokens[source : source + n] for source, n in zip(sources[by_shard].tolist(), lengths[by_shard].tolist())]
+    reached, firsts = np.unique(shards[by_shard], return_index=True)
+    borders, compressor = [*firsts.tolist(), len(pieces)], zstandard.ZstdCompressor(_ZSTD_LEVEL)
+    per_piece = {"doc_ids": documents.field("doc_id").take(owner), "places": places, "lengths": lengths}
+    return {
+        "shard": reached,
+        **{name: pa.ListArray.from_arrays(borders, values.take(by_shard)) for name, values in per_piece.items()},
+        "tokens": [compressor.compress(b"".join(pieces[low:high])) for low, high in pairwise(borders)],
+    }
 
 
 def _write_shard(batches: Batches, output: Folder, layout: _Layout) -> Iterator[Columns]:

@@ -5,12 +5,14 @@ from itertools import groupby
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
+import zstandard
 from pyspark.errors import PythonException
 
 from deadhead.llm import tokenizer
 from deadhead.llm.feistel import FeistelPermutation
-from deadhead.llm.token_shards import read_token_shards, write_token_shards
+from deadhead.llm.token_shards import _bundles, _Layout, read_token_shards, write_token_shards
 from deadhead.llm.tokenizer import Vocabulary
 from tests.builders import values
 from tests.llm.corpus import odd_rows, prose, table, with_clashes
@@ -58,6 +60,18 @@ def test_reading_resumes_at_any_slot_without_the_earlier_shards_and_notices_dama
         read_token_shards(spark, str(tmp_path)).collect()
 
 
+def test_a_spool_that_reaches_thousands_of_shards_is_dealt_whole_in_one_batch():
+    tokens, order = np.arange(40_000, dtype="<u2"), FeistelPermutation(10**9, key=0)
+    documents = pa.array([{"doc_id": None, "start": 0, "n_tokens": len(tokens), "offset": 0}])
+    batch = pa.RecordBatch.from_pydict(_bundles(tokens, documents, _Layout(16, 100, tokens.dtype, 0, order)))
+    assert len(batch) == len(batch["shard"].unique()) > 2000
+    rebuilt = np.zeros_like(tokens).reshape(-1, 16)
+    for bundle in batch.to_pylist():
+        slots = bundle["shard"] * 100 + np.array(bundle["places"]) // 16
+        rebuilt[order.backward(slots)] = np.frombuffer(zstandard.decompress(bundle["tokens"]), "<u2").reshape(-1, 16)
+    assert rebuilt.ravel().tolist() == tokens.tolist()
+
+
 @pytest.mark.parametrize("size", [0, 1, 2, 3, 4, 5, 16, 17, 1000, 4097])
 def test_the_permutation_is_one_to_one_and_can_be_undone(size):
     order = FeistelPermutation(size, key=3)
