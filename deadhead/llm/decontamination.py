@@ -1,6 +1,6 @@
 """Finding benchmark items in a corpus, word for word or reworded: latent retrieval, then exact checks."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cache, partial, reduce
@@ -15,15 +15,14 @@ from pyspark.sql import functions as F
 from deadhead.llm.batches import Columns, map_slices
 from deadhead.llm.documents import DOCUMENT_KEY_TYPE, document_key, text_or_empty, unused_name
 from deadhead.llm.latent import PASSAGE_WORDS, LatentSpace, as_passages, fit_latent_space, unit_length
-from deadhead.llm.postings import Postings, pair_hashes
+from deadhead.llm.postings import Postings, expand_ranges, pair_hashes, run_hashes
 from deadhead.llm.words import hash_plain_words
 from deadhead.sources.files import empty_table
 from deadhead.workspace import materialize
 
 _STRIDE = PASSAGE_WORDS // 2
-# A probe is posted under so many of its pairs of words that stand one or two places apart.
-_PAIR_DISTANCES = (1, 2)
-_PAIRS_PER_PROBE = 16
+# An answer is looked up by so many of its first words, and then compared in full.
+_ANSWER_KEY_WORDS = 4
 _NO_WORDS = np.empty(0, np.int64)
 _LEAK_COLUMNS = {"item_id": "long", "near_word": "long", "cosine": "double", "overlap": "double", "answered": "boolean"}
 _LEAKS = ", ".join(f"{name} {kind}" for name, kind in {"document": DOCUMENT_KEY_TYPE, **_LEAK_COLUMNS}.items())
@@ -76,9 +75,10 @@ def find_leaks(
     punctuation do not count. A match has its ``cosine``, ``overlap``, whether it is ``answered``, and ``near_word``,
     where its passage starts. ``space`` defaults to `fit_latent_space` on ``docs``.
 
-    Every half-overlapping passage of every text, however long, is searched where it is read. Its cosine is computed
-    only with the benchmark's passages that have one of their rarer pairs of nearby words in common with it. The
-    benchmark is sent to the tasks in blocks of about ``block_bytes``, and each block costs one scan of the corpus.
+    Every half-overlapping passage of every text, however long, is searched where it is read. The matches are those
+    that its cosines with all of the benchmark's passages would give: an index spares only the cosines at places that
+    have too few of an item's words to meet the ``rules``. The benchmark is sent to the tasks in blocks of about
+    ``block_bytes``, and each block costs one scan of the corpus.
 
     Matches that tie in overlap are ranked by answer, then by cosine, and of those the last in the text is given.
     Texts without words match nothing, on either side. Ids may be null, repeated rows give one match, either table
@@ -130,7 +130,11 @@ def common_subsequence(one: Sequence[int], other: Sequence[int]) -> int:
 
 
 class _Index:
-    """One block of the benchmark, cut into *probes*: passages that together cover each item."""
+    """One block of the benchmark, cut into *probes*: passages that together cover each item.
+
+    Whatever `check` accepts holds a *trace* of the item: a quotation, the start of its answer, or a quorum of its rarer
+    words. So comparing all passages around the traces with all of the item's probes loses no match.
+    """
 
     def __init__(self, rows: Sequence[Row], space: LatentSpace, rules: LeakRules):
         self._space, self._rules = space, rules
@@ -140,39 +144,93 @@ class _Index:
             for row, words, answer in zip(rows, texts, answers)
             if len(words)
         ]
+        self._sizes = np.array([len(item.words) for item in self._items], int)
+        self._n_probes = np.where(self._sizes > rules.short_item_words, -(-self._sizes // PASSAGE_WORDS), 0)
+        self._first_probes = np.cumsum(self._n_probes) - self._n_probes
         self._probes = [
-            (item, max(min(start, len(item.words) - PASSAGE_WORDS), 0))
-            for item in self._items
-            if len(item.words) > rules.short_item_words
-            for start in range(0, len(item.words), PASSAGE_WORDS)
+            (item, max(min(probe * PASSAGE_WORDS, len(item.words) - PASSAGE_WORDS), 0))
+            for item, n_probes in zip(self._items, self._n_probes)
+            for probe in range(n_probes)
         ]
+        self._offsets = np.array([start for _, start in self._probes], int)
         passages = [item.words[start : start + PASSAGE_WORDS] for item, start in self._probes]
         self._terms = np.concatenate([as_passages(words, space.n_terms) for words in (_NO_WORDS, *passages)])
         # An item that fills only part of a passage cannot reach as high a cosine.
         self._thresholds = rules.min_cosine * np.array(list(map(len, passages))) / PASSAGE_WORDS
-        keys, probes, _ = _rarest_pairs(passages, _PAIR_DISTANCES, _PAIRS_PER_PROBE, space)
-        self._by_pair = Postings(keys, probes)
-
-        # A copy is sought from its item's rarest two neighbours. An item of one word stands twice for that.
-        keys, numbers, self._seed_places = _rarest_pairs([_doubled(item.words) for item in self._items], [1], 1, space)
-        self._by_seed, self._sizes = Postings(keys, numbers), np.array([len(item.words) for item in self._items], int)
+        # A term that the corpus lacks has no vector, and is the rarest of all.
+        rarity = np.linalg.norm(space.term_vectors, axis=1)
+        self._rarity = np.where(rarity > 0, rarity, rarity.max() + 1)
+        self._post_traces()
+
+        # A copy has all of its item's words, so it is sought from the rarest two neighbours. One word stands twice.
+        keys, self._seed_places = _seeds([_doubled(item.words) for item in self._items], self._rarity)
+        self._by_seed = Postings(keys, np.arange(len(keys)))
         self._sums = np.array([item.words.sum() for item in self._items], np.int64)
 
+    def _post_traces(self) -> None:
+        """Choose each item's traces. Rarity decides only how many other places have them too, not what is found."""
+        rules, rare_words, runs = self._rules, [], defaultdict(list)
+        weights = np.split(_weights([item.words for item in self._items], self._rarity), np.cumsum(self._sizes))
+        openings = [item.answer[:_ANSWER_KEY_WORDS] for item in self._items]
+        sharing = Counter(opening.tobytes() for opening in openings)
+        self._quorums = np.zeros(len(self._items), int)
+        for number in np.flatnonzero(self._n_probes).tolist():
+            words, opening, order = self._items[number].words, openings[number], np.argsort(-weights[number])
+            overlap = rules.min_overlap
+            # An answer such as "yes" stands everywhere, so the words must then trace the looser rewordings too.
+            if _rarities(opening, self._rarity).sum() - np.log(sharing[opening.tobytes()]) > weights[number].mean():
+                runs[len(opening)].append((run_hashes(opening, len(opening)), number))
+            else:
+                overlap = min(overlap, rules.min_overlap_with_answer)
+            if length := rules.min_quoted_words:
+                runs[length].append((np.unique(run_hashes(words, length)), number))
+            needed = min(max(int(overlap * len(words)), rules.min_common_words, 1), len(words))
+            spare = len(words) - needed
+            # A rewording lacks at most ``spare`` words. More are posted, and the quorum is those that must remain.
+            posted, repeats = np.unique(words[order[: spare + needed // 4 + 1]], return_counts=True)
+            self._quorums[number] = (np.cumsum(np.sort(repeats)) > spare).sum()
+            rare_words.append((run_hashes(posted, 1), number))
+        self._rare_words, self._rare_owners = _flattened(rare_words)
+        self._by_run = {length: Postings(*_flattened(keys)) for length, keys in runs.items()}
+
+    def _traces(self, words: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The item and the first word of every trace among ``words``."""
+        for length, postings in self._by_run.items():
+            for places, numbers in postings.find(run_hashes(words, length)):
+                yield numbers, places
+        by_word, reach = Postings(run_hashes(words, 1), np.arange(len(words))), self._sizes + 2 * _margin(self._sizes)
+        for hits, places in by_word.find(self._rare_words, self._rare_owners):
+            hits, places = _unpacked(_sorted_pairs(hits, places))
+            # A hit counts in the windows that start from ``firsts`` to ``lasts``: in reach, and after the same word's
+            # previous hit. A window has a quorum if so many more of these ranges have begun than have ended.
+            numbers, earliest = self._rare_owners[hits], (np.roll(places, 1) + 1) * (np.diff(hits, prepend=-1) == 0)
+            firsts = _sorted_pairs(numbers, np.maximum(places - reach[numbers], earliest))
+            lasts = _sorted_pairs(numbers, places)
+            deciding = np.arange(len(hits)) + self._quorums[numbers] - 1
+            yield _unpacked(lasts[(deciding < len(hits)) & (firsts.take(deciding, mode="clip") <= lasts)])
+
+    def _pairings(self, words: np.ndarray, borders: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """The text and first word of each passage, with each probe for which `check` would see a trace."""
+        for numbers, places in (_unpacked(_sorted_pairs(*traces)) for traces in self._traces(words) if len(traces[0])):
+            rows, sizes = np.searchsorted(borders, places, side="right") - 1, self._sizes[numbers]
+            # The item would start between these words of the text. Ranges that overlap are merged.
+            lows, highs = places - borders[rows] - sizes - _margin(sizes), places - borders[rows] + _margin(sizes)
+            apart = (np.diff(numbers) != 0) | (np.diff(rows) != 0) | (lows[1:] > highs[:-1])
+            opens, closes = np.append(True, apart), np.append(apart, True)
+            numbers, rows, lows, highs = numbers[opens], rows[opens], lows[opens], highs[closes]
+            for ranges, probes in expand_ranges(self._first_probes[numbers], self._n_probes[numbers]):
+                texts, offsets = rows[ranges], self._offsets[probes]
+                first = -(-np.maximum(lows[ranges] + offsets, 0) // _STRIDE)
+                last = np.minimum(highs[ranges] + offsets, borders[texts + 1] - borders[texts] - 1) // _STRIDE
+                for own, strides in expand_ranges(first, np.maximum(last - first + 1, 0)):
+                    yield texts[own], borders[texts[own]] + strides * _STRIDE, probes[own]
+
     def candidates(self, words: np.ndarray, borders: np.ndarray) -> Iterator[tuple[int, int, int, float]]:
         """For each passage that is near a probe: its text, its first word, the probe and the cosine.
 
         ``words`` are those of several texts, end to end between ``borders``.
         """
-        pairs = np.zeros((len(words), len(_PAIR_DISTANCES)), np.int64)
-        for column, distance in enumerate(_PAIR_DISTANCES):
-            pairs[:-distance, column] = pair_hashes(words, distance)
-        for hits, probes in self._by_pair.find(pairs.ravel()):
-            places = hits // len(_PAIR_DISTANCES)
-            text_starts = borders[np.searchsorted(borders, places, side="right") - 1]
-            later = places - (places - text_starts) % _STRIDE
-            firsts = np.concatenate([later, np.maximum(later - _STRIDE, text_starts)])
-            probes, firsts = np.divmod(np.unique(np.tile(probes, 2) * len(words) + firsts), len(words))
-            rows = np.searchsorted(borders, firsts, side="right") - 1
+        for rows, firsts, probes in self._pairings(words, borders):
             spans = firsts[:, None] + np.arange(PASSAGE_WORDS)
             inside = spans < borders[rows + 1, None]
             terms = as_passages(words.take(spans, mode="clip").ravel(), self._space.n_terms) * inside
@@ -205,7 +263,7 @@ class _Index:
     def check(self, words: np.ndarray, start: int, probe: int) -> tuple[int | None, float, bool] | None:
         """The item's id, the overlap and whether it is answered, if the words around ``start`` are a leak of it."""
         (item, offset), rules = self._probes[probe], self._rules
-        margin = PASSAGE_WORDS + len(item.words) // 4
+        margin = _margin(len(item.words))
         first, end = max(start - offset - margin, 0), max(start - offset + len(item.words) + margin, 0)
         common = common_subsequence(item.words.tolist(), words[first:end].tolist())
         overlap = common / len(item.words)
@@ -232,26 +290,50 @@ def _doubled(words: np.ndarray) -> np.ndarray:
     return words if len(words) > 1 else np.repeat(words, 2)
 
 
-def _rarest_pairs(
-    phrases: Sequence[np.ndarray], distances: Sequence[int], limit: int, space: LatentSpace
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The hash, phrase and place of up to ``limit`` pairs of words of each phrase, in order of phrase.
+def _margin(size: int | np.ndarray) -> int | np.ndarray:
+    """The number of words by which the rewording of an item of ``size`` words may stick out at either end."""
+    return PASSAGE_WORDS + size // 4
+
+
+def _sorted_pairs(numbers: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Each of ``numbers`` packed with its place into one value, in ascending order."""
+    return np.sort(numbers << 32 | places)
+
+
+def _unpacked(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return pairs >> 32, pairs & 0xFFFFFFFF
+
+
+def _flattened(owned: Sequence[tuple[np.ndarray, int]]) -> tuple[np.ndarray, np.ndarray]:
+    """From pairs of keys and their owner: all keys, end to end, and each key's owner."""
+    keys, owners = [own for own, _ in owned], np.array([owner for _, owner in owned], int)
+    return np.concatenate([_NO_WORDS, *keys]), np.repeat(owners, list(map(len, keys)))
+
+
+def _rarities(words: np.ndarray, rarity: np.ndarray) -> np.ndarray:
+    return rarity[as_passages(words, len(rarity)).ravel()[: len(words)]]
+
+
+def _weights(phrases: Sequence[np.ndarray], rarity: np.ndarray) -> np.ndarray:
+    """The rarity of all words of ``phrases``, lowered for those that they often have, such as a template's."""
+    words = np.concatenate([_NO_WORDS, *phrases])
+    _, kinds, counts = np.unique(words, return_inverse=True, return_counts=True)
+    return _rarities(words, rarity) - np.log(counts[kinds])
+
+
+def _seeds(phrases: Sequence[np.ndarray], rarity: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hash and the place of two neighbouring words of each phrase.
 
-    Pairs that fewer phrases have come first, so that a template's words are passed over, then those of rarer words.
+    They are those that the fewest phrases have, so that a template's words are passed over, and of these the rarest.
     """
     sizes, words = np.array(list(map(len, phrases)), int), np.concatenate([_NO_WORDS, *phrases])
-    owners = np.repeat(np.arange(len(phrases)), sizes)
-    rarity = np.linalg.norm(space.term_vectors, axis=1)[as_passages(words, space.n_terms).ravel()]
-    found = []
-    for distance in distances:
-        at = np.flatnonzero(owners[:-distance] == owners[distance:])
-        found.append((pair_hashes(words, distance)[at], at, rarity[at] + rarity[at + distance]))
-    keys, places, weights = map(np.concatenate, zip(*found))
+    owners, rarities = np.repeat(np.arange(len(phrases)), sizes), _rarities(words, rarity)
+    places = np.flatnonzero(owners[:-1] == owners[1:])
+    keys = pair_hashes(words, 1)[places]
     _, kinds, counts = np.unique(keys, return_inverse=True, return_counts=True)
-    order = np.lexsort((-weights, counts[kinds], owners[places]))
-    ranked = owners[places[order]]
-    chosen = order[np.arange(len(order)) - np.searchsorted(ranked, ranked) < limit]
-    return keys[chosen], owners[places[chosen]], (places - (np.cumsum(sizes) - sizes)[owners[places]])[chosen]
+    order = np.lexsort((-rarities[places] - rarities[places + 1], counts[kinds], owners[places]))
+    chosen = order[np.searchsorted(owners[places], np.arange(len(phrases)))]
+    return keys[chosen], places[chosen] - (np.cumsum(sizes) - sizes)
 
 
 def _search(batch: pa.RecordBatch, index: _Index) -> Columns:
@@ -259,7 +341,7 @@ def _search(batch: pa.RecordBatch, index: _Index) -> Columns:
     hashed = hash_plain_words(texts)
     words, borders = np.concatenate(hashed), np.cumsum([0, *map(len, hashed)])
     found = list(index.copies(words, borders, texts))
-    for row, start, probe, cosine in index.candidates(words, borders):
+    for row, start, probe, cosine in set(index.candidates(words, borders)):
         if leak := index.check(hashed[row], start, probe):
             item_id, overlap, answered = leak
             found.append((row, (item_id, start, cosine, overlap, answered)))

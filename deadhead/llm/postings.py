@@ -16,6 +16,26 @@ def pair_hashes(words: np.ndarray, distance: int) -> np.ndarray:
     return (words[: max(len(words) - distance, 0)] << 32 | words[distance:]) * HASH_MULTIPLIER
 
 
+def run_hashes(words: np.ndarray, length: int) -> np.ndarray:
+    """A hash of each run of ``length`` of the hashed ``words``. The order within a run doesn't count."""
+    totals = np.append(0, np.cumsum(words))
+    return (totals[length:] - totals[:-length]) * HASH_MULTIPLIER
+
+
+def expand_ranges(
+    firsts: np.ndarray, counts: np.ndarray, groups: np.ndarray | None = None
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Every range's place with each of its ``counts`` numbers from ``firsts`` on, in steps that spare memory.
+
+    No step divides a range, or the ranges of one of the ascending ``groups``.
+    """
+    steps = np.flatnonzero(np.diff(np.cumsum(counts) // _HITS_PER_STEP)) + 1
+    if groups is not None:
+        steps = np.unique(np.searchsorted(groups, groups[steps]))
+    for own in np.split(np.arange(len(counts)), steps):
+        yield np.repeat(own, counts[own]), np.repeat(firsts[own], counts[own]) + positions_within(counts[own])
+
+
 class Postings:
     """Pairs of a key and a value. A table of the keys' top bits turns most other keys away without a search."""
 
@@ -26,15 +46,17 @@ class Postings:
         taken[self._slots(keys)] = True
         self._taken = np.packbits(taken, bitorder="little")
 
-    def find(self, keys: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Every place in ``keys`` with every value posted under its key, a bounded number at a time."""
+    def find(self, keys: np.ndarray, groups: np.ndarray | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Every place in ``keys`` with every value posted under its key, a bounded number at a time.
+
+        Given the keys' ascending ``groups``, all hits of a group come at once.
+        """
         slots = self._slots(keys)
         places = np.flatnonzero(self._taken[slots >> 3] >> (slots & 7).astype(np.uint8) & 1)
         firsts = np.searchsorted(self._keys, keys[places])
         counts = np.searchsorted(self._keys, keys[places], side="right") - firsts
-        steps = np.flatnonzero(np.diff(np.cumsum(counts) // _HITS_PER_STEP)) + 1
-        for own, first, count in zip(*(np.split(column, steps) for column in (places, firsts, counts))):
-            yield np.repeat(own, count), self._values[np.repeat(first, count) + positions_within(count)]
+        for own, posted in expand_ranges(firsts, counts, None if groups is None else groups[places]):
+            yield places[own], self._values[posted]
 
     def _slots(self, keys: np.ndarray) -> np.ndarray:
         return keys >> (64 - self._bits) & (1 << self._bits) - 1

@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 
 from deadhead.llm.decontamination import LeakRules, common_subsequence, drop_leaks, find_leaks, flag_leaks
 from deadhead.llm.documents import read_table
-from deadhead.llm.latent import as_passages, fit_latent_space
+from deadhead.llm.latent import as_passages, fit_latent_space, unit_length
 from deadhead.llm.queries import benchmark_leaks
 from deadhead.llm.words import hash_plain_words, plain_words
 from tests.builders import values
@@ -99,6 +99,69 @@ def test_the_index_finds_what_a_subsequence_search_of_all_pairs_finds(spark):
     assert found <= expected and len(found) >= 0.97 * len(expected) > 100
 
 
+def test_a_question_with_other_numbers_matches_each_of_its_variants(spark):
+    def variant(seed, first_number):
+        words = prose(seed, 16).split()
+        words[2:12:3] = map(str, range(first_number, first_number + 4))
+        return " ".join(words)
+
+    items = [(n, variant(6000 + n // 3, 10 * n)) for n in range(30)]
+    rows = [(n, f"{prose(n, 8 * n)} {variant(6000 + n, 1000)}") for n in range(10)]
+    leaks = find_leaks(table(spark, rows + CLEAN), table(spark, items, BENCHMARK))
+    assert values(leaks, "document.doc_id", "item_id", "overlap") == [(n // 3, n, 0.75) for n in range(30)]
+
+
+def overlaps_of_all_passages(text, item, answer, rules, space):
+    """The overlap for each pair of a passage of ``text`` and one of ``item`` that meets the ``rules``."""
+
+    def runs(words, length):
+        return set(zip(*(words[start:].tolist() for start in range(length))))
+
+    def passages(words, starts):
+        terms = np.concatenate([as_passages(words[start : start + 16], space.n_terms) for start in starts])
+        return zip(starts, terms, unit_length(space.embed(terms)))
+
+    answer, margin = answer if len(answer) else item[-rules.closing_words :], 16 + len(item) // 4
+    searched = list(passages(text, range(0, len(text), 8)))
+    for offset, other, probe in passages(item, [max(min(at, len(item) - 16), 0) for at in range(0, len(item), 16)]):
+        for start, one, vector in searched:
+            cosine, shared = vector @ probe, (one[:, None] == other).any(axis=1).sum()
+            if cosine < rules.min_cosine * min(len(item) / 16, 1) or shared < rules.min_shared_terms:
+                continue
+            first, end = max(start - offset - margin, 0), start - offset + len(item) + margin
+            common, length = common_subsequence(item.tolist(), text[first:end].tolist()), rules.min_quoted_words
+            answered = tuple(answer) in runs(text[first : end + len(answer)], len(answer))
+            enough = common / len(item) >= (rules.min_overlap_with_answer if answered else rules.min_overlap)
+            quoted = length and runs(item, length) & runs(text[first:end], length)
+            if quoted or (enough and common >= min(rules.min_common_words, len(item))):
+                yield common / len(item)
+
+
+@pytest.mark.parametrize("rules", [LeakRules(), LeakRules(min_cosine=-2, min_shared_terms=0, min_quoted_words=6)])
+def test_the_index_loses_nothing_that_the_cosines_of_all_pairs_find(spark, rules):
+    draw = random.Random(2)
+    # Some items repeat their words. The answers are absent, a common word, or a phrase.
+    texts = [" ".join([prose(4000 + n, 5 + 2 * n)] * (2 if n % 4 == 3 else 1)) for n in range(18)]
+    items = [(n, text, ["", "the", prose(n, 6)][n % 3]) for n, text in enumerate(texts)]
+
+    def edited(text, answer):
+        kept, padded = draw.uniform(0.4, 1), draw.random()
+        words = (word + " some other" * (draw.random() < padded) for word in text.split() if draw.random() < kept)
+        return " ".join([prose(draw.random(), draw.randrange(20)), *words, prose(1, draw.randrange(20)), answer])
+
+    rows = list(enumerate(edited(text, answer) for _, text, answer in items * 12))
+    docs = table(spark, rows + CLEAN)
+    space = fit_latent_space(docs)
+    expected = [
+        (doc_id, item_id, overlap)
+        for doc_id, text in rows
+        for item_id, *item in items
+        if (overlap := max(overlaps_of_all_passages(*hash_plain_words([text, *item]), rules, space), default=0))
+    ]
+    leaks = find_leaks(docs, table(spark, items, BENCHMARK), rules, space)
+    assert values(leaks, "document.doc_id", "item_id", "overlap") == expected and 50 < len(expected) < len(rows)
+
+
 def test_the_sample_corpus_is_flagged_just_where_a_search_for_every_item_finds_one(spark, sample_tables):
     def spelled(name):
         rows = read_table(spark, sample_tables / "sf0.01", name).collect()
