@@ -39,8 +39,8 @@ class LeakRules:
     without an answer is read as a text to complete, whose answer is its last ``closing_words``.
 
     Few words agree by chance. So the subsequence must have ``min_common_words`` or be the whole item. If
-    ``min_quoted_words`` is set, a candidate that has so many consecutive words of the item is a leak whatever its
-    overlap, which finds items that are quoted only in part.
+    ``min_quoted_words`` is set, so many consecutive words of the item are a leak whatever the cosine and the overlap,
+    which finds all items that are quoted only in part.
 
     Word-for-word copies are also searched for exactly, so none is missed. An item of up to ``short_item_words`` is
     found only so, and one of even fewer, which any text may hold, only where it is a whole line.
@@ -75,7 +75,7 @@ def find_leaks(
     punctuation do not count. A match has its ``cosine``, ``overlap``, whether it is ``answered``, and ``near_word``,
     where its passage starts. ``space`` defaults to `fit_latent_space` on ``docs``.
 
-    Every half-overlapping passage of every text, however long, is searched where it is read. The matches are those
+    Every half-overlapping passage of every text, however long, is searched where it is read. No match is lost
     that its cosines with all of the benchmark's passages would give: an index spares only the cosines at places that
     have too few of an item's words to meet the ``rules``. The benchmark is sent to the tasks in blocks of about
     ``block_bytes``, and each block costs one scan of the corpus.
@@ -152,6 +152,7 @@ class _Index:
             for item, n_probes in zip(self._items, self._n_probes)
             for probe in range(n_probes)
         ]
+        self._owners = np.repeat(np.arange(len(self._items)), self._n_probes)
         self._offsets = np.array([start for _, start in self._probes], int)
         passages = [item.words[start : start + PASSAGE_WORDS] for item, start in self._probes]
         self._terms = np.concatenate([as_passages(words, space.n_terms) for words in (_NO_WORDS, *passages)])
@@ -161,6 +162,11 @@ class _Index:
         rarity = np.linalg.norm(space.term_vectors, axis=1)
         self._rarity = np.where(rarity > 0, rarity, rarity.max() + 1)
         self._post_traces()
+        # Every run of words that is long enough to be a quotation is posted under the probes in which it starts.
+        length = rules.min_quoted_words
+        quotable = (item.words[start : start + PASSAGE_WORDS + length - 1] for item, start in self._probes if length)
+        runs = [(np.unique(run_hashes(words, length)), probe) for probe, words in enumerate(quotable)]
+        self._by_quotation = Postings(*_flattened(runs))
 
         # A copy has all of its item's words, so it is sought from the rarest two neighbours. One word stands twice.
         keys, self._seed_places = _seeds([_doubled(item.words) for item in self._items], self._rarity)
@@ -169,7 +175,7 @@ class _Index:
 
     def _post_traces(self) -> None:
         """Choose each item's traces. Rarity decides only how many other places have them too, not what is found."""
-        rules, rare_words, runs = self._rules, [], defaultdict(list)
+        rules, rare_words, answers = self._rules, [], defaultdict(list)
         weights = np.split(_weights([item.words for item in self._items], self._rarity), np.cumsum(self._sizes))
         openings = [item.answer[:_ANSWER_KEY_WORDS] for item in self._items]
         sharing = Counter(opening.tobytes() for opening in openings)
@@ -179,11 +185,9 @@ class _Index:
             overlap = rules.min_overlap
             # An answer such as "yes" stands everywhere, so the words must then trace the looser rewordings too.
             if _rarities(opening, self._rarity).sum() - np.log(sharing[opening.tobytes()]) > weights[number].mean():
-                runs[len(opening)].append((run_hashes(opening, len(opening)), number))
+                answers[len(opening)].append((run_hashes(opening, len(opening)), number))
             else:
                 overlap = min(overlap, rules.min_overlap_with_answer)
-            if length := rules.min_quoted_words:
-                runs[length].append((np.unique(run_hashes(words, length)), number))
             needed = min(max(int(overlap * len(words)), rules.min_common_words, 1), len(words))
             spare = len(words) - needed
             # A rewording lacks at most ``spare`` words. More are posted, and the quorum is those that must remain.
@@ -191,11 +195,18 @@ class _Index:
             self._quorums[number] = (np.cumsum(np.sort(repeats)) > spare).sum()
             rare_words.append((run_hashes(posted, 1), number))
         self._rare_words, self._rare_owners = _flattened(rare_words)
-        self._by_run = {length: Postings(*_flattened(keys)) for length, keys in runs.items()}
+        self._by_answer = {length: Postings(*_flattened(keys)) for length, keys in answers.items()}
+
+    def _quotations(self, words: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The first word and the probe of every run among ``words`` that may be a quotation."""
+        if self._rules.min_quoted_words:
+            yield from self._by_quotation.find(run_hashes(words, self._rules.min_quoted_words))
 
     def _traces(self, words: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The item and the first word of every trace among ``words``."""
-        for length, postings in self._by_run.items():
+        for places, probes in self._quotations(words):
+            yield self._owners[probes], places
+        for length, postings in self._by_answer.items():
             for places, numbers in postings.find(run_hashes(words, length)):
                 yield numbers, places
         by_word, reach = Postings(run_hashes(words, 1), np.arange(len(words))), self._sizes + 2 * _margin(self._sizes)
@@ -226,22 +237,39 @@ class _Index:
                     yield texts[own], borders[texts[own]] + strides * _STRIDE, probes[own]
 
     def candidates(self, words: np.ndarray, borders: np.ndarray) -> Iterator[tuple[int, int, int, float]]:
-        """For each passage that is near a probe: its text, its first word, the probe and the cosine.
+        """For each passage that is near a probe or starts to quote it: its text, first word, probe and cosine.
 
-        ``words`` are those of several texts, end to end between ``borders``.
+        ``words`` are those of several texts, end to end between ``borders``. A candidate may come more than once.
         """
-        for rows, firsts, probes in self._pairings(words, borders):
-            spans = firsts[:, None] + np.arange(PASSAGE_WORDS)
-            inside = spans < borders[rows + 1, None]
-            terms = as_passages(words.take(spans, mode="clip").ravel(), self._space.n_terms) * inside
-            shared = (self._terms[probes, None, :] == terms[:, :, None]).any(axis=1).sum(axis=1)
-            rows, firsts, probes, terms = (
-                column[shared >= self._rules.min_shared_terms] for column in (rows, firsts, probes, terms)
-            )
-            vectors = (unit_length(self._space.embed(passages)) for passages in (terms, self._terms[probes]))
-            cosines = np.einsum("ij,ij->i", *vectors)
-            near = cosines >= self._thresholds[probes]
-            yield from zip(*(column[near].tolist() for column in (rows, firsts - borders[rows], probes, cosines)))
+        for pairing in self._pairings(words, borders):
+            yield from self._compared(words, borders, *pairing, quoting=False)
+        # A quotation that is divided between two probes or two passages may be near neither.
+        for places, probes in self._quotations(words):
+            text_starts = borders[np.searchsorted(borders, places, side="right") - 1]
+            probes, firsts = _unpacked(np.unique(_sorted_pairs(probes, places - (places - text_starts) % _STRIDE)))
+            rows = np.searchsorted(borders, firsts, side="right") - 1
+            yield from self._compared(words, borders, rows, firsts, probes, quoting=True)
+
+    def _compared(
+        self,
+        words: np.ndarray,
+        borders: np.ndarray,
+        rows: np.ndarray,
+        firsts: np.ndarray,
+        probes: np.ndarray,
+        quoting: bool,
+    ) -> Iterator[tuple[int, int, int, float]]:
+        """The `candidates` among these pairings of a passage and a probe: the near ones, or all if ``quoting``."""
+        spans = firsts[:, None] + np.arange(PASSAGE_WORDS)
+        inside = spans < borders[rows + 1, None]
+        terms = as_passages(words.take(spans, mode="clip").ravel(), self._space.n_terms) * inside
+        shared = (self._terms[probes, None, :] == terms[:, :, None]).any(axis=1).sum(axis=1)
+        alike = (shared >= self._rules.min_shared_terms) | quoting
+        rows, firsts, probes, terms = (column[alike] for column in (rows, firsts, probes, terms))
+        vectors = (unit_length(self._space.embed(passages)) for passages in (terms, self._terms[probes]))
+        cosines = np.einsum("ij,ij->i", *vectors)
+        near = (cosines >= self._thresholds[probes]) | quoting
+        return zip(*(column[near].tolist() for column in (rows, firsts - borders[rows], probes, cosines)))
 
     def copies(self, words: np.ndarray, borders: np.ndarray, texts: Sequence[str]) -> Iterator[tuple[int, tuple]]:
         """Each word-for-word copy of an item among the same ``words``: its text, and its `_LEAK_COLUMNS`."""
@@ -336,6 +364,11 @@ def _seeds(phrases: Sequence[np.ndarray], rarity: np.ndarray) -> tuple[np.ndarra
     return keys[chosen], places[chosen] - (np.cumsum(sizes) - sizes)
 
 
+def _rank(match: tuple[int, tuple]) -> tuple:
+    row, (_, near_word, cosine, overlap, answered) = match
+    return row, overlap, answered, cosine, near_word
+
+
 def _search(batch: pa.RecordBatch, index: _Index) -> Columns:
     texts = batch["text"].to_pylist()
     hashed = hash_plain_words(texts)
@@ -345,5 +378,7 @@ def _search(batch: pa.RecordBatch, index: _Index) -> Columns:
         if leak := index.check(hashed[row], start, probe):
             item_id, overlap, answered = leak
             found.append((row, (item_id, start, cosine, overlap, answered)))
+    # Only the best matches are stored, as their size decides whether Spark must shuffle the texts to join them.
+    found = list({(row, leak[0]): (row, leak) for row, leak in sorted(found, key=_rank)}.values())
     columns = {name: [leak[place] for _, leak in found] for place, name in enumerate(_LEAK_COLUMNS)}
     return {"document": batch["document"].take(pa.array([row for row, _ in found], pa.int32())), **columns}

@@ -76,6 +76,19 @@ def test_the_later_stages_cope_with_odd_rows_that_no_stage_before_them_removed(s
     assert {doc_id for sequence in sequences for doc_id in sequence.doc_ids} == set(given)
 
 
+def test_no_quotation_of_thirteen_words_stays_wherever_it_starts_in_the_item_or_the_text(spark, tmp_path):
+    item = prose(500, 60).split()
+    table(spark, [(1, " ".join(item))], BENCHMARK).write.parquet(str(tmp_path / "benchmark.parquet"))
+
+    def quoting(n, size):
+        before, after = prose(n, 8 + n % 8, "de"), prose(1000 + n, 20, "de")
+        return n, " ".join([before, *item[n % 384 // 8 :][:size], after])
+
+    docs = table(spark, [quoting(n, 13) for n in range(384)] + [quoting(n, 12) for n in range(384, 768, 7)])
+    kept = corpus_pipeline.decontaminate(spark, docs, str(tmp_path))
+    assert values(kept, "doc_id") == [(n,) for n in range(384, 768, 7)]
+
+
 def test_a_run_checks_its_settings_first_and_repeats_no_finished_stage(spark, tmp_path, monkeypatch):
     folder, output, calls = str(tmp_path), str(tmp_path / "shards"), []
 
